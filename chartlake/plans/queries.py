@@ -106,7 +106,7 @@ def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_export_to_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the export's files, build and test the models, and answer the five questions."""
     export = DataFolder(spark, data_dir).restore_export()
-    return answers.run_export(spark, export, fresh_path(spark, "warehouse"))
+    return answers.run_export(spark, export, fresh_path(spark, "warehouse"), prefix="export")
 
 
 def direct_export_to_answers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,7 +188,8 @@ def model_lineage_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = data.clone_into(Warehouse.in_shared_folder(spark))
     lineage.audit_existing_rows(warehouse, load_id="stored-tables")
     upsert_lines(data.read("export_lines"), warehouse, load_id="export")
-    return lineage.record_lineage(warehouse, models.build_models(warehouse, warehouse))
+    built = models.build_models(warehouse, warehouse, prefix="merged")
+    return lineage.record_lineage(warehouse, built)
 
 
 def _exported(spark: SparkSession, data_dir: str) -> DataFrame:
