@@ -8,6 +8,7 @@ from chartlake.functions.references import event_patient, referenced_id
 from chartlake.functions.times import utc_day
 from chartlake.operators.graphs import ancestors, known_parents
 from chartlake.operators.numbering import number_rows
+from chartlake.sources.scratch import materialize
 
 
 def timeline(events: DataFrame) -> DataFrame:
@@ -52,18 +53,17 @@ def doses_by_location(locations: DataFrame, immunizations: DataFrame) -> DataFra
     A site whose parents run in a cycle has no root or depth, but still gets its totals.
     """
     sites = extract(locations, "resource", part_of=text("partOf.reference"))
-    links = known_parents(
-        sites.select(F.col("location_id").alias("node"), referenced_id("part_of").alias("parent"))
-    )
+    named = sites.select("location_id", referenced_id("part_of")).toDF("node", "parent")
+    links = materialize(known_parents(named))
     above = ancestors(links)
     roots = links.where("parent IS NULL").select(F.col("node").alias("ancestor"))
-    placed = above.join(roots, "ancestor").selectExpr("node", "ancestor AS root_id", "hops AS depth")
+    placed = above.join(roots, "ancestor").toDF("root_id", "node", "depth")
 
-    doses = extract(immunizations, "resource", site=text("location.reference")).groupBy(
-        referenced_id("site").alias("node"), F.nullif(event_patient(), F.lit("")).alias("patient_id")
-    )
+    patient = F.nullif(event_patient(), F.lit("")).alias("patient_id")
     totals = (
-        doses.count()
+        extract(immunizations, "resource", site=text("location.reference"))
+        .groupBy(referenced_id("site").alias("node"), patient)
+        .count()
         .join(above, "node")
         .groupBy(F.col("ancestor").alias("node"))
         .agg(

@@ -1,19 +1,18 @@
 """Patient cohorts, and extracts that hold everything about a cohort."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions.clinical import INFLUENZA, VaccineGroup
-from chartlake.functions.documents import computed_once
-from chartlake.functions.references import event_patient
-from chartlake.ingest.screening import classify_lines
-from chartlake.operators.frames import literal_frame, run_jobs
-from chartlake.operators.joins import KeySet
-from chartlake.resources import CLINICAL_TYPES, PATIENT, ResourceType
-from chartlake.sources.export import write_chunks
+from chartlake.functions.documents import text, with_fields
+from chartlake.functions.references import event_patient, referenced_id
+from chartlake.operators.frames import computed_once, literal_frame, run_jobs
+from chartlake.operators.joins import KeySet, join_lookup
+from chartlake.resources import CLINICAL_TYPES, EVENT_TYPES, PATIENT, ResourceType
+from chartlake.sources.export import lines_of, write_chunks
 from chartlake.sources.scratch import Scratch
 from chartlake.sources.warehouse import Warehouse
 
@@ -63,10 +62,8 @@ def write_cohort_tables(
     cohort: DataFrame, raw: Mapping[ResourceType, DataFrame], target: Warehouse
 ) -> None:
     """Replace the raw tables of ``target``, in one commit, with all rows of the cohort."""
-    with Scratch(target.spark) as scratch:
-        subset = _rows_of_cohort(scratch.keep(cohort), raw)
-        writes = target.stage_all(*[(t.table, rows, ()) for t, rows in subset.items()])
-        target.commit(*writes, operation="extract")
+    writes = _write_each_type(cohort, raw, lambda t, rows: target.stage(t.table, rows))
+    target.commit(*writes, operation="extract")
 
 
 def write_cohort_export(
@@ -78,13 +75,8 @@ def write_cohort_export(
     complete. Returns that folder, as ``cohort_export`` does from then on.
     """
     folder = f"{name}/{uuid.uuid4().hex}"
-    with Scratch(target.spark) as scratch:
-        subset = _rows_of_cohort(scratch.keep(cohort), raw)
-
-        def write(resource: ResourceType) -> None:
-            write_chunks(subset[resource], resource.name, f"{target.root}/{folder}")
-
-        list(run_jobs(target.spark, write, subset))
+    path = f"{target.root}/{folder}"
+    _write_each_type(cohort, raw, lambda t, rows: write_chunks(rows, t.name, path))
     target.commit(operation="extract", marks={f"extract/{name}": folder})
     return cohort_export(target, name)
 
@@ -94,26 +86,36 @@ def cohort_export(target: Warehouse, name: str) -> str:
     return f"{target.root}/{target.marks[f'extract/{name}']}"
 
 
-def export_contents(lines: DataFrame) -> DataFrame:
-    """For each clinical type: how many lines an export has, and of how many patients."""
-    patient = F.coalesce(event_patient(), "resource_id")
-    counts = (
-        classify_lines(lines)
-        .groupBy("resource_type")
-        .agg(F.count("*").alias("resources"), F.count_distinct(patient).alias("patients"))
+def extract_contents(lines: DataFrame) -> DataFrame:
+    """For each clinical type: how many lines an extract has, and of how many patients."""
+    references = {t.source: text(t.extracted["patient_reference"]) for t in EVENT_TYPES}
+    parsed = with_fields(lines_of(lines, [t.name for t in CLINICAL_TYPES]), "line", **references)
+    of_type = F.col("resource_type")
+    reference = F.coalesce(*[F.when(of_type == t.name, F.col(t.source)) for t in EVENT_TYPES])
+    owners = F.count_distinct(referenced_id(reference))
+    counts = parsed.groupBy("resource_type").agg(
+        F.count("*").alias("resources"),
+        F.when(of_type == PATIENT.name, F.count("*")).otherwise(owners).alias("patients"),
     )
     names = [(resource.name,) for resource in CLINICAL_TYPES]
     every_type = literal_frame(lines.sparkSession, names, "resource_type string")
     return every_type.join(counts, "resource_type", "left").fillna(0)
 
 
-def _rows_of_cohort(
-    cohort: DataFrame, raw: Mapping[ResourceType, DataFrame]
-) -> dict[ResourceType, DataFrame]:
-    members = KeySet(cohort, ["patient_id"])
-    return {
-        resource: members.restrict(
-            rows if resource is PATIENT else rows.select("*", event_patient())
-        ).select(resource.columns)
-        for resource, rows in raw.items()
-    }
+def _write_each_type[R](
+    cohort: DataFrame,
+    raw: Mapping[ResourceType, DataFrame],
+    write: Callable[[ResourceType, DataFrame], R],
+) -> list[R]:
+    """Hand the cohort's rows of each raw table to ``write``, side by side."""
+    with Scratch(cohort.sparkSession) as scratch:
+        members = scratch.keep(cohort)
+        keys = KeySet(members, ["patient_id"])
+
+        def cut_and_write(resource: ResourceType) -> R:
+            owner = F.col("patient_id") if resource is PATIENT else event_patient()
+            rows = keys.prefilter(raw[resource].withColumn("patient_id", owner))
+            theirs = join_lookup(rows, members, ["patient_id"], "semi", spread_by=resource.key)
+            return write(resource, theirs.select(resource.columns))
+
+        return list(run_jobs(cohort.sparkSession, cut_and_write, raw))

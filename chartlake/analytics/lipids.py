@@ -1,29 +1,36 @@
-"""Cholesterol reports: which there are, what they measured, and how well the day rule finds them."""
+"""Cholesterol reports: which there are, what they measured, and how the day rule finds them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.functions import clinical
-from chartlake.functions.documents import extract, instant, items, text, text_at, with_fields
+from chartlake.functions.clinical import (
+    CHOLESTEROL_CODES,
+    CHOLESTEROL_UNIT,
+    EFFECTIVE_AT,
+    LDL_CHOLESTEROL,
+    QUANTITY_FIELDS,
+    TOTAL_CHOLESTEROL,
+    TRIGLYCERIDES,
+)
+from chartlake.functions.documents import extract, items, text, text_at, with_fields
 from chartlake.functions.references import event_patient, referenced_id
 from chartlake.functions.times import newest_first, utc_day, written_day
-from chartlake.operators.joins import join_summary
+from chartlake.operators.joins import join_lookup
 from chartlake.operators.numbering import number_rows
 from chartlake.operators.ranking import first_per_key
-from chartlake.plans.dimensions import QUANTITY_FIELDS
 from chartlake.plans.reports import (
     PATIENT_DAY,
     by_patient_day,
     latest_on_result_day,
     most_recent_first,
 )
+from chartlake.sources.scratch import materialize
 
 _LIPIDS = {
-    "total_cholesterol": clinical.TOTAL_CHOLESTEROL,
-    "ldl": clinical.LDL_CHOLESTEROL,
-    "triglycerides": clinical.TRIGLYCERIDES,
+    "total_cholesterol": TOTAL_CHOLESTEROL,
+    "ldl": LDL_CHOLESTEROL,
+    "triglycerides": TRIGLYCERIDES,
 }
-_EFFECTIVE_AT = {"effective_at": instant("effectiveDateTime")}
 
 
 def cholesterol_reports(reports: DataFrame, observations: DataFrame) -> DataFrame:
@@ -32,10 +39,11 @@ def cholesterol_reports(reports: DataFrame, observations: DataFrame) -> DataFram
     ``matching_observations`` counts those results; ``recency`` is 1 for a patient's latest report.
     """
     results = by_patient_day(_cholesterol_results(observations)).groupBy(*PATIENT_DAY)
-    backed = join_summary(
-        by_patient_day(reports, "diagnostic_report_id", "effective_at"),
+    backed = join_lookup(
+        materialize(by_patient_day(reports, "diagnostic_report_id", "effective_at")),
         results.agg(F.count("*").alias("matching_observations")),
         PATIENT_DAY,
+        spread_by="diagnostic_report_id",
     )
     columns = ["diagnostic_report_id", "patient_id", "effective_at", "matching_observations"]
     numbered = number_rows(backed.select(columns), ["patient_id"], most_recent_first())
@@ -43,12 +51,12 @@ def cholesterol_reports(reports: DataFrame, observations: DataFrame) -> DataFram
 
 
 def latest_lipid_values(reports: DataFrame, observations: DataFrame) -> DataFrame:
-    """Each patient's latest cholesterol report, with that day's last value of each lipid in mg/dL."""
+    """Each patient's latest cholesterol report, with each lipid's last value that day in mg/dL."""
     parsed = with_fields(
-        _cholesterol_results(observations), "resource", **_EFFECTIVE_AT, **QUANTITY_FIELDS
+        _cholesterol_results(observations), "resource", **EFFECTIVE_AT, **QUANTITY_FIELDS
     )
     results = by_patient_day(parsed, "observation_id", "code", "effective_at", *QUANTITY_FIELDS)
-    usable = F.col("value").isNotNull() & (F.col("unit") == clinical.CHOLESTEROL_UNIT)
+    usable = F.col("value").isNotNull() & (F.col("unit") == CHOLESTEROL_UNIT)
     reading = F.struct(newest_first("effective_at"), "observation_id", "value")
     panels = results.groupBy(*PATIENT_DAY).agg(
         *[
@@ -72,8 +80,9 @@ def day_rule_differences(reports: DataFrame, observations: DataFrame) -> DataFra
         order,
         owner=["patient_id", "rule"],
     )
+    report_id = F.col("diagnostic_report_id")
     chosen = [
-        F.max(F.when(F.col("rule") == rule, F.col("diagnostic_report_id"))).alias(f"{rule}_report_id")
+        F.max(F.when(F.col("rule") == rule, report_id)).alias(f"{rule}_report_id")
         for rule in ("utc", "written")
     ]
     both = picks.groupBy("patient_id").agg(*chosen)
@@ -82,7 +91,7 @@ def day_rule_differences(reports: DataFrame, observations: DataFrame) -> DataFra
 
 def result_links(reports: DataFrame, observations: DataFrame) -> DataFrame:
     """Each report with each observation it lists: is it stored, and of its patient and UTC day?"""
-    parsed = extract(reports, "resource", results=items("result"), **_EFFECTIVE_AT)
+    parsed = extract(reports, "resource", results=items("result"), **EFFECTIVE_AT)
     listed = F.transform("results", lambda result: referenced_id(text_at(result, "reference")))
     links = parsed.select(
         "diagnostic_report_id",
@@ -90,11 +99,14 @@ def result_links(reports: DataFrame, observations: DataFrame) -> DataFrame:
         utc_day("effective_at").alias("day"),
         F.explode(F.array_distinct(F.array_compact(listed))).alias("observation_id"),
     )
-    stored = with_fields(observations, "resource", **_EFFECTIVE_AT).select(
+    stored = with_fields(observations, "resource", **EFFECTIVE_AT).select(
         "observation_id",
         F.struct("code", event_patient(), utc_day("effective_at").alias("day")).alias("stored"),
     )
-    return links.join(stored, "observation_id", "left").selectExpr(
+    joined = join_lookup(
+        materialize(links), stored, ["observation_id"], "left", spread_by="diagnostic_report_id"
+    )
+    return joined.selectExpr(
         "diagnostic_report_id",
         "observation_id",
         "stored IS NOT NULL AS found",
@@ -105,12 +117,12 @@ def result_links(reports: DataFrame, observations: DataFrame) -> DataFrame:
 
 
 def _cholesterol_results(observations: DataFrame) -> DataFrame:
-    return observations.where(F.col("code").isin(*clinical.CHOLESTEROL_CODES))
+    return observations.where(F.col("code").isin(*CHOLESTEROL_CODES))
 
 
 def _under_both_rules(events: DataFrame, *columns: str) -> DataFrame:
     """Each event once per rule, with that rule's ``day`` and only that rule's time."""
-    parsed = extract(events, "resource", effective=text("effectiveDateTime"), **_EFFECTIVE_AT)
+    parsed = extract(events, "resource", effective=text("effectiveDateTime"), **EFFECTIVE_AT)
     days = {"utc": utc_day("effective_at").cast("string"), "written": written_day("effective")}
     rules = F.expr("stack(2, 'utc', utc, effective_at, NULL, 'written', written, NULL, effective)")
     timed = parsed.where("effective != ''").withColumns(days)

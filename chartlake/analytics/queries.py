@@ -103,7 +103,7 @@ def export_cohort_files(spark: SparkSession, data_dir: str) -> DataFrame:
     cohort = cohorts.vaccinated_patients(data.read("raw_patient"), Staging(data).immunizations)
     target = Warehouse.in_shared_folder(spark)
     export = cohorts.write_cohort_export(cohort, data.raw_tables(), target, "influenza_cohort")
-    return cohorts.export_contents(read_export(spark, export))
+    return cohorts.extract_contents(read_export(spark, export))
 
 
 def sample_patient_dataset(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:

@@ -8,10 +8,11 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.functions.documents import computed_once, extract
+from chartlake.functions.clinical import QUANTITY_FIELDS
+from chartlake.functions.documents import extract
 from chartlake.functions.references import event_patient
 from chartlake.functions.times import utc_day
-from chartlake.plans.dimensions import QUANTITY_FIELDS
+from chartlake.operators.frames import computed_once
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 _HLL_PRECISION = 14
@@ -25,7 +26,7 @@ _MERGE_GROUPS = 512
 
 
 def patient_sketches(observations: DataFrame) -> DataFrame:
-    """Per code and UTC year: the staged observations, and a HyperLogLog sketch of their patients."""
+    """Per code and UTC year: the staged observations and a HyperLogLog sketch of their patients."""
     coded = observations.where(F.col("code").isNotNull() & (event_patient() != ""))
     year = F.year(utc_day("effective_at")).alias("year")
     return (

@@ -14,10 +14,10 @@ from chartlake.functions.clinical import (
     season_of_day,
     vaccine_name,
 )
-from chartlake.functions.documents import computed_once, extract, instant, text
+from chartlake.functions.documents import extract, instant, text
 from chartlake.functions.references import event_patient
 from chartlake.functions.times import utc_day
-from chartlake.operators.frames import union_all
+from chartlake.operators.frames import computed_once, union_all
 from chartlake.operators.numbering import number_rows
 from chartlake.operators.ranking import top_per_key
 

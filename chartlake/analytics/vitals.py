@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.functions.clinical import is_vital_sign
-from chartlake.functions.documents import extract, instant
+from chartlake.functions.clinical import EFFECTIVE_AT, QUANTITY_FIELDS, is_vital_sign
+from chartlake.functions.documents import extract
 from chartlake.functions.numbers import quotient_in_hundredths
 from chartlake.functions.references import event_patient
 from chartlake.functions.times import newest_first
-from chartlake.plans.dimensions import QUANTITY_FIELDS
 from chartlake.plans.events import with_event_counts
 
 
@@ -43,10 +42,9 @@ def by_demographics(patients: DataFrame, observations: DataFrame) -> DataFrame:
 
 def latest_values(observations: DataFrame) -> DataFrame:
     """Each patient's latest numeric reading of each vital sign, and how many readings they have."""
-    signs = observations.where(is_vital_sign() & F.col("code").isNotNull() & (event_patient() != ""))
-    readings = extract(
-        signs, "resource", effective_at=instant("effectiveDateTime"), **QUANTITY_FIELDS
-    ).dropna(subset=["effective_at", "value"])
+    signs = observations.where(is_vital_sign() & (event_patient() != ""))
+    parsed = extract(signs, "resource", **EFFECTIVE_AT, **QUANTITY_FIELDS)
+    readings = parsed.where("code IS NOT NULL AND effective_at IS NOT NULL AND value IS NOT NULL")
     reported = ["observation_id", "effective_at", *QUANTITY_FIELDS]
     latest = F.min(F.struct(newest_first("effective_at"), *reported)).alias("latest")
     return (

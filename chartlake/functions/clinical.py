@@ -6,7 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from chartlake.functions.documents import instant, number, text
 from chartlake.functions.times import utc_day
+from chartlake.resources import VACCINE_CODING_PATH
 
 # The observation category of vital signs, and the LOINC codes of the cholesterol lab results.
 VITAL_SIGNS = "vital-signs"
@@ -18,6 +20,13 @@ CHOLESTEROL_UNIT = "mg/dL"
 
 SEASON_START_MONTH = 7
 
+EFFECTIVE_AT = {"effective_at": instant("effectiveDateTime")}
+QUANTITY_FIELDS = {"value": number("valueQuantity.value"), "unit": text("valueQuantity.unit")}
+VACCINE_FIELDS = {
+    "cvx_code": text(f"{VACCINE_CODING_PATH}.code"),
+    "vaccine_display": text(f"{VACCINE_CODING_PATH}.display"),
+}
+
 
 @dataclass(frozen=True)
 class VaccineGroup:

@@ -5,9 +5,8 @@ Callers declare the fields they want, and each document is parsed once for all o
     with_fields(rows, "resource", status=text("status"), value=number("valueQuantity.value"))
 
 Only the top-level members that the fields name are decoded; the parser checks and skips the
-rest, which takes about half the time of decoding whole documents. A missing member, a JSON null,
-a step through the wrong kind of value, or text that is not exactly one strict JSON object all
-give null.
+rest, large attachments included. A missing member, a JSON null, a step through the wrong kind of
+value, or text that is not exactly one strict JSON object all give null.
 
 Fields are rendered as SQL text, so the same declarations also define catalog views.
 """
@@ -19,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions import times
+from chartlake.operators.frames import computed_once
 from chartlake.session import configure
 
 _STRICT_JSON = (
@@ -26,8 +26,8 @@ _STRICT_JSON = (
     "'columnNameOfCorruptRecord', 'broken')"
 )
 _DOCUMENT = (
-    "CASE WHEN _parsed.broken IS NULL AND get(_parsed.items, 1)._end IS NOT NULL "
-    "THEN get(_parsed.items, 0) END AS _document"
+    "CASE WHEN _parsed.broken IS NULL AND array_size(_parsed.items) = 2 "
+    "AND get(_parsed.items, 1)._end IS NOT NULL THEN get(_parsed.items, 0) END AS _document"
 )
 _JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|-?\d[\d.E-]*+|[^"\d-]++'
 
@@ -120,19 +120,6 @@ def select_fields_sql(relation: str, source: str, fields: dict[str, Field]) -> s
     return f"SELECT * EXCEPT (_parsed, _document), {', '.join(values)} FROM ({parsed})"
 
 
-def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
-    """Return the same rows, with ``columns`` (default: all) computed at this point of the plan.
-
-    Catalyst pushes filters and semi joins below projections by copying the projected
-    expressions. For parsed columns that means parsing again, or shuffling whole documents to
-    parse them later. Nothing that uses a generator's output is moved below the generator, so the
-    columns are passed through a one-row ``inline``. Filters on other columns still reach the scan.
-    """
-    fenced = list(columns) or rows.columns
-    others = [name for name in rows.columns if name not in fenced]
-    return rows.select(*others, F.inline(F.array(F.struct(*fenced))))
-
-
 def field_of(variant: str, field: Field) -> Column:
     """A field of the variant column named ``variant``, such as an exploded ``items`` element."""
     value = f"try_variant_get({variant}, '$.{field.path}', '{field.sql_type}')"
@@ -156,9 +143,8 @@ def elements(variant: Column | str) -> Column:
 
 def whole_object(source: str) -> Column:
     """JSON text as a map of its top-level members; null unless it is exactly one object."""
-    listed = elements(F.try_parse_json(F.concat(F.lit("["), source, F.lit(',"_end"]'))))
     checked = F.transform(
-        F.array(listed),
+        F.array(elements(_before_end_marker(source))),
         lambda pair: F.when(F.get(pair, 1).try_cast("string") == "_end", members(F.get(pair, 0))),
     )
     return checked[0]
@@ -190,8 +176,15 @@ def fingerprint(source: str) -> Column:
         plain = F.call_function("format_number", token.try_cast("double"), plain_digits)
         return F.when(token.rlike(r"^-?\d+\.(0\z|\d+E)"), plain).otherwise(token)
 
-    tokens = F.regexp_extract_all(F.to_json(F.try_parse_json(source)), F.lit(_JSON_TOKEN), 0)
-    return F.sha2(F.array_join(F.transform(tokens, respell), ""), 256)
+    printed = F.to_json(_before_end_marker(source))
+    tokens = F.transform(F.regexp_extract_all(printed, F.lit(_JSON_TOKEN), 0), respell)
+    has_doubles = printed.rlike(r"(\.0|E-?\d+)[],}]")
+    return F.unhex(F.sha2(F.when(has_doubles, F.array_join(tokens, "")).otherwise(printed), 256))
+
+
+def _before_end_marker(source: str) -> Column:
+    """The variant ``[<source>, "_end"]``, which shows what follows the value; see ``_render``."""
+    return F.try_parse_json(F.concat(F.lit("["), source, F.lit(',"_end"]')))
 
 
 def _render(source: str, fields: dict[str, Field]) -> tuple[str, list[str]]:

@@ -8,7 +8,8 @@ offset means UTC. Spark's casts accept more than that, so a pattern guards them.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_READABLE = r"{0} RLIKE r'^(?!0000)\d\d\d\d(-\d\d(-\d\d(T\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?)?)?)?\z'"
+_CLOCK = r"T\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?"
+_READABLE = rf"{{0}} RLIKE r'^(?!0000)\d\d\d\d(-\d\d(-\d\d({_CLOCK})?)?)?\z'"
 
 _WITH_OFFSET = """CASE
     WHEN octet_length({0}) < 20 THEN {0} || substr('0000-01-01T00:00:00Z', octet_length({0}) + 1)

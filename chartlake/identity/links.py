@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from chartlake.functions.documents import extract, items, text_at
 from chartlake.functions.references import referenced_id
 from chartlake.operators.graphs import connected_components, follow_to_roots, known_parents
-from chartlake.operators.joins import join_summary
+from chartlake.operators.joins import join_lookup
 from chartlake.plans.events import with_event_counts
-from chartlake.sources.scratch import Scratch
+from chartlake.sources.scratch import Scratch, materialize
+
+_IDENTIFIER = ["system", "value"]
 
 
 def survivors(patients: DataFrame) -> DataFrame:
@@ -20,7 +22,7 @@ def survivors(patients: DataFrame) -> DataFrame:
     linked = extract(patients, "resource", links=items("link"))
     replacements = F.filter("links", lambda link: text_at(link, "type") == "replaced-by")
     successor = referenced_id(text_at(F.get(replacements, 0), "other.reference"))
-    links = linked.select(F.col("patient_id").alias("node"), successor.alias("parent"))
+    links = materialize(linked.select(F.col("patient_id").alias("node"), successor.alias("parent")))
     return follow_to_roots(known_parents(links)).toDF("patient_id", "survivor_id", "hops")
 
 
@@ -28,33 +30,42 @@ def with_pooled_immunizations(resolved: DataFrame, immunizations: DataFrame) ->
     """Add to ``survivors`` the doses of all records with the same survivor."""
     counted = with_event_counts(resolved.where("survivor_id IS NOT NULL"), doses=immunizations)
     pooled = counted.groupBy("survivor_id").agg(F.sum("doses").alias("pooled_immunizations"))
-    return join_summary(resolved, pooled, ["survivor_id"], "left")
+    joined = join_lookup(resolved, pooled, ["survivor_id"], "left", spread_by="patient_id")
+    return joined.select(*resolved.columns, "pooled_immunizations")
 
 
 def persons(patients: DataFrame) -> DataFrame:
     """Group records that share identifiers, through chains of any length.
 
-    ``person_id`` is the group's smallest patient id and ``records`` its size. Each record is
-    linked only to the smallest holder of each of its identifiers, so a placeholder identifier
-    held by millions gives millions of edges and not their square.
+    ``person_id`` is the group's smallest patient id and ``records`` its size.
     """
-    listed = extract(patients, "resource", identifiers=items("identifier"))
-    exploded = listed.select("patient_id", F.explode("identifiers").alias("identifier"))
-    parts = [text_at("identifier", part).alias(part) for part in ("system", "value")]
     with Scratch(patients.sparkSession) as scratch:
-        held = scratch.keep(exploded.select("patient_id", *parts).where("system != '' AND value != ''"))
-        shared = (
-            held.groupBy("system", "value")
-            .agg(F.min("patient_id").alias("b"), F.count("*").alias("holders"))
-            .where("holders > 1")
-        )
-        edges = join_summary(held, shared, ["system", "value"]).selectExpr("patient_id AS a", "b")
-        components = connected_components(edges).toDF("patient_id", "person_id")
-
-    sizes = components.groupBy("person_id").agg((F.count("*") + 1).alias("records"))
-    assigned = (
-        patients.select("patient_id")
-        .join(components, "patient_id", "left")
-        .withColumn("person_id", F.coalesce("person_id", "patient_id"))
+        edges = _shared_identifiers(patients, scratch)
+        others = connected_components(edges).toDF("patient_id", "person_id")
+
+    sizes = others.groupBy("person_id").agg((F.count("*") + 1).alias("records"))
+    grouped = join_lookup(others, sizes, ["person_id"], spread_by="patient_id").unionByName(
+        sizes.withColumn("patient_id", F.col("person_id"))
+    )
+    everyone = patients.select("patient_id").join(grouped, "patient_id", "left")
+    return everyone.withColumn("person_id", F.coalesce("person_id", "patient_id")).fillna(1)
+
+
+def _shared_identifiers(patients: DataFrame, scratch: Scratch) -> DataFrame:
+    """Edges from each record to the smallest holder of each of its identifiers.
+
+    So a placeholder identifier held by millions gives millions of edges, and not their square.
+    """
+    listed = extract(patients, "resource", identifiers=items("identifier"))
+    held = scratch.keep(
+        listed.select("patient_id", F.explode("identifiers").alias("identifier"))
+        .select("patient_id", *[text_at("identifier", part).alias(part) for part in _IDENTIFIER])
+        .where("system != '' AND value != ''")
+    )
+    shared = (
+        held.groupBy(*_IDENTIFIER)
+        .agg(F.min("patient_id").alias("b"), F.count("*").alias("holders"))
+        .where("holders > 1")
     )
-    return join_summary(assigned, sizes, ["person_id"], "left").fillna(1, "records")
+    joined = join_lookup(held, shared, _IDENTIFIER, spread_by="patient_id")
+    return joined.selectExpr("patient_id AS a", "b")

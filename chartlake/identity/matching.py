@@ -2,30 +2,37 @@
 
 Records fall into blocks whose members are all alike in one stated way:
 
-* the same name and birth date, wherever they live;
+* the same name and birth date, wherever they live or however their city is spelled;
+* the same city, and the same name and birth date as far as an incomplete record gives them;
 * the same city, and the same name and birth date but for a slip at one and the same place (a
-  wrong, missing or extra character, or two swapped neighbours);
-* the same city, and the same name and birth date as far as an incomplete record gives them.
+  wrong, missing or extra character, or two swapped neighbours).
 
 Every member is paired with its block's anchor, not with all other members. Likeness within a block
 is transitive, so these pairs connect exactly the records that all pairs would, and their number
 stays linear however common a name is. Every name of a record counts, maiden names included.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.functions.documents import date, extract, items, text, text_at
 from chartlake.functions.times import written_day
-from chartlake.operators.joins import join_summary
+from chartlake.operators.frames import on_all_cores
+from chartlake.operators.joins import join_lookup
 from chartlake.sources.scratch import materialize
 
 MATCH_THRESHOLD = 0.8
-WEIGHTS = {"name_similarity": 0.5, "birth_similarity": 0.3, "city_similarity": 0.15, "gender_similarity": 0.05}
+WEIGHTS = {
+    "name_similarity": 0.5,
+    "birth_similarity": 0.3,
+    "city_similarity": 0.15,
+    "gender_similarity": 0.05,
+}
 
 # A value that either record lacks speaks neither for nor against a match.
 _UNKNOWN = 0.5
 
+_YEAR, _MONTH, _DAY = len("YYYY"), len("YYYY-MM"), len("YYYY-MM-DD")
 _ACCENTED = "àáâãäåçčèéêëěìíîïñňòóôõöøřšùúûüýÿž"
 _UNACCENTED = "aaaaaacceeeeeiiiinnoooooorsuuuuyyz"
 
@@ -35,42 +42,31 @@ _MAX_TYPED_LETTERS = 1_000
 
 
 def similar_pairs(patients: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
-    """Pairs of like records, with a ``score`` from 0 to 1, its parts, and whether it ``is_match``."""
+    """Pairs of like records, with a ``score`` from 0 to 1, its parts, and if it ``is_match``."""
     records = materialize(_demographics(patients))
-    blocks = _blocks(records)
-    anchors = (
-        blocks.groupBy("block")
-        .agg(
-            F.min(F.when(F.col("can_anchor"), F.col("patient_id"))).alias("anchor"),
-            F.count("*").alias("size"),
-        )
-        .where("size > 1 AND anchor IS NOT NULL")
-    )
-    pairs = (
-        join_summary(blocks, anchors, ["block"])
-        .where("patient_id != anchor")
-        .selectExpr(
-            "least(patient_id, anchor) AS patient_id",
-            "greatest(patient_id, anchor) AS other_patient_id",
-        )
+    spellings = records.select("patient_id", "birth", "city", F.inline("names"))
+    anchored = _alike_in_fields(spellings).unionByName(_alike_but_for_a_slip(spellings))
+    pairs = materialize(
+        anchored.where("patient_id != anchor")
+        .select(F.least("patient_id", "anchor"), F.greatest("patient_id", "anchor"))
+        .toDF("patient_id", "other_patient_id")
         .distinct()
     )
 
+    one, other = pairs.columns
     packed = records.select("patient_id", F.struct("names", "birth", "city", "gender"))
-    compared = (
-        pairs.join(packed.toDF("patient_id", "a"), "patient_id")
-        .join(packed.toDF("other_patient_id", "b"), "other_patient_id")
-        .withColumns(_similarities(F.col("a"), F.col("b")))
-    )
+    half = join_lookup(pairs, packed.toDF(one, "a"), [one], spread_by=other)
+    both = join_lookup(half, packed.toDF(other, "b"), [other], spread_by=one)
     score = F.round(sum(F.col(part) * weight for part, weight in WEIGHTS.items()), 4)
-    return compared.select(
-        *pairs.columns, score.alias("score"), (score >= threshold).alias("is_match"), *WEIGHTS
+    return both.withColumns(_similarities(F.col("a"), F.col("b"))).select(
+        one, other, score.alias("score"), (score >= threshold).alias("is_match"), *WEIGHTS
     )
 
 
 def _letters(value: Column) -> Column:
     """Text in lower case without accents, spaces or punctuation; null if nothing remains."""
-    kept = F.regexp_replace(F.translate(F.lower(value), _ACCENTED, _UNACCENTED), r"[^\p{L}\p{N}]", "")
+    plain = F.translate(F.lower(value), _ACCENTED, _UNACCENTED)
+    kept = F.regexp_replace(plain, r"[^\p{L}\p{N}]", "")
     return F.when(F.length(value) > _MAX_TYPED_LETTERS, F.md5(kept)).when(kept != "", kept)
 
 
@@ -100,39 +96,68 @@ def _demographics(patients: DataFrame) -> DataFrame:
     )
 
 
-def _blocks(records: DataFrame) -> DataFrame:
-    """The blocks of each record, and whether it may be their anchor."""
-    spellings = records.select("patient_id", "birth", "city", F.inline("names")).withColumn(
-        "whole", F.expr("if(length(birth) = 10, family || ' ' || given || ' ' || birth, NULL)")
+def _alike_in_fields(spellings: DataFrame) -> DataFrame:
+    """Each record with its blocks' anchors. Where a block omits a field, its anchor lacks it."""
+    family, given, birth, city = map(F.col, ["family", "given", "birth", "city"])
+    precision = F.length(birth)
+    anchor_and_fields = [
+        (F.lit(True), [family, given, F.when(precision == _DAY, birth)]),
+        (family.isNull(), [given, birth, city]),
+        (given.isNull(), [family, birth, city]),
+        (birth.isNull(), [family, given, city]),
+        (precision == _YEAR, [family, given, birth.substr(1, _YEAR), city]),
+        (precision == _MONTH, [family, given, birth.substr(1, _MONTH), city]),
+    ]
+    blocks = [
+        F.struct(
+            F.when(F.concat(*fields).isNotNull(), F.xxhash64(F.lit(rule), *fields)).alias("block"),
+            can_anchor.alias("can_anchor"),
+        )
+        for rule, (can_anchor, fields) in enumerate(anchor_and_fields)
+    ]
+    members = spellings.select("patient_id", F.inline(F.array(blocks))).where("block IS NOT NULL")
+    anchors = members.where("can_anchor").groupBy("block").agg(F.min("patient_id").alias("anchor"))
+    joined = join_lookup(members, anchors, ["block"], spread_by="patient_id")
+    return joined.select("patient_id", "anchor")
+
+
+def _alike_but_for_a_slip(spellings: DataFrame) -> DataFrame:
+    """One record per distinct spelling, with the anchors of the spellings one slip away.
+
+    Records spelled the same are paired by their fields already. Without them, a block has at most
+    one member per character of the alphabet.
+    """
+    whole = F.concat_ws(" ", "family", "given", "birth").alias("whole")
+    complete = spellings.where(F.length("birth") == _DAY).dropna(subset=["family", "given"])
+    distinct = complete.groupBy(whole, "city").agg(F.min("patient_id").alias("patient_id"))
+
+    def blocks_at(place: Column) -> Column:
+        """The text around the gap before a place, around its character, and around a swap."""
+        start = ["city", F.substr("whole", F.lit(1), place - 1)]
+        neighbours = F.array(*[F.substr("whole", place + step, F.lit(1)) for step in (0, 1)])
+        return F.array(
+            F.xxhash64(*start, F.substr("whole", place)),
+            F.xxhash64(*start, F.substr("whole", place + 1)),
+            F.xxhash64(*start, F.substr("whole", place + 2), F.sort_array(neighbours)),
+        )
+
+    places = F.explode(F.sequence(F.lit(1), F.length("whole")))
+    members = (
+        on_all_cores(materialize(distinct))
+        .withColumn("place", places)
+        .select("patient_id", F.explode(blocks_at(F.col("place"))).alias("block"))
     )
+    anchor = F.min("patient_id").over(Window.partitionBy("block"))
+    return members.select("patient_id", anchor.alias("anchor"))
 
-    def block(rule: str, can_anchor: str, *parts: str) -> str:
-        key = f"if(concat({', '.join(parts)}) IS NULL, NULL, xxhash64('{rule}', {', '.join(parts)}))"
-        return f"struct({key} AS block, {can_anchor} AS can_anchor)"
-
-    by_fields = [
-        block("anywhere", "true", "whole"),
-        block("no family name", "family IS NULL", "given", "birth", "city"),
-        block("no given name", "given IS NULL", "family", "birth", "city"),
-        block("no birth date", "birth IS NULL", "family", "given", "city"),
-        block("birth year", "length(birth) = 4", "family", "given", "left(birth, 4)", "city"),
-        block("birth month", "length(birth) = 7", "family", "given", "left(birth, 7)", "city"),
-    ]
-    # At each place: the text around that character, around the gap before it, and around the
-    # unordered pair that starts there.
-    slips = """flatten(transform(sequence(1, length(whole)), i -> array(
-        xxhash64(city, left(whole, i - 1), substr(whole, i + 1)),
-        xxhash64(city, left(whole, i - 1), substr(whole, i)),
-        xxhash64(city, left(whole, i - 1), substr(whole, i + 2),
-                 sort_array(array(substr(whole, i, 1), substr(whole, i + 1, 1)))))))"""
-    listed = spellings.selectExpr("patient_id", f"inline(array({', '.join(by_fields)}))")
-    slipped = spellings.selectExpr("patient_id", f"explode({slips}) AS block", "true AS can_anchor")
-    return listed.where("block IS NOT NULL").unionByName(slipped)
+
+def _or_unknown(similarity: Column) -> Column:
+    return F.coalesce(similarity.cast("double"), F.lit(_UNKNOWN))
 
 
 def _likeness(a: Column, b: Column) -> Column:
     """One minus the edit distance over the greater length."""
-    return F.coalesce(1 - F.levenshtein(a, b) / F.greatest(F.length(a), F.length(b)), F.lit(_UNKNOWN))
+    return _or_unknown(1 - F.levenshtein(a, b) / F.greatest(F.length(a), F.length(b)))
 
 
 def _similarities(a: Column, b: Column) -> dict[str, Column]:
@@ -146,7 +171,7 @@ def _similarities(a: Column, b: Column) -> dict[str, Column]:
     born, other_born = a["birth"], b["birth"]
     birth = (
         F.when(born.isNull() | other_born.isNull(), _UNKNOWN)
-        .when((born == other_born) & (F.length(born) == len("YYYY-MM-DD")), 1.0)
+        .when((born == other_born) & (F.length(born) == _DAY), 1.0)
         .when(born.startswith(other_born) | other_born.startswith(born), 0.8)
         .when(F.levenshtein(born, other_born) <= 2, 0.6)
         .otherwise(0.0)
@@ -155,5 +180,5 @@ def _similarities(a: Column, b: Column) -> dict[str, Column]:
         "name_similarity": F.array_max(F.transform(a["names"], best_match_for)),
         "birth_similarity": birth,
         "city_similarity": _likeness(a["city"], b["city"]),
-        "gender_similarity": F.coalesce((a["gender"] == b["gender"]).cast("double"), F.lit(_UNKNOWN)),
+        "gender_similarity": _or_unknown(a["gender"] == b["gender"]),
     }

@@ -108,7 +108,7 @@ def stage_feed(
     payload_hash = F.when(~is_delete(), F.xxhash64("payload")).alias("payload_hash")
     unusable = classified.where("problem IS NOT NULL").select(*messages.columns, "problem")
     return effective, warehouse.stage_all(
-        *[(resource.table, _row_changes(effective, resource), [resource.key]) for resource in types],
+        *[(t.table, _row_changes(effective, t), [t.key]) for t in types],
         (LEDGER, effective.select(*RESOURCE_KEY, *PRECEDENCE, payload_hash), RESOURCE_KEY),
         (QUARANTINE, unusable.dropDuplicates(["message_id"]), ["message_id"]),
     )

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from chartlake.functions import documents
 from chartlake.functions.documents import extract, fingerprint, is_object, non_empty, text
 from chartlake.ingest.screening import RESOURCE_KEY, classify_lines, is_blank
-from chartlake.operators.frames import union_all
-from chartlake.operators.joins import KeySet
+from chartlake.operators.frames import on_all_cores, union_all
+from chartlake.operators.joins import KeySet, join_lookup
 from chartlake.resources import CLINICAL_TYPES, ResourceType
 from chartlake.sources.export import lines_of
 from chartlake.sources.scratch import materialize
@@ -20,10 +20,10 @@ def file_inventory(lines: DataFrame) -> DataFrame:
     parsed = extract(
         lines, "line", is_object=is_object(), named_type=text("resourceType"), id=non_empty("id")
     )
-    line_kind = F.when(F.col("is_object"), "object").when(is_blank(), "blank").otherwise("malformed")
+    line_kind = F.when(F.col("is_object"), "object").when(is_blank(), "blank")
     return parsed.groupBy(
         "file_name",
-        line_kind.alias("line_kind"),
+        line_kind.otherwise("malformed").alias("line_kind"),
         F.coalesce("named_type", F.lit("")).alias("resource_type"),
     ).agg(
         F.count("*").alias("line_count"),
@@ -40,8 +40,8 @@ def repeated_ids(lines: DataFrame) -> DataFrame:
     typed = lines_of(lines, [resource.name for resource in CLINICAL_TYPES])
     parsed = extract(typed, "line", resource_id=non_empty("id")).where("resource_id IS NOT NULL")
     ids = materialize(parsed.select("line_id", *RESOURCE_KEY))
-    repeated = materialize(ids.groupBy(*RESOURCE_KEY).count().where("count > 1"))
-    copies = ids.join(repeated, RESOURCE_KEY, "left_semi")
+    repeated = ids.groupBy(*RESOURCE_KEY).count().where("count > 1")
+    copies = materialize(join_lookup(ids, repeated, RESOURCE_KEY, "semi", spread_by="line_id"))
     return (
         KeySet(copies, ["line_id"])
         .prefilter(lines)
@@ -107,7 +107,7 @@ def schema_drift(lines: DataFrame, raw: Mapping[ResourceType, DataFrame]) -> Dat
             exported.selectExpr("resource_type", "line AS resource", "false AS stored"),
         ]
     )
-    members = resources.select(
+    members = on_all_cores(resources).select(
         "resource_type",
         "stored",
         F.explode(documents.whole_object("resource")).alias("member", "value"),

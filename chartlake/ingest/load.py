@@ -98,7 +98,7 @@ def upsert_lines(
     load_id = load_id or uuid.uuid4().hex
     warehouse.create_if_absent({resource.table: resource.schema for resource in types})
     with Scratch(warehouse.spark) as scratch:
-        screened = screen_lines(lines, scratch, types)
+        screened = screen_lines(lines, scratch, types, version=stored_version())
 
         def stage(resource: ResourceType) -> list[Staged]:
             stored = warehouse.read(resource.table).withColumnRenamed(resource.key, "resource_id")
@@ -160,11 +160,13 @@ def _compare_versions(screened: DataFrame, stored: DataFrame) -> DataFrame:
     """Refine the outcome ``accepted`` into ``inserted``, ``updated`` or ``ignored``."""
     candidates = KeySet(screened, ["resource_id"]).prefilter(stored)
     known = extract(candidates, "resource", stored_version=stored_version())
-    joined = extract(screened, "line", version=stored_version()).join(
-        known.select("resource_id", "stored_version"), "resource_id", "left"
-    )
+    accepted = F.col("outcome") == "accepted"
+    # Only accepted ids are unique. The other lines need no match, and are spread by position.
+    wanted = F.when(accepted, F.col("resource_id")).otherwise(F.col("line_id").cast("string"))
+    versions = known.selectExpr("resource_id AS stored_id", "stored_version")
+    joined = screened.join(versions, wanted == F.col("stored_id"), "left")
     outcome = (
-        F.when(F.col("outcome") != "accepted", F.col("outcome"))
+        F.when(~accepted, F.col("outcome"))
         .when(F.col("stored_version").isNull(), "inserted")
         .when(F.col("version") > F.col("stored_version"), "updated")
         .otherwise("ignored")
@@ -203,9 +205,9 @@ def _stage_lines(
 
     written = warehouse.spark.read.schema(routed.schema).parquet(f"{warehouse.root}/{folder}")
     audit = audit_rows(written.withColumnRenamed("reason", "outcome"), resource, load_id)
-    audit_key = ["load_id", "file_name", "outcome"] if merge else []
+    key, audit_key = ([resource.key], ["load_id", "file_name", "outcome"]) if merge else ((), ())
     return [
-        Staged(resource.table, resource.schema, partition("table"), [resource.key] if merge else []),
+        Staged(resource.table, resource.schema, partition("table"), key),
         Staged(quarantine_table(resource), quarantine, partition("quarantine")),
         warehouse.stage(audit_table(resource), audit, audit_key),
     ]

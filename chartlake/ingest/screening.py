@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions.documents import Field, extract, is_object, non_empty, text
+from chartlake.operators.joins import join_lookup
 from chartlake.resources import CLINICAL_TYPES, PATIENT, ResourceType
 from chartlake.sources.export import lines_of
 from chartlake.sources.scratch import Scratch
@@ -58,10 +59,12 @@ def is_blank() -> Column:
     return ~F.col("line").rlike(r"[^ \t\r\n]")
 
 
-def classify_lines(lines: DataFrame, types: Sequence[ResourceType] = CLINICAL_TYPES) -> DataFrame:
-    """The types' lines with their raw columns and ``outcome``, each line judged on its own."""
+def classify_lines(
+    lines: DataFrame, types: Sequence[ResourceType] = CLINICAL_TYPES, **more: Field
+) -> DataFrame:
+    """The types' lines with the raw columns, ``more`` fields, and each line's own ``outcome``."""
     typed = lines_of(lines, [resource.name for resource in types])
-    parsed = with_raw_columns(typed, "line", types, resource_id=non_empty("id"))
+    parsed = with_raw_columns(typed, "line", types, resource_id=non_empty("id"), **more)
     outcome = (
         F.when(~F.col("well_formed"), F.when(is_blank(), "blank").otherwise("malformed"))
         .when(F.col("resource_id").isNull(), "no_id")
@@ -72,7 +75,10 @@ def classify_lines(lines: DataFrame, types: Sequence[ResourceType] = CLINICAL_TY
 
 
 def screen_lines(
-    lines: DataFrame, scratch: Scratch, types: Sequence[ResourceType] = CLINICAL_TYPES
+    lines: DataFrame,
+    scratch: Scratch,
+    types: Sequence[ResourceType] = CLINICAL_TYPES,
+    **more: Field,
 ) -> DataFrame:
     """``classify_lines`` with duplicates marked; ``kept_line_id`` names the line they repeat.
 
@@ -80,7 +86,7 @@ def screen_lines(
     narrow columns, so any number of copies of one id is harmless. While such ids are few Spark
     broadcasts them, and the resources themselves are not shuffled at all.
     """
-    classified = scratch.keep(classify_lines(lines, types))
+    classified = scratch.keep(classify_lines(lines, types, **more))
     accepted = F.col("outcome") == "accepted"
     repeated = scratch.keep(
         classified.where(accepted)
@@ -90,7 +96,7 @@ def screen_lines(
         .drop("copies")
     )
     is_copy = accepted & (F.col("line_id") != F.col("kept_line_id"))
-    return classified.join(repeated, RESOURCE_KEY, "left").withColumns(
+    return join_lookup(classified, repeated, RESOURCE_KEY, "left", spread_by="line_id").withColumns(
         {
             "outcome": F.when(is_copy, "duplicate").otherwise(F.col("outcome")),
             "kept_line_id": F.when(is_copy, F.col("kept_line_id")),

@@ -4,12 +4,16 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.functions.clinical import CHOLESTEROL_UNIT, TOTAL_CHOLESTEROL
-from chartlake.functions.documents import instant, with_fields
+from chartlake.functions.clinical import (
+    CHOLESTEROL_UNIT,
+    EFFECTIVE_AT,
+    QUANTITY_FIELDS,
+    TOTAL_CHOLESTEROL,
+)
+from chartlake.functions.documents import with_fields
 from chartlake.functions.times import newest_first
 from chartlake.learning.features import DAYS_PER_YEAR, age_on, assemble, is_female, is_held_out
-from chartlake.operators.joins import join_summary
-from chartlake.plans.dimensions import QUANTITY_FIELDS
+from chartlake.operators.joins import join_lookup
 from chartlake.plans.reports import by_patient_day
 from chartlake.sources.scratch import materialize
 
@@ -25,12 +29,8 @@ def cholesterol_examples(patients: DataFrame, observations: DataFrame) -> DataFr
 
     The target ``actual`` is the latest reading. The features use only readings of earlier days.
     """
-    parsed = with_fields(
-        observations.where(F.col("code") == TOTAL_CHOLESTEROL),
-        "resource",
-        effective_at=instant("effectiveDateTime"),
-        **QUANTITY_FIELDS,
-    )
+    totals = observations.where(F.col("code") == TOTAL_CHOLESTEROL)
+    parsed = with_fields(totals, "resource", **EFFECTIVE_AT, **QUANTITY_FIELDS)
     readings = materialize(
         by_patient_day(parsed, "observation_id", "effective_at", *QUANTITY_FIELDS).where(
             (F.col("unit") == CHOLESTEROL_UNIT) & F.col("value").between(*PLAUSIBLE_RANGE)
@@ -39,7 +39,7 @@ def cholesterol_examples(patients: DataFrame, observations: DataFrame) -> DataFr
     latest = F.min(F.struct(newest_first("effective_at"), "observation_id", "day", "value"))
     targets = readings.groupBy("patient_id").agg(latest.alias("target"))
     history = (
-        join_summary(readings, targets, ["patient_id"])
+        join_lookup(readings, targets, ["patient_id"], spread_by="observation_id")
         .where("day < target.day")
         .groupBy("patient_id", "target")
         .agg(

@@ -14,7 +14,7 @@ _GREATEST_AGE = 110.0
 
 
 def is_held_out() -> Column:
-    """Whether a patient is scored rather than learned from, which the id's last character decides."""
+    """Whether a patient is scored rather than learned from; the id's last character decides."""
     return F.substring("patient_id", -1, 1).isin(*HELD_OUT_ENDINGS)
 
 

@@ -19,8 +19,8 @@ def predict_influenza_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_total_cholesterol(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn to predict the next total cholesterol, and score the held-out patients."""
     data = DataFolder(spark, data_dir)
-    examples = cholesterol.cholesterol_examples(Staging(data).patients, data.read("raw_observation"))
-    return cholesterol.predict_cholesterol(examples)
+    patients, observations = Staging(data).patients, data.read("raw_observation")
+    return cholesterol.predict_cholesterol(cholesterol.cholesterol_examples(patients, observations))
 
 
 def segment_patients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from chartlake.analytics.vaccines import CURRENT_SEASON, season_start
 from chartlake.functions.clinical import INFLUENZA
-from chartlake.functions.documents import computed_once
 from chartlake.functions.references import event_patient
 from chartlake.functions.times import utc_day
 from chartlake.learning.features import age_on, assemble, indicator, is_female, is_held_out
-from chartlake.operators.frames import union_all
+from chartlake.operators.frames import computed_once, union_all
 from chartlake.sources.scratch import materialize
 
 _REGULARISATION = 0.01

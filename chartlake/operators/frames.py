@@ -7,6 +7,7 @@ from functools import reduce
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _MAX_CONCURRENT_JOBS = 8
@@ -31,6 +32,25 @@ def literal_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Da
     return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), parsed.names), parsed)
 
 
+def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """Return the same rows, with ``columns`` (default: all) computed at this point of the plan.
+
+    Catalyst pushes filters and semi joins below projections by copying the projected
+    expressions. For parsed columns that means parsing again, or shuffling whole documents to
+    parse them later. Nothing that uses a generator's output is moved below the generator, so the
+    columns are passed through a one-row ``inline``. Filters on other columns still reach the scan.
+    """
+    fenced = list(columns) or rows.columns
+    others = [name for name in rows.columns if name not in fenced]
+    return rows.select(*others, F.inline(F.array(F.struct(*fenced))))
+
+
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a scan that is too small to occupy every core, ahead of very costly work per row."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def run_jobs[T, R](spark: SparkSession, job: Callable[[T], R], inputs: Iterable[T]) -> Iterator[R]:
     """Run independent Spark jobs side by side, and yield their results in the inputs' order.
 

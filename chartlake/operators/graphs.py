@@ -8,15 +8,15 @@ one pass at most.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.operators.joins import join_summary
+from chartlake.operators.joins import join_lookup
 from chartlake.sources.scratch import Scratch, materialize
 
 
 def known_parents(links: DataFrame) -> DataFrame:
-    """A written copy of ``(node, parent)`` links in which a parent that is no node is null."""
-    nodes = links.select(F.col("node").alias("known"))
-    joined = links.join(nodes, F.col("parent") == F.col("known"), "left")
-    return materialize(joined.selectExpr("node", "known AS parent"))
+    """The ``(node, parent)`` links, with null for any parent that is no node."""
+    nodes = links.selectExpr("node AS parent", "node AS known")
+    joined = join_lookup(links, nodes, ["parent"], "left", spread_by="node")
+    return joined.selectExpr("node", "known AS parent")
 
 
 def follow_to_roots(links: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
                 F.col("node").alias("target"), F.struct("target", "hops", "arrived").alias("ahead")
             )
             jumped = scratch.keep(
-                moving.join(ahead, "target").selectExpr(
+                join_lookup(moving, ahead, ["target"], spread_by="node").selectExpr(
                     "node", "ahead.target", "hops + ahead.hops AS hops", "ahead.arrived"
                 )
             )
@@ -63,9 +63,8 @@ def ancestors(links: DataFrame) -> DataFrame:
     node as the node is deep, which suits hierarchies.
     """
     with Scratch(links.sparkSession) as scratch:
-        itself = links.selectExpr("node", "node AS ancestor", "0 AS hops")
-        parents = links.where("parent != node").selectExpr("node", "parent AS ancestor", "1 AS hops")
-        pairs, reach = scratch.keep(itself.unionByName(parents)), 1
+        steps = "stack(2, node, 0, nullif(parent, node), 1) AS (ancestor, hops)"
+        pairs, reach = scratch.keep(links.selectExpr("node", steps).dropna()), 1
         while not (frontier := pairs.where(F.col("hops") == reach)).isEmpty():
             onward = pairs.where("hops > 0").withColumnRenamed("node", "via")
             further = (
@@ -101,13 +100,13 @@ def _smallest_neighbours(graph: DataFrame) -> DataFrame:
 def _large_star(graph: DataFrame) -> DataFrame:
     """Every node hands its larger neighbours over to its smallest neighbour."""
     smallest = _smallest_neighbours(graph).withColumnRenamed("high", "low")
-    joined = join_summary(graph, smallest, ["low"], "left")
+    joined = join_lookup(graph, smallest, ["low"], "left", spread_by="high")
     return joined.select("high", F.coalesce("smallest", "low").alias("low"))
 
 
 def _small_star(graph: DataFrame) -> DataFrame:
     """Every node links itself and its other smaller neighbours to the smallest of them."""
-    joined = join_summary(graph, _smallest_neighbours(graph), ["high"])
+    joined = join_lookup(graph, _smallest_neighbours(graph), ["high"], spread_by="low")
     return joined.selectExpr("if(low = smallest, high, low) AS high", "smallest AS low").distinct()
 
 

@@ -1,50 +1,46 @@
-"""Joins that keep large payloads and hot keys out of the shuffle's way."""
+"""Joins that keep large payloads out of the shuffle, and spread hot keys over many tasks."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.functions.documents import computed_once
+from chartlake.operators.hot_keys import find_hot_keys
+from chartlake.session import MAX_BROADCAST_KEYS, setting
 
-# Keys travel as 8-byte hashes, so this bounds a broadcast at about 100 MB whatever the keys are.
-MAX_BROADCAST_KEYS = 2_000_000
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner", *, spread_by: str
+) -> DataFrame:
+    """An inner, left, semi or anti join of rows to a ``lookup`` with one row per key.
+
+    Any share of ``rows`` may have the same key, or none. The rows of such a key are salted by the
+    column ``spread_by``, such as their id, and its lookup row is copied once per salt. Other keys
+    cost nothing extra. The key columns of ``rows`` are read twice, so they should be stored ones.
+    """
+    hot = find_hot_keys(rows, key)
+    if not hot:
+        return rows.join(lookup, list(key), how)
+    salts = F.when(hot.matches, hot.tasks).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [*key, "_salt"], how).drop("_salt")
 
 
 class KeySet:
-    """The keys of a written or cached frame, for cutting a far larger table down to them.
+    """The keys of a written frame, for cutting a far larger table down to them before a join.
 
-    The keys are counted once. While they are few, their hashes are broadcast and the large table
-    is filtered where it is read.
+    The keys are counted once. Up to ``spark.chartlake.maxBroadcastKeys`` of them are broadcast as
+    8-byte hashes, whatever their length, and the large table is filtered where it is read.
     """
 
-    def __init__(self, rows: DataFrame, key: Sequence[str], limit: int = MAX_BROADCAST_KEYS):
-        self._key = list(key)
-        self._keys = rows.select(*key)
-        self._fits = self._keys.count() <= limit
+    def __init__(self, rows: DataFrame, key: Sequence[str]):
+        self._hash = F.xxhash64(*key)
+        self._hashes = rows.select(self._hash.alias("_key_hash"))
+        self._fits = rows.count() <= setting(rows.sparkSession, MAX_BROADCAST_KEYS)
 
     def prefilter(self, rows: DataFrame) -> DataFrame:
         """Drop most rows with other keys if that needs no shuffle. An exact join must follow."""
         if not self._fits:
             return rows
-        hashes = self._keys.select(F.xxhash64(*self._key).alias("_key_hash"))
-        wanted = F.xxhash64(*self._key) == F.col("_key_hash")
-        return rows.join(F.broadcast(hashes), wanted, "left_semi")
-
-    def restrict(self, rows: DataFrame) -> DataFrame:
-        """Exactly the rows with one of the keys."""
-        return self.prefilter(rows).join(self._keys, self._key, "left_semi")
-
-
-def join_summary(
-    rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join rows to an aggregate with one row per key, such that hot keys can be split.
-
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An
-    aggregate on the join key doesn't: it reuses its own partitioning. Joining on the packed key
-    gives the small side a shuffle of its own. Null keys match each other.
-    """
-    values = [name for name in summary.columns if name not in key]
-    packed = computed_once(summary.select(F.struct(*key).alias("_key"), *values), "_key")
-    return rows.join(packed, F.struct(*key) == F.col("_key"), how).drop("_key")
+        return rows.join(F.broadcast(self._hashes), self._hash == F.col("_key_hash"), "left_semi")

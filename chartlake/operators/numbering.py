@@ -11,38 +11,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.functions.numbers import or_zero
+from chartlake.operators.hot_keys import find_hot_keys
 from chartlake.sources.scratch import materialize
 
-HOT_GROUP_ROWS = 50_000
-
-# Only the largest groups are cut, which bounds what is broadcast. Any other group holds at most
-# a ten-thousandth of the rows and is numbered whole.
-_MAX_HOT_GROUPS = 10_000
-
 
 def number_rows(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[Column | str],
-    lagged: Sequence[str] = (),
-    hot_rows: int = HOT_GROUP_ROWS,
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], lagged: Sequence[str] = ()
 ) -> DataFrame:
     """Add each row's ``position`` (from 1) in its group, and the ``group_size``.
 
     ``order`` must leave no ties, and an empty ``group`` numbers all rows together. With
     ``lagged``, the struct ``previous`` holds those columns of the row before, null for the first.
     """
-    packed_group = F.struct(*group) if group else F.lit(0)
     carried = F.struct(*lagged) if lagged else F.lit(0)
-    stored = materialize(rows).withColumn("_group", packed_group)
-
-    large = stored.groupBy("_group").count().where(F.col("count") > hot_rows)
-    if large.isEmpty():
-        numbered = _number_within(stored, ["_group"], order, carried)
+    stored = materialize(rows).withColumn("_group", F.struct(*group) if group else F.lit(0))
+    if hot := find_hot_keys(stored, ["_group"]):
+        numbered = _number_in_slices(stored, hot.matches, order, carried)
     else:
-        hot = materialize(large.orderBy(F.desc("count")).limit(_MAX_HOT_GROUPS).select("_group"))
-        numbered = _number_in_slices(stored, F.broadcast(hot), order, carried)
-    return numbered.select(*rows.columns, "position", "group_size", *["previous"][: len(lagged)])
+        numbered = _number_within(stored, ["_group"], order, carried)
+    added = ["position", "group_size", "previous"] if lagged else ["position", "group_size"]
+    return numbered.select(*rows.columns, *added)
 
 
 def _number_within(
@@ -60,12 +48,12 @@ def _number_within(
 
 
 def _number_in_slices(
-    rows: DataFrame, hot: DataFrame, order: Sequence[Column | str], carried: Column
+    rows: DataFrame, is_hot: Column, order: Sequence[Column | str], carried: Column
 ) -> DataFrame:
-    whole = rows.join(hot, "_group", "left_anti").withColumn("_slice", F.lit(0))
+    whole = rows.where(~is_hot).withColumn("_slice", F.lit(0))
     # Range bounds come from a sample, so the slices are written down before they are used twice.
     sliced = materialize(
-        rows.join(hot, "_group", "left_semi")
+        rows.where(is_hot)
         .repartitionByRange("_group", *order)
         .sortWithinPartitions("_group", *order)
         .withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})

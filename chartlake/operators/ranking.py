@@ -25,4 +25,5 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
 
 def top(rows: DataFrame, order: Sequence[Column | str], k: int, rank: str) -> DataFrame:
     """The first ``k`` rows, numbered from 1 in the column ``rank``. Only those are gathered."""
-    return rows.orderBy(*order).limit(k).withColumn(rank, F.row_number().over(Window.orderBy(*order)))
+    leaders = rows.orderBy(*order).limit(k)
+    return leaders.withColumn(rank, F.row_number().over(Window.orderBy(*order)))

@@ -94,7 +94,11 @@ def answer_directly(spark: SparkSession, export: str) -> DirectAnswers:
 
 
 def _answer(
-    rows: DataFrame, question: int, item: Column, label: str | None = None, amount: str | None = None
+    rows: DataFrame,
+    question: int,
+    item: Column,
+    label: str | None = None,
+    amount: str | None = None,
 ) -> DataFrame:
     return rows.select(
         F.lit(question).alias("question"),

@@ -3,26 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.functions.clinical import CHOLESTEROL_CODES, is_vital_sign
-from chartlake.functions.documents import (
-    computed_once,
-    extract,
-    field_of,
-    instant,
-    items,
-    number,
-    stored_version,
-    text,
-    text_at,
+from chartlake.functions.clinical import (
+    CHOLESTEROL_CODES,
+    EFFECTIVE_AT,
+    QUANTITY_FIELDS,
+    is_vital_sign,
 )
+from chartlake.functions.documents import extract, field_of, items, stored_version, text, text_at
 from chartlake.functions.references import event_patient, referenced_id
 from chartlake.ingest import feed
-from chartlake.operators.frames import union_all
+from chartlake.operators.frames import computed_once, union_all
+from chartlake.operators.joins import join_lookup
 from chartlake.operators.numbering import number_rows
 from chartlake.operators.ranking import first_per_key
 from chartlake.resources import CODE_PATH, PATIENT
-
-QUANTITY_FIELDS = {"value": number("valueQuantity.value"), "unit": text("valueQuantity.unit")}
+from chartlake.sources.scratch import materialize
 
 _TRACKED = {
     "gender": text("gender"),
@@ -71,11 +66,7 @@ def code_dimension(
 def measurement_facts(observations: DataFrame) -> DataFrame:
     """One row per numeric value: an observation's own (index 0) and its components' (from 1)."""
     parsed = extract(
-        observations,
-        "resource",
-        effective_at=instant("effectiveDateTime"),
-        components=items("component"),
-        **QUANTITY_FIELDS,
+        observations, "resource", components=items("component"), **EFFECTIVE_AT, **QUANTITY_FIELDS
     )
     indexes = F.sequence(F.lit(0), F.coalesce(F.array_size("components"), F.lit(0)))
     slots = parsed.withColumn("component_index", F.explode(indexes)).withColumn(
@@ -106,13 +97,9 @@ def encounter_facts(observations: DataFrame, reports: DataFrame) -> DataFrame:
             reports.select("patient_reference", "resource", F.lit(True).alias("is_report")),
         ]
     )
-    parsed = extract(
-        events,
-        "resource",
-        encounter=text("encounter.reference"),
-        effective_at=instant("effectiveDateTime"),
-    )
+    parsed = extract(events, "resource", encounter=text("encounter.reference"), **EFFECTIVE_AT)
     named = parsed.select("*", event_patient(), referenced_id("encounter").alias("encounter_id"))
+    cholesterol_results = F.count_if(F.col("code").isin(*CHOLESTEROL_CODES))
     return (
         named.where("encounter_id != ''")
         .groupBy("encounter_id")
@@ -123,7 +110,7 @@ def encounter_facts(observations: DataFrame, reports: DataFrame) -> DataFrame:
             F.count_if(F.col("is_report").isNull()).alias("observations"),
             F.count("is_report").alias("reports"),
             F.count_if(is_vital_sign()).alias("vital_signs"),
-            (F.count_if(F.col("code").isin(*CHOLESTEROL_CODES)) > 0).alias("has_cholesterol_result"),
+            (cholesterol_results > 0).alias("has_cholesterol_result"),
         )
     )
 
@@ -135,8 +122,9 @@ def patient_history(patients: DataFrame, messages: DataFrame) -> DataFrame:
     change or delete; ``to_version`` is null for the current one.
     """
     state = [*_TRACKED, "deleted"]
-    versions = number_rows(_patient_versions(patients, messages), ["patient_id"], ["version"], state)
-    turning_points = versions.where(~F.struct(*state).eqNullSafe(F.col("previous")))
+    versions = _patient_versions(patients, messages)
+    oldest_first = number_rows(versions, ["patient_id"], ["version"], lagged=state)
+    turning_points = oldest_first.where(~F.struct(*state).eqNullSafe(F.col("previous")))
     newest_first = number_rows(
         turning_points.select("patient_id", "version", *state),
         ["patient_id"],
@@ -162,9 +150,11 @@ def _patient_versions(patients: DataFrame, messages: DataFrame) -> DataFrame:
         feed.is_delete().alias("deleted"),
         "message_id",
     )
-    newer = (
-        first_per_key(sent, ["patient_id", "version"], [F.desc("message_id")])
-        .join(stored.selectExpr("patient_id", "version AS stored_version"), "patient_id", "left")
-        .where("stored_version IS NULL OR version > stored_version")
-    )
+    newer = join_lookup(
+        materialize(first_per_key(sent, ["patient_id", "version"], [F.desc("message_id")])),
+        stored.selectExpr("patient_id", "version AS stored_version"),
+        ["patient_id"],
+        "left",
+        spread_by="version",
+    ).where("stored_version IS NULL OR version > stored_version")
     return stored.withColumn("deleted", F.lit(False)).select(columns).union(newer.select(columns))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from chartlake.functions.clinical import (
     CHOLESTEROL_CODES,
     INFLUENZA,
+    VACCINE_FIELDS,
     VaccineGroup,
     is_vital_sign,
     vaccine_label,
@@ -31,7 +32,6 @@ from chartlake.operators.numbering import number_rows
 from chartlake.operators.ranking import first_per_key
 from chartlake.plans.marts import rank_vaccines
 from chartlake.plans.reports import latest_on_result_day
-from chartlake.plans.staging import VACCINE_FIELDS
 from chartlake.resources import (
     CLINICAL_TYPES,
     IMMUNIZATION,
@@ -110,7 +110,7 @@ def average_vital_signs(resources: DataFrame) -> DataFrame:
 def recent_cholesterol_report(
     resources: DataFrame, codes: Sequence[str] = CHOLESTEROL_CODES
 ) -> DataFrame:
-    """Each patient's latest report on a day with a cholesterol result; ties go to the first line."""
+    """Each patient's latest report on a day with a cholesterol result; the first line on a tie."""
     timed = resources.where("patient_id IS NOT NULL AND effective != ''")
     dated = timed.withColumn("day", written_day("effective"))
     latest = latest_on_result_day(

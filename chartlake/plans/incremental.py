@@ -46,7 +46,9 @@ def refresh_counts(messages: DataFrame, warehouse: Warehouse) -> DataFrame:
         moved = scratch.keep(_old_and_new(scratch.keep(_deltas(effective)), warehouse.read(COUNTS)))
         is_empty = F.greatest(*_MEASURES) == 0
         counts = moved.select("patient_id", "new.*").withColumn(DELETED, is_empty)
-        writes += warehouse.stage_all((COUNTS, counts, ["patient_id"]), (CHANGES, _report(moved), ()))
+        writes += warehouse.stage_all(
+            (COUNTS, counts, ["patient_id"]), (CHANGES, _report(moved), ())
+        )
         warehouse.commit(*writes, operation="feed")
     return warehouse.read(CHANGES)
 

@@ -16,9 +16,9 @@ from chartlake.functions.clinical import (
     is_vital_sign,
     vaccine_name,
 )
-from chartlake.functions.documents import computed_once
 from chartlake.functions.numbers import quotient_in_hundredths
 from chartlake.functions.references import event_patient
+from chartlake.operators.frames import computed_once
 from chartlake.operators.ranking import top
 from chartlake.plans.events import with_event_counts
 from chartlake.plans.reports import latest_report_with_result

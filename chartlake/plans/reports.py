@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions.clinical import CHOLESTEROL_CODES
-from chartlake.functions.documents import computed_once
 from chartlake.functions.references import event_patient
 from chartlake.functions.times import utc_day
+from chartlake.operators.frames import computed_once
 from chartlake.operators.ranking import first_per_key
 
 PATIENT_DAY = ["patient_id", "day"]

@@ -8,6 +8,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartlake.functions.clinical import VACCINE_FIELDS
 from chartlake.functions.documents import (
     Field,
     date,
@@ -27,11 +28,6 @@ from chartlake.resources import (
 )
 from chartlake.sources.data_folder import DataFolder
 
-VACCINE_FIELDS = {
-    "cvx_code": text(f"{VACCINE_CODING_PATH}.code"),
-    "vaccine_display": text(f"{VACCINE_CODING_PATH}.display"),
-}
-
 FIELDS: dict[ResourceType, dict[str, Field]] = {
     PATIENT: {
         "gender": text("gender"),

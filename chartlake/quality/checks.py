@@ -5,12 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.functions.documents import computed_once, extract, text
+from chartlake.functions.clinical import QUANTITY_FIELDS
+from chartlake.functions.documents import extract, text
 from chartlake.functions.references import event_patient
 from chartlake.functions.times import to_instant, utc_day
-from chartlake.operators.frames import union_all
-from chartlake.operators.joins import join_summary
-from chartlake.plans.dimensions import QUANTITY_FIELDS
+from chartlake.operators.frames import computed_once, union_all
+from chartlake.operators.joins import join_lookup
 from chartlake.resources import ResourceType
 from chartlake.sources.scratch import materialize
 
@@ -35,8 +35,10 @@ def irregular_times(raw: Mapping[ResourceType, DataFrame]) -> DataFrame:
 
 def broken_references(events: DataFrame, patients: DataFrame) -> DataFrame:
     """The distinct references that don't lead cleanly to a stored patient, and what is wrong."""
-    references = events.groupBy("table_name", "patient_reference").agg(
-        F.count("*").alias("row_count"), F.min("resource_id").alias("first_resource_id")
+    references = materialize(
+        events.groupBy("table_name", "patient_reference")
+        .agg(F.count("*").alias("row_count"), F.min("resource_id").alias("first_resource_id"))
+        .select("*", event_patient())
     )
     known = patients.select("patient_id", F.lit(True).alias("known"))
     problem = (
@@ -46,8 +48,7 @@ def broken_references(events: DataFrame, patients: DataFrame) -> DataFrame:
         .when(F.col("patient_reference") != F.concat(F.lit("Patient/"), "patient_id"), "extra_path")
     )
     return (
-        references.select("*", event_patient())
-        .join(known, "patient_id", "left")
+        join_lookup(references, known, ["patient_id"], "left", spread_by="patient_reference")
         .withColumn("problem", problem)
         .where("problem IS NOT NULL")
         .select("table_name", "patient_reference", "problem", "row_count", "first_resource_id")
@@ -63,7 +64,8 @@ def with_range_problem(measurements: DataFrame, ranges: DataFrame) -> DataFrame:
     def limit(name: str) -> Column:
         return F.when(~F.isnan(name), F.col(name)).alias(name)
 
-    limits = ranges.select("code", F.col("unit").alias("expected_unit"), limit("low"), limit("high"))
+    expected_unit = F.col("unit").alias("expected_unit")
+    limits = ranges.select("code", expected_unit, limit("low"), limit("high"))
     unit_differs = F.col("expected_unit").isNotNull() & ~F.equal_null("unit", "expected_unit")
     problem = (
         F.when(unit_differs, "wrong_unit")
@@ -85,13 +87,13 @@ def implausible_measurements(observations: DataFrame, ranges: DataFrame) -> Data
 def events_outside_lifetime(events: DataFrame, patients: DataFrame) -> DataFrame:
     """Events on a UTC day before their patient's birth or after their death."""
     ids = ["table_name", "resource_id", "patient_id"]
-    dated = computed_once(events.select(*ids, utc_day("event_at").alias("day")))
+    dated = events.select(*ids, utc_day("event_at").alias("day"))
     lives = computed_once(
         patients.select("patient_id", "birth_date", utc_day("deceased_at").alias("death_date"))
     )
     early, late = F.datediff("birth_date", "day"), F.datediff("day", "death_date")
     return (
-        dated.join(lives, "patient_id")
+        join_lookup(dated, lives, ["patient_id"], spread_by="resource_id")
         .where((early > 0) | (late > 0))
         .select(
             *ids,
@@ -111,5 +113,6 @@ def double_entries(events: DataFrame) -> DataFrame:
         .agg(F.min("resource_id").alias("kept_id"), F.count("*").alias("group_size"))
         .where("group_size > 1")
     )
-    copies = join_summary(entries, repeated, entry).where("resource_id != kept_id")
+    members = join_lookup(entries, repeated, entry, spread_by="resource_id")
+    copies = members.where("resource_id != kept_id")
     return copies.select("table_name", "resource_id", "kept_id", "group_size")

@@ -11,14 +11,13 @@ The ``rule`` of a violation is one of ``malformed``, ``unknown_resource_type``,
 """
 
 import itertools
-from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.functions import documents
 from chartlake.ingest.screening import is_blank
-from chartlake.operators.frames import literal_frame, union_all
+from chartlake.operators.frames import literal_frame, on_all_cores, union_all
 from chartlake.quality import structures
 from chartlake.sources.export import file_type
 from chartlake.sources.scratch import materialize
@@ -36,7 +35,7 @@ _TYPE_AND_ID = r"(?:^|/)([A-Z][A-Za-z]+)/[A-Za-z0-9.-]{1,64}(?:/_history/[A-Za-z
 def violations(lines: DataFrame) -> DataFrame:
     """One row per broken rule: the line, the ``path`` in it, the ``rule`` and the ``value``."""
     rules = F.broadcast(_member_rules(lines.sparkSession))
-    nodes, found = _roots(lines), []
+    nodes, found = _roots(on_all_cores(lines)), []
     while True:
         for _ in range(_LEVELS_PER_PASS):
             nodes = _descend(nodes, rules)
@@ -59,22 +58,23 @@ def violation_summary(found: DataFrame) -> DataFrame:
 
 def _element_groups() -> dict[str, list[dict]]:
     """Per structure, its required and its choice elements, with the members that give them."""
-    groups = defaultdict(list)
+    groups = {}
     by_element = itertools.groupby(
         (member for member in structures.members() if member.type != "Element"),
         lambda member: (member.structure, member.element, member.required),
     )
     for (structure, element, required), members in by_element:
         names = [member.name for member in members]
-        constrained = required or len(names) > 1
-        groups[structure] += [{"element": element, "names": names, "required": required}] * constrained
-    return dict(groups)
+        own = groups.setdefault(structure, [])
+        if required or len(names) > 1:
+            own.append({"element": element, "names": names, "required": required})
+    return groups
 
 
 def _member_rules(spark: SparkSession) -> DataFrame:
-    groups = _element_groups()
+    groups_of = _element_groups().get
     rows = [
-        (m.structure, m.name, m.type, m.json_kind, m.is_list, m.codes, m.targets, groups.get(m.type))
+        (m.structure, m.name, m.type, m.json_kind, m.is_list, m.codes, m.targets, groups_of(m.type))
         for m in structures.members()
     ]
     schema = (
@@ -85,7 +85,7 @@ def _member_rules(spark: SparkSession) -> DataFrame:
 
 
 def _roots(lines: DataFrame) -> DataFrame:
-    """The first nodes. A node is an object still to be examined or, with a ``rule``, a violation."""
+    """The first nodes. A node is an object yet to be examined or, with a ``rule``, a violation."""
     groups = _element_groups()
     rows = [(name, groups[name]) for name in structures.RESOURCES]
     known = literal_frame(lines.sparkSession, rows, f"resource_type string, groups {_GROUPS}")

@@ -29,7 +29,8 @@ def check_patient_references(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_clinical_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the measurements outside their plausible range or in the wrong unit."""
     data = DataFolder(spark, data_dir)
-    return checks.implausible_measurements(data.read("raw_observation"), data.read("clinical_ranges"))
+    observations, ranges = data.read("raw_observation"), data.read("clinical_ranges")
+    return checks.implausible_measurements(observations, ranges)
 
 
 def check_events_in_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Each structure maps its elements to their types. A trailing ``*`` marks a list, ``!`` a required
 element and ``+`` a required list. A name ending in ``[x]`` is a choice among the types separated
-by ``|``. A type that is not defined here (``Timing``, ``Resource``) is only checked to be an object.
+by ``|``. A type not defined here (``Timing``, ``Resource``) is only checked to be an object.
 """
 
 from collections.abc import Iterator
@@ -403,7 +403,11 @@ class Member(NamedTuple):
 
 def members() -> Iterator[Member]:
     """Every member of every structure, with the ``_name`` twins that extend primitive values."""
-    families = [(RESOURCES, _DOMAIN_RESOURCE), (_BACKBONE_ELEMENTS, _BACKBONE), (_DATA_TYPES, _ELEMENT)]
+    families = [
+        (RESOURCES, _DOMAIN_RESOURCE),
+        (_BACKBONE_ELEMENTS, _BACKBONE),
+        (_DATA_TYPES, _ELEMENT),
+    ]
     for structures, inherited in families:
         for structure, own in structures.items():
             for element, declared in (inherited | own).items():

@@ -2,24 +2,33 @@
 
 from pyspark.sql import SparkSession
 
-REQUIRED_SETTINGS = {
-    # A member name repeated in one JSON object is no error: the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
-    # Split the hot partitions of a join even where that costs one more shuffle afterwards.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
+# A member name repeated in one JSON object is no error: the last value counts.
+REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 shuffle partitions, adaptive execution sees skew only if it is recorded.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A load sends each line to one of three folders, which then needs no sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Streams remember every message id they have seen, which outgrows the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
 }
 
+# The library's own settings. They choose between plans and never change a result.
+HOT_KEY_ROWS = "spark.chartlake.hotKeyRows"
+MAX_BROADCAST_KEYS = "spark.chartlake.maxBroadcastKeys"
+MAX_LINES_PER_FILE = "spark.chartlake.maxLinesPerFile"
+_DEFAULTS = {HOT_KEY_ROWS: 50_000, MAX_BROADCAST_KEYS: 2_000_000, MAX_LINES_PER_FILE: 250_000}
+
+
+def setting(spark: SparkSession, name: str) -> int:
+    """The session's value for one of the library's own settings, or its default."""
+    return int(spark.conf.get(name, str(_DEFAULTS[name])))
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings the library depends on to a session that was built elsewhere."""

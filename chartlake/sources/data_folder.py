@@ -1,13 +1,11 @@
-"""A read-only folder with one Parquet file or folder per table, named ``<table>.parquet``."""
+"""A read-only folder of tables."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.resources import CLINICAL_TYPES, ResourceType
-from chartlake.session import configure
 from chartlake.sources.export import restore_export
-from chartlake.sources.files import Folder
 from chartlake.sources.scratch import fresh_path
 from chartlake.sources.warehouse import Staged, Warehouse
 
@@ -27,17 +25,31 @@ MICRO_BATCH_BYTES = 16 * 1024**3
 
 
 class DataFolder:
-    """Reads tables by name, as a ``Warehouse`` does, with their declared schemas."""
+    """Reads tables by name, each from the Parquet file or folder ``<table>.parquet``.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = configure(spark)
-        self.path = str(path).rstrip("/")
+    The root of a ``Warehouse`` is a data folder too, so every job can run on loaded tables. Those
+    come first; any others, such as the clinical ranges, are looked for beside them.
+    """
 
-    def location(self, name: str) -> str:
-        return Folder(self.spark, f"{self.path}/{name}.parquet").path
+    def __init__(self, spark: SparkSession, path: str):
+        self._loaded = Warehouse(spark, path)
+        self.spark = spark
+        self.path = self._loaded.root
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.path}/{name}.parquet")
+        if self._loaded.exists(name):
+            return self._loaded.read(name)
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name))
+
+    def location(self, name: str) -> str:
+        """A plain Parquet file or folder with exactly the table's rows."""
+        if not self._loaded.exists(name):
+            return f"{self.path}/{name}.parquet"
+        if self._loaded.is_compact(name):
+            return self._loaded.location(name)
+        copy = fresh_path(self.spark, name)
+        self.read(name).write.parquet(copy)
+        return copy
 
     def raw_tables(self) -> dict[ResourceType, DataFrame]:
         return {resource: self.read(resource.table) for resource in CLINICAL_TYPES}

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.operators.frames import empty_frame
+from chartlake.session import MAX_LINES_PER_FILE, setting
 from chartlake.sources.files import Folder
 
 _CHUNK_FILE = r"^([A-Za-z]+)\.([0-9]+)\.ndjson\z"
@@ -21,7 +22,7 @@ _PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*\.(ndjson|json|txt|tmp)")
 _IN_PARTS = "file_name="
 _TEXT_SCHEMA = "line string, path string, split_start bigint"
 
-MAX_LINES_PER_FILE = 1_000_000
+# Only the largest files are written in parts. Any other holds under a ten-thousandth of the lines.
 _MAX_SPLIT_FILES = 10_000
 
 
@@ -94,13 +95,14 @@ def _percent_decoded(text: Column) -> Column:
     return F.when(text.contains("%"), decoded).otherwise(text)
 
 
-def restore_export(lines: DataFrame, path: str, max_lines: int = MAX_LINES_PER_FILE) -> str:
+def restore_export(lines: DataFrame, path: str) -> str:
     """Write archived lines back to a new folder, in order and under their file names.
 
-    One task writes one file. So a file of more than ``max_lines`` lines is instead written in
-    parallel, as ordered parts in a folder ``file_name=<name>``, which ``read_export`` reads as
+    One task writes one file. So a file longer than ``spark.chartlake.maxLinesPerFile`` is written
+    in parallel, as ordered parts in a folder ``file_name=<name>``, which ``read_export`` reads as
     one file. The same form keeps names that Spark would hide, decompress or misread.
     """
+    max_lines = setting(lines.sparkSession, MAX_LINES_PER_FILE)
     sizes = lines.groupBy("file_name").count().where(F.col("count") > max_lines)
     largest = sizes.orderBy(F.desc("count")).limit(_MAX_SPLIT_FILES)
     oversized = [row.file_name for row in largest.collect()]
@@ -127,8 +129,11 @@ def write_chunks(resources: DataFrame, type_name: str, path: str) -> None:
     """
     folder = Folder(resources.sparkSession, path)
     unnamed = f"_{type_name}"
-    one_line = resources.select(F.regexp_replace("resource", r"[\r\n]", " "))
-    writer = one_line.write.option("maxRecordsPerFile", MAX_LINES_PER_FILE)
+    line = F.col("resource")
+    for line_end in "\r\n":
+        line = F.replace(line, F.lit(line_end), F.lit(" "))
+    max_lines = setting(resources.sparkSession, MAX_LINES_PER_FILE)
+    writer = resources.select(line.alias("line")).write.option("maxRecordsPerFile", max_lines)
     writer.text(f"{folder.path}/{unnamed}", compression="none", lineSep="\n")
     parts = [name for name in folder.names(unnamed) if name.startswith("part-")]
     for chunk, part in enumerate(parts):

@@ -68,6 +68,7 @@ class Warehouse:
         self.spark = configure(spark)
         self.folder = Folder(spark, root)
         self.root = self.folder.path
+        self._number = 0
         self.refresh()
 
     @classmethod
@@ -76,10 +77,17 @@ class Warehouse:
         return cls(spark, fresh_path(spark, "warehouse"))
 
     def refresh(self) -> None:
-        """Catch up with the commits that others have made."""
-        names = self._commit_names()
-        last = self._read_commit(names[-1]) if names else {}
-        self._number = last.get("number", 0)
+        """Catch up with the commits that others have made.
+
+        Commits are numbered without gaps, so the last is found by bisection, without a listing.
+        """
+        step = 1
+        while step:
+            if self.folder.exists(_commit_file(self._number + step)):
+                self._number, step = self._number + step, step * 2
+            else:
+                step //= 2
+        last = self._read_commit(self._number) if self._number else {}
         self._tables = {name: _Table(**table) for name, table in last.get("tables", {}).items()}
         self.marks: dict[str, int | str] = last.get("marks", {})
 
@@ -99,27 +107,31 @@ class Warehouse:
         """What ``read`` will return for the table once ``write`` is committed."""
         return self._rows(_after(self._tables.get(write.table), write))
 
+    def is_compact(self, name: str) -> bool:
+        """Whether the table is one plain Parquet folder, with no changes laid over it."""
+        table = self._table(name)
+        return len(table.base) == 1 and not table.changes
+
     def location(self, name: str) -> str:
         """A plain Parquet folder with exactly the table's rows, written first if there is none."""
-        table = self._table(name)
-        if table.changes or len(table.base) != 1:
+        if not self.is_compact(name):
             self.commit(self.stage(name, self.read(name)), operation="compact")
         return self._absolute(self._tables[name].base[0])
 
     def history(self) -> list[dict]:
         """The number, time, operation and written tables of every commit, oldest first."""
-        commits = map(self._read_commit, self._commit_names())
+        commits = map(self._read_commit, range(1, self._number + 1))
         return [{k: c[k] for k in ("number", "time", "operation", "written")} for c in commits]
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or abandoned writes, for a retention job to clear."""
         used = {
-            tuple(folder.split("/")[:2])
+            "/".join(folder.split("/")[:2])
             for table in self._tables.values()
             for folder in table.base + table.changes
         }
-        written = [(name, write) for name in self._tables for write in self.folder.names(name)]
-        return [f"{self.root}/{name}/{write}" for name, write in written if (name, write) not in used]
+        written = [f"{name}/{write}" for name in self._tables for write in self.folder.names(name)]
+        return [self._absolute(folder) for folder in written if folder not in used]
 
     def write_files(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write rows to a new folder of a table, and return its path relative to the root."""
@@ -151,7 +163,7 @@ class Warehouse:
         }
         draft = f"{_COMMITS}/{uuid.uuid4().hex}.draft"
         self.folder.write_text(draft, json.dumps(commit))
-        self.folder.rename(draft, f"{_COMMITS}/{commit['number']:010d}.json")
+        self.folder.rename(draft, _commit_file(commit["number"]))
         self._number, self._tables, self.marks = commit["number"], tables, commit["marks"]
         for write in writes:
             if len(self._tables[write.table].changes) > _MAX_CHANGE_SETS:
@@ -218,11 +230,12 @@ class Warehouse:
     def _absolute(self, folder: str) -> str:
         return folder if ":/" in folder else f"{self.root}/{folder}"
 
-    def _commit_names(self) -> list[str]:
-        return [name for name in self.folder.names(_COMMITS) if name.endswith(".json")]
+    def _read_commit(self, number: int) -> dict:
+        return json.loads(self.folder.read_text(_commit_file(number)))
+
 
-    def _read_commit(self, name: str) -> dict:
-        return json.loads(self.folder.read_text(f"{_COMMITS}/{name}"))
+def _commit_file(number: int) -> str:
+    return f"{_COMMITS}/{number:010d}.json"
 
 
 def _after(table: _Table | None, write: Staged) -> _Table:

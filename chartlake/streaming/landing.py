@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chartlake.ingest import feed
 from chartlake.ingest.screening import REJECTED, RESOURCE_KEY, classify_lines
-from chartlake.operators.frames import empty_frame
-from chartlake.operators.joins import KeySet
+from chartlake.operators.frames import empty_frame, union_all
+from chartlake.operators.joins import KeySet, join_lookup
 from chartlake.sources.export import stream_export, with_positions
 from chartlake.sources.scratch import Scratch
 from chartlake.sources.warehouse import Staged, Warehouse
@@ -34,7 +34,9 @@ def start_raw_tables(
     return start_stream(messages, warehouse, "raw_tables", stage, every)
 
 
-def start_landing(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def start_landing(
+    lines: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Land a stream of export lines, ending up with exactly the lines that a batch load accepts.
 
     Of the good lines with one type and id the smallest ``line_id`` is kept, even if it arrives
@@ -71,24 +73,22 @@ def _start_landing(
 def _stage_lines(arrived: DataFrame, warehouse: Warehouse, scratch: Scratch) -> list[Staged]:
     good = arrived.where("outcome = 'accepted'").select(_LANDED_COLUMNS)
     landed = KeySet(good, RESOURCE_KEY).prefilter(warehouse.read(LANDED))
-    rivals = good.withColumn("is_new", F.lit(True)).unionByName(
-        landed.withColumn("is_new", F.lit(False))
-    )
+    rivals = union_all([good.withColumn("is_new", F.lit(True)), landed])
     contested = scratch.keep(
         rivals.groupBy(*RESOURCE_KEY)
         .agg(F.min("line_id").alias("kept_line_id"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
 
-    judged = rivals.join(contested, RESOURCE_KEY)
+    judged = join_lookup(rivals, contested, RESOURCE_KEY, "left", spread_by="line_id")
+    unrivalled = judged.where("is_new AND kept_line_id IS NULL")
     winners = judged.where("is_new AND line_id = kept_line_id").dropDuplicates(RESOURCE_KEY)
-    kept = good.join(contested, RESOURCE_KEY, "left_anti").unionByName(winners.select(good.columns))
 
     duplicates = judged.where("line_id != kept_line_id").withColumn("outcome", F.lit("duplicate"))
     layout = ["line_id", "file_name", "outcome AS reason", "resource_id", "resource AS line"]
     refused = arrived.where(F.col("outcome").isin(*REJECTED))
     rejected = refused.selectExpr(layout).unionByName(duplicates.selectExpr(layout))
     return warehouse.stage_all(
-        (LANDED, kept, RESOURCE_KEY),
+        (LANDED, unrivalled.unionByName(winners).select(_LANDED_COLUMNS), RESOURCE_KEY),
         (LANDING_QUARANTINE, rejected.dropDuplicates(["line_id"]), ["line_id"]),
     )

@@ -11,15 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chartlake.functions.clinical import CHOLESTEROL_CODES, vaccine_label
-from chartlake.functions.documents import instant
+from chartlake.functions.clinical import (
+    CHOLESTEROL_CODES,
+    EFFECTIVE_AT,
+    VACCINE_FIELDS,
+    vaccine_label,
+)
 from chartlake.functions.references import event_patient
 from chartlake.functions.times import utc_day
 from chartlake.ingest import feed
 from chartlake.ingest.screening import RESOURCE_KEY
 from chartlake.operators.joins import KeySet
 from chartlake.plans.reports import latest_on_result_day, most_recent_first
-from chartlake.plans.staging import VACCINE_FIELDS
 from chartlake.resources import IMMUNIZATION, OBSERVATION, REPORT
 from chartlake.sources.scratch import Scratch
 from chartlake.sources.warehouse import DELETED, Staged, Warehouse
@@ -81,9 +84,7 @@ def start_recent_cholesterol_reports(
     The patients whom a micro-batch touches, before or after a change, are worked out afresh. So
     deleting a result can bring an earlier report back.
     """
-    usable = feed.usable_messages(
-        messages, [OBSERVATION, REPORT], effective_at=instant("effectiveDateTime")
-    )
+    usable = feed.usable_messages(messages, [OBSERVATION, REPORT], **EFFECTIVE_AT)
     is_report = F.col("resource_type") == REPORT.name
     matters = ~feed.is_delete() & (is_report | F.col("code").isin(*CHOLESTEROL_CODES))
     event = F.when(matters, F.struct(event_patient(), "effective_at", "code")).alias("event")

@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chartlake.functions.clinical import is_vital_sign
-from chartlake.functions.documents import extract, instant, text
+from chartlake.functions.clinical import EFFECTIVE_AT, QUANTITY_FIELDS, is_vital_sign
+from chartlake.functions.documents import extract, text
 from chartlake.functions.references import event_patient
 from chartlake.functions.times import utc_day
 from chartlake.ingest import feed
-from chartlake.plans.dimensions import QUANTITY_FIELDS
 from chartlake.quality.checks import with_range_problem
 from chartlake.resources import CODE_PATH, OBSERVATION
 from chartlake.sources.warehouse import Warehouse
@@ -37,9 +36,8 @@ def start_daily_vital_signs(
     let through once, and the facts are counted.
     """
     first_versions = _observation_upserts(messages).where("resource_version = 1")
-    signs = feed.usable_messages(
-        first_versions, [OBSERVATION], effective_at=instant("effectiveDateTime")
-    ).where(is_vital_sign() & F.col("effective_at").isNotNull())
+    usable = feed.usable_messages(first_versions, [OBSERVATION], **EFFECTIVE_AT)
+    signs = usable.where(is_vital_sign() & F.col("effective_at").isNotNull())
 
     delay = F.unix_micros("sent_at") - F.unix_micros("effective_at")
     kind = F.when(delay > LATE_AFTER // timedelta(microseconds=1), "late").otherwise("on_time")
@@ -48,7 +46,8 @@ def start_daily_vital_signs(
     facts = signs.select(
         utc_day("effective_at").alias("measured_day"), F.inline(F.array(message, patient))
     )
-    counts = [F.count_if(F.col("kind") == name).alias(name) for name in ("on_time", "late", "patients")]
+    kinds = ("on_time", "late", "patients")
+    counts = [F.count_if(F.col("kind") == name).alias(name) for name in kinds]
     daily = facts.where("id != ''").dropDuplicates().groupBy("measured_day").agg(*counts)
     return _merge_into(daily, warehouse, DAILY_VITAL_SIGNS, "measured_day", every)
 

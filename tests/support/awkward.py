@@ -34,6 +34,7 @@ READABLE_TIMES = [
     "1969-12-31T23:59:59.5Z",
     "1959-07-01T23:00:00-05:00",
 ]
+A_DAY_LATER = datetime(2024, 5, 3, 3, 30, tzinfo=UTC)
 UNREADABLE_TIMES = [
     "",
     "unknown",
@@ -83,9 +84,10 @@ class _Inventor(random.Random):
 
     def reference(self, type_name: str, ids: list[str]) -> dict:
         id = self.choice(ids)
-        odd = [f"{type_name}/{id}/_history/2", f"Group/{id}", f"urn:uuid:{id}", id, "", "/", f"/{id}"]
-        odd += [f"{type_name}/", f"{type_name}/nobody", f"https://host.example/{type_name}/{id}"]
-        return self.object(reference=f"{type_name}/{id}" if self.random() < 0.8 else self.choice(odd))
+        clean = f"{type_name}/{id}"
+        odd = [f"{clean}/_history/2", f"https://host.example/{clean}", f"urn:uuid:{id}", id, ""]
+        odd += [f"Group/{id}", f"{type_name}/", f"{type_name}/nobody", "/", f"/{id}"]
+        return self.object(reference=clean if self.random() < 0.8 else self.choice(odd))
 
     def concept(self, codes: list[str], displays=("one", "One", "")) -> dict:
         def coding() -> dict:
@@ -129,7 +131,8 @@ class _Inventor(random.Random):
                 }
             case "DiagnosticReport":
                 results = self.some(lambda: self.reference("Observation", _ids(20)), 4)
-                return coded_event | {"result": results, "category": [self.concept(["vital-signs"])]}
+                category = [self.concept(["vital-signs"])]
+                return coded_event | {"result": results, "category": category}
             case "AllergyIntolerance":
                 return {
                     "patient": owner,
@@ -142,8 +145,13 @@ class _Inventor(random.Random):
                     ),
                 }
             case "Device":
-                dates = {"manufactureDate": self.time(), "expirationDate": self.time()}
-                return {"patient": owner, "type": self.concept(["pump"]), "lotNumber": "007", **dates}
+                return {
+                    "patient": owner,
+                    "manufactureDate": self.time(),
+                    "expirationDate": self.time(),
+                    "type": self.concept(["pump"]),
+                    "lotNumber": "007",
+                }
         return {
             "name": self.choice(["North", "South"]),
             "partOf": self.reference("Location", _ids(14)),
@@ -184,7 +192,8 @@ class _Inventor(random.Random):
 
     def spelling(self, resource: dict) -> str:
         """Mostly some JSON text of the resource; else text that is not one JSON object."""
-        plain = json.dumps(resource, ensure_ascii=self.random() < 0.5, sort_keys=self.random() < 0.3)
+        escaped, reordered = self.random() < 0.5, self.random() < 0.3
+        plain = json.dumps(resource, ensure_ascii=escaped, sort_keys=reordered)
         if self.random() < 0.08:
             damaged = [plain[:-9], f"{plain} x", plain * 2, f"{plain},{plain}", f"[{plain}]"]
             return self.choice([*damaged, f"{plain[:-1]},}}", f"{plain}]", *NO_OBJECTS, *BLANKS])
@@ -197,7 +206,7 @@ class _Inventor(random.Random):
         change = self.choice(["upsert"] * 8 + ["delete"] * 2 + ["patch", "Upsert"])
         has_payload = self.random() < (0.2 if change == "delete" else 0.97)
         payload = self.spelling(self.resource(type_name, id)) if has_payload else None
-        sent_at = datetime(2024, 5, 3, 3, 30, tzinfo=UTC) + timedelta(microseconds=self.randint(0, 1))
+        sent_at = A_DAY_LATER + timedelta(microseconds=self.randint(0, 1))
         return message_id, sent_at, type_name, id, self.choice([1, 1, 2, 3, 4]), change, payload
 
 
@@ -212,7 +221,8 @@ def write_awkward_folder(folder: Path, seed: int = 0) -> str:
             row = dict(zip(kind.columns, raw_row(resource | {"id": id}, kind)))
             if "patient_reference" in row:
                 row["patient_reference"] = row["patient_reference"] or ""
-            tables[kind.table].append(tuple((row | {"resource": invent.spelling(resource)}).values()))
+            row["resource"] = invent.spelling(resource)
+            tables[kind.table].append(tuple(row.values()))
 
         exported_ids = [*resources, "new1", "new2", "new3"]
         for chunk in ("000", "9", "10"):

@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from chartlake.crosscheck import statement_for
+from chartlake.session import HOT_KEY_ROWS, MAX_BROADCAST_KEYS, MAX_LINES_PER_FILE
 from tests.support.awkward import write_awkward_folder
 from tests.support.records import write_data_folder
 from tests.support.results import assert_equals_statement
@@ -20,20 +21,28 @@ STATED = {
     if query.__module__ == module.__name__ and statement_for(query)
 }
 
+# Far from UTC, and with limits so low that small data takes the plans meant for large data.
+AWKWARD_SETTINGS = {
+    "spark.sql.session.timeZone": "Pacific/Auckland",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+    HOT_KEY_ROWS: "2",
+    MAX_BROADCAST_KEYS: "0",
+    MAX_LINES_PER_FILE: "100",
+}
+
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def run(request, spark, sample_data, tmp_path_factory):
-    """A data folder, and the selected queries running on it side by side.
-
-    The awkward data is read in a session far from UTC that broadcasts nothing of its own accord.
-    """
+    """A data folder, and the selected queries running on it side by side."""
     session, folder = spark.newSession(), tmp_path_factory.mktemp(request.param)
     if request.param == "sample":
         data_dir = str(sample_data / "sf0.01")
     elif request.param == "awkward":
         data_dir = write_awkward_folder(folder)
-        session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
-        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        for name, value in AWKWARD_SETTINGS.items():
+            session.conf.set(name, value)
     else:
         data_dir = write_data_folder(folder)
 
