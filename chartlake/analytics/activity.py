@@ -1,11 +1,12 @@
 """Care activity over time and across care sites."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.functions.documents import extract, text
-from chartlake.functions.references import event_patient, referenced_id
-from chartlake.functions.times import utc_day
+from chartlake.functions.references import named_patient, referenced_id
+from chartlake.functions.times import utc_day, utc_month
+from chartlake.operators.frames import computed_once
 from chartlake.operators.graphs import ancestors, known_parents
 from chartlake.operators.numbering import number_rows
 from chartlake.sources.scratch import materialize
@@ -28,16 +29,38 @@ def timeline(events: DataFrame) -> DataFrame:
     )
 
 
+def episodes(events: DataFrame, max_gap_days: int = 30) -> DataFrame:
+    """Each patient's episodes of care: runs of UTC days with events, without a longer gap.
+
+    Events are counted per day first. So the windows see a patient's days, which the calendar
+    bounds, and not their events.
+    """
+    dated = events.where("patient_id != ''").select("patient_id", utc_day("event_at").alias("day"))
+    days = computed_once(dated).where("day IS NOT NULL").groupBy("patient_id", "day").count()
+    in_order = Window.partitionBy("patient_id").orderBy("day")
+    gap = F.datediff("day", F.lag("day").over(in_order))
+    return (
+        days.withColumn("starts", gap.isNull() | (gap > max_gap_days))
+        .withColumn("episode_number", F.count_if("starts").over(in_order))
+        .groupBy("patient_id", "episode_number")
+        .agg(
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            F.count("*").alias("active_days"),
+            F.sum("count").alias("events"),
+        )
+    )
+
+
 def monthly_volumes(events: DataFrame) -> DataFrame:
     """Events and distinct patients per type and UTC month, with subtotals marked ``all``.
 
     Events are counted per patient and month first, so only those counts are copied into the
     four levels of subtotals.
     """
-    month = F.substring_index(utc_day("event_at").cast("string"), "-", 2)
     per_patient = events.groupBy(
         "resource_type",
-        F.coalesce(month, F.lit("unknown")).alias("event_month"),
+        F.coalesce(utc_month("event_at"), F.lit("unknown")).alias("event_month"),
         F.nullif("patient_id", F.lit("")).alias("patient_id"),
     ).count()
     return (
@@ -59,10 +82,9 @@ def doses_by_location(locations: DataFrame, immunizations: DataFrame) -> DataFra
     roots = links.where("parent IS NULL").select(F.col("node").alias("ancestor"))
     placed = above.join(roots, "ancestor").toDF("root_id", "node", "depth")
 
-    patient = F.nullif(event_patient(), F.lit("")).alias("patient_id")
     totals = (
         extract(immunizations, "resource", site=text("location.reference"))
-        .groupBy(referenced_id("site").alias("node"), patient)
+        .groupBy(referenced_id("site").alias("node"), named_patient())
         .count()
         .join(above, "node")
         .groupBy(F.col("ancestor").alias("node"))

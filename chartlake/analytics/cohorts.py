@@ -89,7 +89,7 @@ def cohort_export(target: Warehouse, name: str) -> str:
 def extract_contents(lines: DataFrame) -> DataFrame:
     """For each clinical type: how many lines an extract has, and of how many patients."""
     references = {t.source: text(t.extracted["patient_reference"]) for t in EVENT_TYPES}
-    parsed = with_fields(lines_of(lines, [t.name for t in CLINICAL_TYPES]), "line", **references)
+    parsed = with_fields(lines_of(lines), "line", **references)
     of_type = F.col("resource_type")
     reference = F.coalesce(*[F.when(of_type == t.name, F.col(t.source)) for t in EVENT_TYPES])
     owners = F.count_distinct(referenced_id(reference))

@@ -14,7 +14,7 @@ from chartlake.functions.clinical import (
 )
 from chartlake.functions.documents import extract, items, text, text_at, with_fields
 from chartlake.functions.references import event_patient, referenced_id
-from chartlake.functions.times import newest_first, utc_day, written_day
+from chartlake.functions.times import DAYS_PER_YEAR, newest_first, utc_day, written_day
 from chartlake.operators.joins import join_lookup
 from chartlake.operators.numbering import number_rows
 from chartlake.operators.ranking import first_per_key
@@ -52,10 +52,7 @@ def cholesterol_reports(reports: DataFrame, observations: DataFrame) -> DataFram
 
 def latest_lipid_values(reports: DataFrame, observations: DataFrame) -> DataFrame:
     """Each patient's latest cholesterol report, with each lipid's last value that day in mg/dL."""
-    parsed = with_fields(
-        _cholesterol_results(observations), "resource", **EFFECTIVE_AT, **QUANTITY_FIELDS
-    )
-    results = by_patient_day(parsed, "observation_id", "code", "effective_at", *QUANTITY_FIELDS)
+    results = _measured_results(observations)
     usable = F.col("value").isNotNull() & (F.col("unit") == CHOLESTEROL_UNIT)
     reading = F.struct(newest_first("effective_at"), "observation_id", "value")
     panels = results.groupBy(*PATIENT_DAY).agg(
@@ -71,6 +68,28 @@ def latest_lipid_values(reports: DataFrame, observations: DataFrame) -> DataFram
     )
 
 
+def trends(observations: DataFrame) -> DataFrame:
+    """Per patient and lipid measured on several UTC days: its last value and yearly change.
+
+    The change is the least-squares slope through all positive readings in mg/dL.
+    """
+    usable = (F.col("value") > 0) & (F.col("unit") == CHOLESTEROL_UNIT)
+    latest = F.min(F.struct(newest_first("effective_at"), "observation_id", "value"))
+    return (
+        _measured_results(observations.where(event_patient() != ""))
+        .where(usable)
+        .groupBy("patient_id", "code")
+        .agg(
+            F.count("*").alias("readings"),
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            latest["value"].alias("last_value"),
+            (F.regr_slope("value", F.unix_date("day")) * DAYS_PER_YEAR).alias("change_per_year"),
+        )
+        .where("first_day < last_day")
+    )
+
+
 def day_rule_differences(reports: DataFrame, observations: DataFrame) -> DataFrame:
     """Patients for whom UTC days and days as written pick different latest cholesterol reports."""
     order = [F.desc("effective_at"), F.desc("effective"), F.asc("diagnostic_report_id")]
@@ -120,6 +139,12 @@ def _cholesterol_results(observations: DataFrame) -> DataFrame:
     return observations.where(F.col("code").isin(*CHOLESTEROL_CODES))
 
 
+def _measured_results(observations: DataFrame) -> DataFrame:
+    results = _cholesterol_results(observations)
+    parsed = with_fields(results, "resource", **EFFECTIVE_AT, **QUANTITY_FIELDS)
+    return by_patient_day(parsed, "observation_id", "code", "effective_at", *QUANTITY_FIELDS)
+
+
 def _under_both_rules(events: DataFrame, *columns: str) -> DataFrame:
     """Each event once per rule, with that rule's ``day`` and only that rule's time."""
     parsed = extract(events, "resource", effective=text("effectiveDateTime"), **EFFECTIVE_AT)

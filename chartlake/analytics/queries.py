@@ -26,6 +26,11 @@ def recent_report_lipid_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return lipids.latest_lipid_values(Staging(data).reports, data.read("raw_observation"))
 
 
+def lipid_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each patient's cholesterol, LDL and triglycerides rise or fall."""
+    return lipids.trends(DataFolder(spark, data_dir).read("raw_observation"))
+
+
 def compare_report_day_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patients whose latest cholesterol report depends on how days are told apart."""
     data = DataFolder(spark, data_dir)
@@ -64,6 +69,11 @@ def vaccine_dose_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return vaccines.dose_intervals(Staging.of_folder(spark, data_dir).immunizations)
 
 
+def vaccine_lot_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The doses, patients, sites and period of each vaccine lot, to size a recall."""
+    return vaccines.lot_usage(DataFolder(spark, data_dir).read("raw_immunization"))
+
+
 def vital_signs_by_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean number of vital signs by gender and birth decade, under both denominators."""
     data = DataFolder(spark, data_dir)
@@ -80,6 +90,11 @@ def patient_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.timeline(all_events(Staging.of_folder(spark, data_dir)))
 
 
+def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's events grouped into episodes, which end after 30 quiet days."""
+    return activity.episodes(all_events(Staging.of_folder(spark, data_dir)))
+
+
 def monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly events and active patients per type, with subtotals, to spot gaps in loads."""
     return activity.monthly_volumes(all_events(Staging.of_folder(spark, data_dir)))

@@ -1,4 +1,7 @@
-"""Vaccination coverage, care gaps, trends and dose series. Doses count whatever their status."""
+"""Vaccination coverage, care gaps, trends, dose series and lots.
+
+As in the marts, doses count whatever their status, except in ``lot_usage``.
+"""
 
 from datetime import UTC, datetime
 
@@ -7,6 +10,8 @@ from pyspark.sql import functions as F
 
 from chartlake.functions.clinical import (
     INFLUENZA,
+    LOT_AND_SITE,
+    NOT_GIVEN,
     SEASON_START_MONTH,
     VaccineGroup,
     is_vital_sign,
@@ -15,11 +20,13 @@ from chartlake.functions.clinical import (
     vaccine_name,
 )
 from chartlake.functions.documents import extract, instant, text
-from chartlake.functions.references import event_patient
+from chartlake.functions.references import event_patient, named_patient, site_id
 from chartlake.functions.times import utc_day
 from chartlake.operators.frames import computed_once, union_all
 from chartlake.operators.numbering import number_rows
 from chartlake.operators.ranking import top_per_key
+from chartlake.plans.staging import FIELDS
+from chartlake.resources import IMMUNIZATION
 
 CURRENT_SEASON = 2024
 
@@ -129,3 +136,23 @@ def dose_intervals(immunizations: DataFrame) -> DataFrame:
         gap.alias("days_since_previous"),
         F.col("group_size").alias("total_doses"),
     )
+
+
+def lot_usage(immunizations: DataFrame) -> DataFrame:
+    """Per vaccine code and lot: how many doses were given, to how many, where and when.
+
+    This is the reach of a recall, so records of doses that were not given don't count.
+    """
+    fields = {**FIELDS[IMMUNIZATION], **LOT_AND_SITE}
+    doses = extract(immunizations, "resource", **fields).where("lot_number != ''")
+    return (
+        doses.where(F.col("status").isNull() | ~F.col("status").isin(*NOT_GIVEN))
+        .groupBy("cvx_code", "lot_number")
+        .agg(
+            F.count("*").alias("doses"),
+            F.count_distinct(named_patient()).alias("patients"),
+            F.count_distinct(site_id()).alias("sites"),
+            F.min("occurrence_at").alias("first_at"),
+            F.max("occurrence_at").alias("last_at"),
+        )
+    )

@@ -13,7 +13,10 @@ from pathlib import Path
 def statement_for(query: Callable) -> str | None:
     """One DuckDB statement over a data folder's tables; None if SQL can't state the result."""
     own = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
-    if not own.exists():
-        return None
-    shared = Path(__file__).with_name("shared.sql")
-    return f"{shared.read_text()}SELECT * FROM (\n{own.read_text()})"
+    return with_shared_relations(own.read_text()) if own.exists() else None
+
+
+def with_shared_relations(select: str) -> str:
+    """Complete a ``SELECT`` over the shared relations to a statement that stands alone."""
+    shared = Path(__file__).with_name("shared.sql").read_text()
+    return f"{shared}SELECT * FROM (\n{select}\n)"

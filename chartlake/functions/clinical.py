@@ -18,10 +18,14 @@ TRIGLYCERIDES = "2571-8"
 CHOLESTEROL_CODES = (TOTAL_CHOLESTEROL, LDL_CHOLESTEROL, TRIGLYCERIDES)
 CHOLESTEROL_UNIT = "mg/dL"
 
+# The statuses of an immunization record under which no dose was given.
+NOT_GIVEN = ("not-done", "entered-in-error")
+
 SEASON_START_MONTH = 7
 
 EFFECTIVE_AT = {"effective_at": instant("effectiveDateTime")}
 QUANTITY_FIELDS = {"value": number("valueQuantity.value"), "unit": text("valueQuantity.unit")}
+LOT_AND_SITE = {"lot_number": text("lotNumber"), "site": text("location.reference")}
 VACCINE_FIELDS = {
     "cvx_code": text(f"{VACCINE_CODING_PATH}.code"),
     "vaccine_display": text(f"{VACCINE_CODING_PATH}.display"),

@@ -24,3 +24,13 @@ def reference_tail(reference: Column | str) -> Column:
 def event_patient() -> Column:
     """The ``patient_id`` that a row's ``patient_reference`` column names."""
     return referenced_id("patient_reference").alias("patient_id")
+
+
+def named_patient() -> Column:
+    """``event_patient`` with null for the empty id, for counting distinct patients."""
+    return F.nullif(event_patient(), F.lit("")).alias("patient_id")
+
+
+def site_id() -> Column:
+    """The ``location_id`` that a row's ``site`` reference names, or null."""
+    return F.nullif(referenced_id("site"), F.lit("")).alias("location_id")

@@ -19,6 +19,7 @@ _WITH_OFFSET = """CASE
 INSTANT_TEMPLATE = f"CASE WHEN {_READABLE} THEN try_cast({_WITH_OFFSET} AS timestamp_ltz) END"
 DATE_TEMPLATE = f"CASE WHEN {INSTANT_TEMPLATE} IS NOT NULL THEN try_cast({{0}} AS date) END"
 
+DAYS_PER_YEAR = 365.25
 _SECONDS_PER_DAY = 86_400
 
 
@@ -32,6 +33,18 @@ def utc_day(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 
+def utc_month(instant: Column | str) -> Column:
+    """The month of an instant in UTC, as ``YYYY-MM``."""
+    return F.substring_index(utc_day(instant).cast("string"), "-", 2)
+
+
+def completed_years(birth_date: Column, day: Column) -> Column:
+    """Age on a day, null before birth. In common years a February 29 birthday falls on March 1."""
+    birthday, today = (F.struct(F.month(date), F.day(date)) for date in (birth_date, day))
+    years = F.year(day) - F.year(birth_date) - (today < birthday).cast("int")
+    return F.when(day >= birth_date, years)
+
+
 def written_day(time_text: Column | str) -> Column:
     """The day as the author wrote it: the text before the first ``T``, unparsed."""
     return F.substring_index(time_text, "T", 1)

@@ -51,6 +51,12 @@ def persons(patients: DataFrame) -> DataFrame:
     return everyone.withColumn("person_id", F.coalesce("person_id", "patient_id")).fillna(1)
 
 
+def counts_per_person(linked: DataFrame, **events: DataFrame) -> DataFrame:
+    """One row per person of ``persons``, with the named events counted over all their records."""
+    per_record = with_event_counts(linked, **events).groupBy("person_id", "records")
+    return per_record.agg(*[F.sum(name).alias(name) for name in events])
+
+
 def _shared_identifiers(patients: DataFrame, scratch: Scratch) -> DataFrame:
     """Edges from each record to the smallest holder of each of its identifiers.
 

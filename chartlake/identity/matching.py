@@ -9,7 +9,8 @@ Records fall into blocks whose members are all alike in one stated way:
 
 Every member is paired with its block's anchor, not with all other members. Likeness within a block
 is transitive, so these pairs connect exactly the records that all pairs would, and their number
-stays linear however common a name is. Every name of a record counts, maiden names included.
+stays linear however common a name is. Every name of a record counts, maiden names included, and
+a name of several words also counts by its first.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,6 +37,9 @@ _YEAR, _MONTH, _DAY = len("YYYY"), len("YYYY-MM"), len("YYYY-MM-DD")
 _ACCENTED = "àáâãäåçčèéêëěìíîïñňòóôõöøřšùúûüýÿž"
 _UNACCENTED = "aaaaaacceeeeeiiiinnoooooorsuuuuyyz"
 
+# Up to the end of the first word of four or more letters, so that "van der" is no name by itself.
+_FIRST_WORD = r"(?s)^(.*?\p{L}{4,}|.*)"
+
 # Looking for slips takes time in the square of a text's length. Longer texts are no names that
 # someone typed, and are compared whole, by their digests.
 _MAX_TYPED_LETTERS = 1_000
@@ -70,6 +74,14 @@ def _letters(value: Column) -> Column:
     return F.when(F.length(value) > _MAX_TYPED_LETTERS, F.md5(kept)).when(kept != "", kept)
 
 
+def _forms_of_name(name: Column) -> Column:
+    """A name in full, and without the second half of a double name or an added nickname."""
+    full = {"family": text_at(name, "family"), "given": text_at(name, "given[0]")}
+    short = {part: F.regexp_extract(value, _FIRST_WORD, 0) for part, value in full.items()}
+    forms = [[_letters(form[part]).alias(part) for part in form] for form in (full, short)]
+    return F.array(*[F.struct(*parts) for parts in forms])
+
+
 def _demographics(patients: DataFrame) -> DataFrame:
     parsed = extract(
         patients,
@@ -80,16 +92,9 @@ def _demographics(patients: DataFrame) -> DataFrame:
         city=text("address[0].city"),
         gender=text("gender"),
     )
-    names = F.transform(
-        "names",
-        lambda name: F.struct(
-            _letters(text_at(name, "family")).alias("family"),
-            _letters(text_at(name, "given[0]")).alias("given"),
-        ),
-    )
     return parsed.select(
         "patient_id",
-        F.array_distinct(names).alias("names"),
+        F.array_distinct(F.flatten(F.transform("names", _forms_of_name))).alias("names"),
         F.when(F.col("birth_date").isNotNull(), written_day("born")).alias("birth"),
         _letters(F.col("city")).alias("city"),
         F.nullif(_letters(F.col("gender")), F.lit("unknown")).alias("gender"),

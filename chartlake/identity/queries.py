@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.identity import links, matching
+from chartlake.plans.events import care_events
 from chartlake.sources.data_folder import DataFolder
 
 
@@ -18,6 +19,12 @@ def link_patient_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.persons(DataFolder(spark, data_dir).read("raw_patient"))
 
 
+def person_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's immunizations, vital signs and reports, over all their linked records."""
+    data = DataFolder(spark, data_dir)
+    return links.counts_per_person(links.persons(data.read("raw_patient")), **care_events(data))
+
+
 def match_similar_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score pairs of records as one person despite misspelled or missing demographics."""
     return matching.similar_pairs(DataFolder(spark, data_dir).read("raw_patient"))

@@ -144,17 +144,14 @@ def _effective_messages(
         *RESOURCE_KEY, F.struct(*PRECEDENCE, "payload_hash").alias("applied")
     )
 
-    # The ledger speaks for a row only until a load replaces it; then its own version does.
-    newer_than_stored = (
-        F.col("stored").isNull()
-        | (F.col("stored.payload_hash") == F.col("applied.payload_hash"))
-        | (F.col("resource_version") > F.col("stored.version"))
-    )
+    # The ledger speaks for a resource only until a load changes it; then the stored row does.
+    as_left_by_feed = F.col("stored.payload_hash").eqNullSafe(F.col("applied.payload_hash"))
+    newer_than_stored = F.col("stored").isNull() | F.expr("resource_version > stored.version")
     return (
         winning_messages(usable)
         .join(stored, RESOURCE_KEY, "left")
         .join(applied, RESOURCE_KEY, "left")
-        .where(supersedes("applied") & newer_than_stored)
+        .where(F.when(as_left_by_feed, supersedes("applied")).otherwise(newer_than_stored))
         .drop("applied")
     )
 

@@ -10,7 +10,7 @@ from chartlake.functions.documents import extract, fingerprint, is_object, non_e
 from chartlake.ingest.screening import RESOURCE_KEY, classify_lines, is_blank
 from chartlake.operators.frames import on_all_cores, union_all
 from chartlake.operators.joins import KeySet, join_lookup
-from chartlake.resources import CLINICAL_TYPES, ResourceType
+from chartlake.resources import ResourceType
 from chartlake.sources.export import lines_of
 from chartlake.sources.scratch import materialize
 
@@ -37,9 +37,8 @@ def repeated_ids(lines: DataFrame) -> DataFrame:
 
     Only those lines are fingerprinted; all others are read for their id alone.
     """
-    typed = lines_of(lines, [resource.name for resource in CLINICAL_TYPES])
-    parsed = extract(typed, "line", resource_id=non_empty("id")).where("resource_id IS NOT NULL")
-    ids = materialize(parsed.select("line_id", *RESOURCE_KEY))
+    parsed = extract(lines_of(lines), "line", resource_id=non_empty("id"))
+    ids = materialize(parsed.where("resource_id IS NOT NULL").select("line_id", *RESOURCE_KEY))
     repeated = ids.groupBy(*RESOURCE_KEY).count().where("count > 1")
     copies = materialize(join_lookup(ids, repeated, RESOURCE_KEY, "semi", spread_by="line_id"))
     return (
@@ -100,7 +99,7 @@ def refresh_diff(lines: DataFrame, raw: Mapping[ResourceType, DataFrame]) -> Dat
 
 def schema_drift(lines: DataFrame, raw: Mapping[ResourceType, DataFrame]) -> DataFrame:
     """How often each top-level member occurs with each JSON kind, stored and exported."""
-    exported = lines_of(lines, [resource.name for resource in raw])
+    exported = lines_of(lines, raw)
     resources = union_all(
         [
             _stored_resources(raw).select("resource_type", "resource", F.lit(True).alias("stored")),

@@ -12,28 +12,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlake.errors import LoadRejected
 from chartlake.functions.documents import extract, stored_version
 from chartlake.functions.numbers import or_zero
 from chartlake.ingest.screening import OUTCOMES, REJECTED, rejected_lines, screen_lines
 from chartlake.operators.frames import literal_frame, run_jobs, union_all
 from chartlake.operators.joins import KeySet
 from chartlake.resources import CLINICAL_TYPES, ResourceType
-from chartlake.sources.export import read_export
+from chartlake.sources.export import read_clinical_export
 from chartlake.sources.scratch import Scratch
 from chartlake.sources.warehouse import Staged, Warehouse
 
 STORED = ("accepted", "inserted", "updated")
 
 
-class LoadRejected(Exception):
-    """A strict load met bad lines. ``table`` and the tables after it keep their old rows."""
-
-    def __init__(self, table: str, fatal_lines: int):
-        super().__init__(f"{table} was not replaced: {fatal_lines} line(s) were rejected")
-        self.table = table
-        self.fatal_lines = fatal_lines
-
-
 def quarantine_table(resource: ResourceType) -> str:
     return f"{resource.table}_quarantine"
 
@@ -47,8 +39,7 @@ def load_export(
 ) -> Warehouse:
     """Replace the raw tables of the warehouse at ``target`` with the NDJSON folder ``export``."""
     warehouse = Warehouse(spark, target)
-    lines = read_export(spark, export, [resource.name for resource in CLINICAL_TYPES])
-    load_lines(lines, warehouse, strict=strict, load_id=load_id)
+    load_lines(read_clinical_export(spark, export), warehouse, strict=strict, load_id=load_id)
     return warehouse
 
 
@@ -65,8 +56,7 @@ def load_lines(
     a rejected line. A load restarted with the same ``load_id`` skips the tables it has committed.
     """
     load_id = load_id or uuid.uuid4().hex
-    warehouse.create_if_absent({resource.table: resource.schema for resource in types})
-    pending = [resource for resource in types if warehouse.marks.get(resource.table) != load_id]
+    pending = _tables_to_load(warehouse, types, load_id)
     if not pending:
         return
     with Scratch(warehouse.spark) as scratch:
@@ -93,19 +83,22 @@ def upsert_lines(
     """Merge accepted lines into the raw tables, and return the id of this load.
 
     A line with an unknown id is ``inserted``, one with a higher ``meta.versionId`` than the stored
-    resource is ``updated``, and any other is ``ignored``. Only the changed rows are written.
+    resource is ``updated``, and any other is ``ignored``. Only the changed rows are written. As
+    with ``load_lines``, a restart under the same ``load_id`` skips the tables already merged.
     """
     load_id = load_id or uuid.uuid4().hex
-    warehouse.create_if_absent({resource.table: resource.schema for resource in types})
+    pending = _tables_to_load(warehouse, types, load_id)
+    if not pending:
+        return load_id
     with Scratch(warehouse.spark) as scratch:
-        screened = screen_lines(lines, scratch, types, version=stored_version())
+        screened = screen_lines(lines, scratch, pending, version=stored_version())
 
         def stage(resource: ResourceType) -> list[Staged]:
             stored = warehouse.read(resource.table).withColumnRenamed(resource.key, "resource_id")
             judged = _compare_versions(_of_type(screened, resource), stored)
             return _stage_lines(judged, resource, warehouse, load_id, merge=True)
 
-        for writes in run_jobs(warehouse.spark, stage, types):
+        for writes in run_jobs(warehouse.spark, stage, pending):
             warehouse.commit(*writes, operation="upsert", marks={writes[0].table: load_id})
     return load_id
 
@@ -147,6 +140,14 @@ def upsert_summary(warehouse: Warehouse, load_id: str) -> DataFrame:
     return actions.drop("lines_read").join(after, "table_name", "left").fillna(0)
 
 
+def _tables_to_load(
+    warehouse: Warehouse, types: Sequence[ResourceType], load_id: str
+) -> list[ResourceType]:
+    """Create the absent raw tables, and return the types that this load has yet to commit."""
+    warehouse.create_if_absent({resource.table: resource.schema for resource in types})
+    return [resource for resource in types if warehouse.marks.get(resource.table) != load_id]
+
+
 def _of_type(screened: DataFrame, resource: ResourceType) -> DataFrame:
     return screened.where(F.col("resource_type") == resource.name)
 

@@ -63,7 +63,7 @@ def classify_lines(
     lines: DataFrame, types: Sequence[ResourceType] = CLINICAL_TYPES, **more: Field
 ) -> DataFrame:
     """The types' lines with the raw columns, ``more`` fields, and each line's own ``outcome``."""
-    typed = lines_of(lines, [resource.name for resource in types])
+    typed = lines_of(lines, types)
     parsed = with_raw_columns(typed, "line", types, resource_id=non_empty("id"), **more)
     outcome = (
         F.when(~F.col("well_formed"), F.when(is_blank(), "blank").otherwise("malformed"))

@@ -11,8 +11,8 @@ from chartlake.functions.clinical import (
     TOTAL_CHOLESTEROL,
 )
 from chartlake.functions.documents import with_fields
-from chartlake.functions.times import newest_first
-from chartlake.learning.features import DAYS_PER_YEAR, age_on, assemble, is_female, is_held_out
+from chartlake.functions.times import DAYS_PER_YEAR, newest_first
+from chartlake.learning.features import age_on, assemble, is_female, is_held_out
 from chartlake.operators.joins import join_lookup
 from chartlake.plans.reports import by_patient_day
 from chartlake.sources.scratch import materialize

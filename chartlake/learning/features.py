@@ -6,9 +6,10 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartlake.functions.times import DAYS_PER_YEAR
+
 HELD_OUT_ENDINGS = ("0", "1", "2", "3")
 
-DAYS_PER_YEAR = 365.25
 _ASSUMED_AGE = 45.0
 _GREATEST_AGE = 110.0
 

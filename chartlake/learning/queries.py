@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartlake.functions.clinical import is_vital_sign
 from chartlake.learning import cholesterol, segments, uptake
-from chartlake.plans.events import with_event_counts
+from chartlake.plans.events import care_events, with_event_counts
 from chartlake.plans.staging import Staging
 from chartlake.sources.data_folder import DataFolder
 
@@ -26,10 +25,6 @@ def predict_total_cholesterol(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the patients into four segments by their immunizations, vital signs and reports."""
     data = DataFolder(spark, data_dir)
-    events = {
-        "immunizations": data.read("raw_immunization"),
-        "vital_signs": data.read("raw_observation").where(is_vital_sign()),
-        "reports": data.read("raw_diagnostic_report"),
-    }
+    events = care_events(data)
     counted = with_event_counts(data.read("raw_patient").select("patient_id"), **events)
     return segments.segment_by_counts(counted, list(events))

@@ -1,31 +1,37 @@
 """From an export folder to the answers of the five standard questions.
 
-1. How many patients had the influenza vaccine?
-2. Which are the five commonest vaccines?
-3. How many vital signs does a patient have on average?
-4. Which is each patient's latest report on a day with a cholesterol result?
-5. What is known about the first patient?
-
 Answers come as rows of ``question``, ``item``, ``label`` and ``amount``.
 """
 
 import logging
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.ingest.load import load_export
+from chartlake.ingest.load import load_export, load_lines
 from chartlake.operators.frames import union_all
+from chartlake.operators.ranking import top_per_key
 from chartlake.plans import direct, marts
-from chartlake.plans.models import DEFAULT_PREFIX, Models, build_models
+from chartlake.plans.models import DEFAULT_PREFIX, MARTS, build_models
+from chartlake.plans.staging import Staging
 from chartlake.quality.keys import check_staging_keys, require_passed
-from chartlake.resources import CLINICAL_TYPES
-from chartlake.sources.export import read_export
+from chartlake.sources.export import read_clinical_export
 from chartlake.sources.scratch import materialize
+from chartlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Each question, and how a row of its answer is put into words.
+QUESTIONS = {
+    1: ("How many patients had the influenza vaccine?", "{amount:.0f}"),
+    2: ("Which are the five commonest vaccines?", "{item}. {label}: {amount:.0f}"),
+    3: ("How many vital signs does a patient have on average?", "{amount}"),
+    4: ("Which is each patient's latest report with a cholesterol result?", "{item}: {label}"),
+    5: ("What is recorded for the first patient?", "{label} {item}: {amount:.0f}"),
+}
+
 
 @dataclass(frozen=True)
 class DirectAnswers:
@@ -38,20 +44,21 @@ def run_export(
 ) -> DataFrame:
     """Load an export into the warehouse at ``target``, build and test the models, and answer.
 
-    Raises ``KeyTestsFailed`` rather than answer from models that fail a test. Every step replaces
+    Raises ``CheckFailed`` rather than answer from models that fail a test. Every step replaces
     its output as a whole, so a run that was stopped can be started again.
     """
     warehouse = load_export(spark, export, target)
     models = build_models(warehouse, warehouse, prefix)
-    require_passed(check_staging_keys(lambda resource: models.read(resource.staging_model)))
-    return answers_from_marts(models)
+    require_passed(check_staging_keys(models.staging_model))
+    return answers_from_marts(models.read)
 
 
-def answers_from_marts(models: Models) -> DataFrame:
-    stats = models.read("mart_immunization_stats")
-    vital_signs = models.read("mart_vital_signs_per_patient")
-    reports = models.read("mart_recent_cholesterol_report_per_patient")
-    first_patient = models.read("mart_patient_profile").orderBy("patient_id").limit(1)
+def answers_from_marts(read_mart: Callable[[str], DataFrame]) -> DataFrame:
+    """Read the answers off the four marts, which ``read_mart`` gives by name."""
+    stats = read_mart("mart_immunization_stats")
+    vital_signs = read_mart("mart_vital_signs_per_patient")
+    reports = read_mart("mart_recent_cholesterol_report_per_patient")
+    first_patient = read_mart("mart_patient_profile").orderBy("patient_id").limit(1)
     return union_all(
         [
             _answer(stats, 1, F.lit("patients"), amount="patients_with_influenza_vaccine"),
@@ -69,12 +76,15 @@ def answers_from_marts(models: Models) -> DataFrame:
 
 def answer_directly(spark: SparkSession, export: str) -> DirectAnswers:
     """Answer from the export's files alone, by the rules of ``direct``, in one pass over them."""
-    lines = read_export(spark, export, [resource.name for resource in CLINICAL_TYPES])
-    resources = materialize(direct.exported_resources(lines))
+    resources = materialize(direct.exported_resources(read_clinical_export(spark, export)))
     malformed = resources.where("malformed").count()
     if malformed:
         log.warning("passed over %d malformed line(s) in %s", malformed, export)
+    return DirectAnswers(answers_from_resources(resources), malformed)
 
+
+def answers_from_resources(resources: DataFrame) -> DataFrame:
+    """Work the answers out from a written copy of ``direct.exported_resources``."""
     cohort = direct.vaccinated_patients(resources).groupBy().count()
     vital_signs = direct.average_vital_signs(resources)
     reports = direct.recent_cholesterol_report(resources)
@@ -90,7 +100,40 @@ def answer_directly(spark: SparkSession, export: str) -> DirectAnswers:
             influenza="had_influenza",
         ),
     ]
-    return DirectAnswers(union_all(answers), malformed)
+    return union_all(answers)
+
+
+def rule_differences(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Load an export, and list the answers on which the marts and the direct rules disagree."""
+    load_lines(lines, warehouse)
+    staging = Staging(warehouse)
+    loaded = answers_from_marts(lambda name: MARTS[name].of(staging.model))
+    quick = answers_from_resources(materialize(direct.exported_resources(lines)))
+    answer = F.struct("label", "amount")
+    both = loaded.select("question", "item", answer.alias("marts")).join(
+        quick.select("question", "item", answer.alias("direct")), ["question", "item"], "full"
+    )
+    return both.where("marts IS DISTINCT FROM direct").selectExpr(
+        "question",
+        "item",
+        "marts.label AS marts_label",
+        "marts.amount AS marts_amount",
+        "direct.label AS direct_label",
+        "direct.amount AS direct_amount",
+    )
+
+
+def in_words(answers: DataFrame, max_rows: int = 20) -> Iterator[str]:
+    """The lines of a printed summary, with the first ``max_rows`` rows of each answer."""
+    stored = materialize(answers)
+    sizes = dict(stored.groupBy("question").count().collect())
+    shown = sorted(top_per_key(stored, ["question"], ["item"], max_rows, "place").collect())
+    for number, (question, wording) in QUESTIONS.items():
+        lines = [wording.format(**row.asDict()) for row in shown if row.question == number]
+        if more := sizes.get(number, 0) - len(lines):
+            lines.append(f"and {more} more")
+        yield question
+        yield from (f"  {line}" for line in lines or ["None"])
 
 
 def _answer(

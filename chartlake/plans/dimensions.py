@@ -6,17 +6,32 @@ from pyspark.sql import functions as F
 from chartlake.functions.clinical import (
     CHOLESTEROL_CODES,
     EFFECTIVE_AT,
+    INFLUENZA,
+    LOT_AND_SITE,
     QUANTITY_FIELDS,
     is_vital_sign,
+    season_of,
+    vaccine_name,
 )
-from chartlake.functions.documents import extract, field_of, items, stored_version, text, text_at
-from chartlake.functions.references import event_patient, referenced_id
+from chartlake.functions.documents import (
+    date,
+    extract,
+    field_of,
+    items,
+    stored_version,
+    text,
+    text_at,
+    with_fields,
+)
+from chartlake.functions.references import event_patient, referenced_id, site_id
+from chartlake.functions.times import completed_years, utc_day
 from chartlake.ingest import feed
 from chartlake.operators.frames import computed_once, union_all
 from chartlake.operators.joins import join_lookup
 from chartlake.operators.numbering import number_rows
 from chartlake.operators.ranking import first_per_key
-from chartlake.resources import CODE_PATH, PATIENT
+from chartlake.plans.staging import stage
+from chartlake.resources import CODE_PATH, IMMUNIZATION, PATIENT
 from chartlake.sources.scratch import materialize
 
 _TRACKED = {
@@ -115,6 +130,38 @@ def encounter_facts(observations: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
+def immunization_facts(
+    immunizations: DataFrame, patients: DataFrame, locations: DataFrame
+) -> DataFrame:
+    """One row per dose: its vaccine and lot, the patient's completed years, and the care site.
+
+    Doses of unknown patients or sites stay, with nulls for what those would have told.
+    """
+    parsed = with_fields(stage(immunizations, IMMUNIZATION), "resource", **LOT_AND_SITE)
+    doses = materialize(parsed.drop("resource").select("*", event_patient(), site_id()))
+    births = extract(patients, "resource", birth_date=date("birthDate")).drop("resource")
+    sites = extract(
+        locations,
+        "resource",
+        site_name=text("name"),
+        organization=text("managingOrganization.display"),
+    ).drop("resource")
+    aged = join_lookup(doses, births, ["patient_id"], "left", spread_by="immunization_id")
+    return join_lookup(aged, sites, ["location_id"], "left", spread_by="immunization_id").select(
+        "immunization_id",
+        "patient_id",
+        "occurrence_at",
+        season_of("occurrence_at").alias("season"),
+        completed_years(F.col("birth_date"), utc_day("occurrence_at")).alias("age_years"),
+        "status",
+        "cvx_code",
+        vaccine_name(),
+        INFLUENZA.matches().alias("is_influenza"),
+        "lot_number",
+        *sites.columns,
+    )
+
+
 def patient_history(patients: DataFrame, messages: DataFrame) -> DataFrame:
     """One row per stretch of a patient's versions with the same gender, family name and city.
 

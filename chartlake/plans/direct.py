@@ -58,7 +58,7 @@ _DEMOGRAPHICS = {
 def exported_resources(lines: DataFrame) -> DataFrame:
     """One narrow row per line of the clinical files; ``malformed`` flags the unreadable ones."""
     parsed = with_raw_columns(
-        lines_of(lines, [resource.name for resource in CLINICAL_TYPES]),
+        lines_of(lines),
         "line",
         CLINICAL_TYPES,
         id=text("id"),
@@ -138,8 +138,10 @@ def patient_summaries(resources: DataFrame) -> DataFrame:
     return joined.fillna({"immunizations": 0, "vital_signs": 0, "had_influenza": False})
 
 
-def patient_facts(resources: DataFrame) -> DataFrame:
-    """A heading and two fact sentences for every exported patient."""
+def patient_facts(resources: DataFrame, patient_id: str | None = None) -> DataFrame:
+    """A heading and two fact sentences for every exported patient, or for the given one."""
+    if patient_id is not None:
+        resources = resources.where(F.col("patient_id") == patient_id)
     summaries = patient_summaries(resources).fillna(NOT_AVAILABLE, list(_DEMOGRAPHICS))
     verb = F.when(F.col("had_influenza"), "received").otherwise("did not receive")
     return summaries.select(

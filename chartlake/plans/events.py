@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartlake.functions.clinical import is_vital_sign
 from chartlake.functions.numbers import or_zero
 from chartlake.functions.references import event_patient
 from chartlake.operators.frames import union_all
-from chartlake.plans.staging import Staging
+from chartlake.plans.staging import Staging, TableSource
 from chartlake.resources import EVENT_TYPES, IMMUNIZATION, OBSERVATION, REPORT, ResourceType
 
 _TIME_AND_CODE = {
@@ -50,3 +51,12 @@ def with_event_counts(patients: DataFrame, **events: DataFrame) -> DataFrame:
     )
     joined = patients.join(counts, "patient_id", "left")
     return joined.withColumns({name: or_zero(name) for name in events})
+
+
+def care_events(source: TableSource) -> dict[str, DataFrame]:
+    """The events by which the amount of care is measured, named for ``with_event_counts``."""
+    return {
+        "immunizations": source.read(IMMUNIZATION.table),
+        "vital_signs": source.read(OBSERVATION.table).where(is_vital_sign()),
+        "reports": source.read(REPORT.table),
+    }

@@ -27,7 +27,7 @@ _MEASURES = ["registered", "immunizations", "vital_signs"]
 
 
 def rebuild_counts(warehouse: Warehouse) -> DataFrame:
-    """Count from the raw tables. Needed once, and after any change not made through this module."""
+    """Count afresh from the raw tables."""
     rows = union_all(feed.keyed_rows(warehouse, resource) for resource in COUNTED_TYPES)
     return warehouse.replace(COUNTS, _tally(rows.withColumn("weight", F.lit(1))))
 
@@ -37,8 +37,11 @@ def refresh_counts(messages: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     Each effective message takes back what its stored row counted and adds what its payload
     counts. The result lists the patients who were ``added``, ``removed`` or ``recounted``.
+
+    The counts are first rebuilt if anything else, such as a load, has changed a raw table since.
     """
-    if not warehouse.exists(COUNTS):
+    feed.create_tables(warehouse, COUNTED_TYPES)
+    if warehouse.last_change(COUNTS) < max(warehouse.last_change(t.table) for t in COUNTED_TYPES):
         rebuild_counts(warehouse)
     relevant = feed.messages_of(messages, COUNTED_TYPES)
     with Scratch(warehouse.spark) as scratch:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chartlake.errors import MissingInput
 from chartlake.operators.frames import literal_frame, union_all
 from chartlake.plans import marts, staging
 from chartlake.resources import (
@@ -27,6 +28,8 @@ from chartlake.sources.warehouse import Warehouse
 
 DEFAULT_PREFIX = "chartlake"
 
+_BUILT_FROM = "models/built_from"
+
 
 @dataclass(frozen=True)
 class Mart:
@@ -35,6 +38,9 @@ class Mart:
     build: Callable[..., DataFrame]
     inputs: tuple[ResourceType, ...]
 
+    def of(self, staging_model: Callable[[ResourceType], DataFrame]) -> DataFrame:
+        return self.build(*map(staging_model, self.inputs))
+
 
 MARTS = {
     "mart_immunization_stats": Mart(marts.immunization_stats, (IMMUNIZATION,)),
@@ -59,12 +65,25 @@ class Models:
     spark: SparkSession
     prefix: str = DEFAULT_PREFIX
 
+    def __post_init__(self):
+        if not self.prefix.isidentifier():
+            raise ValueError(f"{self.prefix!r} cannot start a database name")
+
     def qualified(self, model: str) -> str:
         return f"{self.prefix}_{LAYER_OF[model]}.{model}"
 
     def read(self, model: str) -> DataFrame:
         return self.spark.table(self.qualified(model))
 
+    def staging_model(self, resource: ResourceType) -> DataFrame:
+        return self.read(resource.staging_model)
+
+    def sql(self, statement: str) -> DataFrame:
+        """Run Spark SQL, with the models also known to the session by their plain names."""
+        for model in LAYER_OF:
+            self.read(model).createOrReplaceTempView(model)
+        return self.spark.sql(statement)
+
     def row_counts(self) -> DataFrame:
         """Every model with its layer and the number of rows a reader finds in it."""
         rows = union_all(self.read(model).select(F.lit(model).alias("model")) for model in LAYER_OF)
@@ -74,33 +93,56 @@ class Models:
 
 
 def build_models(
-    source: staging.TableSource, warehouse: Warehouse, prefix: str = DEFAULT_PREFIX
+    source: staging.TableSource,
+    warehouse: Warehouse,
+    prefix: str = DEFAULT_PREFIX,
+    plain_names: bool = False,
 ) -> Models:
     """Build all models, layer by layer, on the raw tables of ``source``.
 
-    The marts' rows are kept in ``warehouse``, which may be the source itself.
+    The marts' rows are kept in ``warehouse``, which may be the source itself. They are committed
+    together, with a note of the raw files they were built from.
     """
-    if not prefix.isidentifier():
-        raise ValueError(f"{prefix!r} cannot start a database name")
-    spark, models = warehouse.spark, Models(warehouse.spark, prefix)
+    models = Models(warehouse.spark, prefix)
+    inputs = {
+        "raw_files": {t.table: source.location(t.table) for t in CLINICAL_TYPES},
+        "plain_names": plain_names,
+    }
+    _publish_raw_and_staging(models, warehouse, **inputs)
+
+    built = [(name, mart.of(models.staging_model), ()) for name, mart in MARTS.items()]
+    warehouse.commit(*warehouse.stage_all(*built), operation="build", marks={_BUILT_FROM: inputs})
+    _publish_marts(models, warehouse)
+    return models
+
+
+def open_models(warehouse: Warehouse, prefix: str = DEFAULT_PREFIX) -> Models:
+    """Publish the models as they were last built, for a session whose catalog doesn't have them."""
+    if _BUILT_FROM not in warehouse.marks:
+        raise MissingInput(f"no models have been built in {warehouse.root}")
+    models = Models(warehouse.spark, prefix)
+    _publish_raw_and_staging(models, warehouse, **warehouse.marks[_BUILT_FROM])
+    _publish_marts(models, warehouse)
+    return models
+
+
+def _publish_raw_and_staging(
+    models: Models, warehouse: Warehouse, raw_files: dict[str, str], plain_names: bool
+) -> None:
     for layer in dict.fromkeys(LAYER_OF.values()):
         home = _quoted(f"{warehouse.root}/_catalog/{layer}")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {prefix}_{layer} LOCATION {home}")
-
+        models.spark.sql(f"CREATE DATABASE IF NOT EXISTS {models.prefix}_{layer} LOCATION {home}")
     for resource in CLINICAL_TYPES:
         raw, view = models.qualified(resource.table), models.qualified(resource.staging_model)
-        _point_table_at(spark, raw, resource.schema, source.location(resource.table))
-        spark.sql(f"CREATE OR REPLACE VIEW {view} AS {staging.view_sql(raw, resource)}")
+        _point_table_at(models.spark, raw, resource.schema, raw_files[resource.table])
+        definition = staging.view_sql(raw, resource, plain_names)
+        models.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {definition}")
 
-    built = {
-        name: mart.build(*[models.read(resource.staging_model) for resource in mart.inputs])
-        for name, mart in MARTS.items()
-    }
-    writes = warehouse.stage_all(*[(name, rows, ()) for name, rows in built.items()])
-    warehouse.commit(*writes, operation="build")
-    for name, rows in built.items():
-        _point_table_at(spark, models.qualified(name), rows.schema, warehouse.location(name))
-    return models
+
+def _publish_marts(models: Models, warehouse: Warehouse) -> None:
+    for name in MARTS:
+        table = models.qualified(name)
+        _point_table_at(models.spark, table, warehouse.schema(name), warehouse.location(name))
 
 
 def _point_table_at(spark: SparkSession, table: str, schema: StructType, location: str) -> None:

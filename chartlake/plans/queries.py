@@ -67,7 +67,7 @@ def mart_vital_signs_per_patient(spark: SparkSession, data_dir: str) -> DataFram
     return marts.vital_signs_per_patient(Staging.of_folder(spark, data_dir).observations)
 
 
-def mart_recent_cholesterol_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_recent_cholesterol_report_per_patient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's latest report on a day with a cholesterol result."""
     staging = Staging.of_folder(spark, data_dir)
     return marts.recent_cholesterol_report(staging.reports, staging.observations)
@@ -114,6 +114,12 @@ def direct_export_to_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.answer_directly(spark, DataFolder(spark, data_dir).restore_export()).answers
 
 
+def compare_answer_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answers that differ between the marts and the quick look, for one and the same export."""
+    lines = DataFolder(spark, data_dir).read("export_lines")
+    return answers.rule_differences(lines, Warehouse.in_shared_folder(spark))
+
+
 def direct_influenza_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """A numbered list of the export's patients with an influenza vaccine."""
     return direct.numbered_cohort(direct.vaccinated_patients(_exported(spark, data_dir)))
@@ -175,6 +181,14 @@ def fact_encounter(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.in_shared_folder(spark).replace("fact_encounter", facts)
 
 
+def fact_immunization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the fact table of doses, with the patient's age and the care site."""
+    data = DataFolder(spark, data_dir)
+    tables = map(data.read, ["raw_immunization", "raw_patient", "raw_location"])
+    facts = dimensions.immunization_facts(*tables)
+    return Warehouse.in_shared_folder(spark).replace("fact_immunization", facts)
+
+
 def flatten_all_resource_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a typed table for each resource type in the export, and describe their columns."""
     warehouse = Warehouse.in_shared_folder(spark)

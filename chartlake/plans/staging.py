@@ -59,17 +59,26 @@ def columns_of(resource: ResourceType) -> list[str]:
     return [resource.key, *resource.extracted, *FIELDS[resource], "resource"]
 
 
-def stage(raw: DataFrame, resource: ResourceType) -> DataFrame:
-    """The staging model of a raw table. Patients' names are JSON text, with their quotes."""
-    return with_fields(raw, "resource", **FIELDS[resource]).select(*columns_of(resource))
+def stage(raw: DataFrame, resource: ResourceType, plain_names: bool = False) -> DataFrame:
+    """The staging model of a raw table.
 
+    Patients' names are JSON text, quotes included, unless ``plain_names`` is set.
+    """
+    typed = with_fields(raw, "resource", **_fields(resource, plain_names))
+    return typed.select(*columns_of(resource))
 
-def view_sql(raw_table: str, resource: ResourceType) -> str:
+
+def view_sql(raw_table: str, resource: ResourceType, plain_names: bool = False) -> str:
     """The same model as the text of a view over the catalog table ``raw_table``."""
-    typed = select_fields_sql(raw_table, "resource", FIELDS[resource])
+    typed = select_fields_sql(raw_table, "resource", _fields(resource, plain_names))
     return f"SELECT {', '.join(columns_of(resource))} FROM ({typed})"
 
 
+def _fields(resource: ResourceType, plain_names: bool) -> dict[str, Field]:
+    plain = ("family_name", "given_name") if plain_names else ()
+    return {name: text(f.path) if name in plain else f for name, f in FIELDS[resource].items()}
+
+
 class Staging:
     """The four staging models over a source of raw tables."""
 

@@ -1,20 +1,23 @@
-"""Checks that list the stored rows which can't be right."""
+"""Checks of the stored resources' times, references and values."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.functions.clinical import QUANTITY_FIELDS
-from chartlake.functions.documents import extract, text
+from chartlake.errors import CheckFailed
+from chartlake.functions.clinical import EFFECTIVE_AT, QUANTITY_FIELDS
+from chartlake.functions.documents import extract, instant, text
 from chartlake.functions.references import event_patient
-from chartlake.functions.times import to_instant, utc_day
+from chartlake.functions.times import to_instant, utc_day, utc_month
 from chartlake.operators.frames import computed_once, union_all
 from chartlake.operators.joins import join_lookup
-from chartlake.resources import ResourceType
+from chartlake.operators.numbering import number_rows
+from chartlake.resources import EVENT_TYPES, ResourceType
 from chartlake.sources.scratch import materialize
 
 _PATIENT_TIMES = ["birthDate", "deceasedDateTime"]
+_DELAYS = {"within_a_day": 1, "within_a_week": 7, "within_a_month": 30}
 
 
 def irregular_times(raw: Mapping[ResourceType, DataFrame]) -> DataFrame:
@@ -33,6 +36,39 @@ def irregular_times(raw: Mapping[ResourceType, DataFrame]) -> DataFrame:
     return written.withColumn("problem", problem).where("problem IS NOT NULL")
 
 
+def require_regular_times(raw: Mapping[ResourceType, DataFrame]) -> None:
+    """Raise ``CheckFailed`` if staging would have to complete a time, or read one as null."""
+    if found := irregular_times(raw).count():
+        raise CheckFailed(f"{found} time value(s) are partial or unreadable")
+
+
+def recording_delays(raw: Mapping[ResourceType, DataFrame]) -> DataFrame:
+    """Per event table and UTC month: how soon events were last recorded, in calendar days.
+
+    This tells how far back an incremental load must look, and when a month's figures settle.
+    Events without both a readable time and a readable ``meta.lastUpdated`` are left out.
+    """
+
+    def delays(resource: ResourceType) -> DataFrame:
+        times = {"at": instant(resource.time_path), "recorded": instant("meta.lastUpdated")}
+        return extract(raw[resource], "resource", **times).select(
+            F.lit(resource.table).alias("table_name"),
+            utc_month("at").alias("event_month"),
+            F.datediff(utc_day("recorded"), utc_day("at")).alias("delay"),
+        )
+
+    return (
+        union_all(map(delays, EVENT_TYPES))
+        .where("delay IS NOT NULL")
+        .groupBy("table_name", "event_month")
+        .agg(
+            F.count("*").alias("events"),
+            *[F.count_if(F.col("delay") <= days).alias(name) for name, days in _DELAYS.items()],
+            F.max("delay").alias("longest_delay_days"),
+        )
+    )
+
+
 def broken_references(events: DataFrame, patients: DataFrame) -> DataFrame:
     """The distinct references that don't lead cleanly to a stored patient, and what is wrong."""
     references = materialize(
@@ -84,6 +120,29 @@ def implausible_measurements(observations: DataFrame, ranges: DataFrame) -> Data
     return with_range_problem(measurements, ranges)
 
 
+def measurement_jumps(observations: DataFrame, factor: float = 5) -> DataFrame:
+    """Readings that are ``factor`` times the patient's one before, or that fraction of it.
+
+    This is a laboratory's delta check. It catches a slipped decimal point or a swapped sample
+    even where the value lies within its range. Only positive values of one unit are compared.
+    """
+    series, order = ["patient_id", "code", "unit"], ["effective_at", "observation_id"]
+    parsed = extract(observations, "resource", **EFFECTIVE_AT, **QUANTITY_FIELDS)
+    readings = parsed.select(
+        "observation_id", event_patient(), "code", "unit", "effective_at", "value"
+    ).where("patient_id != '' AND code IS NOT NULL AND effective_at IS NOT NULL AND value > 0")
+    value, before = F.col("value"), F.col("previous.value")
+    return (
+        number_rows(readings, series, order, lagged=["observation_id", "value"])
+        .where((value >= factor * before) | (before >= factor * value))
+        .select(
+            *readings.columns,
+            F.col("previous.observation_id").alias("previous_id"),
+            before.alias("previous_value"),
+        )
+    )
+
+
 def events_outside_lifetime(events: DataFrame, patients: DataFrame) -> DataFrame:
     """Events on a UTC day before their patient's birth or after their death."""
     ids = ["table_name", "resource_id", "patient_id"]

@@ -1,64 +1,57 @@
-"""The ``not_null`` and ``unique`` tests on model keys."""
+"""The ``not_null`` and ``unique`` tests on the keys of the staging models.
 
-from collections.abc import Callable, Mapping
+``not_null`` counts the rows without a key, ``unique`` the keys on more than one row. All tests run
+in one aggregation, and each has a result row whether or not others fail.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartlake.errors import CheckFailed
 from chartlake.functions.documents import extract, is_object, text
 from chartlake.operators.frames import literal_frame, union_all
 from chartlake.resources import CLINICAL_TYPES, ResourceType
-from chartlake.sources.export import in_files_of
+from chartlake.sources.export import lines_of
 
 
-class KeyTestsFailed(Exception):
-    """At least one key test found failures."""
+def check_staging_keys(model_of: Callable[[ResourceType], DataFrame]) -> DataFrame:
+    """The eight tests, on the staging model that ``model_of`` gives for each clinical type."""
+    keys = (model_of(t).select(F.lit(t.name), t.key) for t in CLINICAL_TYPES)
+    return _run_tests(union_all(rows.toDF("resource_type", "key") for rows in keys))
 
 
-def check_keys(models: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
-    """Run both tests on each named model and its key column, all in one aggregation.
+def check_export_keys(lines: DataFrame) -> DataFrame:
+    """The eight tests, on the keys there would be if every JSON object of an export were loaded."""
+    parsed = extract(lines_of(lines), "line", is_object=is_object(), key=text("id"))
+    return _run_tests(parsed.where("is_object"))
 
-    ``not_null`` counts the rows without a key, ``unique`` the keys on more than one row. There is
-    a result row for every test, whether or not others fail.
-    """
-    keys = union_all(
-        rows.select(F.lit(name).alias("model"), F.col(column).cast("string").alias("key"))
-        for name, (rows, column) in models.items()
-    )
+
+def require_passed(results: DataFrame) -> None:
+    """Raise ``CheckFailed``, naming all failed tests, unless every test passed."""
+    if failed := sorted(results.where("NOT passed").collect()):
+        found = (f"{row.test} on {row.model}.{row.column_name}: {row.failures}" for row in failed)
+        raise CheckFailed(f"key tests failed: {'; '.join(found)}")
+
+
+def _run_tests(keys: DataFrame) -> DataFrame:
     missing = F.col("key").isNull()
     failures = (
-        keys.groupBy("model", "key")
+        keys.groupBy("resource_type", "key")
         .count()
-        .groupBy("model")
+        .groupBy("resource_type")
         .agg(
             F.sum(F.when(missing, F.col("count"))).alias("not_null"),
             F.count_if(~missing & (F.col("count") > 1)).alias("unique"),
         )
     )
-    tested = [(name, column) for name, (_, column) in models.items()]
+    tested = [(t.name, t.staging_model, t.key) for t in CLINICAL_TYPES]
+    layout = "resource_type string, model string, column_name string"
     return (
-        literal_frame(keys.sparkSession, tested, "model string, column_name string")
-        .join(failures, "model", "left")
+        literal_frame(keys.sparkSession, tested, layout)
+        .join(failures, "resource_type", "left")
         .fillna(0)
         .unpivot(["model", "column_name"], ["not_null", "unique"], "test", "failures")
         .selectExpr("model", "test", "column_name", "failures", "failures = 0 AS passed")
     )
-
-
-def check_staging_keys(model_of: Callable[[ResourceType], DataFrame]) -> DataFrame:
-    """The eight tests on the keys of the four staging models."""
-    return check_keys({t.staging_model: (model_of(t), t.key) for t in CLINICAL_TYPES})
-
-
-def unconstrained_keys(lines: DataFrame, resource: ResourceType) -> DataFrame:
-    """The keys that a type's model would have if every JSON object of an export were loaded."""
-    own = lines.where(in_files_of(resource.name))
-    parsed = extract(own, "line", is_object=is_object(), **{resource.key: text("id")})
-    return parsed.where("is_object").select(resource.key)
-
-
-def require_passed(results: DataFrame) -> None:
-    """Raise ``KeyTestsFailed``, naming all failed tests, unless every test passed."""
-    if failed := results.where("NOT passed").orderBy("model", "test").collect():
-        found = (f"{row.test} on {row.model}.{row.column_name}: {row.failures}" for row in failed)
-        raise KeyTestsFailed("; ".join(found))

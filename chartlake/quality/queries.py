@@ -11,8 +11,7 @@ from chartlake.sources.data_folder import DataFolder
 
 def check_export_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the eight key tests on the export as if it had been loaded without constraints."""
-    lines = DataFolder(spark, data_dir).read("export_lines")
-    return keys.check_staging_keys(lambda resource: keys.unconstrained_keys(lines, resource))
+    return keys.check_export_keys(DataFolder(spark, data_dir).read("export_lines"))
 
 
 def check_dates_readable(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +32,16 @@ def check_clinical_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.implausible_measurements(observations, ranges)
 
 
+def check_measurement_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the readings that differ fivefold or more from the patient's reading before."""
+    return checks.measurement_jumps(DataFolder(spark, data_dir).read("raw_observation"))
+
+
+def recording_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per month, how many events were recorded within a day, a week and a month."""
+    return checks.recording_delays(DataFolder(spark, data_dir).raw_tables())
+
+
 def check_events_in_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the events dated before their patient's birth or after their death."""
     staging = Staging.of_folder(spark, data_dir)

@@ -24,6 +24,12 @@ SCHEMAS = {
 MICRO_BATCH_BYTES = 16 * 1024**3
 
 
+def stream_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Parquet files in the layout of the named table as they arrive, in bounded micro-batches."""
+    reader = spark.readStream.schema(SCHEMAS[name])
+    return reader.option("maxBytesPerTrigger", MICRO_BATCH_BYTES).parquet(path)
+
+
 class DataFolder:
     """Reads tables by name, each from the Parquet file or folder ``<table>.parquet``.
 
@@ -58,12 +64,10 @@ class DataFolder:
         """Write the archived ``export_lines`` out as NDJSON files, and return their new folder."""
         return restore_export(self.read("export_lines"), fresh_path(self.spark, "export"))
 
-    def stream(self, name: str, batch_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
-        """The table's files as a stream, about ``batch_bytes`` of them per micro-batch."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+    def stream(self, name: str) -> DataFrame:
+        """The table's files as a stream."""
         # Written as a glob, the path may name a single file as well as a folder of files.
-        pattern = f"{self.path}/{{{name}.parquet}}"
-        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+        return stream_table(self.spark, name, f"{self.path}/{{{name}.parquet}}")
 
     def clone_into(
         self, warehouse: Warehouse, types: Sequence[ResourceType] = CLINICAL_TYPES

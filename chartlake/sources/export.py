@@ -13,7 +13,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlake.errors import MissingInput
 from chartlake.operators.frames import empty_frame
+from chartlake.resources import CLINICAL_TYPES, ResourceType
 from chartlake.session import MAX_LINES_PER_FILE, setting
 from chartlake.sources.files import Folder
 
@@ -37,9 +39,15 @@ def in_files_of(*type_names: str) -> Column:
     return reduce(or_, prefixes) & F.col("file_name").rlike(_CHUNK_FILE)
 
 
-def lines_of(lines: DataFrame, type_names: Iterable[str]) -> DataFrame:
+def lines_of(lines: DataFrame, types: Iterable[ResourceType] = CLINICAL_TYPES) -> DataFrame:
     """The lines in the chunk files of the given types, with their ``resource_type``."""
-    return lines.where(in_files_of(*type_names)).withColumn("resource_type", file_type())
+    own = lines.where(in_files_of(*[resource.name for resource in types]))
+    return own.withColumn("resource_type", file_type())
+
+
+def read_clinical_export(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the four clinical types. An export's other files are not opened."""
+    return read_export(spark, path, [resource.name for resource in CLINICAL_TYPES])
 
 
 def read_export(
@@ -52,7 +60,7 @@ def read_export(
     """
     folder = Folder(spark, path)
     if not folder.exists():
-        raise FileNotFoundError(f"there is no export at {path}")
+        raise MissingInput(f"there is no export at {path}")
     wanted = r"[^._].*"
     if type_names is not None:
         wanted = rf"({_IN_PARTS})?({'|'.join(type_names)})\.[0-9]+\.ndjson"

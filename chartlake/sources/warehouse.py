@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chartlake.errors import MissingInput
 from chartlake.operators.frames import empty_frame, run_jobs, union_all
 from chartlake.operators.ranking import first_per_key
 from chartlake.session import configure
@@ -31,6 +32,7 @@ from chartlake.sources.scratch import fresh_path
 DELETED = "_deleted"
 
 _COMMITS = "_commits"
+_COMPACT = "compact"
 _MAX_CHANGE_SETS = 8
 _MAX_CHANGED_SHARE = 0.2
 
@@ -55,6 +57,7 @@ class _Table:
     base: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
+    last_change: int = 0
 
     @property
     def columns(self) -> StructType:
@@ -89,7 +92,7 @@ class Warehouse:
                 step //= 2
         last = self._read_commit(self._number) if self._number else {}
         self._tables = {name: _Table(**table) for name, table in last.get("tables", {}).items()}
-        self.marks: dict[str, int | str] = last.get("marks", {})
+        self.marks: dict = last.get("marks", {})
 
     def table_names(self) -> list[str]:
         return sorted(self._tables)
@@ -100,6 +103,10 @@ class Warehouse:
     def schema(self, name: str) -> StructType:
         return self._table(name).columns
 
+    def last_change(self, name: str) -> int:
+        """The number of the last commit that changed the table's rows; 0 if there is no table."""
+        return self._tables[name].last_change if self.exists(name) else 0
+
     def read(self, name: str) -> DataFrame:
         return self._rows(self._table(name))
 
@@ -115,12 +122,12 @@ class Warehouse:
     def location(self, name: str) -> str:
         """A plain Parquet folder with exactly the table's rows, written first if there is none."""
         if not self.is_compact(name):
-            self.commit(self.stage(name, self.read(name)), operation="compact")
+            self.commit(self.stage(name, self.read(name)), operation=_COMPACT)
         return self._absolute(self._tables[name].base[0])
 
-    def history(self) -> list[dict]:
-        """The number, time, operation and written tables of every commit, oldest first."""
-        commits = map(self._read_commit, range(1, self._number + 1))
+    def history(self, last: int = 100) -> list[dict]:
+        """The number, time, operation and written tables of the ``last`` commits, oldest first."""
+        commits = map(self._read_commit, range(1, self._number + 1)[-last:])
         return [{k: c[k] for k in ("number", "time", "operation", "written")} for c in commits]
 
     def unused_folders(self) -> list[str]:
@@ -149,12 +156,13 @@ class Warehouse:
         return list(run_jobs(self.spark, lambda write: self.stage(*write), writes))
 
     def commit(self, *writes: Staged, operation: str = "write", marks: dict | None = None) -> None:
-        """Make all ``writes`` visible at once. ``marks`` are named values kept with them."""
-        tables = dict(self._tables)
+        """Make all ``writes`` visible at once. ``marks`` are named JSON values kept too."""
+        number, tables = self._number + 1, dict(self._tables)
         for write in writes:
-            tables[write.table] = _after(tables.get(write.table), write)
+            table = tables[write.table] = _after(tables.get(write.table), write)
+            table.last_change = self.last_change(write.table) if operation == _COMPACT else number
         commit = {
-            "number": self._number + 1,
+            "number": number,
             "time": datetime.now(UTC).isoformat(),
             "operation": operation,
             "written": [write.table for write in writes],
@@ -163,8 +171,8 @@ class Warehouse:
         }
         draft = f"{_COMMITS}/{uuid.uuid4().hex}.draft"
         self.folder.write_text(draft, json.dumps(commit))
-        self.folder.rename(draft, _commit_file(commit["number"]))
-        self._number, self._tables, self.marks = commit["number"], tables, commit["marks"]
+        self.folder.rename(draft, _commit_file(number))
+        self._number, self._tables, self.marks = number, tables, commit["marks"]
         for write in writes:
             if len(self._tables[write.table].changes) > _MAX_CHANGE_SETS:
                 self._fold_changes(write.table)
@@ -184,13 +192,9 @@ class Warehouse:
         self.commit(self.stage(name, rows), operation="replace")
         return self.read(name)
 
-    def merge(self, name: str, changes: DataFrame, key: Sequence[str]) -> None:
-        """Insert, replace and delete rows by key; see ``Staged``."""
-        self.commit(self.stage(name, changes, key), operation="merge")
-
     def _table(self, name: str) -> _Table:
         if not self.exists(name):
-            raise KeyError(f"there is no table {name} in {self.root}")
+            raise MissingInput(f"there is no table {name} in {self.root}")
         return self._tables[name]
 
     def _rows(self, table: _Table) -> DataFrame:
@@ -210,7 +214,7 @@ class Warehouse:
         else:
             joined = self.stage(name, self._latest_changes(table), table.key)
             writes = [Staged(name, schema, table.base), joined]
-        self.commit(*writes, operation="compact")
+        self.commit(*writes, operation=_COMPACT)
 
     def _latest_changes(self, table: _Table) -> DataFrame:
         schema = table.columns.add(DELETED, "boolean")
@@ -228,7 +232,7 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(*map(self._absolute, folders))
 
     def _absolute(self, folder: str) -> str:
-        return folder if ":/" in folder else f"{self.root}/{folder}"
+        return folder if ":/" in folder or folder.startswith("/") else f"{self.root}/{folder}"
 
     def _read_commit(self, number: int) -> dict:
         return json.loads(self.folder.read_text(_commit_file(number)))
