@@ -1 +1,5 @@
 """Tests of the library. All records that they build are made up."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support")

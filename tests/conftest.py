@@ -8,8 +8,8 @@ from pyspark.sql import SparkSession
 
 from chartlake.session import get_session
 from chartlake.sources.warehouse import Warehouse
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support.awkward import write_awkward_folder
+from tests.support.records import write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -38,3 +38,30 @@ def sample_data() -> Path:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def set_conf(spark):
+    """A function that changes a session setting until the test ends."""
+    earlier = {}
+
+    def change(name: str, value) -> None:
+        earlier.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture(scope="session")
+def awkward_data(spark, tmp_path_factory) -> str:
+    return write_awkward_folder(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_data(spark, tmp_path_factory) -> str:
+    return write_data_folder(tmp_path_factory.mktemp("empty"))

@@ -1,13 +1,16 @@
 """Reading and comparing results."""
 
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from chartlake.crosscheck import with_shared_relations
 from chartlake.sources.data_folder import SCHEMAS
 
 
@@ -21,12 +24,29 @@ def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
-def assert_equals_statement(result: pa.Table, statement: str, data_dir: str) -> None:
-    """Check a result's names, types and rows against a DuckDB statement over a data folder."""
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def run_statement(statement: str, data_dir: str) -> pa.Table:
+    """Run a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as database:
         for name in SCHEMAS:
             database.execute(f"CREATE VIEW {name} AS FROM '{Path(data_dir) / name}.parquet'")
-        expected = database.sql(statement).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
+
+
+def exact_rows(select: str, data_dir: str) -> list[tuple]:
+    """The rows of a ``SELECT`` over the shared relations of ``chartlake.crosscheck``."""
+    return _tuples(run_statement(with_shared_relations(select), data_dir))
+
+
+def assert_equals_statement(result: pa.Table, statement: str, data_dir: str) -> None:
+    """Check a result's names, types and rows against a DuckDB statement over a data folder."""
+    expected = run_statement(statement, data_dir)
     assert _layout(result) == _layout(expected)
     found, wanted = Counter(_tuples(result)), Counter(_tuples(expected))
     unexpected, missing = (sorted(rows, key=repr) for rows in (found - wanted, wanted - found))
@@ -42,6 +62,9 @@ def _tuples(table: pa.Table) -> list[tuple]:
 
 
 def _plain(value):
+    """A hashable value, with doubles cut to the digits that no order of summation changes."""
     if isinstance(value, dict | list):
         return tuple(map(_plain, value.values() if isinstance(value, dict) else value))
+    if isinstance(value, float):
+        return round(value, 7) if abs(value) < 100 else float(f"{value:.9g}")
     return value.astimezone(UTC) if isinstance(value, datetime) else value

@@ -1,25 +1,15 @@
 """Every query that SQL can state returns exactly what its statement returns in DuckDB."""
 
-import importlib
-import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from chartlake.crosscheck import statement_for
+from chartlake.registry import all_queries
 from chartlake.session import HOT_KEY_ROWS, MAX_BROADCAST_KEYS, MAX_LINES_PER_FILE
-from tests.support.awkward import write_awkward_folder
-from tests.support.records import write_data_folder
 from tests.support.results import assert_equals_statement
 
-PACKAGES = ["ingest", "plans", "quality", "analytics", "identity", "streaming"]
-STATED = {
-    name: query
-    for package in PACKAGES
-    for module in [importlib.import_module(f"chartlake.{package}.queries")]
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and statement_for(query)
-}
+STATED = {name: query for name, query in all_queries().items() if statement_for(query)}
 
 # Far from UTC, and with limits so low that small data takes the plans meant for large data.
 AWKWARD_SETTINGS = {
@@ -34,17 +24,13 @@ AWKWARD_SETTINGS = {
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def run(request, spark, sample_data, tmp_path_factory):
+def run(request, spark, sample_data, awkward_data, empty_data):
     """A data folder, and the selected queries running on it side by side."""
-    session, folder = spark.newSession(), tmp_path_factory.mktemp(request.param)
-    if request.param == "sample":
-        data_dir = str(sample_data / "sf0.01")
-    elif request.param == "awkward":
-        data_dir = write_awkward_folder(folder)
+    folders = {"sample": str(sample_data / "sf0.01"), "awkward": awkward_data, "empty": empty_data}
+    session, data_dir = spark.newSession(), folders[request.param]
+    if request.param == "awkward":
         for name, value in AWKWARD_SETTINGS.items():
             session.conf.set(name, value)
-    else:
-        data_dir = write_data_folder(folder)
 
     own_tests = [item for item in request.session.items if item.module is request.module]
     selected = dict.fromkeys(item.callspec.params["name"] for item in own_tests)
