@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from chartlake.crosscheck import with_shared_relations
@@ -50,7 +51,12 @@ def assert_equals_statement(result: pa.Table, statement: str, data_dir: str) ->
     assert _layout(result) == _layout(expected)
     found, wanted = Counter(_tuples(result)), Counter(_tuples(expected))
     unexpected, missing = (sorted(rows, key=repr) for rows in (found - wanted, wanted - found))
-    assert unexpected == missing
+    assert unexpected == [tuple(map(_within_rounding, row)) for row in missing]
+
+
+def _within_rounding(value):
+    """The last digits of a computed double depend on the order of summation."""
+    return pytest.approx(value, rel=1e-9, abs=1e-9) if isinstance(value, float) else value
 
 
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
@@ -62,9 +68,6 @@ def _tuples(table: pa.Table) -> list[tuple]:
 
 
 def _plain(value):
-    """A hashable value, with doubles cut to the digits that no order of summation changes."""
     if isinstance(value, dict | list):
         return tuple(map(_plain, value.values() if isinstance(value, dict) else value))
-    if isinstance(value, float):
-        return round(value, 7) if abs(value) < 100 else float(f"{value:.9g}")
     return value.astimezone(UTC) if isinstance(value, datetime) else value

@@ -7,7 +7,7 @@ import pytest
 from chartlake.crosscheck import statement_for
 from chartlake.registry import all_queries
 from chartlake.session import HOT_KEY_ROWS, MAX_BROADCAST_KEYS, MAX_LINES_PER_FILE
-from tests.support.results import assert_equals_statement
+from tests.support.results import assert_equals_statement, exact_rows, rows_of
 
 STATED = {name: query for name, query in all_queries().items() if statement_for(query)}
 
@@ -32,7 +32,7 @@ def run(request, spark, sample_data, awkward_data, empty_data):
         for name, value in AWKWARD_SETTINGS.items():
             session.conf.set(name, value)
 
-    own_tests = [item for item in request.session.items if item.module is request.module]
+    own_tests = [item for item in request.session.items if "run" in item.fixturenames]
     selected = dict.fromkeys(item.callspec.params["name"] for item in own_tests)
     pool = ThreadPoolExecutor(6)
     yield data_dir, {
@@ -46,3 +46,17 @@ def run(request, spark, sample_data, awkward_data, empty_data):
 def test_query_equals_its_statement(run, name):
     data_dir, results = run
     assert_equals_statement(results[name].result(), statement_for(STATED[name]), data_dir)
+
+
+def test_rule_differences_equal_comparing_the_two_statements(spark, awkward_data):
+    by_marts, directly = (
+        {row[:2]: row[2:] for row in exact_rows(statement_for(STATED[name]), awkward_data)}
+        for name in ("run_export_to_answers", "direct_export_to_answers")
+    )
+    expected = [
+        (*item, *by_marts.get(item, (None, None)), *directly.get(item, (None, None)))
+        for item in sorted(by_marts | directly)
+        if by_marts.get(item) != directly.get(item)
+    ]
+    assert expected
+    assert rows_of(all_queries()["compare_answer_rules"](spark, awkward_data)) == expected
