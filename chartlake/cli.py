@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.errors import DataError
 from chartlake.ingest import feed, load
-from chartlake.plans import answers, direct, marts, models
+from chartlake.plans import answers, direct, lineage, marts, models
 from chartlake.plans.staging import Staging
 from chartlake.quality import checks, keys
 from chartlake.registry import all_queries
@@ -96,6 +96,14 @@ def build(spark: SparkSession, args: Namespace) -> None:
     built.row_counts().show(truncate=False)
 
 
+def trace(spark: SparkSession, args: Namespace) -> None:
+    """Record from which columns, loads and files each column of the built models comes."""
+    warehouse = Warehouse(spark, args.warehouse)
+    built = models.open_models(warehouse, args.prefix)
+    lineage.audit_existing_rows(warehouse)
+    _deliver(lineage.record_lineage(warehouse, built), args)
+
+
 def check_models(spark: SparkSession, args: Namespace) -> None:
     """Test that the staging models' keys are present and unique."""
     _report_tests(keys.check_staging_keys(Staging.of_folder(spark, args.data_dir).model))
@@ -160,6 +168,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
     "apply": (apply_messages, "messages warehouse"),
     "stream": (run_stream, "job source warehouse --every"),
     "build": (build, "warehouse --prefix --strict --plain-names"),
+    "lineage": (trace, "warehouse --prefix --rows --output"),
     "test": (check_models, "data_dir"),
     "test-export": (check_export, "export"),
     "facts": (facts, "export --patient --rows --output"),

@@ -13,6 +13,8 @@ Fields are rendered as SQL text, so the same declarations also define catalog vi
 
 import re
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -120,6 +122,11 @@ def select_fields_sql(relation: str, source: str, fields: dict[str, Field]) -> s
     return f"SELECT * EXCEPT (_parsed, _document), {', '.join(values)} FROM ({parsed})"
 
 
+def may_hold(source: str, *strings: str) -> Column:
+    """A quick test, false only for JSON text that has none of the strings in any spelling."""
+    return reduce(or_, (F.col(source).contains(part) for part in (*strings, "\\")))
+
+
 def field_of(variant: str, field: Field) -> Column:
     """A field of the variant column named ``variant``, such as an exploded ``items`` element."""
     value = f"try_variant_get({variant}, '$.{field.path}', '{field.sql_type}')"

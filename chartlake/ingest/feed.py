@@ -4,9 +4,10 @@ A message is usable if it has a clinical type and is a delete, or an upsert whos
 JSON object that (except for a patient) has a patient reference. Per resource the usable message
 with the highest version wins, then the one with the highest message id.
 
-The table ``feed_ledger`` remembers the last message applied to each resource, deletes included.
-It is committed together with the raw tables, so messages may come in any order and any number of
-times: a late one never overwrites a newer row or revives a deleted one.
+The narrow table ``feed_ledger`` remembers the last message applied to each resource, deletes
+included. It is committed together with the raw tables, so messages may come in any order and any
+number of times: a late one never overwrites a newer row or revives a deleted one. A raw table
+itself is consulted only if something other than the feed, such as a load, has written to it.
 """
 
 from collections.abc import Sequence
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions.documents import Field, extract, stored_version
+from chartlake.ingest.load import keyed_rows
 from chartlake.ingest.screening import RESOURCE_KEY, lacks_reference, with_raw_columns
 from chartlake.operators.frames import empty_frame, union_all
 from chartlake.operators.joins import KeySet
@@ -23,22 +25,28 @@ from chartlake.resources import CLINICAL_TYPES, ResourceType
 from chartlake.sources.scratch import Scratch
 from chartlake.sources.warehouse import DELETED, Staged, Warehouse
 
+OPERATION = "feed"
 LEDGER = "feed_ledger"
 QUARANTINE = "feed_quarantine"
 PRECEDENCE = ["resource_version", "message_id"]
 
+# What is known of a resource. The hash is null once it is deleted.
+_STATE = [*PRECEDENCE, "payload_hash", "patient_reference", "category"]
 _LEDGER_SCHEMA = (
     "resource_type string, resource_id string, resource_version bigint, message_id bigint, "
-    "payload_hash bigint"
+    "payload_hash bigint, patient_reference string, category string"
 )
 
+# A loaded row counts as the last message of its version, so only a higher version replaces it.
+_LAST_MESSAGE_ID = 2**63 - 1
+
 
 def classify_messages(
     messages: DataFrame, types: Sequence[ResourceType] = CLINICAL_TYPES, **fields: Field
 ) -> DataFrame:
     """Add the raw columns, further payload ``fields``, and a ``problem`` if it isn't usable."""
     problem = (
-        F.when(~F.col("resource_type").isin([resource.name for resource in types]), "unknown_type")
+        F.when(~_is_of(types), "unknown_type")
         .when(is_delete(), None)
         .when(F.col("change_type") != "upsert", "unknown_change")
         .when(F.col("payload").isNull(), "no_payload")
@@ -50,7 +58,7 @@ def classify_messages(
 
 
 def messages_of(messages: DataFrame, types: Sequence[ResourceType]) -> DataFrame:
-    return messages.where(F.col("resource_type").isin([resource.name for resource in types]))
+    return messages.where(_is_of(types))
 
 
 def usable_messages(
@@ -69,10 +77,10 @@ def is_delete() -> Column:
     return F.col("change_type") == "delete"
 
 
-def supersedes(earlier: str) -> Column:
-    """Whether a row's message wins over the one in the nullable struct column ``earlier``."""
-    theirs = F.struct(*[F.col(earlier)[column].alias(column) for column in PRECEDENCE])
-    return F.col(earlier).isNull() | (F.struct(*PRECEDENCE) > theirs)
+def supersedes_previous() -> Column:
+    """Whether a row's message wins over the one in its nullable struct column ``previous``."""
+    previous = F.struct(*[f"previous.{column}" for column in PRECEDENCE])
+    return F.col("previous").isNull() | (F.struct(*PRECEDENCE) > previous)
 
 
 def create_tables(warehouse: Warehouse, types: Sequence[ResourceType] = CLINICAL_TYPES) -> None:
@@ -86,7 +94,7 @@ def apply_feed(
     """Merge messages into the raw tables of ``types``, and quarantine each unusable one once."""
     with Scratch(warehouse.spark) as scratch:
         _, writes = stage_feed(messages, warehouse, scratch, types)
-        warehouse.commit(*writes, operation="feed")
+        warehouse.commit(*writes, operation=OPERATION)
 
 
 def stage_feed(
@@ -97,19 +105,18 @@ def stage_feed(
 ) -> tuple[DataFrame, list[Staged]]:
     """Write what ``apply_feed`` commits, for callers that commit more with it.
 
-    Also returns the messages that take effect. Their struct ``stored`` has the extracted columns
-    of the row that each one replaces or removes, and is null if there is none.
+    Also returns the messages that take effect. Where one replaces or removes a row, its struct
+    ``previous`` has that row's ``payload_hash``, ``patient_reference`` and ``category``.
     """
     create_tables(warehouse, types)
     classified = scratch.keep(classify_messages(messages, types))
     usable = classified.where("problem IS NULL")
     effective = scratch.keep(_effective_messages(usable, warehouse, types))
 
-    payload_hash = F.when(~is_delete(), F.xxhash64("payload")).alias("payload_hash")
     unusable = classified.where("problem IS NOT NULL").select(*messages.columns, "problem")
     return effective, warehouse.stage_all(
         *[(t.table, _row_changes(effective, t), [t.key]) for t in types],
-        (LEDGER, effective.select(*RESOURCE_KEY, *PRECEDENCE, payload_hash), RESOURCE_KEY),
+        (LEDGER, effective.select(*RESOURCE_KEY, *_STATE), RESOURCE_KEY),
         (QUARANTINE, unusable.dropDuplicates(["message_id"]), ["message_id"]),
     )
 
@@ -117,14 +124,12 @@ def stage_feed(
 def fed_resources(warehouse: Warehouse) -> DataFrame:
     """Every stored resource that came from the feed, with the message that brought it."""
     stored = union_all(keyed_rows(warehouse, resource) for resource in CLINICAL_TYPES)
-    joined = stored.join(warehouse.read(LEDGER), RESOURCE_KEY)
+    joined = stored.join(warehouse.read(LEDGER).select(*RESOURCE_KEY, *PRECEDENCE), RESOURCE_KEY)
     return joined.select(*RESOURCE_KEY, *PRECEDENCE, "patient_reference", "resource")
 
 
-def keyed_rows(warehouse: Warehouse, resource: ResourceType) -> DataFrame:
-    """A raw table keyed as messages are, by ``resource_type`` and ``resource_id``."""
-    rows = warehouse.read(resource.table).withColumnRenamed(resource.key, "resource_id")
-    return rows.withColumn("resource_type", F.lit(resource.name))
+def _is_of(types: Sequence[ResourceType]) -> Column:
+    return F.col("resource_type").isin([resource.name for resource in types])
 
 
 def _effective_messages(
@@ -132,28 +137,33 @@ def _effective_messages(
 ) -> DataFrame:
     """The winning messages that are newer than what the warehouse holds."""
     touched = KeySet(usable, ["resource_id"])
-    optional = empty_frame(warehouse.spark, "patient_reference string, category string")
-    rows = union_all([*[keyed_rows(warehouse, resource) for resource in types], optional])
-    stored = extract(touched.prefilter(rows), "resource", version=stored_version()).select(
-        *RESOURCE_KEY,
-        F.struct(
-            "version", F.xxhash64("resource").alias("payload_hash"), "patient_reference", "category"
-        ).alias("stored"),
-    )
-    applied = touched.prefilter(warehouse.read(LEDGER)).select(
-        *RESOURCE_KEY, F.struct(*PRECEDENCE, "payload_hash").alias("applied")
+    applied = warehouse.read(LEDGER, touched.prefilter)
+    judged = winning_messages(usable).join(_packed(applied, "previous"), RESOURCE_KEY, "left")
+
+    loaded = [t for t in types if set(warehouse.state(t.table).written_by) - {"create", OPERATION}]
+    if loaded:
+        rows = union_all(keyed_rows(warehouse, resource, touched) for resource in loaded)
+        stored = _packed(_state_of_stored(rows), "stored")
+        differs = _is_of(loaded) & ~F.equal_null("stored.payload_hash", "previous.payload_hash")
+        judged = (
+            judged.join(stored, RESOURCE_KEY, "left")
+            .withColumn("previous", F.when(differs, F.col("stored")).otherwise(F.col("previous")))
+            .drop("stored")
+        )
+    payload_hash = F.when(~is_delete(), F.xxhash64("payload"))
+    return judged.where(supersedes_previous()).withColumn("payload_hash", payload_hash)
+
+
+def _state_of_stored(rows: DataFrame) -> DataFrame:
+    """Raw rows in the layout of the ledger."""
+    state = extract(rows, "resource", resource_version=stored_version()).withColumns(
+        {"message_id": F.lit(_LAST_MESSAGE_ID), "payload_hash": F.xxhash64("resource")}
     )
+    return union_all([empty_frame(rows.sparkSession, _LEDGER_SCHEMA), state])
 
-    # The ledger speaks for a resource only until a load changes it; then the stored row does.
-    as_left_by_feed = F.col("stored.payload_hash").eqNullSafe(F.col("applied.payload_hash"))
-    newer_than_stored = F.col("stored").isNull() | F.expr("resource_version > stored.version")
-    return (
-        winning_messages(usable)
-        .join(stored, RESOURCE_KEY, "left")
-        .join(applied, RESOURCE_KEY, "left")
-        .where(F.when(as_left_by_feed, supersedes("applied")).otherwise(newer_than_stored))
-        .drop("applied")
-    )
+
+def _packed(states: DataFrame, name: str) -> DataFrame:
+    return states.select(*RESOURCE_KEY, F.struct(*_STATE).alias(name))
 
 
 def _row_changes(effective: DataFrame, resource: ResourceType) -> DataFrame:

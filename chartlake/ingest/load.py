@@ -8,6 +8,7 @@ new, and can simply be run again.
 
 import uuid
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,15 @@ def audit_table(resource: ResourceType) -> str:
     return f"{resource.table}_audit"
 
 
+def keyed_rows(
+    warehouse: Warehouse, resource: ResourceType, ids: KeySet | None = None
+) -> DataFrame:
+    """A raw table keyed by ``resource_type`` and ``resource_id``, prefiltered by any ``ids``."""
+    key_filter = partial(ids.prefilter, key=[resource.key]) if ids else None
+    rows = warehouse.read(resource.table, key_filter).withColumnRenamed(resource.key, "resource_id")
+    return rows.withColumn("resource_type", F.lit(resource.name))
+
+
 def load_export(
     spark: SparkSession, export: str, target: str, strict: bool = False, load_id: str | None = None
 ) -> Warehouse:
@@ -92,9 +102,10 @@ def upsert_lines(
         return load_id
     with Scratch(warehouse.spark) as scratch:
         screened = screen_lines(lines, scratch, pending, version=stored_version())
+        exported_ids = KeySet(screened, ["resource_id"])
 
         def stage(resource: ResourceType) -> list[Staged]:
-            stored = warehouse.read(resource.table).withColumnRenamed(resource.key, "resource_id")
+            stored = keyed_rows(warehouse, resource, exported_ids)
             judged = _compare_versions(_of_type(screened, resource), stored)
             return _stage_lines(judged, resource, warehouse, load_id, merge=True)
 
@@ -159,8 +170,7 @@ def _rejected_per_type(screened: DataFrame) -> dict[str, int]:
 
 def _compare_versions(screened: DataFrame, stored: DataFrame) -> DataFrame:
     """Refine the outcome ``accepted`` into ``inserted``, ``updated`` or ``ignored``."""
-    candidates = KeySet(screened, ["resource_id"]).prefilter(stored)
-    known = extract(candidates, "resource", stored_version=stored_version())
+    known = extract(stored, "resource", stored_version=stored_version())
     accepted = F.col("outcome") == "accepted"
     # Only accepted ids are unique. The other lines need no match, and are spread by position.
     wanted = F.when(accepted, F.col("resource_id")).otherwise(F.col("line_id").cast("string"))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.session import HOT_KEY_ROWS, setting
+from chartlake.sources.files import Folder
 
 # Only the largest keys are split, which bounds the list that is sent to the tasks. Any other key
 # holds at most a ten-thousandth of the rows and is processed whole.
@@ -16,6 +17,10 @@ _MAX_HOT_KEYS = 10_000
 # The sample shows about this many rows of the smallest hot key, which measures it to within 5%.
 _SAMPLED_ROWS = 500
 
+# A few files that together are about as large as one hot key's narrow rows are not worth sampling.
+_FEW_FILES = 16
+_STORED_ROW_BYTES = 160
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -32,6 +37,8 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys | None:
     misjudged either way is processed less evenly, with the same result.
     """
     hot_rows = setting(rows.sparkSession, HOT_KEY_ROWS)
+    if _reads_at_most(rows, hot_rows * _STORED_ROW_BYTES):
+        return None
     fraction = min(1.0, _SAMPLED_ROWS / hot_rows)
     hashed, per_task = F.xxhash64(*key), fraction * hot_rows
     sizes = rows.select(hashed.alias("hash")).sample(fraction, seed=0).groupBy("hash").count()
@@ -40,3 +47,9 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys | None:
         return None
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return HotKeys(hashed.isin(*hot), min(partitions, math.ceil(max(hot.values()) / per_task)))
+
+
+def _reads_at_most(rows: DataFrame, limit: int) -> bool:
+    files = rows.inputFiles()
+    sizes = (Folder(rows.sparkSession, file).size() for file in files)
+    return 0 < len(files) <= _FEW_FILES and sum(sizes) <= limit

@@ -38,12 +38,16 @@ class KeySet:
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str]):
-        self._hash = F.xxhash64(*key)
-        self._hashes = rows.select(self._hash.alias("_key_hash"))
+        self._key = key
+        self._hashes = rows.select(F.xxhash64(*key).alias("_key_hash"))
         self._fits = rows.count() <= setting(rows.sparkSession, MAX_BROADCAST_KEYS)
 
-    def prefilter(self, rows: DataFrame) -> DataFrame:
-        """Drop most rows with other keys if that needs no shuffle. An exact join must follow."""
+    def prefilter(self, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+        """Drop most rows with other keys if that needs no shuffle. An exact join must follow.
+
+        ``key`` names the key columns of ``rows``, if they are called otherwise there.
+        """
         if not self._fits:
             return rows
-        return rows.join(F.broadcast(self._hashes), self._hash == F.col("_key_hash"), "left_semi")
+        is_wanted = F.xxhash64(*(key or self._key)) == F.col("_key_hash")
+        return rows.join(F.broadcast(self._hashes), is_wanted, "left_semi")

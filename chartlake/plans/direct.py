@@ -7,7 +7,7 @@ This quick look follows looser rules than the marts:
 * Times are not parsed. A day is the text before the ``T``, and the greatest text is the latest.
 * The mean number of vital signs is taken over all exported patients, not just the measured ones.
 
-All functions but ``exported_resources`` take the frame that it returns.
+The questions are asked of the frame that ``exported_resources`` returns.
 """
 
 from collections.abc import Sequence
@@ -23,7 +23,7 @@ from chartlake.functions.clinical import (
     is_vital_sign,
     vaccine_label,
 )
-from chartlake.functions.documents import text
+from chartlake.functions.documents import may_hold, text
 from chartlake.functions.numbers import or_zero, two_decimal_text
 from chartlake.functions.references import reference_tail
 from chartlake.functions.times import written_day
@@ -53,19 +53,25 @@ _DEMOGRAPHICS = {
     "gender": text("gender"),
     "birth_date": text("birthDate"),
 }
+_FIELDS = {
+    PATIENT: _DEMOGRAPHICS,
+    IMMUNIZATION: VACCINE_FIELDS,
+    OBSERVATION: {"effective": text(OBSERVATION.time_path)},
+    REPORT: {"effective": text(REPORT.time_path)},
+}
 
 
-def exported_resources(lines: DataFrame) -> DataFrame:
-    """One narrow row per line of the clinical files; ``malformed`` flags the unreadable ones."""
-    parsed = with_raw_columns(
-        lines_of(lines),
-        "line",
-        CLINICAL_TYPES,
-        id=text("id"),
-        effective=text("effectiveDateTime"),
-        **VACCINE_FIELDS,
-        **_DEMOGRAPHICS,
-    )
+def without_other_observations(lines: DataFrame, *wanted: str) -> DataFrame:
+    """Spare the parser those observations that cannot have one of the codes or categories."""
+    return lines.where(~in_files_of(OBSERVATION.name) | may_hold("line", *wanted))
+
+
+def exported_resources(
+    lines: DataFrame, types: Sequence[ResourceType] = CLINICAL_TYPES
+) -> DataFrame:
+    """One narrow row per line of the types' files; ``malformed`` flags the unreadable ones."""
+    fields = {name: field for resource in types for name, field in _FIELDS[resource].items()}
+    parsed = with_raw_columns(lines_of(lines, types), "line", types, id=text("id"), **fields)
     own_id = F.when(_is(PATIENT), F.nullif("id", F.lit("")))
     derived = {
         "patient_id": F.coalesce(own_id, reference_tail("patient_reference")),

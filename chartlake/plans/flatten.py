@@ -48,7 +48,7 @@ def flatten_export(lines: DataFrame, warehouse: Warehouse) -> list[str]:
         resources = scratch.keep(first_per_key(identified, ["table", "resource_id"], ["line_id"]))
         writes = []
         for name, attributes in itertools.groupby(_discover(resources), lambda row: row.table):
-            known = list(warehouse.schema(name)) if warehouse.exists(name) else []
+            known = warehouse.state(name).columns if warehouse.exists(name) else []
             columns = _evolve([column for column in known if column.metadata], attributes)
             rows = _project(resources.where(F.col("table") == name), columns)
             writes.append((name, rows, ["resource_id"]))
@@ -61,7 +61,7 @@ def describe_tables(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
     listed = []
     filled = [empty_frame(warehouse.spark, "table_name string, counts map<string,bigint>")]
     for name in names:
-        schema = warehouse.schema(name)
+        schema = warehouse.state(name).columns
         listed += [
             (name, column.name, ".".join(column.metadata["path"]), column.dataType.simpleString())
             for column in schema

@@ -12,6 +12,7 @@ from chartlake.functions.clinical import is_vital_sign
 from chartlake.functions.numbers import or_zero
 from chartlake.functions.references import referenced_id
 from chartlake.ingest import feed
+from chartlake.ingest.load import keyed_rows
 from chartlake.ingest.screening import RESOURCE_KEY
 from chartlake.operators.frames import union_all
 from chartlake.operators.joins import KeySet
@@ -28,7 +29,7 @@ _MEASURES = ["registered", "immunizations", "vital_signs"]
 
 def rebuild_counts(warehouse: Warehouse) -> DataFrame:
     """Count afresh from the raw tables."""
-    rows = union_all(feed.keyed_rows(warehouse, resource) for resource in COUNTED_TYPES)
+    rows = union_all(keyed_rows(warehouse, resource) for resource in COUNTED_TYPES)
     return warehouse.replace(COUNTS, _tally(rows.withColumn("weight", F.lit(1))))
 
 
@@ -41,18 +42,19 @@ def refresh_counts(messages: DataFrame, warehouse: Warehouse) -> DataFrame:
     The counts are first rebuilt if anything else, such as a load, has changed a raw table since.
     """
     feed.create_tables(warehouse, COUNTED_TYPES)
-    if warehouse.last_change(COUNTS) < max(warehouse.last_change(t.table) for t in COUNTED_TYPES):
+    raw_changed = max(warehouse.state(resource.table).last_change for resource in COUNTED_TYPES)
+    if not warehouse.exists(COUNTS) or warehouse.state(COUNTS).last_change < raw_changed:
         rebuild_counts(warehouse)
     relevant = feed.messages_of(messages, COUNTED_TYPES)
     with Scratch(warehouse.spark) as scratch:
         effective, writes = feed.stage_feed(relevant, warehouse, scratch, COUNTED_TYPES)
-        moved = scratch.keep(_old_and_new(scratch.keep(_deltas(effective)), warehouse.read(COUNTS)))
+        moved = scratch.keep(_old_and_new(scratch.keep(_deltas(effective)), warehouse))
         is_empty = F.greatest(*_MEASURES) == 0
         counts = moved.select("patient_id", "new.*").withColumn(DELETED, is_empty)
         writes += warehouse.stage_all(
             (COUNTS, counts, ["patient_id"]), (CHANGES, _report(moved), ())
         )
-        warehouse.commit(*writes, operation="feed")
+        warehouse.commit(*writes, operation=feed.OPERATION)
     return warehouse.read(CHANGES)
 
 
@@ -73,14 +75,14 @@ def _deltas(effective: DataFrame) -> DataFrame:
     arriving = effective.where(~feed.is_delete()).select(
         *RESOURCE_KEY, "patient_reference", "category", F.lit(1).alias("weight")
     )
-    leaving = effective.where("stored IS NOT NULL").select(
-        *RESOURCE_KEY, "stored.patient_reference", "stored.category", F.lit(-1).alias("weight")
+    leaving = effective.where("previous.payload_hash IS NOT NULL").select(
+        *RESOURCE_KEY, "previous.patient_reference", "previous.category", F.lit(-1).alias("weight")
     )
     return _tally(arriving.unionByName(leaving))
 
 
-def _old_and_new(deltas: DataFrame, counts: DataFrame) -> DataFrame:
-    current = KeySet(deltas, ["patient_id"]).prefilter(counts)
+def _old_and_new(deltas: DataFrame, warehouse: Warehouse) -> DataFrame:
+    current = warehouse.read(COUNTS, KeySet(deltas, ["patient_id"]).prefilter)
     old = current.select("patient_id", F.struct(*_MEASURES).alias("old"))
     new = F.struct(*[(or_zero(f"old.{name}") + F.col(name)).alias(name) for name in _MEASURES])
     return deltas.join(old, "patient_id", "left").select("patient_id", "old", new.alias("new"))

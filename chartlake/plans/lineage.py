@@ -55,6 +55,7 @@ MART_INPUTS: dict[str, dict[str, dict[ResourceType, list[str]]]] = {
     },
 }
 
+_WRITERS_SCHEMA = "source_table string, written_by array<string>"
 _ORIGIN_SCHEMA = (
     "model string, column_name string, source_table string, source_column string, json_path string"
 )
@@ -76,7 +77,7 @@ def column_origins() -> Iterator[tuple[str, str, str, str, str]]:
                 yield from ((mart, column, *_origin(resource, name)) for name in names)
 
 
-def audit_existing_rows(warehouse: Warehouse, load_id: str) -> None:
+def audit_existing_rows(warehouse: Warehouse, load_id: str = "stored-tables") -> None:
     """Start the audits of raw tables that came without one, from the files that now hold them."""
     writes = []
     for resource in CLINICAL_TYPES:
@@ -85,14 +86,16 @@ def audit_existing_rows(warehouse: Warehouse, load_id: str) -> None:
             rows = reader.parquet(warehouse.location(resource.table))
             origins = rows.selectExpr("_metadata.file_name", "'accepted' AS outcome")
             writes.append((audit_table(resource), audit_rows(origins, resource, load_id), ()))
-    warehouse.commit(*warehouse.stage_all(*writes), operation="audit")
+    if writes:
+        warehouse.commit(*warehouse.stage_all(*writes), operation="audit")
 
 
 def record_lineage(warehouse: Warehouse, models: Models) -> DataFrame:
     """Write and return the catalog: a row per model column, source column, load and file.
 
-    ``rows_stored`` and ``lines_rejected`` say what that load took and refused from the file, and
-    ``model_rows`` how many rows the model has now.
+    ``rows_stored`` and ``lines_rejected`` say what that load took and refused from the file.
+    ``model_rows`` is the model's size now, and ``written_by`` names all operations that have
+    written to the source table, such as the change feed, whose rows come from no file.
     """
 
     def lines_with(outcomes: tuple[str, ...]) -> Column:
@@ -106,8 +109,11 @@ def record_lineage(warehouse: Warehouse, models: Models) -> DataFrame:
     )
     origins = literal_frame(warehouse.spark, list(column_origins()), _ORIGIN_SCHEMA)
     sizes = models.row_counts().withColumnRenamed("row_count", "model_rows")
-    traced = origins.join(sizes, "model").join(files, "source_table", "left")
-    ordered = traced.select(*sizes.columns, *origins.columns[1:], *files.columns[1:])
+    operations = [(t.table, warehouse.state(t.table).written_by) for t in CLINICAL_TYPES]
+    writers = literal_frame(warehouse.spark, operations, _WRITERS_SCHEMA)
+    sources = writers.join(files, "source_table", "left")
+    traced = origins.join(sizes, "model").join(sources, "source_table")
+    ordered = traced.select(*sizes.columns, *origins.columns[1:], *sources.columns[1:])
     return warehouse.replace(CATALOG, ordered)
 
 

@@ -141,8 +141,8 @@ def _publish_raw_and_staging(
 
 def _publish_marts(models: Models, warehouse: Warehouse) -> None:
     for name in MARTS:
-        table = models.qualified(name)
-        _point_table_at(models.spark, table, warehouse.schema(name), warehouse.location(name))
+        table, columns = models.qualified(name), warehouse.state(name).columns
+        _point_table_at(models.spark, table, columns, warehouse.location(name))
 
 
 def _point_table_at(spark: SparkSession, table: str, schema: StructType, location: str) -> None:

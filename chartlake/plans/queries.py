@@ -6,6 +6,7 @@ only read.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartlake.functions.clinical import CHOLESTEROL_CODES, VITAL_SIGNS
 from chartlake.ingest.load import upsert_lines
 from chartlake.plans import (
     answers,
@@ -19,6 +20,7 @@ from chartlake.plans import (
     other_resources,
 )
 from chartlake.plans.staging import Staging
+from chartlake.resources import IMMUNIZATION, OBSERVATION, PATIENT, REPORT
 from chartlake.sources.data_folder import DataFolder
 from chartlake.sources.scratch import fresh_path
 from chartlake.sources.warehouse import Warehouse
@@ -49,12 +51,12 @@ def stg_diagnostic_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stg_allergy_reactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's allergies, one row per recorded sign of a reaction."""
-    return other_resources.allergy_reactions(DataFolder(spark, data_dir).read("export_lines"))
+    return other_resources.allergy_reactions(_lines(spark, data_dir))
 
 
 def stg_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's devices with typed columns."""
-    return other_resources.devices(DataFolder(spark, data_dir).read("export_lines"))
+    return other_resources.devices(_lines(spark, data_dir))
 
 
 def mart_immunization_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,33 +118,36 @@ def direct_export_to_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_answer_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers that differ between the marts and the quick look, for one and the same export."""
-    lines = DataFolder(spark, data_dir).read("export_lines")
-    return answers.rule_differences(lines, Warehouse.in_shared_folder(spark))
+    return answers.rule_differences(_lines(spark, data_dir), Warehouse.in_shared_folder(spark))
 
 
 def direct_influenza_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """A numbered list of the export's patients with an influenza vaccine."""
-    return direct.numbered_cohort(direct.vaccinated_patients(_exported(spark, data_dir)))
+    doses = direct.exported_resources(_lines(spark, data_dir), [IMMUNIZATION])
+    return direct.numbered_cohort(direct.vaccinated_patients(doses))
 
 
 def direct_top_vaccines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's five commonest vaccines."""
-    return direct.top_vaccines(_exported(spark, data_dir))
+    return direct.top_vaccines(direct.exported_resources(_lines(spark, data_dir), [IMMUNIZATION]))
 
 
 def direct_average_vital_signs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean number of vital signs over all of the export's patients."""
-    return direct.average_vital_signs(_exported(spark, data_dir))
+    lines = direct.without_other_observations(_lines(spark, data_dir), VITAL_SIGNS)
+    return direct.average_vital_signs(direct.exported_resources(lines, [PATIENT, OBSERVATION]))
 
 
 def direct_recent_cholesterol_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each exported patient's latest cholesterol report, by dates as they are written."""
-    return direct.recent_cholesterol_report(_exported(spark, data_dir))
+    lines = direct.without_other_observations(_lines(spark, data_dir), *CHOLESTEROL_CODES)
+    return direct.recent_cholesterol_report(direct.exported_resources(lines, [OBSERVATION, REPORT]))
 
 
 def direct_patient_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A heading and two fact sentences for each of the export's patients."""
-    return direct.patient_facts(_exported(spark, data_dir))
+    lines = direct.without_other_observations(_lines(spark, data_dir), VITAL_SIGNS)
+    return direct.patient_facts(direct.exported_resources(lines))
 
 
 def refresh_profiles_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,7 +197,7 @@ def fact_immunization(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_all_resource_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a typed table for each resource type in the export, and describe their columns."""
     warehouse = Warehouse.in_shared_folder(spark)
-    tables = flatten.flatten_export(DataFolder(spark, data_dir).read("export_lines"), warehouse)
+    tables = flatten.flatten_export(_lines(spark, data_dir), warehouse)
     return flatten.describe_tables(warehouse, tables)
 
 
@@ -200,11 +205,11 @@ def model_lineage_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the export into the stored tables, build the models, and trace all their columns."""
     data = DataFolder(spark, data_dir)
     warehouse = data.clone_into(Warehouse.in_shared_folder(spark))
-    lineage.audit_existing_rows(warehouse, load_id="stored-tables")
+    lineage.audit_existing_rows(warehouse)
     upsert_lines(data.read("export_lines"), warehouse, load_id="export")
     built = models.build_models(warehouse, warehouse, prefix="merged")
     return lineage.record_lineage(warehouse, built)
 
 
-def _exported(spark: SparkSession, data_dir: str) -> DataFrame:
-    return direct.exported_resources(DataFolder(spark, data_dir).read("export_lines"))
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return DataFolder(spark, data_dir).read("export_lines")

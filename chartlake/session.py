@@ -5,17 +5,23 @@ from pyspark.sql import SparkSession
 # A member name repeated in one JSON object is no error: the last value counts.
 REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
-RECOMMENDED_SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Beyond 2,000 shuffle partitions, adaptive execution sees skew only if it is recorded.
-    "spark.shuffle.accurateBlockSkewedFactor": "5",
+# Applied to any session that has not made its own choice.
+PREFERRED_SETTINGS = {
     # A load sends each line to one of three folders, which then needs no sort.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Streams remember every message id they have seen, which outgrows the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# For the sessions that the library starts itself.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Beyond 2,000 shuffle partitions, adaptive execution sees skew only if it is recorded.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
 }
 
 # The library's own settings. They choose between plans and never change a result.
@@ -32,14 +38,15 @@ def setting(spark: SparkSession, name: str) -> int:
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings the library depends on to a session that was built elsewhere."""
-    for name, value in REQUIRED_SETTINGS.items():
-        spark.conf.set(name, value)
+    for name, value in (REQUIRED_SETTINGS | PREFERRED_SETTINGS).items():
+        if name in REQUIRED_SETTINGS or spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Return a session with the recommended settings, overridden by ``settings``."""
+    """Return a session with the library's settings, overridden by ``settings``."""
     builder = SparkSession.builder.appName("chartlake")
     if master:
         builder = builder.master(master)
-    return configure(builder.config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate())
+    return configure(builder.config(map=STARTUP_SETTINGS | (settings or {})).getOrCreate())

@@ -51,7 +51,7 @@ class DataFolder:
         """A plain Parquet file or folder with exactly the table's rows."""
         if not self._loaded.exists(name):
             return f"{self.path}/{name}.parquet"
-        if self._loaded.is_compact(name):
+        if self._loaded.state(name).is_compact:
             return self._loaded.location(name)
         copy = fresh_path(self.spark, name)
         self.read(name).write.parquet(copy)

@@ -28,6 +28,10 @@ class Folder:
         entries = self._fs.listStatus(self._resolve(subfolder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self, name: str = "") -> int:
+        """The length of a file in bytes."""
+        return self._fs.getFileStatus(self._resolve(name)).getLen()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._resolve(name))
         try:

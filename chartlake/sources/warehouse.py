@@ -4,18 +4,18 @@ Overwriting a Parquet folder in place exposes half-written tables and loses the
 job fails. Here every write goes to a new folder, and becomes visible only when a small numbered
 commit file names it::
 
-    <root>/<table>/<uuid>/part-*.parquet
+    <root>/<table>/0000000007-<uuid>/part-*.parquet
     <root>/_commits/0000000007.json
 
 One commit may cover several tables. A merge writes only the changed rows, which readers lay over
-the table's base rows. Nothing is ever deleted, so a running reader keeps its snapshot. A
-warehouse takes one writer at a time; a second one fails at its commit.
+the table's base rows with a join. Nothing is ever deleted, so a running reader keeps its snapshot.
+A warehouse takes one writer at a time; a second one fails at its commit.
 """
 
 import json
 import uuid
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartlake.errors import MissingInput
-from chartlake.operators.frames import empty_frame, run_jobs, union_all
+from chartlake.operators.frames import empty_frame, run_jobs
 from chartlake.operators.ranking import first_per_key
 from chartlake.session import configure
 from chartlake.sources.files import Folder
@@ -31,15 +31,17 @@ from chartlake.sources.scratch import fresh_path
 
 DELETED = "_deleted"
 
-_COMMITS = "_commits"
+type KeyFilter = Callable[[DataFrame], DataFrame]
+
 _COMPACT = "compact"
-_MAX_CHANGE_SETS = 8
+_SIZE_CHECK_INTERVAL = 8
+_MAX_CHANGE_SETS = 1_000
 _MAX_CHANGED_SHARE = 0.2
 
 
 @dataclass(frozen=True)
 class Staged:
-    """Written rows that no reader sees yet.
+    """Rows written for the next commit, which no reader sees yet.
 
     Without a ``key`` they replace the table. With one they are merged into it: each row replaces
     the row with its key, or removes it if its optional ``_deleted`` column is true.
@@ -51,18 +53,30 @@ class Staged:
     key: Sequence[str] = ()
 
 
-@dataclass
-class _Table:
+@dataclass(frozen=True)
+class TableState:
+    """What a commit records of a table.
+
+    ``last_change`` is the number of the last commit that wrote to it, and ``written_by`` names
+    every operation that ever did. Compaction changes no rows and counts for neither.
+    """
+
     schema: dict
     base: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
     last_change: int = 0
+    written_by: list[str] = field(default_factory=list)
 
     @property
     def columns(self) -> StructType:
         return StructType.fromJson(self.schema)
 
+    @property
+    def is_compact(self) -> bool:
+        """Whether the table is one plain Parquet folder, with no changes laid over it."""
+        return len(self.base) == 1 and not self.changes
+
 
 class Warehouse:
     """The tables under ``root``, as of the last commit that this object has read or made."""
@@ -90,9 +104,9 @@ class Warehouse:
                 self._number, step = self._number + step, step * 2
             else:
                 step //= 2
-        last = self._read_commit(self._number) if self._number else {}
-        self._tables = {name: _Table(**table) for name, table in last.get("tables", {}).items()}
-        self.marks: dict = last.get("marks", {})
+        last = self._read_commit(self._number) if self._number else {"tables": {}, "marks": {}}
+        self._tables = {name: TableState(**state) for name, state in last["tables"].items()}
+        self.marks: dict = last["marks"]
 
     def table_names(self) -> list[str]:
         return sorted(self._tables)
@@ -100,30 +114,24 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return name in self._tables
 
-    def schema(self, name: str) -> StructType:
-        return self._table(name).columns
-
-    def last_change(self, name: str) -> int:
-        """The number of the last commit that changed the table's rows; 0 if there is no table."""
-        return self._tables[name].last_change if self.exists(name) else 0
+    def state(self, name: str) -> TableState:
+        if not self.exists(name):
+            raise MissingInput(f"there is no table {name} in {self.root}")
+        return self._tables[name]
 
-    def read(self, name: str) -> DataFrame:
-        return self._rows(self._table(name))
+    def read(self, name: str, key_filter: KeyFilter | None = None) -> DataFrame:
+        """A table's rows. ``key_filter`` drops rows by key before the changes are joined in."""
+        return self._rows(self.state(name), key_filter)
 
     def preview(self, write: Staged) -> DataFrame:
         """What ``read`` will return for the table once ``write`` is committed."""
-        return self._rows(_after(self._tables.get(write.table), write))
-
-    def is_compact(self, name: str) -> bool:
-        """Whether the table is one plain Parquet folder, with no changes laid over it."""
-        table = self._table(name)
-        return len(table.base) == 1 and not table.changes
+        return self._rows(self._state_after(write))
 
     def location(self, name: str) -> str:
         """A plain Parquet folder with exactly the table's rows, written first if there is none."""
-        if not self.is_compact(name):
-            self.commit(self.stage(name, self.read(name)), operation=_COMPACT)
-        return self._absolute(self._tables[name].base[0])
+        if not self.state(name).is_compact:
+            self._compact(name)
+        return self._absolute(self.state(name).base[0])
 
     def history(self, last: int = 100) -> list[dict]:
         """The number, time, operation and written tables of the ``last`` commits, oldest first."""
@@ -142,12 +150,12 @@ class Warehouse:
 
     def write_files(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write rows to a new folder of a table, and return its path relative to the root."""
-        folder = f"{name}/{uuid.uuid4().hex}"
+        folder = f"{name}/{self._number + 1:010d}-{uuid.uuid4().hex}"
         rows.write.partitionBy(*partition_by).parquet(self._absolute(folder))
         return folder
 
     def stage(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> Staged:
-        """Write rows for a later ``commit``. With a ``key``, it must be unique and never null."""
+        """Write rows for the next ``commit``. A ``key`` must be unique and never null."""
         schema = StructType([column for column in rows.schema if column.name != DELETED])
         return Staged(name, schema, [self.write_files(name, rows)], key)
 
@@ -156,26 +164,29 @@ class Warehouse:
         return list(run_jobs(self.spark, lambda write: self.stage(*write), writes))
 
     def commit(self, *writes: Staged, operation: str = "write", marks: dict | None = None) -> None:
-        """Make all ``writes`` visible at once. ``marks`` are named JSON values kept too."""
+        """Make ``writes``, one per table, visible at once. ``marks`` are JSON values kept too."""
         number, tables = self._number + 1, dict(self._tables)
         for write in writes:
-            table = tables[write.table] = _after(tables.get(write.table), write)
-            table.last_change = self.last_change(write.table) if operation == _COMPACT else number
+            state = self._state_after(write)
+            if operation != _COMPACT:
+                written_by = sorted({*state.written_by, operation})
+                state = replace(state, last_change=number, written_by=written_by)
+            tables[write.table] = state
         commit = {
             "number": number,
             "time": datetime.now(UTC).isoformat(),
             "operation": operation,
             "written": [write.table for write in writes],
             "marks": self.marks | (marks or {}),
-            "tables": {name: asdict(table) for name, table in tables.items()},
+            "tables": {name: asdict(state) for name, state in tables.items()},
         }
-        draft = f"{_COMMITS}/{uuid.uuid4().hex}.draft"
+        draft = f"{_commit_file(number)}.{uuid.uuid4().hex}.draft"
         self.folder.write_text(draft, json.dumps(commit))
         self.folder.rename(draft, _commit_file(number))
         self._number, self._tables, self.marks = number, tables, commit["marks"]
         for write in writes:
-            if len(self._tables[write.table].changes) > _MAX_CHANGE_SETS:
-                self._fold_changes(write.table)
+            if self._has_many_changes(self.state(write.table)):
+                self._compact(write.table)
 
     def create_if_absent(self, schemas: dict[str, StructType | str]) -> None:
         """Create those of the tables, given by name and schema, that don't exist yet."""
@@ -192,39 +203,37 @@ class Warehouse:
         self.commit(self.stage(name, rows), operation="replace")
         return self.read(name)
 
-    def _table(self, name: str) -> _Table:
-        if not self.exists(name):
-            raise MissingInput(f"there is no table {name} in {self.root}")
-        return self._tables[name]
-
-    def _rows(self, table: _Table) -> DataFrame:
-        base = self._scan(table.columns, table.base)
+    def _state_after(self, write: Staged) -> TableState:
+        schema = write.schema.jsonValue()
+        old = self._tables.get(write.table, TableState(schema))
+        if not write.key:
+            return replace(old, schema=schema, base=list(write.folders), changes=[])
+        changes = [*old.changes, *write.folders]
+        return replace(old, schema=schema, changes=changes, key=list(write.key))
+
+    def _rows(self, table: TableState, key_filter: KeyFilter | None = None) -> DataFrame:
+        narrowed = key_filter or (lambda rows: rows)
+        base = narrowed(self._scan(table.columns, table.base))
         if not table.changes:
             return base
-        changed = self._latest_changes(table).where(F.col(DELETED).isNull() | ~F.col(DELETED))
-        untouched = base.join(self._scan(table.columns, table.changes), table.key, "left_anti")
-        return changed.drop(DELETED).unionByName(untouched)
-
-    def _fold_changes(self, name: str) -> None:
-        """Join a table's change sets into one, or into the base once they are a real part of it."""
-        schema, table = self.schema(name), self._tables[name]
-        changed, stored = (self._scan(schema, part).count() for part in (table.changes, table.base))
-        if changed > _MAX_CHANGED_SHARE * stored:
-            writes = [self.stage(name, self.read(name))]
-        else:
-            joined = self.stage(name, self._latest_changes(table), table.key)
-            writes = [Staged(name, schema, table.base), joined]
-        self.commit(*writes, operation=_COMPACT)
-
-    def _latest_changes(self, table: _Table) -> DataFrame:
-        schema = table.columns.add(DELETED, "boolean")
-        if len(table.changes) == 1:
-            return self._scan(schema, table.changes)
-        numbered = union_all(
-            self._scan(schema, [folder]).withColumn("_change_set", F.lit(number))
-            for number, folder in enumerate(table.changes)
-        )
-        return first_per_key(numbered, table.key, [F.desc("_change_set")]).drop("_change_set")
+        files = self._scan(table.columns.add(DELETED, "boolean"), table.changes)
+        latest = changes = narrowed(files.withColumn("_path", F.col("_metadata.file_path")))
+        if len(table.changes) > 1:
+            # Folder names start with their commit's number, so later changes have greater paths.
+            latest = first_per_key(changes, table.key, [F.desc("_path")])
+        untouched = base.join(changes, table.key, "left_anti")
+        return latest.where(f"{DELETED} IS NOT TRUE").drop(DELETED, "_path").unionByName(untouched)
+
+    def _has_many_changes(self, table: TableState) -> bool:
+        """Whether rewriting the table now costs only a few times what writing its changes did."""
+        if not table.changes or len(table.changes) % _SIZE_CHECK_INTERVAL:
+            return False
+        changed = self._scan(table.columns, table.changes).count()
+        stored = self._scan(table.columns, table.base).count()
+        return changed > _MAX_CHANGED_SHARE * stored or len(table.changes) >= _MAX_CHANGE_SETS
+
+    def _compact(self, name: str) -> None:
+        self.commit(self.stage(name, self.read(name)), operation=_COMPACT)
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -239,12 +248,4 @@ class Warehouse:
 
 
 def _commit_file(number: int) -> str:
-    return f"{_COMMITS}/{number:010d}.json"
-
-
-def _after(table: _Table | None, write: Staged) -> _Table:
-    schema = write.schema.jsonValue()
-    if not write.key:
-        return _Table(schema, list(write.folders))
-    table = table or _Table(schema)
-    return _Table(schema, table.base, [*table.changes, *write.folders], list(write.key))
+    return f"_commits/{number:010d}.json"

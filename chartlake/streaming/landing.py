@@ -31,7 +31,7 @@ def start_raw_tables(
         _, writes = feed.stage_feed(batch, warehouse, scratch)
         return writes
 
-    return start_stream(messages, warehouse, "raw_tables", stage, every)
+    return start_stream(messages, warehouse, feed.OPERATION, stage, every)
 
 
 def start_landing(
@@ -72,13 +72,21 @@ def _start_landing(
 
 def _stage_lines(arrived: DataFrame, warehouse: Warehouse, scratch: Scratch) -> list[Staged]:
     good = arrived.where("outcome = 'accepted'").select(_LANDED_COLUMNS)
-    landed = KeySet(good, RESOURCE_KEY).prefilter(warehouse.read(LANDED))
+    landed = warehouse.read(LANDED, KeySet(good, RESOURCE_KEY).prefilter)
     rivals = union_all([good.withColumn("is_new", F.lit(True)), landed])
+    landed_line_id = F.min(F.when(F.col("is_new").isNull(), F.col("line_id")))
     contested = scratch.keep(
         rivals.groupBy(*RESOURCE_KEY)
-        .agg(F.min("line_id").alias("kept_line_id"), F.count("*").alias("copies"))
+        .agg(
+            F.min("line_id").alias("kept_line_id"),
+            (F.min("line_id") != landed_line_id).alias("displaces"),
+            F.count("*").alias("copies"),
+        )
         .where("copies > 1")
     )
+    if contested.where("displaces").isEmpty():
+        # No landed line goes to the quarantine, so the landed resources need not be read.
+        rivals = rivals.where("is_new")
 
     judged = join_lookup(rivals, contested, RESOURCE_KEY, "left", spread_by="line_id")
     unrivalled = judged.where("is_new AND kept_line_id IS NULL")

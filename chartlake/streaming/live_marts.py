@@ -52,11 +52,11 @@ def start_vaccine_counts(
     )
 
     def stage(batch: DataFrame, scratch: Scratch) -> list[Staged]:
-        revised = _revisions(batch, warehouse.read(_DOSES), scratch)
+        revised = _revisions(batch, warehouse, _DOSES, scratch)
         moves = revised.selectExpr("stack(2, dose, 1, previous.dose, -1) AS (dose, doses)").dropna()
         pair = ["vaccine_name", "patient_id"]
         per_patient = scratch.keep(
-            _add_up(warehouse.read(_DOSES_PER_PATIENT), moves.select("dose.*", "doses"), pair)
+            _add_up(warehouse, _DOSES_PER_PATIENT, moves.select("dose.*", "doses"), pair)
         )
 
         # A patient joins a vaccine's patients with their first dose, and leaves with their last.
@@ -66,7 +66,7 @@ def start_vaccine_counts(
             (F.col("doses") - F.col("doses_before")).alias("administrations"),
             F.when(F.col("patient_id") != "", joined_or_left.cast("bigint")).alias("patients"),
         )
-        per_vaccine = _add_up(warehouse.read(VACCINE_COUNTS), deltas, ["vaccine_name"])
+        per_vaccine = _add_up(warehouse, VACCINE_COUNTS, deltas, ["vaccine_name"])
         return warehouse.stage_all(
             (_DOSES, revised.drop("previous"), RESOURCE_KEY),
             (_DOSES_PER_PATIENT, _as_changes(per_patient, pair, ["doses"]), pair),
@@ -93,7 +93,7 @@ def start_recent_cholesterol_reports(
     warehouse.create_if_absent({_LIPID_EVENTS: events.schema, RECENT_REPORTS: layout})
 
     def stage(batch: DataFrame, scratch: Scratch) -> list[Staged]:
-        revised = _revisions(batch, warehouse.read(_LIPID_EVENTS), scratch)
+        revised = _revisions(batch, warehouse, _LIPID_EVENTS, scratch)
         state = warehouse.stage(_LIPID_EVENTS, revised.drop("previous"), RESOURCE_KEY)
         named = F.explode(F.array("event.patient_id", "previous.event.patient_id"))
         touched = revised.select(named.alias("patient_id")).dropna().distinct()
@@ -107,7 +107,7 @@ def start_recent_cholesterol_reports(
             dated.where(is_report), dated.where(~is_report), most_recent_first()
         )
         changes = touched.join(latest, "patient_id", "left").select(
-            *warehouse.schema(RECENT_REPORTS).names,
+            *warehouse.state(RECENT_REPORTS).columns.names,
             F.col("diagnostic_report_id").isNull().alias(DELETED),
         )
         return [state, warehouse.stage(RECENT_REPORTS, changes, ["patient_id"])]
@@ -115,20 +115,20 @@ def start_recent_cholesterol_reports(
     return start_stream(events, warehouse, "recent_cholesterol_reports", stage, every)
 
 
-def _revisions(batch: DataFrame, state: DataFrame, scratch: Scratch) -> DataFrame:
+def _revisions(batch: DataFrame, warehouse: Warehouse, state: str, scratch: Scratch) -> DataFrame:
     """The batch's messages that now win, each with the state's row it replaces as ``previous``."""
     winners = scratch.keep(feed.winning_messages(batch))
-    held = KeySet(winners, RESOURCE_KEY).prefilter(state)
+    held = warehouse.read(state, KeySet(winners, RESOURCE_KEY).prefilter)
     previous = held.select(*RESOURCE_KEY, F.struct(*held.columns[2:]).alias("previous"))
     joined = winners.join(previous, RESOURCE_KEY, "left")
-    return scratch.keep(joined.where(feed.supersedes("previous")))
+    return scratch.keep(joined.where(feed.supersedes_previous()))
 
 
-def _add_up(totals: DataFrame, deltas: DataFrame, key: Sequence[str]) -> DataFrame:
+def _add_up(warehouse: Warehouse, totals: str, deltas: DataFrame, key: Sequence[str]) -> DataFrame:
     """The new totals of the keys in ``deltas``, each with its old value as ``<total>_before``."""
     measures = [name for name in deltas.columns if name not in key]
     summed = deltas.groupBy(*key).agg(*[F.sum(name).alias(name) for name in measures])
-    before = KeySet(deltas, key).prefilter(totals)
+    before = warehouse.read(totals, KeySet(deltas, key).prefilter)
     renamed = before.withColumnsRenamed({name: f"{name}_before" for name in measures})
     joined = summed.join(renamed, list(key), "left").fillna(0)
     return joined.withColumns({name: F.col(name) + F.col(f"{name}_before") for name in measures})

@@ -1,7 +1,7 @@
 """Streams that watch observations as they are reported, and never take anything back.
 
 Repeated deliveries are recognised in Spark's state store. There is no watermark, because a
-message counts however late it comes; use the RocksDB state store, as ``get_session`` does.
+message counts however late it comes, so the library prefers the RocksDB store, which is on disk.
 """
 
 from datetime import timedelta

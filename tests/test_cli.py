@@ -68,6 +68,7 @@ def test_the_full_run_answers_and_leaves_models_to_query(spark, command, export,
     assert rows_of(spark.table(profiles), "family_name") == [(None,), ("Ash",)]
     joined = "SELECT s.family_name FROM stg_patient s JOIN mart_patient_profile USING (patient_id)"
     assert "|Ash " in command("sql", warehouse.root, joined, "--prefix", "reopened")
+    assert "Patient.000.ndjson" in command("lineage", warehouse.root, "--rows", 100)
     assert "unused:" in command("status", warehouse.root)
 
 

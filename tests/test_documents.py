@@ -109,6 +109,12 @@ def test_fields_after_a_very_large_attachment_are_read(spark):
     assert rows_of(found, "code") == [("end",)]
 
 
+def test_the_quick_test_passes_every_spelling_of_a_string(texts):
+    holding = ['{"code": "2093-3"}', '{"code": "2093\\u002d3"}']
+    found = texts(*holding, '{"code": "2089-1"}').where(documents.may_hold("json", "2093-3"))
+    assert rows_of(found) == [(text,) for text in holding]
+
+
 def test_kinds(texts):
     one_of_each = {"object": {}, "array": [], "string": "1", "number": 1, "boolean": False}
     members = texts(json.dumps(one_of_each | {"null": None})).select(

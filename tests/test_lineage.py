@@ -19,7 +19,7 @@ def test_every_column_is_traced_to_its_loads_and_files(spark, tmp_path):
     assert rows_of(catalog.select("model", "column_name").distinct()) == sorted(columns)
     traced = catalog.where("model = 'mart_patient_profile' AND column_name = 'birth_date'")
     assert rows_of(traced.drop("model", "layer", "column_name")) == [
-        (2, "raw_patient", "resource", "$.birthDate", load_id, *from_file)
+        (2, "raw_patient", "resource", "$.birthDate", ("clone", "upsert"), load_id, *from_file)
         for load_id, from_file in {
             "export": ("Patient.000.ndjson", 3, 1, 1),
             "stored-tables": ("raw_patient.parquet", 1, 1, 0),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chartlake.errors import MissingInput
 from chartlake.operators.frames import literal_frame
+from chartlake.operators.joins import KeySet
 from chartlake.resources import PATIENT
 from chartlake.session import MAX_LINES_PER_FILE
 from chartlake.sources.data_folder import SCHEMAS, DataFolder
@@ -17,7 +18,7 @@ from chartlake.sources.scratch import Scratch, materialize, shared_folder
 from chartlake.sources.warehouse import DELETED, Warehouse
 from tests.support.awkward import STRAY_FILES
 from tests.support.records import export_rows, patient, raw_table, write_export, write_table
-from tests.support.results import rows_of
+from tests.support.results import plan_of, rows_of
 
 
 @pytest.fixture
@@ -65,19 +66,30 @@ def test_a_second_writer_cannot_overwrite_a_commit(spark, warehouse, pairs):
     assert rows_of(Warehouse(spark, warehouse.root).read("table")) == [("a", 1)]
 
 
-@pytest.mark.parametrize("stored", [2, 500], ids=["folded into the base", "folded together"])
-def test_many_merges_equal_updating_a_dictionary(spark, warehouse, pairs, stored):
+@pytest.mark.parametrize(("stored", "rewrites"), [(2, 1), (500, 0)])
+def test_many_merges_equal_updating_a_dictionary(spark, warehouse, pairs, stored, rewrites):
     expected = {f"k{number}": 0 for number in range(stored)}
     warehouse.replace("table", pairs(**expected))
     for step in range(1, 11):
         changes = {f"k{step % 4}": step, f"k{(step + 1) % 4}": None, f"new{step}": step}
         warehouse.commit(warehouse.stage("table", pairs(**changes).coalesce(1), ["key"]))
         expected = {key: value for key, value in (expected | changes).items() if value is not None}
-    assert "compact" in [commit["operation"] for commit in warehouse.history()]
+    assert [commit["operation"] for commit in warehouse.history()].count("compact") == rewrites
     assert dict(rows_of(Warehouse(spark, warehouse.root).read("table"))) == expected
     assert dict(rows_of(spark.read.parquet(warehouse.location("table")))) == expected
 
 
+def test_looking_up_few_keys_of_a_merged_table_shuffles_only_those(warehouse, set_conf, pairs):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    warehouse.replace("table", pairs(a=1, b=2, c=3))
+    for changes in (pairs(a=4), pairs(a=5, c=None)):
+        warehouse.commit(warehouse.stage("table", changes, ["key"]))
+    found = warehouse.read("table", KeySet(pairs(a=0, c=0), ["key"]).prefilter)
+    assert rows_of(found) == [("a", 5)]
+    tree = plan_of(found).partition("\n\n")[0]
+    assert "LeftSemi" in tree.partition("LeftAnti")[2].partition("Scan")[0]
+
+
 def test_a_missing_table_is_named(warehouse):
     with pytest.raises(MissingInput, match="no table raw_patient"):
         warehouse.read("raw_patient")
