@@ -28,6 +28,11 @@ def to_instant(column: str) -> Column:
     return F.expr(INSTANT_TEMPLATE.format(f"`{column}`"))
 
 
+def to_written_date(column: str) -> Column:
+    """The calendar date that the text in the named column states, null if unreadable."""
+    return F.expr(DATE_TEMPLATE.format(f"`{column}`"))
+
+
 def utc_day(instant: Column | str) -> Column:
     """The calendar date of an instant in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))

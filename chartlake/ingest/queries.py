@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from chartlake.ingest import feed, inspection, load, screening
 from chartlake.resources import IMMUNIZATION, OBSERVATION, PATIENT, REPORT, ResourceType
 from chartlake.sources.data_folder import DataFolder
-from chartlake.sources.export import read_export
+from chartlake.sources.export import read_export, restore_export
 from chartlake.sources.scratch import Scratch, fresh_path
 from chartlake.sources.warehouse import Warehouse
 
 
 def load_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the export's NDJSON files into four raw tables, and account for every line."""
-    export = DataFolder(spark, data_dir).restore_export()
-    return load.load_summary(load.load_export(spark, export, fresh_path(spark, "warehouse")))
+    with DataFolder(spark, data_dir).export_files() as export:
+        return load.load_summary(load.load_export(spark, export, fresh_path(spark, "warehouse")))
 
 
 def load_patients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,8 @@ def merge_observation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the export as files, read them back, and take stock of what each holds."""
-    export = DataFolder(spark, data_dir).restore_export()
+    archived = DataFolder(spark, data_dir).read("export_lines")
+    export = restore_export(archived, fresh_path(spark, "export"))
     return inspection.file_inventory(read_export(spark, export))
 
 

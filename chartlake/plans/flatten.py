@@ -1,9 +1,10 @@
 """A typed table for every resource type in an export, with columns discovered from the data.
 
 Nested objects are flattened into one column per leaf (``meta.versionId`` becomes
-``meta_version_id``), and lists stay typed lists. A column stands for one path and one JSON kind,
-and keeps its name and type for good. A new attribute, or a known one in a new kind, adds a
-column, which is null in earlier rows. Every table also keeps the whole ``resource``.
+``meta_version_id``), and lists stay typed lists. Text that the standard declares a date or a time
+gets that type, and is null where unreadable. A column stands for one path and one JSON kind, and
+keeps its name and type for good. A new attribute, or a known one in a new kind, adds a column,
+which is null in earlier rows. Every table also keeps the whole ``resource``.
 """
 
 import itertools
@@ -14,9 +15,12 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chartlake.errors import DataError
 from chartlake.functions import documents
-from chartlake.operators.frames import empty_frame, literal_frame, union_all
+from chartlake.functions.times import to_instant, to_written_date
+from chartlake.operators.frames import empty_frame, literal_frame, on_all_cores, union_all
 from chartlake.operators.ranking import first_per_key
+from chartlake.quality.structures import declared_type
 from chartlake.sources.export import file_type
 from chartlake.sources.scratch import Scratch
 from chartlake.sources.warehouse import Warehouse
@@ -31,6 +35,8 @@ _KINDS = {
     T.ArrayType: "array",
 }
 _MIXED = "mixed"
+_TIME_TYPES = {"date": T.DateType(), "dateTime": T.TimestampType(), "instant": T.TimestampType()}
+_TIME_READERS = {T.DateType(): to_written_date, T.TimestampType(): to_instant}
 
 
 def flatten_export(lines: DataFrame, warehouse: Warehouse) -> list[str]:
@@ -42,7 +48,7 @@ def flatten_export(lines: DataFrame, warehouse: Warehouse) -> list[str]:
     parsed = documents.extract(typed, "line", resource_id=documents.non_empty("id"))
     table = F.concat(F.lit("flat_"), _snake_case_column("resource_type")).alias("table")
     identified = parsed.where("resource_id IS NOT NULL").select(
-        table, "resource_id", "line_id", F.col("line").alias("resource")
+        table, "resource_type", "resource_id", "line_id", F.col("line").alias("resource")
     )
     with Scratch(warehouse.spark) as scratch:
         resources = scratch.keep(first_per_key(identified, ["table", "resource_id"], ["line_id"]))
@@ -84,15 +90,20 @@ def describe_tables(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
 
 def _discover(resources: DataFrame) -> list[Row]:
     """The merged shape of each top-level member and kind, per table, commonest kind first."""
-    members = resources.select("table", F.explode(documents.members(F.parse_json("resource"))))
     shapes = (
-        members.where("key != 'id'")
+        on_all_cores(resources)
+        .select("table", "resource_type", F.explode(_top_members()))
+        .where("key != 'id'")
         .groupBy("table", "key", documents.kind("value").alias("kind"))
-        .agg(F.count("*").alias("uses"), F.schema_of_variant_agg("value").alias("shape"))
+        .agg(
+            F.min("resource_type").alias("resource_type"),
+            F.count("*").alias("uses"),
+            F.schema_of_variant_agg("value").alias("shape"),
+        )
     )
     found = shapes.orderBy("table", "key", F.desc("uses"), "kind").take(MAX_ATTRIBUTES + 1)
     if len(found) > MAX_ATTRIBUTES:
-        raise ValueError(f"over {MAX_ATTRIBUTES} attributes: are ids used as member names?")
+        raise DataError(f"over {MAX_ATTRIBUTES} attributes: are ids used as member names?")
     return found
 
 
@@ -106,6 +117,9 @@ def _evolve(known: Sequence[T.StructField], attributes: Iterator[Row]) -> list[T
                 name, data_type = old.name, _widen(old.dataType, data_type)
             else:
                 name = _free_name(path, kind, {column.name for column in columns.values()})
+                if kind == "string":
+                    declared = declared_type(attribute.resource_type, path)
+                    data_type = _TIME_TYPES.get(declared, data_type)
             metadata = {"path": list(path), "kind": kind}
             columns[path, kind] = T.StructField(name, data_type, metadata=metadata)
     return list(columns.values())
@@ -166,16 +180,29 @@ def _snake_case_column(name: str) -> Column:
     return F.lower(F.regexp_replace(name, r"(?<=[a-z])(?=[A-Z])", "_"))
 
 
+def _top_members() -> Column:
+    return documents.members(F.try_parse_json("resource"))
+
+
 def _project(resources: DataFrame, columns: Sequence[T.StructField]) -> DataFrame:
+    """The resources in the given columns, which remember their paths and kinds as metadata."""
+
     def read(column: T.StructField) -> Column:
         first, *rest = column.metadata["path"]
         value = F.col("_members")[first]
         for step in rest:
             value = documents.members(value)[step]
-        typed = value.try_cast(column.dataType)
+        typed = value.try_cast("string" if column.dataType in _TIME_READERS else column.dataType)
         if column.metadata["kind"] not in (_MIXED, "array"):
             typed = F.when(documents.kind(value) == column.metadata["kind"], typed)
-        return typed.alias(column.name, metadata=column.metadata)
+        return typed.alias(column.name)
+
+    def finish(column: T.StructField) -> Column:
+        convert = _TIME_READERS.get(column.dataType, F.col)
+        return convert(column.name).alias(column.name, metadata=column.metadata)
 
-    parsed = resources.withColumn("_members", documents.members(F.parse_json("resource")))
-    return parsed.select("resource_id", *map(read, columns), "resource")
+    return (
+        resources.withColumn("_members", _top_members())
+        .select("resource_id", *map(read, columns), "resource")
+        .select("resource_id", *map(finish, columns), "resource")
+    )

@@ -107,13 +107,14 @@ def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_export_to_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the export's files, build and test the models, and answer the five questions."""
-    export = DataFolder(spark, data_dir).restore_export()
-    return answers.run_export(spark, export, fresh_path(spark, "warehouse"), prefix="export")
+    with DataFolder(spark, data_dir).export_files() as export:
+        return answers.run_export(spark, export, fresh_path(spark, "warehouse"), prefix="export")
 
 
 def direct_export_to_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the five questions from the export's files, without a warehouse."""
-    return answers.answer_directly(spark, DataFolder(spark, data_dir).restore_export()).answers
+    with DataFolder(spark, data_dir).export_files() as export:
+        return answers.answer_directly(spark, export).answers
 
 
 def compare_answer_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,6 +95,7 @@ def with_range_problem(measurements: DataFrame, ranges: DataFrame) -> DataFrame:
     """The rows whose ``value`` and ``unit`` fail their ``code``'s range, with the ``problem``.
 
     A value on a limit passes, a null or NaN limit is none, and a range without unit takes any.
+    There is one range per code, so Spark broadcasts them by their size and nothing is shuffled.
     """
 
     def limit(name: str) -> Column:

@@ -1,29 +1,30 @@
 """Validating exported resources against the structure rules in ``structures``.
 
 Resources are taken apart level by level. Each level explodes the objects into their members,
-joins them to the fixed rule table, and keeps the violations and the nested objects. No step
-shuffles. Invariants written in FHIRPath and codes that need a terminology service are not checked.
+joins them to the fixed rule table, and keeps the violations and the nested objects. No level
+shuffles. Invariants that compare values and codes that need a terminology service are not checked.
 
 The ``rule`` of a violation is one of ``malformed``, ``unknown_resource_type``,
-``missing_element``, ``unknown_element``, ``several_choices``, ``expected_list``,
-``unexpected_list``, ``null_value``, ``empty_value``, ``wrong_kind``, ``bad_format``,
-``code_not_allowed`` and ``bad_reference``.
+``missing_element``, ``excluded_element``, ``unknown_element``, ``several_choices``,
+``expected_list``, ``unexpected_list``, ``null_value``, ``empty_value``, ``wrong_kind``,
+``bad_format``, ``code_not_allowed`` and ``bad_reference``.
 """
 
-import itertools
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.functions import documents
 from chartlake.ingest.screening import is_blank
-from chartlake.operators.frames import literal_frame, on_all_cores, union_all
+from chartlake.operators.frames import computed_once, literal_frame, on_all_cores, union_all
 from chartlake.quality import structures
 from chartlake.sources.export import file_type
 from chartlake.sources.scratch import materialize
 
 _ORIGIN = ["line_id", "file_name", "resource_type", "resource_id"]
-_GROUPS = "array<struct<element: string, names: array<string>, required: boolean>>"
+_PRESENCE = (
+    "array<struct<element string, rule string, names array<string>, least bigint, most bigint, "
+    "only_with string>>"
+)
 
 # Nearly all resources are at most this deep. Deeper ones take further passes.
 _LEVELS_PER_PASS = 4
@@ -56,46 +57,36 @@ def violation_summary(found: DataFrame) -> DataFrame:
     )
 
 
-def _element_groups() -> dict[str, list[dict]]:
-    """Per structure, its required and its choice elements, with the members that give them."""
-    groups = {}
-    by_element = itertools.groupby(
-        (member for member in structures.members() if member.type != "Element"),
-        lambda member: (member.structure, member.element, member.required),
-    )
-    for (structure, element, required), members in by_element:
-        names = [member.name for member in members]
-        own = groups.setdefault(structure, [])
-        if required or len(names) > 1:
-            own.append({"element": element, "names": names, "required": required})
-    return groups
+def _presence_rules() -> dict[str, list[dict]]:
+    listed = structures.presence_rules().items()
+    return {structure: [rule._asdict() for rule in rules] for structure, rules in listed}
 
 
 def _member_rules(spark: SparkSession) -> DataFrame:
-    groups_of = _element_groups().get
+    nested = _presence_rules().get
     rows = [
-        (m.structure, m.name, m.type, m.json_kind, m.is_list, m.codes, m.targets, groups_of(m.type))
+        (m.structure, m.name, m.type, m.json_kind, m.is_list, m.codes, m.targets, nested(m.type))
         for m in structures.members()
     ]
     schema = (
         "structure string, key string, type string, json_kind string, is_list boolean, "
-        f"codes array<string>, member_targets array<string>, member_groups {_GROUPS}"
+        f"codes array<string>, member_targets array<string>, member_presence {_PRESENCE}"
     )
     return literal_frame(spark, rows, schema)
 
 
 def _roots(lines: DataFrame) -> DataFrame:
     """The first nodes. A node is an object yet to be examined or, with a ``rule``, a violation."""
-    groups = _element_groups()
-    rows = [(name, groups[name]) for name in structures.RESOURCES]
-    known = literal_frame(lines.sparkSession, rows, f"resource_type string, groups {_GROUPS}")
+    presence = _presence_rules()
+    rows = [(name, presence[name]) for name in structures.RESOURCES]
+    known = literal_frame(lines.sparkSession, rows, f"resource_type string, presence {_PRESENCE}")
     typed = lines.withColumn("resource_type", file_type()).where("resource_type != ''")
     parsed = typed.where(~is_blank()).withColumn("members", documents.whole_object("line"))
     rule = F.when(F.col("members").isNull(), "malformed").when(
-        F.col("groups").isNull(), "unknown_resource_type"
+        F.col("presence").isNull(), "unknown_resource_type"
     )
     return (
-        documents.computed_once(parsed, "members")
+        computed_once(parsed, "members")
         .join(F.broadcast(known), "resource_type", "left")
         .withColumns(
             {
@@ -112,7 +103,7 @@ def _roots(lines: DataFrame) -> DataFrame:
 
 def _descend(nodes: DataFrame, rules: DataFrame) -> DataFrame:
     """Replace every object by its violations and nested objects. Violations pass through."""
-    entries = nodes.select(
+    entries = nodes.withColumn("member_names", F.map_keys("members")).select(
         *_ORIGIN, "path", "structure", "targets", "rule", "value", F.inline_outer(_entries())
     )
     ruled = entries.join(rules, ["structure", "key"], "left").withColumns(
@@ -130,33 +121,32 @@ def _descend(nodes: DataFrame, rules: DataFrame) -> DataFrame:
         *_ORIGIN,
         F.concat_ws("", "path", index).alias("path"),
         F.col("type").alias("structure"),
-        F.col("member_groups").alias("groups"),
+        F.col("member_presence").alias("presence"),
         F.col("member_targets").alias("targets"),
         "members",
         F.coalesce("rule", _value_problem()).alias("rule"),
         F.coalesce("value", "text").alias("value"),
     )
-    return documents.computed_once(judged, "rule").where("rule IS NOT NULL OR groups IS NOT NULL")
+    return computed_once(judged, "rule").where("rule IS NOT NULL OR presence IS NOT NULL")
 
 
 def _entries() -> Column:
     """An object's members, plus a ``broken`` entry for each element given too rarely or often."""
-    return F.expr(
-        """CASE WHEN rule IS NULL THEN concat(
-            transform(map_entries(members), entry ->
-                struct(entry.key, entry.value AS member, cast(NULL AS string) AS broken)),
-            filter(
-                transform(groups, g -> struct(
-                    g.element AS key,
-                    cast(NULL AS variant) AS member,
-                    CASE size(filter(g.names, name -> map_contains_key(members, name)))
-                        WHEN 0 THEN if(g.required, 'missing_element', NULL)
-                        WHEN 1 THEN NULL
-                        ELSE 'several_choices'
-                    END AS broken)),
-                entry -> entry.broken IS NOT NULL))
-        END"""
+
+    def entry(key: Column, member: Column, broken: Column) -> Column:
+        return F.struct(key.alias("key"), member.alias("member"), broken.alias("broken"))
+
+    def is_broken(presence: Column) -> Column:
+        given = F.size(F.array_intersect(presence["names"], "member_names"))
+        applies = F.coalesce(F.array_contains("member_names", presence["only_with"]), F.lit(True))
+        return applies & ~given.between(presence["least"], presence["most"])
+
+    no_member, no_rule = F.lit(None).cast("variant"), F.lit(None).cast("string")
+    present = F.transform(F.map_entries("members"), lambda m: entry(m["key"], m["value"], no_rule))
+    broken = F.transform(
+        F.filter("presence", is_broken), lambda p: entry(p["element"], no_member, p["rule"])
     )
+    return F.when(F.col("rule").isNull(), F.concat(present, broken))
 
 
 def _member_problem() -> Column:

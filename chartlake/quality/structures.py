@@ -5,7 +5,9 @@ element and ``+`` a required list. A name ending in ``[x]`` is a choice among th
 by ``|``. A type not defined here (``Timing``, ``Resource``) is only checked to be an object.
 """
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from functools import cache
 from typing import NamedTuple
 
 _ELEMENT = {"id": "string", "extension": "Extension*"}
@@ -161,6 +163,24 @@ RESOURCES = {
         "safety": "CodeableConcept*",
         "parent": "Reference",
     },
+    "Location": {
+        "status": "code",
+        "operationalStatus": "Coding",
+        "name": "string",
+        "alias": "string*",
+        "description": "string",
+        "mode": "code",
+        "type": "CodeableConcept*",
+        "telecom": "ContactPoint*",
+        "address": "Address",
+        "physicalType": "CodeableConcept",
+        "position": "Location.position",
+        "managingOrganization": "Reference",
+        "partOf": "Reference",
+        "hoursOfOperation": "Location.hoursOfOperation*",
+        "availabilityExceptions": "string",
+        "endpoint": "Reference*",
+    },
 }
 
 _BACKBONE_ELEMENTS = {
@@ -225,6 +245,13 @@ _BACKBONE_ELEMENTS = {
         "valueQuantity": "Quantity*",
         "valueCode": "CodeableConcept*",
     },
+    "Location.position": {"longitude": "decimal!", "latitude": "decimal!", "altitude": "decimal"},
+    "Location.hoursOfOperation": {
+        "daysOfWeek": "code*",
+        "allDay": "boolean",
+        "openingTime": "time",
+        "closingTime": "time",
+    },
 }
 
 _QUANTITY = {
@@ -340,6 +367,9 @@ _ALLOWED_CODES = {
     "Device.udiCarrier.entryType": "barcode rfid manual card self-reported unknown",
     "Device.deviceName.type": "udi-label-name user-friendly-name patient-reported-name "
     "manufacturer-name model-name other",
+    "Location.status": "active suspended inactive",
+    "Location.mode": "instance kind",
+    "Location.hoursOfOperation.daysOfWeek": "mon tue wed thu fri sat sun",
     "Narrative.status": "generated extensions additional empty",
     "Identifier.use": "usual official temp secondary old",
     "HumanName.use": "usual official temp nickname anonymous old maiden",
@@ -364,8 +394,23 @@ _TARGETS = {
     "DiagnosticReport.result": "Observation",
     "AllergyIntolerance.patient": "Patient",
     "Device.patient": "Patient",
+    "Location.partOf": "Location",
 }
 
+# The invariants that ask only which elements are present. A structure needs, or may not have, one
+# of the elements separated by ``|``: always, or only if it has the element named last.
+_INVARIANTS = [
+    ("Patient.contact", "needs", "name|telecom|address|organization", None),
+    ("Immunization.education", "needs", "documentType|reference", None),
+    ("Observation", "excludes", "value[x]", "dataAbsentReason"),
+    ("Observation.referenceRange", "needs", "low|high|text", None),
+    ("Extension", "needs", "extension|value[x]", None),
+    ("Extension", "excludes", "value[x]", "extension"),
+    ("ContactPoint", "needs", "system", "value"),
+    ("Quantity", "needs", "system", "code"),
+    ("Attachment", "needs", "contentType", "data"),
+]
+
 _CLOCK = r"([01]\d|2[0-3]):[0-5]\d:([0-5]\d|60)(\.\d+)?"
 _ZONED_CLOCK = rf"T{_CLOCK}(Z|[+-]((0\d|1[0-3]):[0-5]\d|14:00))"
 
@@ -401,6 +446,55 @@ class Member(NamedTuple):
     targets: list[str] | None
 
 
+class Presence(NamedTuple):
+    """An object breaks ``rule`` unless it has from ``least`` to ``most`` of the members ``names``.
+
+    With ``only_with``, that holds only for the objects that have this member.
+    """
+
+    element: str
+    rule: str
+    names: list[str]
+    least: int
+    most: int
+    only_with: str | None = None
+
+
+def presence_rules() -> dict[str, list[Presence]]:
+    """For every structure, the rules of its required elements, its choices and its invariants."""
+    by_element = defaultdict(list)
+    for member in members():
+        by_element[member.structure, member.element].append(member)
+
+    rules = {structure: [] for structure, _ in by_element}
+    for (structure, element), given in by_element.items():
+        if len(names := [member.name for member in given]) > 1:
+            rules[structure].append(Presence(element, "several_choices", names, 0, 1))
+
+    required = [(s, "needs", e, None) for (s, e), given in by_element.items() if given[0].required]
+    for structure, demand, elements, only_with in required + _INVARIANTS:
+        names = [m.name for element in elements.split("|") for m in by_element[structure, element]]
+        if demand == "needs":
+            rule = Presence(elements, "missing_element", names, 1, len(names), only_with)
+        else:
+            rule = Presence(elements, "excluded_element", names, 0, 0, only_with)
+        rules[structure].append(rule)
+    return rules
+
+
+def declared_type(resource_type: str, path: Sequence[str]) -> str | None:
+    """The type that the standard gives the value at a path of member names, if it knows it."""
+    found = resource_type
+    for name in path:
+        found = _member_types().get((found, name))
+    return found
+
+
+@cache
+def _member_types() -> dict[tuple[str, str], str]:
+    return {(member.structure, member.name): member.type for member in members()}
+
+
 def members() -> Iterator[Member]:
     """Every member of every structure, with the ``_name`` twins that extend primitive values."""
     families = [

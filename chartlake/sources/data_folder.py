@@ -1,12 +1,13 @@
 """A read-only folder of tables."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.resources import CLINICAL_TYPES, ResourceType
 from chartlake.sources.export import restore_export
-from chartlake.sources.scratch import fresh_path
+from chartlake.sources.scratch import Scratch, fresh_path
 from chartlake.sources.warehouse import Staged, Warehouse
 
 SCHEMAS = {
@@ -60,9 +61,11 @@ class DataFolder:
     def raw_tables(self) -> dict[ResourceType, DataFrame]:
         return {resource: self.read(resource.table) for resource in CLINICAL_TYPES}
 
-    def restore_export(self) -> str:
-        """Write the archived ``export_lines`` out as NDJSON files, and return their new folder."""
-        return restore_export(self.read("export_lines"), fresh_path(self.spark, "export"))
+    @contextmanager
+    def export_files(self) -> Iterator[str]:
+        """The archived ``export_lines`` as a folder of NDJSON files, for a ``with`` block."""
+        with Scratch(self.spark) as scratch:
+            yield restore_export(self.read("export_lines"), f"{scratch.path}/export")
 
     def stream(self, name: str) -> DataFrame:
         """The table's files as a stream."""

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.errors import MissingInput
-from chartlake.operators.frames import empty_frame
+from chartlake.operators.frames import computed_once, empty_frame
 from chartlake.resources import CLINICAL_TYPES, ResourceType
 from chartlake.session import MAX_LINES_PER_FILE, setting
 from chartlake.sources.files import Folder
@@ -90,11 +90,10 @@ def with_positions(text: DataFrame) -> DataFrame:
     located = text.withColumn("path", path).withColumn("row", F.monotonically_increasing_id())
     parent, name = F.substring_index("path", "/", 1), F.substring_index("path", "/", -1)
     whole_name = _percent_decoded(F.substr(parent, F.lit(len(_IN_PARTS) + 1)))
-    named = located.withColumn(
-        "file_name", F.when(parent.startswith(_IN_PARTS), whole_name).otherwise(name)
-    )
-    chunk = F.nullif(F.regexp_extract("file_name", _CHUNK_FILE, 2), F.lit(""))
-    position = F.struct(chunk.try_cast("bigint").alias("chunk"), "path", "split_start", "row")
+    file_name = F.when(parent.startswith(_IN_PARTS), whole_name).otherwise(name)
+    named = computed_once(located.withColumn("file_name", file_name), "file_name")
+    chunk = F.split_part("file_name", F.lit("."), F.lit(2)).try_cast("bigint").alias("chunk")
+    position = F.struct(chunk, "path", "split_start", "row")
     return named.select(position.alias("line_id"), "file_name", "line")
 
 

@@ -1,8 +1,8 @@
 """Typed tables whose columns are discovered from an export."""
 
 from chartlake.plans import flatten, queries
-from tests.support.records import export_lines
-from tests.support.results import exact_rows, rows_of
+from tests.support.records import export_lines, patient
+from tests.support.results import exact_rows, rows_of, utc
 
 
 def test_columns_are_typed_and_added_as_they_appear(spark, warehouse):
@@ -38,6 +38,17 @@ def test_columns_are_typed_and_added_as_they_appear(spark, warehouse):
     ]
 
 
+def test_dates_and_times_of_the_standard_are_typed(spark, warehouse):
+    meta = {"lastUpdated": "2024-05-01T23:30:00-04:00", "versionId": "2024"}
+    people = [patient("a", birthDate="1990-05", meta=meta), patient("b", birthDate="unknown")]
+    flatten.flatten_export(export_lines(spark, Patient=people), warehouse)
+    table = warehouse.read("flat_patient")
+    assert rows_of(table, "birth_date", "meta_last_updated", "meta_version_id") == [
+        (None, None, None),
+        (utc("1990-05-01").date(), utc("2024-05-02T03:30"), "2024"),
+    ]
+
+
 def test_any_member_name_becomes_a_column(spark, warehouse):
     odd = {"a.b": "1", "a b": "2", "A`B": "3", "it's": {'"quoted"': "4"}, "": "5", "é": "6"}
     flatten.flatten_export(export_lines(spark, Basic=[{"id": "x", **odd}]), warehouse)

@@ -87,8 +87,9 @@ def test_cholesterol_is_predicted_from_earlier_days_only(spark):
     assert rows_of(cholesterol.predict_cholesterol(examples), "actual", "predicted") == [(300, 150)]
 
 
-def test_segments_are_tight_and_numbered_by_rising_care(spark, data_dir):
-    found = queries.segment_patients(spark, data_dir).toPandas()
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_segments_are_tight_and_numbered_by_rising_care(spark, sample_data, size):
+    found = queries.segment_patients(spark, str(sample_data / size)).toPandas()
     points = np.log1p(found[["immunizations", "vital_signs", "reports"]].to_numpy())
     means = np.array([points[found.segment == number].mean(axis=0) for number in range(4)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)

@@ -30,6 +30,9 @@ FAULTS = [
     ({"resourceType": "Patient"}, "resourceType", "code_not_allowed"),
     ({"colour": "red"}, "colour", "unknown_element"),
     ({"valueString": "high"}, "value[x]", "several_choices"),
+    ({"dataAbsentReason": {"text": "lost"}}, "value[x]", "excluded_element"),
+    ({"valueQuantity": {"code": "mg"}}, "valueQuantity.system", "missing_element"),
+    ({"referenceRange": [{"id": "r"}]}, "referenceRange[0].low|high|text", "missing_element"),
     ({"category": {"text": "lab"}}, "category", "expected_list"),
     ({"code": [{"text": "lab"}]}, "code", "unexpected_list"),
     ({"issued": None}, "issued", "null_value"),
@@ -55,6 +58,7 @@ def test_each_fault_is_reported_once_at_its_place(spark):
         spark,
         Observation=[*[VALID | change for change, _, _ in FAULTS], "{cut", VALID, ""],
         Spaceship=[{"id": "s"}],
+        Location=[{"resourceType": "Location", "position": {"longitude": 1, "latitude": 2.5}}],
     )
     expected = [(n, f"Observation.{path}", rule) for n, (_, path, rule) in enumerate(FAULTS, 1)]
     expected.append((len(FAULTS) + 1, "Observation", "malformed"))
