@@ -46,6 +46,7 @@ _ARGUMENTS = {
     "--load-id": {"help": "a load restarted under its id skips the tables it has finished"},
     "--prefix": {"default": models.DEFAULT_PREFIX, "help": "start of the models' database names"},
     "--plain-names": {"action": "store_true", "help": "patients' names without JSON quotes"},
+    "--store-staging": {"action": "store_true", "help": "parse the events once, for all queries"},
     "--patient": {"help": "one patient's id, instead of all"},
     "--every": {"help": "keep running, at an interval such as '1 minute'"},
     "--rows": {"type": int, "default": 20, "help": "how many rows to print"},
@@ -92,7 +93,9 @@ def build(spark: SparkSession, args: Namespace) -> None:
     if args.strict:
         checks.require_regular_times(DataFolder(spark, args.warehouse).raw_tables())
     warehouse = Warehouse(spark, args.warehouse)
-    built = models.build_models(warehouse, warehouse, args.prefix, args.plain_names)
+    built = models.build_models(
+        warehouse, warehouse, args.prefix, args.plain_names, args.store_staging
+    )
     built.row_counts().show(truncate=False)
 
 
@@ -167,7 +170,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
     "upsert": (upsert_tables, "export warehouse --load-id"),
     "apply": (apply_messages, "messages warehouse"),
     "stream": (run_stream, "job source warehouse --every"),
-    "build": (build, "warehouse --prefix --strict --plain-names"),
+    "build": (build, "warehouse --prefix --strict --plain-names --store-staging"),
     "lineage": (trace, "warehouse --prefix --rows --output"),
     "test": (check_models, "data_dir"),
     "test-export": (check_export, "export"),

@@ -209,7 +209,8 @@ def _stage_lines(
         "kept_line_id",
         F.when(stored, "table").when(rejected, "quarantine").otherwise("none").alias("destination"),
     )
-    folder = warehouse.write_files(resource.table, routed, partition_by=["destination"])
+    clustered = routed.sortWithinPartitions("destination", resource.sort_column)
+    folder = warehouse.write_files(resource.table, clustered, partition_by=["destination"])
 
     def partition(destination: str) -> list[str]:
         return list(filter(warehouse.folder.exists, [f"{folder}/destination={destination}"]))

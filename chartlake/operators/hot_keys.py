@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,5 +52,5 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys | None:
 
 def _reads_at_most(rows: DataFrame, limit: int) -> bool:
     files = rows.inputFiles()
-    sizes = (Folder(rows.sparkSession, file).size() for file in files)
+    sizes = (Folder(rows.sparkSession, unquote(file)).size() for file in files)
     return 0 < len(files) <= _FEW_FILES and sum(sizes) <= limit

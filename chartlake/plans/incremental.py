@@ -42,8 +42,7 @@ def refresh_counts(messages: DataFrame, warehouse: Warehouse) -> DataFrame:
     The counts are first rebuilt if anything else, such as a load, has changed a raw table since.
     """
     feed.create_tables(warehouse, COUNTED_TYPES)
-    raw_changed = max(warehouse.state(resource.table).last_change for resource in COUNTED_TYPES)
-    if not warehouse.exists(COUNTS) or warehouse.state(COUNTS).last_change < raw_changed:
+    if not warehouse.is_current(COUNTS, *[resource.table for resource in COUNTED_TYPES]):
         rebuild_counts(warehouse)
     relevant = feed.messages_of(messages, COUNTED_TYPES)
     with Scratch(warehouse.spark) as scratch:

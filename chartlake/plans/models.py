@@ -18,6 +18,7 @@ from chartlake.operators.frames import literal_frame, union_all
 from chartlake.plans import marts, staging
 from chartlake.resources import (
     CLINICAL_TYPES,
+    EVENT_TYPES,
     IMMUNIZATION,
     OBSERVATION,
     PATIENT,
@@ -97,17 +98,23 @@ def build_models(
     warehouse: Warehouse,
     prefix: str = DEFAULT_PREFIX,
     plain_names: bool = False,
+    store_staging: bool = False,
 ) -> Models:
     """Build all models, layer by layer, on the raw tables of ``source``.
 
     The marts' rows are kept in ``warehouse``, which may be the source itself. They are committed
-    together, with a note of the raw files they were built from.
+    together, with a note of the files they were built from.
+
+    ``store_staging`` also writes out the staging models of the events. That doubles their storage,
+    and spares later queries on the warehouse from parsing them again.
     """
     models = Models(warehouse.spark, prefix)
-    inputs = {
-        "raw_files": {t.table: source.location(t.table) for t in CLINICAL_TYPES},
-        "plain_names": plain_names,
-    }
+    files = {resource.table: source.location(resource.table) for resource in CLINICAL_TYPES}
+    if store_staging:
+        typed = [(t.staging_model, staging.stage(source.read(t.table), t), ()) for t in EVENT_TYPES]
+        warehouse.commit(*warehouse.stage_all(*typed), operation="build")
+        files |= {name: warehouse.location(name) for name, _, _ in typed}
+    inputs = {"files": files, "plain_names": plain_names}
     _publish_raw_and_staging(models, warehouse, **inputs)
 
     built = [(name, mart.of(models.staging_model), ()) for name, mart in MARTS.items()]
@@ -127,15 +134,18 @@ def open_models(warehouse: Warehouse, prefix: str = DEFAULT_PREFIX) -> Models:
 
 
 def _publish_raw_and_staging(
-    models: Models, warehouse: Warehouse, raw_files: dict[str, str], plain_names: bool
+    models: Models, warehouse: Warehouse, files: dict[str, str], plain_names: bool
 ) -> None:
     for layer in dict.fromkeys(LAYER_OF.values()):
         home = _quoted(f"{warehouse.root}/_catalog/{layer}")
         models.spark.sql(f"CREATE DATABASE IF NOT EXISTS {models.prefix}_{layer} LOCATION {home}")
     for resource in CLINICAL_TYPES:
         raw, view = models.qualified(resource.table), models.qualified(resource.staging_model)
-        _point_table_at(models.spark, raw, resource.schema, raw_files[resource.table])
-        definition = staging.view_sql(raw, resource, plain_names)
+        _point_table_at(models.spark, raw, resource.schema, files[resource.table])
+        if stored := files.get(resource.staging_model):
+            definition = f"SELECT * FROM parquet.`{stored.replace('`', '``')}`"
+        else:
+            definition = staging.view_sql(raw, resource, plain_names)
         models.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {definition}")
 
 

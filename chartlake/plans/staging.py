@@ -54,6 +54,8 @@ class TableSource(Protocol):
 
     def location(self, name: str) -> str: ...
 
+    def is_current(self, name: str, *inputs: str) -> bool: ...
+
 
 def columns_of(resource: ResourceType) -> list[str]:
     return [resource.key, *resource.extracted, *FIELDS[resource], "resource"]
@@ -90,6 +92,9 @@ class Staging:
         return cls(DataFolder(spark, data_dir))
 
     def model(self, resource: ResourceType) -> DataFrame:
+        """A type's model; read from the copy that a build stored, while that is current."""
+        if self.source.is_current(resource.staging_model, resource.table):
+            return self.source.read(resource.staging_model)
         return stage(self.source.read(resource.table), resource)
 
     @property

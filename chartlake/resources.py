@@ -34,6 +34,11 @@ class ResourceType:
     def key(self) -> str:
         return f"{self.source}_id"
 
+    @property
+    def sort_column(self) -> str:
+        """The order within a loaded file, by which filters on this column skip most of it."""
+        return "code" if "code" in self.extracted else self.key
+
     @property
     def columns(self) -> list[str]:
         return [self.key, *self.extracted, "resource"]

@@ -7,8 +7,6 @@ REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 # Applied to any session that has not made its own choice.
 PREFERRED_SETTINGS = {
-    # A load sends each line to one of three folders, which then needs no sort.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Streams remember every message id they have seen, which outgrows the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

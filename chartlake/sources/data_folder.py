@@ -48,6 +48,9 @@ class DataFolder:
             return self._loaded.read(name)
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name))
 
+    def is_current(self, name: str, *inputs: str) -> bool:
+        return self._loaded.is_current(name, *inputs)
+
     def location(self, name: str) -> str:
         """A plain Parquet file or folder with exactly the table's rows."""
         if not self._loaded.exists(name):

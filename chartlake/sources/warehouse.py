@@ -119,6 +119,12 @@ class Warehouse:
             raise MissingInput(f"there is no table {name} in {self.root}")
         return self._tables[name]
 
+    def is_current(self, name: str, *inputs: str) -> bool:
+        """Whether a table exists, and none of the tables it is derived from has changed since."""
+        if not all(map(self.exists, [name, *inputs])):
+            return False
+        return all(self.state(i).last_change <= self.state(name).last_change for i in inputs)
+
     def read(self, name: str, key_filter: KeyFilter | None = None) -> DataFrame:
         """A table's rows. ``key_filter`` drops rows by key before the changes are joined in."""
         return self._rows(self.state(name), key_filter)

@@ -21,7 +21,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
-            "spark.checkpoint.dir": str(home / "shared"),
+            "spark.checkpoint.dir": str(home / "shared folder"),
             "spark.sql.warehouse.dir": str(home / "catalog"),
         },
     )
@@ -59,7 +59,7 @@ def set_conf(spark):
 
 @pytest.fixture(scope="session")
 def awkward_data(spark, tmp_path_factory) -> str:
-    return write_awkward_folder(tmp_path_factory.mktemp("awkward"))
+    return write_awkward_folder(tmp_path_factory.mktemp("awkward") / "with space")
 
 
 @pytest.fixture(scope="session")
