@@ -7,7 +7,7 @@ new, and can simply be run again.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,11 +59,13 @@ def load_lines(
     types: Sequence[ResourceType] = CLINICAL_TYPES,
     strict: bool = False,
     load_id: str | None = None,
+    before_commit: Callable[[Staged], None] | None = None,
 ) -> None:
     """Replace the raw tables of ``types``, in that order, with their accepted lines.
 
     A ``strict`` load quarantines nothing: it raises ``LoadRejected`` at the first table that has
     a rejected line. A load restarted with the same ``load_id`` skips the tables it has committed.
+    ``before_commit`` is shown each table's written rows, and may raise to keep them unpublished.
     """
     load_id = load_id or uuid.uuid4().hex
     pending = _tables_to_load(warehouse, types, load_id)
@@ -79,6 +81,8 @@ def load_lines(
             return _stage_lines(_of_type(screened, resource), resource, warehouse, load_id)
 
         for writes in run_jobs(warehouse.spark, stage, loadable):
+            if before_commit:
+                before_commit(writes[0])
             warehouse.commit(*writes, operation="load", marks={writes[0].table: load_id})
     if refused:
         raise LoadRejected(refused.table, fatal[refused.name])

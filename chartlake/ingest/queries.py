@@ -6,7 +6,7 @@ only read.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartlake.ingest import feed, inspection, load, screening
+from chartlake.ingest import feed, inspection, load, recovery, screening
 from chartlake.resources import IMMUNIZATION, OBSERVATION, PATIENT, REPORT, ResourceType
 from chartlake.sources.data_folder import DataFolder
 from chartlake.sources.export import read_export, restore_export
@@ -40,6 +40,13 @@ def load_diagnostic_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_table(spark, data_dir, REPORT)
 
 
+def load_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop and restart a load into copies of the raw tables, and show what readers see."""
+    data = DataFolder(spark, data_dir)
+    warehouse = data.clone_into(Warehouse.in_shared_folder(spark))
+    return recovery.rehearse_restart(data.read("export_lines"), warehouse)
+
+
 def quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every line that would abort a strict load to a quarantine table, with its reason."""
     lines = DataFolder(spark, data_dir).read("export_lines")

@@ -121,11 +121,12 @@ def restore_export(lines: DataFrame, path: str) -> str:
     ordered = spread.sortWithinPartitions("file_name", "line_id").select("file_name", "line")
     ordered.write.partitionBy("file_name").text(str(path), compression="none", lineSep="\n")
 
-    folder = Folder(lines.sparkSession, path)
+    folder, whole_files = Folder(lines.sparkSession, path), {}
     for entry in folder.names():
         name = entry.removeprefix(_IN_PARTS)
         if _PLAIN_NAME.fullmatch(name) and len(parts := folder.names(entry)) == 1:
-            folder.rename(f"{entry}/{parts[0]}", name)
+            whole_files[f"{entry}/{parts[0]}"] = name
+    folder.rename_all(whole_files)
     return folder.path
 
 
@@ -142,6 +143,5 @@ def write_chunks(resources: DataFrame, type_name: str, path: str) -> None:
     max_lines = setting(resources.sparkSession, MAX_LINES_PER_FILE)
     writer = resources.select(line.alias("line")).write.option("maxRecordsPerFile", max_lines)
     writer.text(f"{folder.path}/{unnamed}", compression="none", lineSep="\n")
-    parts = [name for name in folder.names(unnamed) if name.startswith("part-")]
-    for chunk, part in enumerate(parts):
-        folder.rename(f"{unnamed}/{part}", f"{type_name}.{chunk:03d}.ndjson")
+    parts = [f"{unnamed}/{name}" for name in folder.names(unnamed) if name.startswith("part-")]
+    folder.rename_all({part: f"{type_name}.{chunk:03d}.ndjson" for chunk, part in enumerate(parts)})

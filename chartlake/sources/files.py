@@ -3,8 +3,13 @@
 They go through Hadoop's file system API, so they work wherever Spark can read and write.
 """
 
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import SparkSession
 
+_CONCURRENT_RENAMES = 32
+
 
 class Folder:
     """A folder on any Hadoop-compatible file system. Names are relative to it."""
@@ -53,3 +58,8 @@ class Folder:
             raise FileExistsError(f"{self.path}/{new_name} already exists")
         if not self._fs.rename(self._resolve(name), self._resolve(new_name)):
             raise OSError(f"could not rename {name} to {new_name} in {self.path}")
+
+    def rename_all(self, new_names: Mapping[str, str]) -> None:
+        """Rename many entries side by side, since each takes a call to the file system."""
+        with ThreadPoolExecutor(_CONCURRENT_RENAMES) as pool:
+            list(pool.map(self.rename, new_names, new_names.values()))

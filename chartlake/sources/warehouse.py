@@ -225,7 +225,7 @@ class Warehouse:
         files = self._scan(table.columns.add(DELETED, "boolean"), table.changes)
         latest = changes = narrowed(files.withColumn("_path", F.col("_metadata.file_path")))
         if len(table.changes) > 1:
-            # Folder names start with their commit's number, so later changes have greater paths.
+            # Folder names start with a commit number, so later changes have greater paths.
             latest = first_per_key(changes, table.key, [F.desc("_path")])
         untouched = base.join(changes, table.key, "left_anti")
         return latest.where(f"{DELETED} IS NOT TRUE").drop(DELETED, "_path").unionByName(untouched)

@@ -25,9 +25,11 @@ def start_stream(
     With an interval such as ``every="1 minute"`` the stream runs until it is stopped. Without
     one it works off what has arrived and then ends, as a scheduled job would.
     """
-    mark = f"stream/{name}"
 
     def commit_batch(batch: DataFrame, number: int) -> None:
+        # A stream whose checkpoint was lost counts from 0 again, under a new id.
+        stream_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        mark = f"stream/{name}/{stream_id}"
         warehouse.refresh()
         if number <= warehouse.marks.get(mark, -1):
             # Stateful operators save their state only when their output is consumed.

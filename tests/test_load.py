@@ -83,17 +83,16 @@ def test_a_strict_load_stops_at_the_first_table_with_a_bad_line(spark, stocked,
     assert [ids_in(stocked, t) for t in CLINICAL_TYPES] == [["new"], ["old"], ["old"], ["old"]]
 
 
-def test_a_stopped_load_shows_whole_tables_and_resumes(spark, stocked, monkeypatch):
-    lines, commit = export_lines(spark, **one_of_each("new")), stocked.commit
+def test_a_stopped_load_shows_whole_tables_and_resumes(spark, stocked):
+    lines = export_lines(spark, **one_of_each("new"))
 
-    def stop_at_observations(*writes, **details):
-        if writes[0].table == OBSERVATION.table:
+    def stop_at_observations(write):
+        if write.table == OBSERVATION.table:
+            assert rows_of(stocked.preview(write), "observation_id") == [("new",)]
             raise InterruptedError
-        commit(*writes, **details)
 
-    monkeypatch.setattr(stocked, "commit", stop_at_observations)
     with pytest.raises(InterruptedError):
-        load.load_lines(lines, stocked, load_id="nightly")
+        load.load_lines(lines, stocked, load_id="nightly", before_commit=stop_at_observations)
     assert [ids_in(stocked, t) for t in CLINICAL_TYPES] == [["new"], ["new"], ["old"], ["old"]]
 
     restarted = Warehouse(spark, stocked.root)

@@ -14,6 +14,7 @@ from chartlake.sources.warehouse import Warehouse
 from chartlake.streaming import landing, live_marts, monitors, queries
 from tests.support.records import (
     delete,
+    immunization,
     observation,
     patient,
     report,
@@ -96,6 +97,16 @@ def test_overlapping_arrivals_with_stops_give_the_batch_result(
     assert_equals_statement(result, statement_for(getattr(queries, name)), awkward_data)
 
 
+def test_a_stream_that_lost_its_checkpoint_misses_and_doubles_nothing(spark, warehouse, tmp_path):
+    for number, owner in enumerate("ab"):
+        dose = upsert(number, immunization(owner, owner, display="Flu"))
+        write_table(tmp_path / "inbox" / f"{number}.parquet", "resource_feed", [dose])
+        stream = stream_table(spark, "resource_feed", str(tmp_path / "inbox"))
+        live_marts.start_vaccine_counts(stream, warehouse).awaitTermination()
+        warehouse.folder.rename("_streams", f"_lost_{number}")
+    assert rows_of(warehouse.read(live_marts.VACCINE_COUNTS)) == [("Flu", 2, 2)]
+
+
 def test_an_earlier_chunk_displaces_a_later_one_that_arrived_first(warehouse, tmp_path):
     arrivals = {
         "Patient.002.ndjson": [patient("a"), patient("b"), "{cut"],
