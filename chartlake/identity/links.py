@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from chartlake.functions.documents import extract, items, text_at
 from chartlake.functions.references import referenced_id
 from chartlake.operators.graphs import connected_components, follow_to_roots, known_parents
+from chartlake.operators.groups import with_group_aggregates
 from chartlake.operators.joins import join_lookup
 from chartlake.plans.events import with_event_counts
 from chartlake.sources.scratch import Scratch, materialize
@@ -68,10 +69,5 @@ def _shared_identifiers(patients: DataFrame, scratch: Scratch) -> DataFrame:
         .select("patient_id", *[text_at("identifier", part).alias(part) for part in _IDENTIFIER])
         .where("system != '' AND value != ''")
     )
-    shared = (
-        held.groupBy(*_IDENTIFIER)
-        .agg(F.min("patient_id").alias("b"), F.count("*").alias("holders"))
-        .where("holders > 1")
-    )
-    joined = join_lookup(held, shared, _IDENTIFIER, spread_by="patient_id")
-    return joined.selectExpr("patient_id AS a", "b")
+    linked = with_group_aggregates(held, _IDENTIFIER, b=F.min("patient_id"))
+    return linked.selectExpr("patient_id AS a", "b")

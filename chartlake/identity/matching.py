@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from chartlake.functions.documents import date, extract, items, text, text_at
 from chartlake.functions.times import written_day
 from chartlake.operators.frames import on_all_cores
+from chartlake.operators.groups import with_group_aggregates
 from chartlake.operators.joins import join_lookup
 from chartlake.sources.scratch import materialize
 
@@ -121,9 +122,8 @@ def _alike_in_fields(spellings: DataFrame) -> DataFrame:
         for rule, (can_anchor, fields) in enumerate(anchor_and_fields)
     ]
     members = spellings.select("patient_id", F.inline(F.array(blocks))).where("block IS NOT NULL")
-    anchors = members.where("can_anchor").groupBy("block").agg(F.min("patient_id").alias("anchor"))
-    joined = join_lookup(members, anchors, ["block"], spread_by="patient_id")
-    return joined.select("patient_id", "anchor")
+    anchor = F.min(F.when(F.col("can_anchor"), F.col("patient_id")))
+    return with_group_aggregates(members, ["block"], anchor=anchor).select("patient_id", "anchor")
 
 
 def _alike_but_for_a_slip(spellings: DataFrame) -> DataFrame:

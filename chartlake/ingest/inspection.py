@@ -9,7 +9,8 @@ from chartlake.functions import documents
 from chartlake.functions.documents import extract, fingerprint, is_object, non_empty, text
 from chartlake.ingest.screening import RESOURCE_KEY, classify_lines, is_blank
 from chartlake.operators.frames import on_all_cores, union_all
-from chartlake.operators.joins import KeySet, join_lookup
+from chartlake.operators.groups import with_group_aggregates
+from chartlake.operators.joins import KeySet
 from chartlake.resources import ResourceType
 from chartlake.sources.export import lines_of
 from chartlake.sources.scratch import materialize
@@ -39,8 +40,8 @@ def repeated_ids(lines: DataFrame) -> DataFrame:
     """
     parsed = extract(lines_of(lines), "line", resource_id=non_empty("id"))
     ids = materialize(parsed.where("resource_id IS NOT NULL").select("line_id", *RESOURCE_KEY))
-    repeated = ids.groupBy(*RESOURCE_KEY).count().where("count > 1")
-    copies = materialize(join_lookup(ids, repeated, RESOURCE_KEY, "semi", spread_by="line_id"))
+    counted = with_group_aggregates(ids, RESOURCE_KEY, lines=F.count("*"))
+    copies = materialize(counted.where("lines > 1"))
     return (
         KeySet(copies, ["line_id"])
         .prefilter(lines)

@@ -13,7 +13,7 @@ from chartlake.functions.clinical import (
 from chartlake.functions.documents import with_fields
 from chartlake.functions.times import DAYS_PER_YEAR, newest_first
 from chartlake.learning.features import age_on, assemble, is_female, is_held_out
-from chartlake.operators.joins import join_lookup
+from chartlake.operators.groups import with_group_aggregates
 from chartlake.plans.reports import by_patient_day
 from chartlake.sources.scratch import materialize
 
@@ -37,9 +37,8 @@ def cholesterol_examples(patients: DataFrame, observations: DataFrame) -> DataFr
         )
     )
     latest = F.min(F.struct(newest_first("effective_at"), "observation_id", "day", "value"))
-    targets = readings.groupBy("patient_id").agg(latest.alias("target"))
     history = (
-        join_lookup(readings, targets, ["patient_id"], spread_by="observation_id")
+        with_group_aggregates(readings, ["patient_id"], target=latest)
         .where("day < target.day")
         .groupBy("patient_id", "target")
         .agg(

@@ -8,6 +8,7 @@ one pass at most.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartlake.operators.groups import with_group_aggregates
 from chartlake.operators.joins import join_lookup
 from chartlake.sources.scratch import Scratch, materialize
 
@@ -93,20 +94,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return materialize(graph.selectExpr("high AS node", "low AS component"))
 
 
-def _smallest_neighbours(graph: DataFrame) -> DataFrame:
-    return graph.groupBy("high").agg(F.min("low").alias("smallest"))
-
-
 def _large_star(graph: DataFrame) -> DataFrame:
     """Every node hands its larger neighbours over to its smallest neighbour."""
-    smallest = _smallest_neighbours(graph).withColumnRenamed("high", "low")
+    smallest = graph.groupBy("high").agg(F.min("low")).toDF("low", "smallest")
     joined = join_lookup(graph, smallest, ["low"], "left", spread_by="high")
     return joined.select("high", F.coalesce("smallest", "low").alias("low"))
 
 
 def _small_star(graph: DataFrame) -> DataFrame:
     """Every node links itself and its other smaller neighbours to the smallest of them."""
-    joined = join_lookup(graph, _smallest_neighbours(graph), ["high"], spread_by="low")
+    joined = with_group_aggregates(graph, ["high"], smallest=F.min("low"))
     return joined.selectExpr("if(low = smallest, high, low) AS high", "smallest AS low").distinct()
 
 

@@ -11,6 +11,7 @@ from chartlake.functions.documents import extract, instant, text
 from chartlake.functions.references import event_patient
 from chartlake.functions.times import to_instant, utc_day, utc_month
 from chartlake.operators.frames import computed_once, union_all
+from chartlake.operators.groups import with_group_aggregates
 from chartlake.operators.joins import join_lookup
 from chartlake.operators.numbering import number_rows
 from chartlake.resources import EVENT_TYPES, ResourceType
@@ -167,12 +168,11 @@ def double_entries(events: DataFrame) -> DataFrame:
     """Events with the table, patient, code and instant of one that has a smaller id."""
     entry = ["table_name", "patient_id", "code", "event_at"]
     comparable = computed_once(events.where("patient_id != ''").select("resource_id", *entry))
-    entries = materialize(comparable.dropna())
-    repeated = (
-        entries.groupBy(*entry)
-        .agg(F.min("resource_id").alias("kept_id"), F.count("*").alias("group_size"))
-        .where("group_size > 1")
+    members = with_group_aggregates(
+        materialize(comparable.dropna()),
+        entry,
+        kept_id=F.min("resource_id"),
+        group_size=F.count("*"),
     )
-    members = join_lookup(entries, repeated, entry, spread_by="resource_id")
     copies = members.where("resource_id != kept_id")
     return copies.select("table_name", "resource_id", "kept_id", "group_size")

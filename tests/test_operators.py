@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from chartlake.operators import graphs
 from chartlake.operators.frames import literal_frame
+from chartlake.operators.groups import with_group_aggregates
 from chartlake.operators.hot_keys import find_hot_keys
 from chartlake.operators.joins import KeySet, join_lookup
 from chartlake.operators.numbering import number_rows
@@ -48,6 +49,15 @@ def test_a_lookup_join_equals_a_plain_join_and_spreads_hot_keys(skewed, how):
     assert largest_task_share(joined) < 0.12
 
 
+def test_group_aggregates_equal_a_window_and_spread_hot_groups(skewed):
+    rows = skewed.repartition(32, "id")
+    found = with_group_aggregates(rows, ["key"], first=F.min("id"), size=F.count("*"))
+    window = Window.partitionBy("key")
+    plain = rows.select("*", F.min("id").over(window), F.count("*").over(window))
+    assert rows_of(found) == rows_of(plain)
+    assert largest_task_share(found) < 0.12
+
+
 @pytest.mark.parametrize("group", [["key"], []])
 def test_numbering_equals_a_window_and_spreads_hot_groups(skewed, group):
     order = [F.asc_nulls_last("time"), F.desc("id")]
