@@ -18,17 +18,21 @@ _MAX_HOT_KEYS = 10_000
 # The sample shows about this many rows of the smallest hot key, which measures it to within 5%.
 _SAMPLED_ROWS = 500
 
+# Pieces are hashed to partitions and collide there; more and smaller ones even that out.
+_PIECES_PER_TASK = 4
+
 # A few files that together are about as large as one hot key's narrow rows are not worth sampling.
 _FEW_FILES = 16
-_STORED_ROW_BYTES = 160
+_STORED_ROW_BYTES = 30
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """``matches`` is true for rows with a hot key; the hottest fills ``tasks`` tasks."""
+    """``matches`` is true for rows with a hot key. The counts say how finely to cut those rows."""
 
     matches: Column
-    tasks: int
+    pieces_of_largest: int
+    pieces_of_all: int
 
 
 def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys | None:
@@ -47,7 +51,11 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys | None:
     if not hot:
         return None
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return HotKeys(hashed.isin(*hot), min(partitions, math.ceil(max(hot.values()) / per_task)))
+
+    def pieces(sampled_rows: int) -> int:
+        return _PIECES_PER_TASK * min(partitions, math.ceil(sampled_rows / per_task))
+
+    return HotKeys(hashed.isin(*hot), pieces(max(hot.values())), pieces(sum(hot.values())))
 
 
 def _reads_at_most(rows: DataFrame, limit: int) -> bool:

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from chartlake.operators.hot_keys import find_hot_keys
 from chartlake.session import MAX_BROADCAST_KEYS, setting
 
-# Salts are hashed to partitions and collide there; more and smaller ones even that out.
-_SALTS_PER_TASK = 4
-
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner", *, spread_by: str
@@ -24,7 +21,7 @@ def join_lookup(
     hot = find_hot_keys(rows, key)
     if not hot:
         return rows.join(lookup, list(key), how)
-    salts = F.when(hot.matches, hot.tasks * _SALTS_PER_TASK).otherwise(1)
+    salts = F.when(hot.matches, hot.pieces_of_largest).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*key, "_salt"], how).drop("_salt")

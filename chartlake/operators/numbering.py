@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.functions.numbers import or_zero
-from chartlake.operators.hot_keys import find_hot_keys
+from chartlake.operators.hot_keys import HotKeys, find_hot_keys
 from chartlake.sources.scratch import materialize
 
 
@@ -26,7 +26,7 @@ def number_rows(
     carried = F.struct(*lagged) if lagged else F.lit(0)
     stored = materialize(rows).withColumn("_group", F.struct(*group) if group else F.lit(0))
     if hot := find_hot_keys(stored, ["_group"]):
-        numbered = _number_in_slices(stored, hot.matches, order, carried)
+        numbered = _number_in_slices(stored, hot, order, carried)
     else:
         numbered = _number_within(stored, ["_group"], order, carried)
     added = ["position", "group_size", "previous"] if lagged else ["position", "group_size"]
@@ -48,18 +48,18 @@ def _number_within(
 
 
 def _number_in_slices(
-    rows: DataFrame, is_hot: Column, order: Sequence[Column | str], carried: Column
+    rows: DataFrame, hot: HotKeys, order: Sequence[Column | str], carried: Column
 ) -> DataFrame:
-    whole = rows.where(~is_hot).withColumn("_slice", F.lit(0))
+    whole = rows.where(~hot.matches).withColumn("_slice", F.lit(0))
     # Range bounds come from a sample, so the slices are written down before they are used twice.
     sliced = materialize(
-        rows.where(is_hot)
-        .repartitionByRange("_group", *order)
+        rows.where(hot.matches)
+        .repartitionByRange(hot.pieces_of_all, "_group", *order)
         .sortWithinPartitions("_group", *order)
         .withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
 
-    # One row per slice: no more than the hot groups plus the shuffle partitions.
+    # One row per slice: no more than the hot groups plus the pieces.
     earlier = Window.partitionBy("_group").orderBy("_slice")
     slices = (
         sliced.groupBy("_group", "_slice")

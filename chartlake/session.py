@@ -26,7 +26,13 @@ STARTUP_SETTINGS = {
 HOT_KEY_ROWS = "spark.chartlake.hotKeyRows"
 MAX_BROADCAST_KEYS = "spark.chartlake.maxBroadcastKeys"
 MAX_LINES_PER_FILE = "spark.chartlake.maxLinesPerFile"
-_DEFAULTS = {HOT_KEY_ROWS: 50_000, MAX_BROADCAST_KEYS: 2_000_000, MAX_LINES_PER_FILE: 250_000}
+BATCH_BYTES_PER_CORE = "spark.chartlake.batchBytesPerCore"
+_DEFAULTS = {
+    HOT_KEY_ROWS: 50_000,
+    MAX_BROADCAST_KEYS: 2_000_000,
+    MAX_LINES_PER_FILE: 250_000,
+    BATCH_BYTES_PER_CORE: 1024**3,
+}
 
 
 def setting(spark: SparkSession, name: str) -> int:
@@ -34,6 +40,11 @@ def setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
 
 
+def micro_batch_bytes(spark: SparkSession) -> int:
+    """The limit for one micro-batch. It is large because each batch scans stored tables."""
+    return setting(spark, BATCH_BYTES_PER_CORE) * spark.sparkContext.defaultParallelism
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings the library depends on to a session that was built elsewhere."""
     for name, value in (REQUIRED_SETTINGS | PREFERRED_SETTINGS).items():

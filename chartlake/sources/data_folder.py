@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.resources import CLINICAL_TYPES, ResourceType
+from chartlake.session import micro_batch_bytes
 from chartlake.sources.export import restore_export
 from chartlake.sources.scratch import Scratch, fresh_path
 from chartlake.sources.warehouse import Staged, Warehouse
@@ -22,13 +23,11 @@ SCHEMAS = {
     "clinical_ranges": "code string, unit string, low double, high double",
 }
 
-MICRO_BATCH_BYTES = 16 * 1024**3
-
 
 def stream_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Parquet files in the layout of the named table as they arrive, in bounded micro-batches."""
     reader = spark.readStream.schema(SCHEMAS[name])
-    return reader.option("maxBytesPerTrigger", MICRO_BATCH_BYTES).parquet(path)
+    return reader.option("maxBytesPerTrigger", micro_batch_bytes(spark)).parquet(path)
 
 
 class DataFolder:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from chartlake.errors import MissingInput
 from chartlake.operators.frames import computed_once, empty_frame
 from chartlake.resources import CLINICAL_TYPES, ResourceType
-from chartlake.session import MAX_LINES_PER_FILE, setting
+from chartlake.session import MAX_LINES_PER_FILE, micro_batch_bytes, setting
 from chartlake.sources.files import Folder
 
 _CHUNK_FILE = r"^([A-Za-z]+)\.([0-9]+)\.ndjson\z"
@@ -72,9 +72,9 @@ def read_export(
     return with_positions(_with_origin(text))
 
 
-def stream_export(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
+def stream_export(spark: SparkSession, path: str) -> DataFrame:
     """The text of NDJSON files as they arrive. ``with_positions`` turns a batch into lines."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.option("maxBytesPerTrigger", micro_batch_bytes(spark))
     return _with_origin(reader.text(str(path), lineSep="\n", pathGlobFilter="*.ndjson"))
 
 

@@ -1,6 +1,7 @@
 """The commands, from files to printed answers and exit statuses."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -105,9 +106,10 @@ def test_messages_are_applied_in_a_batch_and_as_a_stream(command, warehouse, tmp
     assert rows_of(warehouse.read("daily_vital_signs"), "on_time", "late") == [(1, 0)]
 
 
-def test_every_query_is_listed_with_its_purpose(command):
+def test_every_query_is_listed_and_documented_with_its_purpose(command):
     listed = dict(line.split(": ", 1) for line in command("list").splitlines())
     assert listed.keys() == all_queries().keys()
-    assert all(purpose.endswith(".") for purpose in listed.values())
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name, text in listed.items() if f"`{name}` | {text}" not in catalogue] == []
     with pytest.raises(SystemExit):
         main(["query", "no_such_query", "anywhere"])

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from chartlake.crosscheck import statement_for
 from chartlake.ingest.feed import fed_resources
+from chartlake.session import BATCH_BYTES_PER_CORE
 from chartlake.sources.data_folder import DataFolder, stream_table
 from chartlake.sources.warehouse import Warehouse
 from chartlake.streaming import landing, live_marts, monitors, queries
@@ -97,6 +98,21 @@ def test_overlapping_arrivals_with_stops_give_the_batch_result(
     assert_equals_statement(result, statement_for(getattr(queries, name)), awkward_data)
 
 
+def test_a_backlog_in_many_micro_batches_gives_the_batch_result(
+    spark, set_conf, warehouse, awkward_data, tmp_path
+):
+    set_conf(BATCH_BYTES_PER_CORE, 1)
+    messages = DataFolder(spark, awkward_data).read("resource_feed")
+    messages.repartition(10).write.parquet(str(tmp_path / "resource_feed.parquet"))
+    backlog = DataFolder(spark, str(tmp_path)).stream("resource_feed")
+    live_marts.start_vaccine_counts(backlog, warehouse).awaitTermination()
+
+    operations = [commit["operation"] for commit in warehouse.history()]
+    assert (operations.count("vaccine_counts"), "compact" in operations) == (10, True)
+    result = warehouse.read(live_marts.VACCINE_COUNTS).toArrow()
+    assert_equals_statement(result, statement_for(queries.stream_vaccine_counts), awkward_data)
+
+
 def test_a_stream_that_lost_its_checkpoint_misses_and_doubles_nothing(spark, warehouse, tmp_path):
     for number, owner in enumerate("ab"):
         dose = upsert(number, immunization(owner, owner, display="Flu"))
