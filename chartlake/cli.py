@@ -18,9 +18,10 @@ from chartlake.plans import answers, direct, lineage, marts, models
 from chartlake.plans.staging import Staging
 from chartlake.quality import checks, keys
 from chartlake.registry import all_queries
+from chartlake.resources import CLINICAL_TYPES, LOCATION
 from chartlake.session import get_session
 from chartlake.sources.data_folder import SCHEMAS, DataFolder, stream_table
-from chartlake.sources.export import read_clinical_export
+from chartlake.sources.export import archive_lines, read_export
 from chartlake.sources.scratch import materialize
 from chartlake.sources.warehouse import Warehouse
 from chartlake.streaming import landing, live_marts, monitors
@@ -43,6 +44,7 @@ _ARGUMENTS = {
     "job": {"choices": [*_FEED_STREAMS, "range_alerts", "export_files"]},
     "source": {"help": "folder in which Parquet messages, or NDJSON files, arrive"},
     "--strict": {"action": "store_true", "help": "fail on bad input instead of passing over it"},
+    "--locations": {"action": "store_true", "help": "also load the care sites"},
     "--load-id": {"help": "a load restarted under its id skips the tables it has finished"},
     "--prefix": {"default": models.DEFAULT_PREFIX, "help": "start of the models' database names"},
     "--plain-names": {"action": "store_true", "help": "patients' names without JSON quotes"},
@@ -56,17 +58,25 @@ _ARGUMENTS = {
 
 def load_tables(spark: SparkSession, args: Namespace) -> None:
     """Replace the four raw tables with an export, and account for every line."""
-    warehouse = load.load_export(spark, args.export, args.warehouse, args.strict, args.load_id)
-    load.load_summary(warehouse).show(truncate=False)
+    types = (*CLINICAL_TYPES, LOCATION) if args.locations else CLINICAL_TYPES
+    loaded = load.load_export(spark, args.export, args.warehouse, types, args.strict, args.load_id)
+    load.load_summary(loaded, types).show(truncate=False)
 
 
 def upsert_tables(spark: SparkSession, args: Namespace) -> None:
     """Merge an export into the raw tables by id and version."""
-    warehouse, lines = Warehouse(spark, args.warehouse), read_clinical_export(spark, args.export)
+    warehouse = Warehouse(spark, args.warehouse)
+    lines = read_export(spark, args.export, CLINICAL_TYPES)
     load_id = load.upsert_lines(lines, warehouse, load_id=args.load_id)
     load.upsert_summary(warehouse, load_id).show(truncate=False)
 
 
+def archive(spark: SparkSession, args: Namespace) -> None:
+    """Keep an export's lines as the table export_lines, for the queries that examine exports."""
+    lines = archive_lines(read_export(spark, args.export))
+    Warehouse(spark, args.warehouse).replace("export_lines", lines)
+
+
 def apply_messages(spark: SparkSession, args: Namespace) -> None:
     """Apply a batch of change messages to the raw tables."""
     messages = spark.read.schema(SCHEMAS["resource_feed"]).parquet(args.messages)
@@ -114,7 +124,7 @@ def check_models(spark: SparkSession, args: Namespace) -> None:
 
 def check_export(spark: SparkSession, args: Namespace) -> None:
     """Run the same key tests on an export, before it is loaded."""
-    _report_tests(keys.check_export_keys(read_clinical_export(spark, args.export)))
+    _report_tests(keys.check_export_keys(read_export(spark, args.export, CLINICAL_TYPES)))
 
 
 def run_all(spark: SparkSession, args: Namespace) -> None:
@@ -131,7 +141,7 @@ def answer(spark: SparkSession, args: Namespace) -> None:
 
 def facts(spark: SparkSession, args: Namespace) -> None:
     """State two facts about each patient of an export."""
-    resources = direct.exported_resources(read_clinical_export(spark, args.export))
+    resources = direct.exported_resources(read_export(spark, args.export, CLINICAL_TYPES))
     _deliver(direct.patient_facts(resources, args.patient), args)
 
 
@@ -166,8 +176,9 @@ def status(spark: SparkSession, args: Namespace) -> None:
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
     "run": (run_all, "export warehouse --prefix --rows --output"),
     "answer": (answer, "export --rows --output"),
-    "load": (load_tables, "export warehouse --strict --load-id"),
+    "load": (load_tables, "export warehouse --strict --locations --load-id"),
     "upsert": (upsert_tables, "export warehouse --load-id"),
+    "archive": (archive, "export warehouse"),
     "apply": (apply_messages, "messages warehouse"),
     "stream": (run_stream, "job source warehouse --every"),
     "build": (build, "warehouse --prefix --strict --plain-names --store-staging"),

@@ -176,6 +176,7 @@ def fingerprint(source: str) -> Column:
     Printing a variant settles member order, white space, escapes and trailing zeros. Numbers
     written with an exponent come out as doubles (``100.0``, ``1.0E-7``) and are respelled in
     plain digits. This costs several times as much as parsing, so compare the texts first.
+    Text that cannot be parsed is digested as it is.
     """
     plain_digits = F.lit("0." + "#" * 340)
 
@@ -186,7 +187,8 @@ def fingerprint(source: str) -> Column:
     printed = F.to_json(_before_end_marker(source))
     tokens = F.transform(F.regexp_extract_all(printed, F.lit(_JSON_TOKEN), 0), respell)
     has_doubles = printed.rlike(r"(\.0|E-?\d+)[],}]")
-    return F.unhex(F.sha2(F.when(has_doubles, F.array_join(tokens, "")).otherwise(printed), 256))
+    respelled = F.when(has_doubles, F.array_join(tokens, ""))
+    return F.unhex(F.sha2(F.coalesce(respelled, printed, source), 256))
 
 
 def _before_end_marker(source: str) -> Column:

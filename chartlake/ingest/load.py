@@ -20,7 +20,7 @@ from chartlake.ingest.screening import OUTCOMES, REJECTED, rejected_lines, scree
 from chartlake.operators.frames import literal_frame, run_jobs, union_all
 from chartlake.operators.joins import KeySet
 from chartlake.resources import CLINICAL_TYPES, ResourceType
-from chartlake.sources.export import read_clinical_export
+from chartlake.sources.export import read_export
 from chartlake.sources.scratch import Scratch
 from chartlake.sources.warehouse import Staged, Warehouse
 
@@ -45,11 +45,16 @@ def keyed_rows(
 
 
 def load_export(
-    spark: SparkSession, export: str, target: str, strict: bool = False, load_id: str | None = None
+    spark: SparkSession,
+    export: str,
+    target: str,
+    types: Sequence[ResourceType] = CLINICAL_TYPES,
+    strict: bool = False,
+    load_id: str | None = None,
 ) -> Warehouse:
     """Replace the raw tables of the warehouse at ``target`` with the NDJSON folder ``export``."""
     warehouse = Warehouse(spark, target)
-    load_lines(read_clinical_export(spark, export), warehouse, strict=strict, load_id=load_id)
+    load_lines(read_export(spark, export, types), warehouse, types, strict, load_id)
     return warehouse
 
 
@@ -119,13 +124,16 @@ def upsert_lines(
 
 
 def outcome_counts(
-    warehouse: Warehouse, outcomes: Sequence[str], load_id: str | None = None
+    warehouse: Warehouse,
+    types: Sequence[ResourceType],
+    outcomes: Sequence[str],
+    load_id: str | None = None,
 ) -> DataFrame:
     """Per raw table: ``lines_read`` and the lines with each outcome, by default of all loads."""
-    audit = union_all(warehouse.read(audit_table(resource)) for resource in CLINICAL_TYPES)
+    audit = union_all(warehouse.read(audit_table(resource)) for resource in types)
     if load_id:
         audit = audit.where(F.col("load_id") == load_id)
-    names = [(resource.table,) for resource in CLINICAL_TYPES]
+    names = [(resource.table,) for resource in types]
     every_table = literal_frame(warehouse.spark, names, "table_name string")
     counts = [
         or_zero(F.sum(F.when(F.col("outcome") == outcome, F.col("lines")))).alias(outcome)
@@ -135,9 +143,9 @@ def outcome_counts(
     return per_table.agg(or_zero(F.sum("lines")).alias("lines_read"), *counts)
 
 
-def load_summary(warehouse: Warehouse) -> DataFrame:
+def load_summary(warehouse: Warehouse, types: Sequence[ResourceType] = CLINICAL_TYPES) -> DataFrame:
     """Account for every line of a full load: the classes add up to ``lines_read``."""
-    return outcome_counts(warehouse, OUTCOMES).withColumnRenamed("accepted", "loaded")
+    return outcome_counts(warehouse, types, OUTCOMES).withColumnRenamed("accepted", "loaded")
 
 
 def upsert_summary(warehouse: Warehouse, load_id: str) -> DataFrame:
@@ -151,7 +159,7 @@ def upsert_summary(warehouse: Warehouse, load_id: str) -> DataFrame:
     after = versions.groupBy("table_name").agg(
         F.count("*").alias("rows_after"), F.sum("version").alias("version_sum")
     )
-    actions = outcome_counts(warehouse, ["inserted", "updated", "ignored"], load_id)
+    actions = outcome_counts(warehouse, CLINICAL_TYPES, ["inserted", "updated", "ignored"], load_id)
     return actions.drop("lines_read").join(after, "table_name", "left").fillna(0)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from chartlake.functions.documents import Field, extract, is_object, non_empty, text
 from chartlake.operators.joins import join_lookup
-from chartlake.resources import CLINICAL_TYPES, PATIENT, ResourceType
+from chartlake.resources import CLINICAL_TYPES, EVENT_TYPES, ResourceType
 from chartlake.sources.export import lines_of
 from chartlake.sources.scratch import Scratch
 
@@ -52,7 +52,8 @@ def with_raw_columns(
 
 
 def lacks_reference() -> Column:
-    return (F.col("resource_type") != PATIENT.name) & F.col("patient_reference").isNull()
+    is_event = F.col("resource_type").isin([resource.name for resource in EVENT_TYPES])
+    return is_event & F.col("patient_reference").isNull()
 
 
 def is_blank() -> Column:

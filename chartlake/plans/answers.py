@@ -17,7 +17,8 @@ from chartlake.plans import direct, marts
 from chartlake.plans.models import DEFAULT_PREFIX, MARTS, build_models
 from chartlake.plans.staging import Staging
 from chartlake.quality.keys import check_staging_keys, require_passed
-from chartlake.sources.export import read_clinical_export
+from chartlake.resources import CLINICAL_TYPES
+from chartlake.sources.export import read_export
 from chartlake.sources.scratch import materialize
 from chartlake.sources.warehouse import Warehouse
 
@@ -76,7 +77,7 @@ def answers_from_marts(read_mart: Callable[[str], DataFrame]) -> DataFrame:
 
 def answer_directly(spark: SparkSession, export: str) -> DirectAnswers:
     """Answer from the export's files alone, by the rules of ``direct``, in one pass over them."""
-    resources = materialize(direct.exported_resources(read_clinical_export(spark, export)))
+    resources = materialize(direct.exported_resources(read_export(spark, export, CLINICAL_TYPES)))
     malformed = resources.where("malformed").count()
     if malformed:
         log.warning("passed over %d malformed line(s) in %s", malformed, export)

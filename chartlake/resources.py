@@ -1,4 +1,4 @@
-"""The four clinical resource types and the raw tables that store them."""
+"""The resource types that have raw tables: the four clinical ones, and care sites."""
 
 from dataclasses import dataclass
 
@@ -68,6 +68,7 @@ REPORT = ResourceType(
     {"patient_reference": "subject.reference", "code": CODE_PATH},
     time_path="effectiveDateTime",
 )
+LOCATION = ResourceType("Location", "location", {})
 
 EVENT_TYPES = (IMMUNIZATION, OBSERVATION, REPORT)
 CLINICAL_TYPES = (PATIENT, *EVENT_TYPES)

@@ -5,15 +5,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartlake.resources import CLINICAL_TYPES, ResourceType
+from chartlake.resources import CLINICAL_TYPES, LOCATION, ResourceType
 from chartlake.session import micro_batch_bytes
 from chartlake.sources.export import restore_export
 from chartlake.sources.scratch import Scratch, fresh_path
 from chartlake.sources.warehouse import Staged, Warehouse
 
 SCHEMAS = {
-    **{resource.table: resource.schema for resource in CLINICAL_TYPES},
-    "raw_location": "location_id string, resource string",
+    **{resource.table: resource.schema for resource in (*CLINICAL_TYPES, LOCATION)},
     "export_lines": "line_id bigint, file_name string, line string",
     "resource_feed": (
         "message_id bigint, sent_at timestamp, resource_type string, resource_id string, "
@@ -72,7 +71,8 @@ class DataFolder:
     def stream(self, name: str) -> DataFrame:
         """The table's files as a stream."""
         # Written as a glob, the path may name a single file as well as a folder of files.
-        return stream_table(self.spark, name, f"{self.path}/{{{name}.parquet}}")
+        parent, _, last = self.location(name).rpartition("/")
+        return stream_table(self.spark, name, f"{parent}/{{{last}}}")
 
     def clone_into(
         self, warehouse: Warehouse, types: Sequence[ResourceType] = CLINICAL_TYPES

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from chartlake.errors import MissingInput
 from chartlake.operators.frames import computed_once, empty_frame
+from chartlake.operators.numbering import number_rows
 from chartlake.resources import CLINICAL_TYPES, ResourceType
 from chartlake.session import MAX_LINES_PER_FILE, micro_batch_bytes, setting
 from chartlake.sources.files import Folder
@@ -45,13 +46,8 @@ def lines_of(lines: DataFrame, types: Iterable[ResourceType] = CLINICAL_TYPES) -
     return own.withColumn("resource_type", file_type())
 
 
-def read_clinical_export(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the four clinical types. An export's other files are not opened."""
-    return read_export(spark, path, [resource.name for resource in CLINICAL_TYPES])
-
-
 def read_export(
-    spark: SparkSession, path: str, type_names: Iterable[str] | None = None
+    spark: SparkSession, path: str, types: Iterable[ResourceType] | None = None
 ) -> DataFrame:
     """The lines of an export folder: of every file, or of the given types' chunk files.
 
@@ -62,8 +58,8 @@ def read_export(
     if not folder.exists():
         raise MissingInput(f"there is no export at {path}")
     wanted = r"[^._].*"
-    if type_names is not None:
-        wanted = rf"({_IN_PARTS})?({'|'.join(type_names)})\.[0-9]+\.ndjson"
+    if types is not None:
+        wanted = rf"({_IN_PARTS})?({'|'.join(t.name for t in types)})\.[0-9]+\.ndjson"
     paths = [f"{folder.path}/{name}" for name in folder.names() if re.fullmatch(wanted, name)]
     if not paths:
         return with_positions(empty_frame(spark, _TEXT_SCHEMA))
@@ -102,6 +98,12 @@ def _percent_decoded(text: Column) -> Column:
     return F.when(text.contains("%"), decoded).otherwise(text)
 
 
+def archive_lines(lines: DataFrame) -> DataFrame:
+    """Lines read from files, numbered from 1 by type, chunk and position, as ``export_lines``."""
+    numbered = number_rows(lines, [], [file_type(), "line_id"])
+    return numbered.select(F.col("position").alias("line_id"), "file_name", "line")
+
+
 def restore_export(lines: DataFrame, path: str) -> str:
     """Write archived lines back to a new folder, in order and under their file names.
 

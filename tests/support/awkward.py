@@ -33,6 +33,8 @@ READABLE_TIMES = [
     "2006-07-02",
     "1969-12-31T23:59:59.5Z",
     "1959-07-01T23:00:00-05:00",
+    "1582-10-10",
+    "9999-12-31T10:00:00Z",
 ]
 A_DAY_LATER = datetime(2024, 5, 3, 3, 30, tzinfo=UTC)
 UNREADABLE_TIMES = [
@@ -40,6 +42,7 @@ UNREADABLE_TIMES = [
     "unknown",
     "T10",
     "2023-02-29",
+    "0000",
     "2024-13",
     "2024-5-1",
     " 2024-05-01",
@@ -47,6 +50,7 @@ UNREADABLE_TIMES = [
     "2024-05-01 10:00:00",
     "2024-05-01T10:00",
     "2024-05-01T24:00:00Z",
+    "2024-05-01T23:59:60Z",
     "2024-05-01T10:00:00+0200",
 ]
 NO_OBJECTS = ["[]", "null", "7", '"text"', "<html>502</html>", "{'id': 'r1'}", '{"id": NaN}']

@@ -96,6 +96,25 @@ def test_bad_input_gives_a_failing_exit_status(command, warehouse, tmp_path):
     assert "no models" in command("sql", warehouse.root, "SELECT 1", status=1)
 
 
+def test_queries_on_loaded_care_sites_and_an_archived_export(spark, command, warehouse, tmp_path):
+    def query(name: str) -> list[tuple]:
+        command("query", name, warehouse.root, "--output", tmp_path / name)
+        return rows_of(spark.read.parquet(str(tmp_path / name)))
+
+    dose = immunization("i1", "a", location={"reference": "Location/clinic"})
+    files = {"Immunization.000.ndjson": [dose], "Location.000.ndjson": [{"id": "clinic"}]}
+    command("load", write_export(tmp_path / "old", files), warehouse.root, "--locations")
+    assert query("location_immunization_rollup") == [("clinic", "clinic", 0, 1, 1, 1)]
+
+    newer = write_export(tmp_path / "new", {"Patient.000.ndjson": [patient("a")]})
+    command("archive", newer, warehouse.root)
+    assert query("export_diff") == [
+        ("raw_immunization", "i1", "removed", None),
+        ("raw_patient", "a", "added", 1),
+    ]
+    assert query("stream_export_files") == [("Patient", "a", 1, "Patient.000.ndjson", None)]
+
+
 def test_messages_are_applied_in_a_batch_and_as_a_stream(command, warehouse, tmp_path):
     messages = tmp_path / "messages"
     write_table(messages / "1.parquet", "resource_feed", [upsert(1, vital_sign("o1", "a"))])

@@ -139,6 +139,7 @@ def test_fingerprints_are_equal_exactly_for_equal_values(texts):
         ['{"a":null}'],
         ["{}"],
         ["{} trailing"],
+        ["{cut"],
     ]
     spellings = texts(*[spelling for group in groups for spelling in group])
     found = spellings.groupBy(documents.fingerprint("json")).agg(F.collect_list("json"))

@@ -73,6 +73,14 @@ def test_numbering_equals_a_window_and_spreads_hot_groups(skewed, group):
     assert largest_task_share(numbered) < 0.17
 
 
+def test_numbers_stay_the_same_when_all_shuffle_output_is_lost(spark, skewed):
+    numbered = number_rows(skewed, ["key"], ["id"], lagged=["id"])
+    before = sorted(numbered.collect())
+    executor = spark.sparkContext._jsc.sc().env()
+    executor.mapOutputTracker().removeOutputsOnHost(executor.blockManager().blockManagerId().host())
+    assert sorted(numbered.collect()) == before
+
+
 def test_a_key_set_is_broadcast_only_within_its_limit(spark, set_conf):
     set_conf(MAX_BROADCAST_KEYS, 10)
     rows = spark.range(100)

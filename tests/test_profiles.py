@@ -68,8 +68,12 @@ def test_each_fault_is_reported_once_at_its_place(spark):
 
 def test_the_summary_agrees_with_counting_by_hand(spark, awkward_data):
     by_hand = """
-        SELECT 'Immunization.vaccineCode', 'missing_element', count(*), min(line_id) FROM exported
-        WHERE resource_type = 'Immunization' AND NOT json_exists(doc, 'vaccineCode')
+        SELECT resource_type || '.' || name, 'missing_element',
+            count(*) FILTER (NOT json_exists(doc, name)),
+            min(line_id) FILTER (NOT json_exists(doc, name))
+        FROM exported,
+            unnest(['status', if(resource_type = 'Immunization', 'vaccineCode', 'code')]) t (name)
+        WHERE resource_type != 'Patient' GROUP BY 1
         UNION ALL
         SELECT 'Observation', 'malformed', count(*), min(line_id) FROM judged_lines
         WHERE resource_type = 'Observation' AND fault = 'malformed'
@@ -79,5 +83,8 @@ def test_the_summary_agrees_with_counting_by_hand(spark, awkward_data):
     """
     summary = queries.profile_violation_summary(spark, awkward_data)
     found = rows_of(summary, "element", "rule", "lines", "first_line_id")
-    assert set(exact_rows(by_hand, awkward_data)) <= set(found)
+    counted = {row[:2]: row for row in exact_rows(by_hand, awkward_data)}
+    expected = sorted(row for row in counted.values() if row[2] > 0)
+    assert {rule for _, rule, _, _ in expected} == {"missing_element", "malformed", "null_value"}
+    assert [row for row in found if row[:2] in counted] == expected
     assert summary.where(F.col("violations") < F.col("lines")).isEmpty()

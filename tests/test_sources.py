@@ -13,7 +13,7 @@ from chartlake.operators.joins import KeySet
 from chartlake.resources import PATIENT
 from chartlake.session import MAX_LINES_PER_FILE
 from chartlake.sources.data_folder import SCHEMAS, DataFolder
-from chartlake.sources.export import read_clinical_export, read_export, restore_export, write_chunks
+from chartlake.sources.export import archive_lines, read_export, restore_export, write_chunks
 from chartlake.sources.scratch import Scratch, materialize, shared_folder
 from chartlake.sources.warehouse import DELETED, Warehouse
 from tests.support.awkward import STRAY_FILES
@@ -127,8 +127,9 @@ def test_positions_rise_within_split_files_and_from_chunk_to_chunk(spark, set_co
     set_conf("spark.sql.files.maxPartitionBytes", 300)
     lines = [f"line {number}" for number in range(300)]
     files = {"Patient.10.ndjson": lines[200:], "Patient.9.ndjson": lines[:200], "log.ndjson": ["x"]}
-    found = read_clinical_export(spark, write_export(tmp_path / "an export [1]", files))
+    found = read_export(spark, write_export(tmp_path / "an export [1]", files), [PATIENT])
     assert [row.line for row in found.orderBy("line_id").collect()] == lines
+    assert rows_of(archive_lines(found), "line_id", "line") == list(enumerate(lines, 1))
 
 
 def test_restored_files_read_back_unchanged_and_in_order(spark, set_conf, tmp_path):
