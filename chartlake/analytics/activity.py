@@ -8,6 +8,7 @@ from chartlake.functions.references import named_patient, referenced_id
 from chartlake.functions.times import utc_day, utc_month
 from chartlake.operators.frames import computed_once
 from chartlake.operators.graphs import ancestors, known_parents
+from chartlake.operators.joins import broadcast_if_small
 from chartlake.operators.numbering import number_rows
 from chartlake.sources.scratch import materialize
 
@@ -86,7 +87,7 @@ def doses_by_location(locations: DataFrame, immunizations: DataFrame) -> DataFra
         extract(immunizations, "resource", site=text("location.reference"))
         .groupBy(referenced_id("site").alias("node"), named_patient())
         .count()
-        .join(above, "node")
+        .join(broadcast_if_small(above), "node")
         .groupBy(F.col("ancestor").alias("node"))
         .agg(
             F.sum(F.when(F.col("hops") == 0, F.col("count"))).alias("own_doses"),

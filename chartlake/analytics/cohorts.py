@@ -10,7 +10,7 @@ from chartlake.functions.clinical import INFLUENZA, VaccineGroup
 from chartlake.functions.documents import text, with_fields
 from chartlake.functions.references import event_patient, referenced_id
 from chartlake.operators.frames import computed_once, literal_frame, run_jobs
-from chartlake.operators.joins import KeySet, join_lookup
+from chartlake.operators.joins import KeySet, broadcast_if_small, join_lookup
 from chartlake.resources import CLINICAL_TYPES, EVENT_TYPES, PATIENT, ResourceType
 from chartlake.sources.export import lines_of, write_chunks
 from chartlake.sources.scratch import Scratch
@@ -32,7 +32,7 @@ def value_set_members(observations: DataFrame, value_sets: DataFrame) -> DataFra
         )
     )
     return (
-        per_code.join(value_sets.select("set_name", "code").distinct(), "code")
+        per_code.join(broadcast_if_small(value_sets.select("set_name", "code").distinct()), "code")
         .groupBy("set_name", "patient_id")
         .agg(
             F.sum("observations").alias("observations"),

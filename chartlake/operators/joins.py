@@ -5,8 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartlake.functions.numbers import or_zero
 from chartlake.operators.hot_keys import find_hot_keys
-from chartlake.session import MAX_BROADCAST_KEYS, setting
+from chartlake.session import MAX_BROADCAST_BYTES, setting
+
+_HASH_BYTES = 8
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Measure a lookup table as text, and mark it for broadcast if it is within the limit.
+
+    The limit is ``spark.chartlake.maxBroadcastBytes``. Beyond it the join is shuffled, and left to
+    adaptive execution to balance.
+    """
+    (size,) = table.agg(or_zero(F.sum(F.octet_length(F.struct("*").cast("string"))))).first()
+    return F.broadcast(table) if size <= setting(table.sparkSession, MAX_BROADCAST_BYTES) else table
 
 
 def join_lookup(
@@ -30,14 +43,14 @@ def join_lookup(
 class KeySet:
     """The keys of a written frame, for cutting a far larger table down to them before a join.
 
-    The keys are counted once. Up to ``spark.chartlake.maxBroadcastKeys`` of them are broadcast as
-    8-byte hashes, whatever their length, and the large table is filtered where it is read.
+    The keys are counted once. If their hashes fit ``spark.chartlake.maxBroadcastBytes``, those are
+    broadcast, and the large table is filtered where it is read.
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str]):
         self._key = key
         self._hashes = rows.select(F.xxhash64(*key).alias("_key_hash"))
-        self._fits = rows.count() <= setting(rows.sparkSession, MAX_BROADCAST_KEYS)
+        self._fits = rows.count() * _HASH_BYTES <= setting(rows.sparkSession, MAX_BROADCAST_BYTES)
 
     def prefilter(self, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
         """Drop most rows with other keys if that needs no shuffle. An exact join must follow.

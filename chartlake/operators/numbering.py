@@ -20,11 +20,11 @@ def number_rows(
 ) -> DataFrame:
     """Add each row's ``position`` (from 1) in its group, and the ``group_size``.
 
-    ``order`` must leave no ties, and an empty ``group`` numbers all rows together. With
-    ``lagged``, the struct ``previous`` holds those columns of the row before, null for the first.
+    ``order`` must leave no ties. With ``lagged``, the struct ``previous`` holds those columns of
+    the row before, null for the first.
     """
     carried = F.struct(*lagged) if lagged else F.lit(0)
-    stored = materialize(rows).withColumn("_group", F.struct(*group) if group else F.lit(0))
+    stored = materialize(rows).withColumn("_group", F.struct(*group))
     if hot := find_hot_keys(stored, ["_group"]):
         numbered = _number_in_slices(stored, hot, order, carried)
     else:
@@ -33,6 +33,29 @@ def number_rows(
     return numbered.select(*rows.columns, *added)
 
 
+def number_all(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add each row's ``position`` (from 1) among all rows, and their number as ``group_size``."""
+    sliced = _write_slices(rows.repartitionByRange(*order).sortWithinPartitions(*order))
+    slices = sliced.groupBy("_slice").agg(F.min("_row"), F.count("*")).collect()
+    shifts, total = {}, 0
+    for number, first_row, size in sorted(slices):
+        shifts[number] = total + 1 - first_row
+        total += size
+    by_slice = [shifts.get(number, 0) for number in range(max(shifts, default=0) + 1)]
+    position = F.col("_row") + F.lit(by_slice)[F.col("_slice")]
+    size = F.lit(total).cast("bigint")
+    return sliced.select(*rows.columns, position.alias("position"), size.alias("group_size"))
+
+
+def _write_slices(ranges: DataFrame) -> DataFrame:
+    """Sorted range partitions, with each one's number ``_slice`` and consecutive ``_row`` ids.
+
+    Range bounds come from a sample, so the slices are written down before they are used twice.
+    """
+    marks = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    return materialize(ranges.withColumns(marks))
+
+
 def _number_within(
     rows: DataFrame, partition: Sequence[str], order: Sequence[Column | str], carried: Column
 ) -> DataFrame:
@@ -51,12 +74,10 @@ def _number_in_slices(
     rows: DataFrame, hot: HotKeys, order: Sequence[Column | str], carried: Column
 ) -> DataFrame:
     whole = rows.where(~hot.matches).withColumn("_slice", F.lit(0))
-    # Range bounds come from a sample, so the slices are written down before they are used twice.
-    sliced = materialize(
+    sliced = _write_slices(
         rows.where(hot.matches)
         .repartitionByRange(hot.pieces_of_all, "_group", *order)
         .sortWithinPartitions("_group", *order)
-        .withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
 
     # One row per slice: no more than the hot groups plus the pieces.

@@ -28,7 +28,7 @@ from chartlake.functions.numbers import or_zero, two_decimal_text
 from chartlake.functions.references import reference_tail
 from chartlake.functions.times import written_day
 from chartlake.ingest.screening import is_blank, with_raw_columns
-from chartlake.operators.numbering import number_rows
+from chartlake.operators.numbering import number_all
 from chartlake.operators.ranking import first_per_key
 from chartlake.plans.marts import rank_vaccines
 from chartlake.plans.reports import latest_on_result_day
@@ -88,7 +88,7 @@ def vaccinated_patients(resources: DataFrame, vaccine: VaccineGroup = INFLUENZA)
 
 def numbered_cohort(patients: DataFrame) -> DataFrame:
     """A cohort in id order, with each patient's ``list_number`` and the ``cohort_size``."""
-    numbered = number_rows(patients, [], ["patient_id"]).orderBy("patient_id")
+    numbered = number_all(patients, ["patient_id"]).orderBy("patient_id")
     return numbered.selectExpr("patient_id", "position AS list_number", "group_size AS cohort_size")
 
 

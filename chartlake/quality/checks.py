@@ -12,7 +12,7 @@ from chartlake.functions.references import event_patient
 from chartlake.functions.times import to_instant, utc_day, utc_month
 from chartlake.operators.frames import computed_once, union_all
 from chartlake.operators.groups import with_group_aggregates
-from chartlake.operators.joins import join_lookup
+from chartlake.operators.joins import broadcast_if_small, join_lookup
 from chartlake.operators.numbering import number_rows
 from chartlake.resources import EVENT_TYPES, ResourceType
 from chartlake.sources.scratch import materialize
@@ -96,7 +96,6 @@ def with_range_problem(measurements: DataFrame, ranges: DataFrame) -> DataFrame:
     """The rows whose ``value`` and ``unit`` fail their ``code``'s range, with the ``problem``.
 
     A value on a limit passes, a null or NaN limit is none, and a range without unit takes any.
-    There is one range per code, so Spark broadcasts them by their size and nothing is shuffled.
     """
 
     def limit(name: str) -> Column:
@@ -110,7 +109,7 @@ def with_range_problem(measurements: DataFrame, ranges: DataFrame) -> DataFrame:
         .when(F.col("value") < F.col("low"), "too_low")
         .when(F.col("value") > F.col("high"), "too_high")
     )
-    judged = measurements.where("value IS NOT NULL").join(limits, "code")
+    judged = measurements.where("value IS NOT NULL").join(broadcast_if_small(limits), "code")
     return judged.select(*measurements.columns, problem.alias("problem")).dropna(subset="problem")
 
 

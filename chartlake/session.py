@@ -24,12 +24,12 @@ STARTUP_SETTINGS = {
 
 # The library's own settings. They choose between plans and never change a result.
 HOT_KEY_ROWS = "spark.chartlake.hotKeyRows"
-MAX_BROADCAST_KEYS = "spark.chartlake.maxBroadcastKeys"
+MAX_BROADCAST_BYTES = "spark.chartlake.maxBroadcastBytes"
 MAX_LINES_PER_FILE = "spark.chartlake.maxLinesPerFile"
 BATCH_BYTES_PER_CORE = "spark.chartlake.batchBytesPerCore"
 _DEFAULTS = {
     HOT_KEY_ROWS: 50_000,
-    MAX_BROADCAST_KEYS: 2_000_000,
+    MAX_BROADCAST_BYTES: 16_000_000,
     MAX_LINES_PER_FILE: 250_000,
     BATCH_BYTES_PER_CORE: 1024**3,
 }

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from chartlake.errors import MissingInput
 from chartlake.operators.frames import computed_once, empty_frame
-from chartlake.operators.numbering import number_rows
+from chartlake.operators.numbering import number_all
 from chartlake.resources import CLINICAL_TYPES, ResourceType
 from chartlake.session import MAX_LINES_PER_FILE, micro_batch_bytes, setting
 from chartlake.sources.files import Folder
@@ -100,7 +100,7 @@ def _percent_decoded(text: Column) -> Column:
 
 def archive_lines(lines: DataFrame) -> DataFrame:
     """Lines read from files, numbered from 1 by type, chunk and position, as ``export_lines``."""
-    numbered = number_rows(lines, [], [file_type(), "line_id"])
+    numbered = number_all(lines, [file_type(), "line_id"])
     return numbered.select(F.col("position").alias("line_id"), "file_name", "line")
 
 

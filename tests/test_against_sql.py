@@ -6,7 +6,7 @@ import pytest
 
 from chartlake.crosscheck import statement_for
 from chartlake.registry import all_queries
-from chartlake.session import HOT_KEY_ROWS, MAX_BROADCAST_KEYS, MAX_LINES_PER_FILE
+from chartlake.session import HOT_KEY_ROWS, MAX_BROADCAST_BYTES, MAX_LINES_PER_FILE
 from tests.support.results import assert_equals_statement, exact_rows, rows_of
 
 STATED = {name: query for name, query in all_queries().items() if statement_for(query)}
@@ -18,7 +18,7 @@ AWKWARD_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "3",
     HOT_KEY_ROWS: "2",
-    MAX_BROADCAST_KEYS: "0",
+    MAX_BROADCAST_BYTES: "0",
     MAX_LINES_PER_FILE: "100",
 }
 

@@ -10,10 +10,10 @@ from chartlake.operators import graphs
 from chartlake.operators.frames import literal_frame
 from chartlake.operators.groups import with_group_aggregates
 from chartlake.operators.hot_keys import find_hot_keys
-from chartlake.operators.joins import KeySet, join_lookup
-from chartlake.operators.numbering import number_rows
+from chartlake.operators.joins import KeySet, broadcast_if_small, join_lookup
+from chartlake.operators.numbering import number_all, number_rows
 from chartlake.operators.ranking import first_per_key, top
-from chartlake.session import HOT_KEY_ROWS, MAX_BROADCAST_KEYS
+from chartlake.session import HOT_KEY_ROWS, MAX_BROADCAST_BYTES
 from tests.support.results import plan_of, rows_of
 
 ROWS = 30_000
@@ -58,9 +58,16 @@ def test_group_aggregates_equal_a_window_and_spread_hot_groups(skewed):
     assert largest_task_share(found) < 0.12
 
 
-@pytest.mark.parametrize("group", [["key"], []])
-def test_numbering_equals_a_window_and_spreads_hot_groups(skewed, group):
-    order = [F.asc_nulls_last("time"), F.desc("id")]
+def test_numbering_all_rows_equals_sorting_them(skewed):
+    numbered = number_all(skewed, ["time", "id"])
+    in_order = enumerate(rows_of(skewed, "time", "id"), 1)
+    expected = [(position, ROWS, *row) for position, row in in_order]
+    assert rows_of(numbered, "position", "group_size", "time", "id") == expected
+    assert "Exchange" not in plan_of(numbered)
+
+
+def test_numbering_equals_a_window_and_spreads_hot_groups(skewed):
+    group, order = ["key"], [F.asc_nulls_last("time"), F.desc("id")]
     numbered = number_rows(skewed, group, order, lagged=["time", "id"])
     window = Window.partitionBy(*group).orderBy(*order)
     plain = skewed.select(
@@ -82,7 +89,7 @@ def test_numbers_stay_the_same_when_all_shuffle_output_is_lost(spark, skewed):
 
 
 def test_a_key_set_is_broadcast_only_within_its_limit(spark, set_conf):
-    set_conf(MAX_BROADCAST_KEYS, 10)
+    set_conf(MAX_BROADCAST_BYTES, 80)
     rows = spark.range(100)
     assert KeySet(spark.range(10), ["id"]).prefilter(rows).count() == 10
     unfiltered = KeySet(spark.range(11), ["id"]).prefilter(rows)
@@ -90,6 +97,14 @@ def test_a_key_set_is_broadcast_only_within_its_limit(spark, set_conf):
     assert unfiltered.count() == 100
 
 
+def test_a_table_is_broadcast_only_within_its_limit(spark, skewed, set_conf):
+    set_conf(MAX_BROADCAST_BYTES, 1_000)
+    for width, is_broadcast in [(10, True), (1_000, False)]:
+        lookup = spark.range(3).withColumn("text", F.repeat(F.lit("x"), width))
+        joined = skewed.join(broadcast_if_small(lookup), "id")
+        assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
+
+
 def test_top_rows_are_cut_before_the_shuffle(skewed):
     assert "Partial" in plan_of(first_per_key(skewed, ["key"], ["id"]))
     leaders = top(skewed, [F.desc("id")], 2, "rank")
