@@ -16,6 +16,8 @@ from chartlake.sources.export import lines_of, write_chunks
 from chartlake.sources.scratch import Scratch
 from chartlake.sources.warehouse import Warehouse
 
+_EXPORTS = "cohort_exports"
+
 
 def value_set_members(observations: DataFrame, value_sets: DataFrame) -> DataFrame:
     """For every code list at once: the patients with a staged observation of a listed code.
@@ -72,18 +74,20 @@ def write_cohort_export(
     """Write all resources of the cohort as a bulk export that the loader can read.
 
     The files go to a new folder, which replaces an earlier extract of this name once it is
-    complete. Returns that folder, as ``cohort_export`` does from then on.
+    complete. Returns that folder, as ``cohort_exports`` does from then on.
     """
     folder = f"{name}/{uuid.uuid4().hex}"
     path = f"{target.root}/{folder}"
     _write_each_type(cohort, raw, lambda t, rows: write_chunks(rows, t.name, path))
-    target.commit(operation="extract", marks={f"extract/{name}": folder})
-    return cohort_export(target, name)
+    current = target.marks.get(_EXPORTS, {}) | {name: folder}
+    target.commit(operation="extract", marks={_EXPORTS: current})
+    return path
 
 
-def cohort_export(target: Warehouse, name: str) -> str:
-    """The folder of the current extract of this name."""
-    return f"{target.root}/{target.marks[f'extract/{name}']}"
+def cohort_exports(target: Warehouse) -> dict[str, str]:
+    """The current folder of each named extract."""
+    folders = target.marks.get(_EXPORTS, {})
+    return {name: f"{target.root}/{folder}" for name, folder in folders.items()}
 
 
 def extract_contents(lines: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """The analyses and extracts, ready to run on a data folder.
 
-Whatever these write goes to new folders in the cluster's shared folder; the data folder itself is
-only read.
+The data folder is only read. Tables are written to the warehouse at ``target``, by default a new
+one in the cluster's shared folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -112,18 +112,20 @@ def value_set_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.value_set_members(Staging(data).observations, data.read("value_sets"))
 
 
-def export_cohort_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_cohort_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the influenza cohort's resources as a new NDJSON export, and count what it holds."""
     data = DataFolder(spark, data_dir)
     cohort = cohorts.vaccinated_patients(data.read("raw_patient"), Staging(data).immunizations)
-    target = Warehouse.in_shared_folder(spark)
+    target = Warehouse(spark, target)
     export = cohorts.write_cohort_export(cohort, data.raw_tables(), target, "influenza_cohort")
     return cohorts.extract_contents(read_export(spark, export))
 
 
-def sample_patient_dataset(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+def sample_patient_dataset(
+    spark: SparkSession, data_dir: str, target: str | None = None, seed: int = 0
+) -> DataFrame:
     """Write a tenth of the patients with all their resources, and count each one's events."""
-    data, sample = DataFolder(spark, data_dir), Warehouse.in_shared_folder(spark)
+    data, sample = DataFolder(spark, data_dir), Warehouse(spark, target)
     drawn = cohorts.sampled_patients(data.read("raw_patient"), seed=seed)
     cohorts.write_cohort_tables(drawn, data.raw_tables(), sample)
     return with_event_counts(
@@ -134,10 +136,12 @@ def sample_patient_dataset(spark: SparkSession, data_dir: str, seed: int = 0) ->
     )
 
 
-def approx_patients_per_code(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_patients_per_code(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Store combinable patient sketches per code and year, and estimate cohort sizes from them."""
     built = sketches.patient_sketches(Staging.of_folder(spark, data_dir).observations)
-    return sketches.cohort_sizes(Warehouse.in_shared_folder(spark).replace("code_sketches", built))
+    return sketches.cohort_sizes(Warehouse(spark, target).replace("code_sketches", built))
 
 
 def approx_measurement_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

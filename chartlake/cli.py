@@ -12,12 +12,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartlake.analytics import cohorts
 from chartlake.errors import DataError
 from chartlake.ingest import feed, load
 from chartlake.plans import answers, direct, lineage, marts, models
 from chartlake.plans.staging import Staging
 from chartlake.quality import checks, keys
-from chartlake.registry import all_queries
+from chartlake.registry import all_queries, takes_target
 from chartlake.resources import CLINICAL_TYPES, LOCATION
 from chartlake.session import get_session
 from chartlake.sources.data_folder import SCHEMAS, DataFolder, stream_table
@@ -51,6 +52,7 @@ _ARGUMENTS = {
     "--store-staging": {"action": "store_true", "help": "parse the events once, for all queries"},
     "--patient": {"help": "one patient's id, instead of all"},
     "--every": {"help": "keep running, at an interval such as '1 minute'"},
+    "--target": {"help": "the warehouse for a query that writes tables or extracts"},
     "--rows": {"type": int, "default": 20, "help": "how many rows to print"},
     "--output": {"help": "write the whole result to this new Parquet folder instead"},
 }
@@ -160,13 +162,16 @@ def run_sql(spark: SparkSession, args: Namespace) -> None:
 
 def run_query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the ready-made checks and analyses."""
-    _deliver(all_queries()[args.name](spark, args.data_dir), args)
+    options = {"target": args.target} if args.target else {}
+    _deliver(all_queries()[args.name](spark, args.data_dir, **options), args)
 
 
 def status(spark: SparkSession, args: Namespace) -> None:
-    """Show a warehouse's tables, its latest commits, and the folders it no longer uses."""
+    """Show a warehouse's tables, extracts and latest commits, and its unused folders."""
     warehouse = Warehouse(spark, args.warehouse)
     print("tables:", *warehouse.table_names())
+    for name, folder in cohorts.cohort_exports(warehouse).items():
+        print("extract:", name, folder)
     for commit in warehouse.history(args.rows):
         print("commit:", commit["number"], commit["time"], commit["operation"], *commit["written"])
     for folder in warehouse.unused_folders():
@@ -188,7 +193,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
     "facts": (facts, "export --patient --rows --output"),
     "patient": (look_up, "data_dir patient_id"),
     "sql": (run_sql, "warehouse statement --prefix --rows --output"),
-    "query": (run_query, "name data_dir --rows --output"),
+    "query": (run_query, "name data_dir --target --rows --output"),
     "status": (status, "warehouse --rows"),
 }
 
@@ -202,6 +207,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     if args.command == "query" and args.name not in all_queries():
         parser.error(f"there is no query {args.name}; the command 'list' prints their names")
+    if args.command == "query" and args.target and not takes_target(all_queries()[args.name]):
+        parser.error(f"{args.name} writes no tables; --output keeps its result")
 
     run, _ = _COMMANDS[args.command]
     try:

@@ -47,7 +47,7 @@ def keyed_rows(
 def load_export(
     spark: SparkSession,
     export: str,
-    target: str,
+    target: str | None,
     types: Sequence[ResourceType] = CLINICAL_TYPES,
     strict: bool = False,
     load_id: str | None = None,

@@ -1,7 +1,7 @@
 """Loads, merges and export inspections, ready to run on a data folder.
 
-Whatever these write goes to new folders in the cluster's shared folder; the data folder itself is
-only read.
+The data folder is only read. Tables are written to the warehouse at ``target``, by default a new
+one in the cluster's shared folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,58 +14,62 @@ from chartlake.sources.scratch import Scratch, fresh_path
 from chartlake.sources.warehouse import Warehouse
 
 
-def load_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the export's NDJSON files into four raw tables, and account for every line."""
     with DataFolder(spark, data_dir).export_files() as export:
-        return load.load_summary(load.load_export(spark, export, fresh_path(spark, "warehouse")))
+        return load.load_summary(load.load_export(spark, export, target))
 
 
-def load_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_patients(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the export's patients, set bad lines aside, and return the written table."""
-    return _load_table(spark, data_dir, PATIENT)
+    return _load_table(spark, data_dir, target, PATIENT)
 
 
-def load_immunizations(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_immunizations(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the export's immunizations, set bad lines aside, and return the written table."""
-    return _load_table(spark, data_dir, IMMUNIZATION)
+    return _load_table(spark, data_dir, target, IMMUNIZATION)
 
 
-def load_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_observations(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the export's observations, set bad lines aside, and return the written table."""
-    return _load_table(spark, data_dir, OBSERVATION)
+    return _load_table(spark, data_dir, target, OBSERVATION)
 
 
-def load_diagnostic_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_diagnostic_reports(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Load the export's reports, set bad lines aside, and return the written table."""
-    return _load_table(spark, data_dir, REPORT)
+    return _load_table(spark, data_dir, target, REPORT)
 
 
 def load_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop and restart a load into copies of the raw tables, and show what readers see."""
     data = DataFolder(spark, data_dir)
-    warehouse = data.clone_into(Warehouse.in_shared_folder(spark))
+    warehouse = data.clone_into(Warehouse(spark))
     return recovery.rehearse_restart(data.read("export_lines"), warehouse)
 
 
-def quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_lines(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write every line that would abort a strict load to a quarantine table, with its reason."""
     lines = DataFolder(spark, data_dir).read("export_lines")
     with Scratch(spark) as scratch:
         rejected = screening.rejected_lines(screening.screen_lines(lines, scratch))
-        return Warehouse.in_shared_folder(spark).replace("export_quarantine", rejected)
+        return Warehouse(spark, target).replace("export_quarantine", rejected)
 
 
-def upsert_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the export into copies of the raw tables by id and version, and report the effect."""
     data = DataFolder(spark, data_dir)
-    warehouse = data.clone_into(Warehouse.in_shared_folder(spark))
+    warehouse = data.clone_into(Warehouse(spark, target))
     return load.upsert_summary(warehouse, load.upsert_lines(data.read("export_lines"), warehouse))
 
 
-def merge_observation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_observation_changes(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Apply the feed's upserts and deletes to a copy of the raw observations, and return it."""
     data = DataFolder(spark, data_dir)
-    warehouse = data.clone_into(Warehouse.in_shared_folder(spark), [OBSERVATION])
+    warehouse = data.clone_into(Warehouse(spark, target), [OBSERVATION])
     messages = feed.messages_of(data.read("resource_feed"), [OBSERVATION])
     feed.apply_feed(messages, warehouse, [OBSERVATION])
     return warehouse.read(OBSERVATION.table)
@@ -95,7 +99,9 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.schema_drift(data.read("export_lines"), data.raw_tables())
 
 
-def _load_table(spark: SparkSession, data_dir: str, resource: ResourceType) -> DataFrame:
-    warehouse = Warehouse.in_shared_folder(spark)
+def _load_table(
+    spark: SparkSession, data_dir: str, target: str | None, resource: ResourceType
+) -> DataFrame:
+    warehouse = Warehouse(spark, target)
     load.load_lines(DataFolder(spark, data_dir).read("export_lines"), warehouse, [resource])
     return warehouse.read(resource.table)

@@ -41,7 +41,7 @@ class DirectAnswers:
 
 
 def run_export(
-    spark: SparkSession, export: str, target: str, prefix: str = DEFAULT_PREFIX
+    spark: SparkSession, export: str, target: str | None, prefix: str = DEFAULT_PREFIX
 ) -> DataFrame:
     """Load an export into the warehouse at ``target``, build and test the models, and answer.
 

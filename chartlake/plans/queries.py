@@ -1,7 +1,7 @@
 """The models and the answers, ready to run on a data folder.
 
-Whatever these write goes to new folders in the cluster's shared folder; the data folder itself is
-only read.
+The data folder is only read. Tables are written to the warehouse at ``target``, by default a new
+one in the cluster's shared folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,6 @@ from chartlake.plans import (
 from chartlake.plans.staging import Staging
 from chartlake.resources import IMMUNIZATION, OBSERVATION, PATIENT, REPORT
 from chartlake.sources.data_folder import DataFolder
-from chartlake.sources.scratch import fresh_path
 from chartlake.sources.warehouse import Warehouse
 
 # The shared record under which a ward files the readings of patients it has not identified.
@@ -99,16 +98,18 @@ def patient_resource_lookup(
     return marts.patient_resource(DataFolder(spark, data_dir).read("raw_patient"), patient_id)
 
 
-def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_models(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build the raw, staging and mart models in the catalog, and count the rows of each."""
-    built = models.build_models(DataFolder(spark, data_dir), Warehouse.in_shared_folder(spark))
+    built = models.build_models(DataFolder(spark, data_dir), Warehouse(spark, target))
     return built.row_counts()
 
 
-def run_export_to_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_export_to_answers(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Load the export's files, build and test the models, and answer the five questions."""
     with DataFolder(spark, data_dir).export_files() as export:
-        return answers.run_export(spark, export, fresh_path(spark, "warehouse"), prefix="export")
+        return answers.run_export(spark, export, target, prefix="export")
 
 
 def direct_export_to_answers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,9 +118,11 @@ def direct_export_to_answers(spark: SparkSession, data_dir: str) -> DataFrame:
         return answers.answer_directly(spark, export).answers
 
 
-def compare_answer_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_answer_rules(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """The answers that differ between the marts and the quick look, for one and the same export."""
-    return answers.rule_differences(_lines(spark, data_dir), Warehouse.in_shared_folder(spark))
+    return answers.rule_differences(_lines(spark, data_dir), Warehouse(spark, target))
 
 
 def direct_influenza_patients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,63 +154,69 @@ def direct_patient_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return direct.patient_facts(direct.exported_resources(lines))
 
 
-def refresh_profiles_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_profiles_incrementally(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Bring the per-patient counts up to date with the feed, and list whose counts moved."""
     data = DataFolder(spark, data_dir)
-    warehouse = data.clone_into(Warehouse.in_shared_folder(spark), incremental.COUNTED_TYPES)
+    warehouse = data.clone_into(Warehouse(spark, target), incremental.COUNTED_TYPES)
     return incremental.refresh_counts(data.read("resource_feed"), warehouse)
 
 
-def patient_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write and return the patient dimension, with a row per period of unchanged demographics."""
     data = DataFolder(spark, data_dir)
     history = dimensions.patient_history(data.read("raw_patient"), data.read("resource_feed"))
-    return Warehouse.in_shared_folder(spark).replace("patient_history", history)
+    return Warehouse(spark, target).replace("patient_history", history)
 
 
-def dim_code(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_code(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write and return the dimension of all codes in use."""
     data = DataFolder(spark, data_dir)
     tables = map(data.read, ["raw_immunization", "raw_observation", "raw_diagnostic_report"])
-    return Warehouse.in_shared_folder(spark).replace("dim_code", dimensions.code_dimension(*tables))
+    return Warehouse(spark, target).replace("dim_code", dimensions.code_dimension(*tables))
 
 
-def fact_measurement(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_measurement(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write and return the fact table of all numeric values of observations."""
     facts = dimensions.measurement_facts(DataFolder(spark, data_dir).read("raw_observation"))
-    return Warehouse.in_shared_folder(spark).replace("fact_measurement", facts)
+    return Warehouse(spark, target).replace("fact_measurement", facts)
 
 
-def fact_encounter(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_encounter(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write and return the fact table of the encounters that observations and reports name."""
     data = DataFolder(spark, data_dir)
     facts = dimensions.encounter_facts(
         data.read("raw_observation"), data.read("raw_diagnostic_report")
     )
-    return Warehouse.in_shared_folder(spark).replace("fact_encounter", facts)
+    return Warehouse(spark, target).replace("fact_encounter", facts)
 
 
-def fact_immunization(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_immunization(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write and return the fact table of doses, with the patient's age and the care site."""
     data = DataFolder(spark, data_dir)
     tables = map(data.read, ["raw_immunization", "raw_patient", "raw_location"])
     facts = dimensions.immunization_facts(*tables)
-    return Warehouse.in_shared_folder(spark).replace("fact_immunization", facts)
+    return Warehouse(spark, target).replace("fact_immunization", facts)
 
 
-def flatten_all_resource_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_all_resource_types(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Write a typed table for each resource type in the export, and describe their columns."""
-    warehouse = Warehouse.in_shared_folder(spark)
+    warehouse = Warehouse(spark, target)
     tables = flatten.flatten_export(_lines(spark, data_dir), warehouse)
     return flatten.describe_tables(warehouse, tables)
 
 
-def model_lineage_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_lineage_catalog(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Merge the export into the stored tables, build the models, and trace all their columns."""
     data = DataFolder(spark, data_dir)
-    warehouse = data.clone_into(Warehouse.in_shared_folder(spark))
+    warehouse = data.clone_into(Warehouse(spark, target))
     lineage.audit_existing_rows(warehouse)
-    upsert_lines(data.read("export_lines"), warehouse, load_id="export")
+    upsert_lines(data.read("export_lines"), warehouse, load_id=data.location("export_lines"))
     built = models.build_models(warehouse, warehouse, prefix="merged")
     return lineage.record_lineage(warehouse, built)
 

@@ -9,6 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 PACKAGES = ("ingest", "plans", "quality", "analytics", "identity", "learning", "streaming")
 
 
+def takes_target(query: Callable) -> bool:
+    """Whether a query writes tables or files, and can be told where."""
+    return "target" in inspect.signature(query).parameters
+
+
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every query that takes a session and a data folder."""
     modules = [importlib.import_module(f"chartlake.{package}.queries") for package in PACKAGES]

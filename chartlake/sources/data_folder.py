@@ -77,11 +77,12 @@ class DataFolder:
     def clone_into(
         self, warehouse: Warehouse, types: Sequence[ResourceType] = CLINICAL_TYPES
     ) -> Warehouse:
-        """Start a warehouse's raw tables as copies of this folder's, without moving data.
+        """Start the raw tables that a warehouse lacks as copies of this folder's.
 
-        The copies read this folder's files until they are replaced or compacted. All changes go
-        to the warehouse.
+        No data moves: the copies read this folder's files until they are replaced or compacted.
+        All changes go to the warehouse.
         """
-        copies = [Staged(t.table, t.schema, [self.location(t.table)]) for t in types]
-        warehouse.commit(*copies, operation="clone")
+        if absent := [resource for resource in types if not warehouse.exists(resource.table)]:
+            copies = [Staged(t.table, t.schema, [self.location(t.table)]) for t in absent]
+            warehouse.commit(*copies, operation="clone")
         return warehouse

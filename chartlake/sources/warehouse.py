@@ -79,20 +79,18 @@ class TableState:
 
 
 class Warehouse:
-    """The tables under ``root``, as of the last commit that this object has read or made."""
+    """The tables under ``root``, as of the last commit that this object has read or made.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Without a ``root`` it is a new, empty warehouse in the cluster's shared folder.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = configure(spark)
-        self.folder = Folder(spark, root)
+        self.folder = Folder(spark, root or fresh_path(spark, "warehouse"))
         self.root = self.folder.path
         self._number = 0
         self.refresh()
 
-    @classmethod
-    def in_shared_folder(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty warehouse in the cluster's shared folder."""
-        return cls(spark, fresh_path(spark, "warehouse"))
-
     def refresh(self) -> None:
         """Catch up with the commits that others have made.
 

@@ -1,7 +1,7 @@
 """The streaming jobs, run over everything that has arrived in a data folder.
 
-Each starts from empty tables in the cluster's shared folder, works off the stream, and returns
-its table.
+Each works off its stream into the warehouse at ``target`` and returns its table. Run again, it
+resumes where it left off. The default is a new warehouse in the cluster's shared folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,49 +12,51 @@ from chartlake.sources.warehouse import Warehouse
 from chartlake.streaming import landing, live_marts, monitors
 
 
-def stream_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_export_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Land the export's lines as they arrive, and list the line kept for each resource."""
-    data, warehouse = _open(spark, data_dir)
+    data, warehouse = DataFolder(spark, data_dir), Warehouse(spark, target)
     landing.start_landing(data.stream("export_lines"), warehouse).awaitTermination()
     return warehouse.read(landing.LANDED).drop("resource")
 
 
-def stream_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_raw_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep four raw tables current from the feed, and list their resources."""
-    data, warehouse = _open(spark, data_dir)
+    data, warehouse = DataFolder(spark, data_dir), Warehouse(spark, target)
     landing.start_raw_tables(data.stream("resource_feed"), warehouse).awaitTermination()
     return fed_resources(warehouse)
 
 
-def stream_vaccine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_vaccine_counts(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Keep dose and patient counts per vaccine, taking back corrected and deleted doses."""
-    data, warehouse = _open(spark, data_dir)
+    data, warehouse = DataFolder(spark, data_dir), Warehouse(spark, target)
     live_marts.start_vaccine_counts(data.stream("resource_feed"), warehouse).awaitTermination()
     return warehouse.read(live_marts.VACCINE_COUNTS)
 
 
-def stream_recent_cholesterol_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_recent_cholesterol_report(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Keep each patient's latest cholesterol report while reports and results arrive."""
-    data, warehouse = _open(spark, data_dir)
+    data, warehouse = DataFolder(spark, data_dir), Warehouse(spark, target)
     messages = data.stream("resource_feed")
     live_marts.start_recent_cholesterol_reports(messages, warehouse).awaitTermination()
     return warehouse.read(live_marts.RECENT_REPORTS)
 
 
-def stream_daily_vital_signs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_vital_signs(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Count newly reported vital signs per day of measurement, late arrivals apart."""
-    data, warehouse = _open(spark, data_dir)
+    data, warehouse = DataFolder(spark, data_dir), Warehouse(spark, target)
     monitors.start_daily_vital_signs(data.stream("resource_feed"), warehouse).awaitTermination()
     return warehouse.read(monitors.DAILY_VITAL_SIGNS)
 
 
-def stream_range_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_range_alerts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Raise one alert for each incoming measurement outside its plausible range."""
-    data, warehouse = _open(spark, data_dir)
+    data, warehouse = DataFolder(spark, data_dir), Warehouse(spark, target)
     messages, ranges = data.stream("resource_feed"), data.read("clinical_ranges")
     monitors.start_range_alerts(messages, ranges, warehouse).awaitTermination()
     return warehouse.read(monitors.RANGE_ALERTS)
-
-
-def _open(spark: SparkSession, data_dir: str) -> tuple[DataFolder, Warehouse]:
-    return DataFolder(spark, data_dir), Warehouse.in_shared_folder(spark)

@@ -70,7 +70,10 @@ def test_the_full_run_answers_and_leaves_models_to_query(spark, command, export,
     joined = "SELECT s.family_name FROM stg_patient s JOIN mart_patient_profile USING (patient_id)"
     assert "|Ash " in command("sql", warehouse.root, joined, "--prefix", "reopened")
     assert "Patient.000.ndjson" in command("lineage", warehouse.root, "--rows", 100)
-    assert "unused:" in command("status", warehouse.root)
+    command("query", "export_cohort_files", warehouse.root, "--target", warehouse.root)
+    status = command("status", warehouse.root)
+    assert "extract: influenza_cohort" in status
+    assert "unused:" in status
 
 
 def test_answers_and_facts_straight_from_the_files(spark, command, tmp_path):
@@ -130,5 +133,6 @@ def test_every_query_is_listed_and_documented_with_its_purpose(command):
     assert listed.keys() == all_queries().keys()
     catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
     assert [name for name, text in listed.items() if f"`{name}` | {text}" not in catalogue] == []
-    with pytest.raises(SystemExit):
-        main(["query", "no_such_query", "anywhere"])
+    for misuse in ("no_such_query here", "top_vaccines here --target there"):
+        with pytest.raises(SystemExit):
+            main(["query", *misuse.split()])

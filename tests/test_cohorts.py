@@ -19,7 +19,7 @@ def test_a_cohort_export_replaces_the_earlier_one_and_loads_back(spark, warehous
     cohort = cohorts.vaccinated_patients(patients, Staging(data).immunizations)
     cohorts.write_cohort_export(cohort, raw, warehouse, "study")
 
-    export = cohorts.cohort_export(Warehouse(spark, warehouse.root), "study")
+    export = cohorts.cohort_exports(Warehouse(spark, warehouse.root))["study"]
     loaded = load.load_export(spark, export, fresh_path(spark, "loaded"), strict=True)
     theirs = """
         SELECT table_name, resource_id FROM stored

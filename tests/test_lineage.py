@@ -21,7 +21,7 @@ def test_every_column_is_traced_to_its_loads_and_files(spark, tmp_path):
     assert rows_of(traced.drop("model", "layer", "column_name")) == [
         (2, "raw_patient", "resource", "$.birthDate", ("clone", "upsert"), load_id, *from_file)
         for load_id, from_file in {
-            "export": ("Patient.000.ndjson", 3, 1, 1),
+            f"file:{data_dir}/export_lines.parquet": ("Patient.000.ndjson", 3, 1, 1),
             "stored-tables": ("raw_patient.parquet", 1, 1, 0),
         }.items()
     ]

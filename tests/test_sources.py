@@ -102,7 +102,7 @@ def test_a_warehouse_is_a_data_folder_that_reading_does_not_change(spark, wareho
     write_table(local(warehouse.root) / "value_sets.parquet", "value_sets", [("lipids", "2093-3")])
 
     data = DataFolder(spark, warehouse.root)
-    clone = data.clone_into(Warehouse.in_shared_folder(spark), [PATIENT])
+    clone = data.clone_into(Warehouse(spark), [PATIENT])
     assert rows_of(clone.read("raw_patient"), "patient_id") == [("a",), ("b",)]
     assert rows_of(data.read("value_sets")) == [("lipids", "2093-3")]
     assert len(Warehouse(spark, warehouse.root).history()) == 2
