@@ -90,6 +90,15 @@ def cohort_exports(target: Warehouse) -> dict[str, str]:
     return {name: f"{target.root}/{folder}" for name, folder in folders.items()}
 
 
+def replaced_exports(target: Warehouse) -> list[str]:
+    """The folders of earlier and abandoned extracts, for a retention job to clear."""
+    current = cohort_exports(target)
+    written = [
+        f"{target.root}/{name}/{run}" for name in current for run in target.folder.names(name)
+    ]
+    return [folder for folder in written if folder not in current.values()]
+
+
 def extract_contents(lines: DataFrame) -> DataFrame:
     """For each clinical type: how many lines an extract has, and of how many patients."""
     references = {t.source: text(t.extracted["patient_reference"]) for t in EVENT_TYPES}

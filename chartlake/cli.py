@@ -174,7 +174,7 @@ def status(spark: SparkSession, args: Namespace) -> None:
         print("extract:", name, folder)
     for commit in warehouse.history(args.rows):
         print("commit:", commit["number"], commit["time"], commit["operation"], *commit["written"])
-    for folder in warehouse.unused_folders():
+    for folder in warehouse.unused_folders() + cohorts.replaced_exports(warehouse):
         print("unused:", folder)
 
 

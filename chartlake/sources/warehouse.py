@@ -86,7 +86,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = configure(spark)
-        self.folder = Folder(spark, root or fresh_path(spark, "warehouse"))
+        self.folder = Folder(spark, fresh_path(spark, "warehouse") if root is None else root)
         self.root = self.folder.path
         self._number = 0
         self.refresh()

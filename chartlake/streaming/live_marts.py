@@ -5,8 +5,6 @@ table with the winning message of every resource, deletes included. A micro-batc
 that table, and only the result rows that its changes touch are written again.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,6 +25,7 @@ from chartlake.resources import IMMUNIZATION, OBSERVATION, REPORT
 from chartlake.sources.scratch import Scratch
 from chartlake.sources.warehouse import DELETED, Staged, Warehouse
 from chartlake.streaming.runner import start_stream
+from chartlake.streaming.totals import Totals
 
 VACCINE_COUNTS = "live_vaccine_counts"
 RECENT_REPORTS = "live_recent_cholesterol_reports"
@@ -50,14 +49,13 @@ def start_vaccine_counts(
             VACCINE_COUNTS: "vaccine_name string, administrations bigint, patients bigint",
         }
     )
+    patient_totals = Totals(warehouse, _DOSES_PER_PATIENT, ["vaccine_name", "patient_id"])
+    vaccine_totals = Totals(warehouse, VACCINE_COUNTS, ["vaccine_name"])
 
     def stage(batch: DataFrame, scratch: Scratch) -> list[Staged]:
         revised = _revisions(batch, warehouse, _DOSES, scratch)
         moves = revised.selectExpr("stack(2, dose, 1, previous.dose, -1) AS (dose, doses)").dropna()
-        pair = ["vaccine_name", "patient_id"]
-        per_patient = scratch.keep(
-            _add_up(warehouse, _DOSES_PER_PATIENT, moves.select("dose.*", "doses"), pair)
-        )
+        per_patient = scratch.keep(patient_totals.plus(moves.select("dose.*", "doses")))
 
         # A patient joins a vaccine's patients with their first dose, and leaves with their last.
         joined_or_left = F.sign("doses") - F.sign("doses_before")
@@ -66,11 +64,10 @@ def start_vaccine_counts(
             (F.col("doses") - F.col("doses_before")).alias("administrations"),
             F.when(F.col("patient_id") != "", joined_or_left.cast("bigint")).alias("patients"),
         )
-        per_vaccine = _add_up(warehouse, VACCINE_COUNTS, deltas, ["vaccine_name"])
         return warehouse.stage_all(
             (_DOSES, revised.drop("previous"), RESOURCE_KEY),
-            (_DOSES_PER_PATIENT, _as_changes(per_patient, pair, ["doses"]), pair),
-            (VACCINE_COUNTS, _as_changes(per_vaccine, pair[:1], deltas.columns[1:]), pair[:1]),
+            patient_totals.as_write(per_patient),
+            vaccine_totals.as_write(vaccine_totals.plus(deltas)),
         )
 
     return start_stream(doses, warehouse, "vaccine_counts", stage, every)
@@ -122,18 +119,3 @@ def _revisions(batch: DataFrame, warehouse: Warehouse, state: str, scratch: Scra
     previous = held.select(*RESOURCE_KEY, F.struct(*held.columns[2:]).alias("previous"))
     joined = winners.join(previous, RESOURCE_KEY, "left")
     return scratch.keep(joined.where(feed.supersedes_previous()))
-
-
-def _add_up(warehouse: Warehouse, totals: str, deltas: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The new totals of the keys in ``deltas``, each with its old value as ``<total>_before``."""
-    measures = [name for name in deltas.columns if name not in key]
-    summed = deltas.groupBy(*key).agg(*[F.sum(name).alias(name) for name in measures])
-    before = warehouse.read(totals, KeySet(deltas, key).prefilter)
-    renamed = before.withColumnsRenamed({name: f"{name}_before" for name in measures})
-    joined = summed.join(renamed, list(key), "left").fillna(0)
-    return joined.withColumns({name: F.col(name) + F.col(f"{name}_before") for name in measures})
-
-
-def _as_changes(totals: DataFrame, key: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Totals as rows to merge; a key whose first measure fell to 0 is deleted."""
-    return totals.select(*key, *measures, (F.col(measures[0]) == 0).alias(DELETED))

@@ -9,6 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from chartlake.functions.clinical import EFFECTIVE_AT, QUANTITY_FIELDS, is_vital_sign
 from chartlake.functions.documents import extract, text
@@ -17,14 +18,18 @@ from chartlake.functions.times import utc_day
 from chartlake.ingest import feed
 from chartlake.quality.checks import with_range_problem
 from chartlake.resources import CODE_PATH, OBSERVATION
-from chartlake.sources.warehouse import Warehouse
-from chartlake.streaming.runner import start_stream
+from chartlake.sources.scratch import Scratch
+from chartlake.sources.warehouse import Staged, Warehouse
+from chartlake.streaming.runner import has_checkpoint, start_stream
+from chartlake.streaming.totals import Totals
 
 DAILY_VITAL_SIGNS = "daily_vital_signs"
 RANGE_ALERTS = "range_alerts"
 
 LATE_AFTER = timedelta(hours=24)
 
+_DAILY_SCHEMA = "measured_day date, on_time bigint, late bigint, patients bigint"
+
 
 def start_daily_vital_signs(
     messages: DataFrame, warehouse: Warehouse, every: str | None = None
@@ -45,11 +50,19 @@ def start_daily_vital_signs(
     patient = F.struct(F.lit("patients").alias("kind"), event_patient().alias("id"))
     facts = signs.select(
         utc_day("effective_at").alias("measured_day"), F.inline(F.array(message, patient))
-    )
-    kinds = ("on_time", "late", "patients")
-    counts = [F.count_if(F.col("kind") == name).alias(name) for name in kinds]
-    daily = facts.where("id != ''").dropDuplicates().groupBy("measured_day").agg(*counts)
-    return _merge_into(daily, warehouse, DAILY_VITAL_SIGNS, "measured_day", every)
+    ).where("id != ''")
+
+    schema = StructType.fromDDL(_DAILY_SCHEMA)
+    if not has_checkpoint(warehouse, DAILY_VITAL_SIGNS):
+        # The stream remembers no facts, so it will count them all.
+        warehouse.commit(Staged(DAILY_VITAL_SIGNS, schema), operation="create")
+    daily = Totals(warehouse, DAILY_VITAL_SIGNS, ["measured_day"])
+
+    def stage(batch: DataFrame, scratch: Scratch) -> list[Staged]:
+        deltas = scratch.keep(batch.groupBy("measured_day").pivot("kind", schema.names[1:]).count())
+        return warehouse.stage_all(daily.as_write(daily.plus(deltas)))
+
+    return start_stream(_first_deliveries(facts), warehouse, DAILY_VITAL_SIGNS, stage, every)
 
 
 def start_range_alerts(
@@ -68,19 +81,25 @@ def start_range_alerts(
         .where("problem != 'wrong_unit'")
         .withColumnRenamed("resource_id", "observation_id")
         .select("message_id", "observation_id", "sent_at", "code", "value", "problem")
-        .dropDuplicates(["message_id"])
     )
-    return _merge_into(alerts, warehouse, RANGE_ALERTS, "message_id", every)
+    warehouse.create_if_absent({RANGE_ALERTS: alerts.schema})
+
+    def stage(batch: DataFrame, scratch: Scratch) -> list[Staged]:
+        return [warehouse.stage(RANGE_ALERTS, batch, ["message_id"])]
+
+    return start_stream(_first_deliveries(alerts), warehouse, RANGE_ALERTS, stage, every)
 
 
 def _observation_upserts(messages: DataFrame) -> DataFrame:
     return feed.messages_of(messages, [OBSERVATION]).where("change_type = 'upsert'")
 
 
-def _merge_into(
-    stream: DataFrame, warehouse: Warehouse, table: str, key: str, every: str | None
-) -> StreamingQuery:
-    warehouse.create_if_absent({table: stream.schema})
-    return start_stream(
-        stream, warehouse, table, lambda batch, _: [warehouse.stage(table, batch, [key])], every
-    )
+def _first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the micro-batch in which it first arrives.
+
+    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregate combines
+    them before the shuffle. The current time is fixed per micro-batch, also when one is repeated.
+    """
+    stamped = stream.withColumn("_batch", F.current_timestamp())
+    is_new = (F.min("_batch") == F.max("_batch")).alias("_is_new")
+    return stamped.groupBy(stream.columns).agg(is_new).where("_is_new").drop("_is_new")

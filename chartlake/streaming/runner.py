@@ -8,6 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 from chartlake.sources.scratch import Scratch
 from chartlake.sources.warehouse import Staged, Warehouse
 
+_CHECKPOINTS = "_streams"
+
+
+def has_checkpoint(warehouse: Warehouse, name: str) -> bool:
+    """Whether the stream of this name has run before, and will resume."""
+    return warehouse.folder.exists(f"{_CHECKPOINTS}/{name}")
+
 
 def start_stream(
     stream: DataFrame,
@@ -40,7 +47,7 @@ def start_stream(
 
     return (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+        .option("checkpointLocation", f"{warehouse.root}/{_CHECKPOINTS}/{name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(commit_batch)
         .start()

@@ -20,6 +20,7 @@ from tests.support.records import (
     patient,
     report,
     upsert,
+    vital_sign,
     write_export,
     write_table,
 )
@@ -113,14 +114,19 @@ def test_a_backlog_in_many_micro_batches_gives_the_batch_result(
     assert_equals_statement(result, statement_for(queries.stream_vaccine_counts), awkward_data)
 
 
-def test_a_stream_that_lost_its_checkpoint_misses_and_doubles_nothing(spark, warehouse, tmp_path):
+@pytest.mark.parametrize(
+    ("name", "counts"), [("stream_vaccine_counts", (2, 2)), ("stream_daily_vital_signs", (2, 0, 2))]
+)
+def test_a_lost_checkpoint_misses_and_doubles_nothing(spark, warehouse, tmp_path, name, counts):
+    start, read_result = STREAMS[name]
     for number, owner in enumerate("ab"):
-        dose = upsert(number, immunization(owner, owner, display="Flu"))
-        write_table(tmp_path / "inbox" / f"{number}.parquet", "resource_feed", [dose])
+        dose, sign = immunization(owner, owner), vital_sign(owner, owner)
+        messages = [upsert(2 * number, dose), upsert(2 * number + 1, sign)]
+        write_table(tmp_path / "inbox" / f"{number}.parquet", "resource_feed", messages)
         stream = stream_table(spark, "resource_feed", str(tmp_path / "inbox"))
-        live_marts.start_vaccine_counts(stream, warehouse).awaitTermination()
+        start(stream, warehouse).awaitTermination()
         warehouse.folder.rename("_streams", f"_lost_{number}")
-    assert rows_of(warehouse.read(live_marts.VACCINE_COUNTS)) == [("Flu", 2, 2)]
+    assert [row[1:] for row in rows_of(read_result(warehouse))] == [counts]
 
 
 def test_an_earlier_chunk_displaces_a_later_one_that_arrived_first(warehouse, tmp_path):
