@@ -89,19 +89,26 @@ def describe_tables(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
 
 
 def _discover(resources: DataFrame) -> list[Row]:
-    """The merged shape of each top-level member and kind, per table, commonest kind first."""
+    """The merged shape of each member path and kind, per table, commonest kind first.
+
+    Members of top-level objects are told apart by kind too. Deeper down, mixed kinds become text.
+    """
+    inner = F.explode_outer(documents.members("value")).alias("inner_key", "inner_value")
     shapes = (
         on_all_cores(resources)
         .select("table", "resource_type", F.explode(_top_members()))
         .where("key != 'id'")
-        .groupBy("table", "key", documents.kind("value").alias("kind"))
+        .select("*", inner)
+        .withColumn("value", F.coalesce("inner_value", "value"))
+        .groupBy("table", "key", "inner_key", documents.kind("value").alias("kind"))
         .agg(
             F.min("resource_type").alias("resource_type"),
             F.count("*").alias("uses"),
             F.schema_of_variant_agg("value").alias("shape"),
         )
     )
-    found = shapes.orderBy("table", "key", F.desc("uses"), "kind").take(MAX_ATTRIBUTES + 1)
+    ordered = shapes.orderBy("table", "key", "inner_key", F.desc("uses"), "kind")
+    found = ordered.take(MAX_ATTRIBUTES + 1)
     if len(found) > MAX_ATTRIBUTES:
         raise DataError(f"over {MAX_ATTRIBUTES} attributes: are ids used as member names?")
     return found
@@ -112,7 +119,8 @@ def _evolve(known: Sequence[T.StructField], attributes: Iterator[Row]) -> list[T
     columns = {(tuple(c.metadata["path"]), c.metadata["kind"]): c for c in known}
     for attribute in attributes:
         shape = re.sub(r"(`[^`]*`)|\bOBJECT<", lambda found: found[1] or "STRUCT<", attribute.shape)
-        for path, kind, data_type in _leaves((attribute.key,), T.DataType.fromDDL(shape)):
+        start = tuple(name for name in (attribute.key, attribute.inner_key) if name is not None)
+        for path, kind, data_type in _leaves(start, T.DataType.fromDDL(shape)):
             if old := columns.get((path, kind)):
                 name, data_type = old.name, _widen(old.dataType, data_type)
             else:

@@ -1,7 +1,7 @@
 """Typed tables whose columns are discovered from an export."""
 
 from chartlake.plans import flatten, queries
-from tests.support.records import export_lines, patient
+from tests.support.records import export_lines, patient, quantity
 from tests.support.results import exact_rows, rows_of, utc
 
 
@@ -38,6 +38,14 @@ def test_columns_are_typed_and_added_as_they_appear(spark, warehouse):
     ]
 
 
+def test_a_few_quoted_numbers_leave_the_others_numbers(spark, warehouse):
+    readings = [{"id": id, **quantity(value)} for id, value in zip("abc", [72, 80.5, "<60"])]
+    flatten.flatten_export(export_lines(spark, Observation=readings), warehouse)
+    table = warehouse.read("flat_observation")
+    found = rows_of(table, "resource_id", "value_quantity_value", "value_quantity_value_string")
+    assert found == [("a", 72.0, None), ("b", 80.5, None), ("c", None, "<60")]
+
+
 def test_dates_and_times_of_the_standard_are_typed(spark, warehouse):
     meta = {"lastUpdated": "2024-05-01T23:30:00-04:00", "versionId": "2024"}
     people = [patient("a", birthDate="1990-05", meta=meta), patient("b", birthDate="unknown")]

@@ -129,6 +129,19 @@ def test_a_lost_checkpoint_misses_and_doubles_nothing(spark, warehouse, tmp_path
     assert [row[1:] for row in rows_of(read_result(warehouse))] == [counts]
 
 
+def test_a_running_stream_takes_files_as_they_come(spark, warehouse, tmp_path):
+    export = write_export(tmp_path / "export", {})
+    running = landing.start_folder_landing(export, warehouse, every="100 milliseconds")
+    try:
+        for chunk, id in enumerate("ab"):
+            write_export(tmp_path / "export", {"next.tmp": [patient(id)]})
+            Path(export, "next.tmp").rename(Path(export, f"Patient.{chunk}.ndjson"))
+            running.processAllAvailable()
+            assert Warehouse(spark, warehouse.root).read(landing.LANDED).count() == chunk + 1
+    finally:
+        running.stop()
+
+
 def test_an_earlier_chunk_displaces_a_later_one_that_arrived_first(warehouse, tmp_path):
     arrivals = {
         "Patient.002.ndjson": [patient("a"), patient("b"), "{cut"],
