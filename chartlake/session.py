@@ -20,6 +20,10 @@ STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Beyond 2,000 shuffle partitions, adaptive execution sees skew only if it is recorded.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Loads and micro-batches plan dozens of stages. Keep their compiled code, and don't record a
+    # Python call site for every expression.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # The library's own settings. They choose between plans and never change a result.
