@@ -3,15 +3,14 @@
 import uuid
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions.clinical import INFLUENZA, VaccineGroup
-from chartlake.functions.documents import text, with_fields
-from chartlake.functions.references import event_patient, referenced_id
-from chartlake.operators.frames import computed_once, literal_frame, run_jobs
+from chartlake.functions.references import event_patient
+from chartlake.operators.frames import computed_once, literal_frame, run_jobs, union_all
 from chartlake.operators.joins import KeySet, broadcast_if_small, join_lookup
-from chartlake.resources import CLINICAL_TYPES, EVENT_TYPES, PATIENT, ResourceType
+from chartlake.resources import PATIENT, ResourceType
 from chartlake.sources.export import lines_of, write_chunks
 from chartlake.sources.scratch import Scratch
 from chartlake.sources.warehouse import Warehouse
@@ -99,20 +98,24 @@ def replaced_exports(target: Warehouse) -> list[str]:
     return [folder for folder in written if folder not in current.values()]
 
 
-def extract_contents(lines: DataFrame) -> DataFrame:
-    """For each clinical type: how many lines an extract has, and of how many patients."""
-    references = {t.source: text(t.extracted["patient_reference"]) for t in EVENT_TYPES}
-    parsed = with_fields(lines_of(lines), "line", **references)
-    of_type = F.col("resource_type")
-    reference = F.coalesce(*[F.when(of_type == t.name, F.col(t.source)) for t in EVENT_TYPES])
-    owners = F.count_distinct(referenced_id(reference))
-    counts = parsed.groupBy("resource_type").agg(
-        F.count("*").alias("resources"),
-        F.when(of_type == PATIENT.name, F.count("*")).otherwise(owners).alias("patients"),
+def extract_contents(
+    lines: DataFrame, cohort: DataFrame, raw: Mapping[ResourceType, DataFrame]
+) -> DataFrame:
+    """For each type: the lines in a cohort's extract, and how many of the cohort have that type."""
+    written = lines_of(lines, raw).groupBy("resource_type").agg(F.count("*").alias("resources"))
+    owners = union_all(
+        rows.select(F.lit(resource.name).alias("resource_type"), _owner(resource))
+        for resource, rows in raw.items()
     )
-    names = [(resource.name,) for resource in CLINICAL_TYPES]
-    every_type = literal_frame(lines.sparkSession, names, "resource_type string")
-    return every_type.join(counts, "resource_type", "left").fillna(0)
+    members = owners.distinct().join(cohort, "patient_id")
+    patients = members.groupBy("resource_type").agg(F.count("*").alias("patients"))
+    every_type = literal_frame(lines.sparkSession, [(t.name,) for t in raw], "resource_type string")
+    counted = every_type.join(written, "resource_type", "left")
+    return counted.join(patients, "resource_type", "left").fillna(0)
+
+
+def _owner(resource: ResourceType) -> Column:
+    return F.col("patient_id") if resource is PATIENT else event_patient()
 
 
 def _write_each_type[R](
@@ -126,8 +129,7 @@ def _write_each_type[R](
         keys = KeySet(members, ["patient_id"])
 
         def cut_and_write(resource: ResourceType) -> R:
-            owner = F.col("patient_id") if resource is PATIENT else event_patient()
-            rows = keys.prefilter(raw[resource].withColumn("patient_id", owner))
+            rows = keys.prefilter(raw[resource].withColumn("patient_id", _owner(resource)))
             theirs = join_lookup(rows, members, ["patient_id"], "semi", spread_by=resource.key)
             return write(resource, theirs.select(resource.columns))
 

@@ -11,6 +11,7 @@ from chartlake.plans.events import all_events, with_event_counts
 from chartlake.plans.staging import Staging
 from chartlake.sources.data_folder import DataFolder
 from chartlake.sources.export import read_export
+from chartlake.sources.scratch import materialize
 from chartlake.sources.warehouse import Warehouse
 
 
@@ -115,10 +116,11 @@ def value_set_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_cohort_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the influenza cohort's resources as a new NDJSON export, and count what it holds."""
     data = DataFolder(spark, data_dir)
-    cohort = cohorts.vaccinated_patients(data.read("raw_patient"), Staging(data).immunizations)
-    target = Warehouse(spark, target)
-    export = cohorts.write_cohort_export(cohort, data.raw_tables(), target, "influenza_cohort")
-    return cohorts.extract_contents(read_export(spark, export))
+    patients, doses = data.read("raw_patient"), Staging(data).immunizations
+    cohort = materialize(cohorts.vaccinated_patients(patients, doses))
+    raw, warehouse = data.raw_tables(), Warehouse(spark, target)
+    export = cohorts.write_cohort_export(cohort, raw, warehouse, "influenza_cohort")
+    return cohorts.extract_contents(read_export(spark, export), cohort, raw)
 
 
 def sample_patient_dataset(

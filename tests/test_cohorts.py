@@ -8,6 +8,7 @@ from chartlake.plans.staging import Staging
 from chartlake.sources.data_folder import DataFolder
 from chartlake.sources.scratch import fresh_path
 from chartlake.sources.warehouse import Warehouse
+from tests.support.records import immunization, patient, write_data_folder
 from tests.support.results import exact_rows, rows_of
 
 
@@ -33,6 +34,15 @@ def test_a_cohort_export_replaces_the_earlier_one_and_loads_back(spark, warehous
         assert rows_of(loaded.read(resource.table)) == expected
 
 
+def test_a_patient_whose_only_report_is_damaged_still_counts(spark, tmp_path):
+    # The damaged payload is made up for the test.
+    damaged = [("r1", "Patient/a", None, "{cut")]
+    data_dir = write_data_folder(
+        tmp_path, patient("a"), immunization("i1", "a"), raw_diagnostic_report=damaged
+    )
+    assert ("DiagnosticReport", 1, 1) in rows_of(queries.export_cohort_files(spark, data_dir))
+
+
 def test_a_sample_has_every_event_of_its_patients(spark, sample_data):
     data_dir = str(sample_data / "sf0.01")
     everyone = """
