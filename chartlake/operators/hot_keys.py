@@ -8,7 +8,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.session import HOT_KEY_ROWS, setting
+from chartlake.session import HOT_KEY_ROWS, setting, shuffle_partitions
 from chartlake.sources.files import Folder
 
 # Only the largest keys are split, which bounds the list that is sent to the tasks. Any other key
@@ -35,13 +35,15 @@ class HotKeys:
     pieces_of_all: int
 
 
-def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys | None:
-    """The keys with more than ``spark.chartlake.hotKeyRows`` rows; None if there are none.
+def find_hot_keys(
+    rows: DataFrame, key: Sequence[str], hot_rows: int | None = None
+) -> HotKeys | None:
+    """The keys with over ``hot_rows`` rows (default: ``spark.chartlake.hotKeyRows``), if any.
 
     This reads the key columns once and shuffles only the hashes of a sample. A key that is
     misjudged either way is processed less evenly, with the same result.
     """
-    hot_rows = setting(rows.sparkSession, HOT_KEY_ROWS)
+    hot_rows = hot_rows or setting(rows.sparkSession, HOT_KEY_ROWS)
     if _reads_at_most(rows, hot_rows * _STORED_ROW_BYTES):
         return None
     fraction = min(1.0, _SAMPLED_ROWS / hot_rows)
@@ -50,7 +52,7 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys | None:
     hot = dict(sizes.where(F.col("count") > per_task).orderBy(F.desc("count")).take(_MAX_HOT_KEYS))
     if not hot:
         return None
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
 
     def pieces(sampled_rows: int) -> int:
         return _PIECES_PER_TASK * min(partitions, math.ceil(sampled_rows / per_task))

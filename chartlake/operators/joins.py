@@ -12,26 +12,34 @@ from chartlake.session import MAX_BROADCAST_BYTES, setting
 _HASH_BYTES = 8
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Measure a lookup table as text, and mark it for broadcast if it is within the limit.
-
-    The limit is ``spark.chartlake.maxBroadcastBytes``. Beyond it the join is shuffled, and left to
-    adaptive execution to balance.
-    """
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table, measured as text, is within ``spark.chartlake.maxBroadcastBytes``."""
     (size,) = table.agg(or_zero(F.sum(F.octet_length(F.struct("*").cast("string"))))).first()
-    return F.broadcast(table) if size <= setting(table.sparkSession, MAX_BROADCAST_BYTES) else table
+    return size <= setting(table.sparkSession, MAX_BROADCAST_BYTES)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if it fits. Else its join is shuffled, so keys should be even."""
+    return F.broadcast(table) if fits_broadcast(table) else table
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner", *, spread_by: str
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: str,
+    hot_rows: int | None = None,
 ) -> DataFrame:
-    """An inner, left, semi or anti join of rows to a ``lookup`` with one row per key.
+    """An inner, left, semi or anti join of rows to a ``lookup``.
 
     Any share of ``rows`` may have the same key, or none. The rows of such a key are salted by the
-    column ``spread_by``, such as their id, and its lookup row is copied once per salt. Other keys
+    column ``spread_by``, such as their id, and its lookup rows are copied once per salt. Other keys
     cost nothing extra. The key columns of ``rows`` are read twice, so they should be stored ones.
+    A lookup with many rows per key calls for a lower ``hot_rows`` than the session's.
     """
-    hot = find_hot_keys(rows, key)
+    hot = find_hot_keys(rows, key, hot_rows)
     if not hot:
         return rows.join(lookup, list(key), how)
     salts = F.when(hot.matches, hot.pieces_of_largest).otherwise(1)
@@ -40,6 +48,15 @@ def join_lookup(
     return salted.join(copied, [*key, "_salt"], how).drop("_salt")
 
 
+def join_small_lookup(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner", *, spread_by: str
+) -> DataFrame:
+    """Join to a lookup that is usually small: by broadcast if it fits, else as ``join_lookup``."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(key), how)
+    return join_lookup(rows, lookup, key, how, spread_by=spread_by)
+
+
 class KeySet:
     """The keys of a written frame, for cutting a far larger table down to them before a join.
 

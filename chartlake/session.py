@@ -12,6 +12,8 @@ PREFERRED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A merge join need not sort a bucket again that was written as one sorted file.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
 }
 
 # For the sessions that the library starts itself.
@@ -44,6 +46,10 @@ def setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def micro_batch_bytes(spark: SparkSession) -> int:
     """The limit for one micro-batch. It is large because each batch scans stored tables."""
     return setting(spark, BATCH_BYTES_PER_CORE) * spark.sparkContext.defaultParallelism

@@ -45,10 +45,13 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, content: str) -> None:
+        self.write_bytes(name, content.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Write a new file; fails if the name is taken."""
         stream = self._fs.create(self._resolve(name), False)
         try:
-            stream.write(content.encode())
+            stream.write(content)
         finally:
             stream.close()
 
