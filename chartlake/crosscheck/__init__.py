@@ -9,11 +9,17 @@ import inspect
 from collections.abc import Callable
 from pathlib import Path
 
+# The first line of a statement that needs none of the shared relations, nor their tables.
+_STANDS_ALONE = "-- Stands alone."
+
 
 def statement_for(query: Callable) -> str | None:
     """One DuckDB statement over a data folder's tables; None if SQL can't state the result."""
-    own = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
-    return with_shared_relations(own.read_text()) if own.exists() else None
+    path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
+    if not path.exists():
+        return None
+    own = path.read_text()
+    return own if own.startswith(_STANDS_ALONE) else with_shared_relations(own)
 
 
 def with_shared_relations(select: str) -> str:

@@ -2,8 +2,12 @@
 
 from pyspark.sql import SparkSession
 
-# A member name repeated in one JSON object is no error: the last value counts.
-REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+REQUIRED_SETTINGS = {
+    # A member name repeated in one JSON object is no error: the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Spark 4.1 takes a union of bucketed scans to be bucketed, but reads them one after another.
+    "spark.sql.unionOutputPartitioning": "false",
+}
 
 # Applied to any session that has not made its own choice.
 PREFERRED_SETTINGS = {
