@@ -16,15 +16,16 @@ from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 1_000_000
 _REMEMBERED_WORD_BYTES = 32
 _WORDS_PER_CALL = 5_000
 
 # The bytes with which white space beyond ASCII starts in UTF-8.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
-# A tokenizer that reads across spaces, or marks the start of a text, shows it on this one.
-_PROBE = "It's one of the  12 345 cafés,\n and in the\t end . . . ( so ) - 世界 мир ́x "
+# A tokenizer that reads across the cuts, or marks the start of a text, shows it on this one.
+_PROBE = "It's one of the  12 345 cafés,\n and so,\nin.the\t end.\n\nA.\nB . . ( c ) 世界 мир \u0301x "
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -60,19 +61,17 @@ class Encoder:
         self._tokenizer = tokenizer
         self._remembered: dict[bytes, bytes] = {}
 
-        # A text is cut before a space, unless more white space or a special token may follow it.
         specials = tokenizer.get_added_tokens_decoder().values()
         self._starts_word = np.arange(256) > ord(" ")
         self._starts_word[[*_WIDE_SPACE_LEADS, *(s.content.encode()[0] for s in specials)]] = False
-        if any(s.rstrip or " " in s.content for s in specials) or not self._cuts_are_harmless():
-            self._starts_word[:] = False
+        self._may_cut = not any(s.rstrip or set(s.content) & set(" \n.,") for s in specials)
+        self._may_cut = self._may_cut and self._cuts_are_harmless()
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of UTF-8 texts, each followed by ``end_id``, and the bounds of each text's ids."""
         data, text_bounds = _flattened(texts)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces] = self._starts_word[data[spaces + 1]]
+        is_cut = self._word_ends(data) if self._may_cut else np.zeros(len(data) + 1, bool)
+        # What follows the last byte of a text belongs to another, and allows no cut.
         is_cut[text_bounds[1:] - 1] = False
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
@@ -84,6 +83,18 @@ class Encoder:
         ids = np.insert(id_bytes.view(np.uint32), bounds[1:], end_id).astype(ID_TYPE, copy=False)
         return ids, bounds + np.arange(len(bounds))
 
+    def _word_ends(self, data: np.ndarray) -> np.ndarray:
+        """Mark a word's leading space, the line feed before it, and a stop or comma after it."""
+        is_cut = np.zeros(len(data) + 1, bool)
+        this, following = data[:-1], data[1:]
+        before_word = self._starts_word[following]
+        ends_line = (this == ord("\n")) & before_word
+        is_cut[:-2] = ends_line | (this == ord(" ")) & before_word
+        is_cut[1:-1] |= ends_line
+        before_stop = np.flatnonzero((following == ord(".")) | (following == ord(",")))
+        is_cut[before_stop + 1] |= _IS_LETTER[this[before_stop]]
+        return is_cut
+
     def _encode_words(self, words: list[bytes]) -> pa.Array:
         encoded = list(map(self._remembered.get, words))
         unknown = [index for index, ids in enumerate(encoded) if ids is None]

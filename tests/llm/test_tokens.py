@@ -22,7 +22,7 @@ from chartlake.llm.tokens import Encoder, tokenizer_path
 from tests.llm.support import bag, documents, frame, prose, stored_rows
 from tests.support.results import plan_of
 
-FRAGMENTS = [*"  \n\t\r\x1c\x85\xa0\u2003\u3000\u0301aZ7é.Σ世😀<", "'s", " the", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\t\r\x1c\x85\xa0\u2003\u3000\u0301aZ7é.,Σ世😀<", "'s", " the", "<|endoftext|>"]
 ODD_DOCUMENTS = [
     (7, "seven"),
     (7, "seven"),
