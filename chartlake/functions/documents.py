@@ -12,6 +12,7 @@ Fields are rendered as SQL text, so the same declarations also define catalog vi
 """
 
 import re
+import secrets
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -20,16 +21,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions import times
+from chartlake.functions.arrays import bound
 from chartlake.operators.frames import computed_once
 from chartlake.session import configure
 
 _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
-    "'columnNameOfCorruptRecord', 'broken')"
+    f"'maxStringLen', '{2**31 - 1}', 'columnNameOfCorruptRecord', 'broken')"
 )
+
+# Spark's parsers stop after the first value and ignore what follows it. A text is therefore put in
+# a list before an end marker, which only a complete, single value lets through. The list's name and
+# the marker are random, so no text can close the list and supply its own.
+_MARKER = f"_{secrets.token_hex(12)}"
 _DOCUMENT = (
-    "CASE WHEN _parsed.broken IS NULL AND array_size(_parsed.items) = 2 "
-    "AND get(_parsed.items, 1)._end IS NOT NULL THEN get(_parsed.items, 0) END AS _document"
+    f"CASE WHEN _parsed.broken IS NULL AND array_size(_parsed.{_MARKER}) = 2 "
+    f"AND get(_parsed.{_MARKER}, 1)._end = '{_MARKER}' THEN get(_parsed.{_MARKER}, 0) END"
 )
 _JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|-?\d[\d.E-]*+|[^"\d-]++'
 
@@ -107,7 +114,8 @@ def with_fields(rows: DataFrame, source: str, /, **fields: Field) -> DataFrame:
     configure(rows.sparkSession)
     kept = [f"`{name}`" for name in rows.columns if name not in fields]
     parse, values = _render(source, fields)
-    return rows.selectExpr("*", parse).selectExpr("*", _DOCUMENT).selectExpr(*kept, *values)
+    document = f"{_DOCUMENT} AS _document"
+    return rows.selectExpr("*", parse).selectExpr("*", document).selectExpr(*kept, *values)
 
 
 def extract(rows: DataFrame, source: str, /, **fields: Field) -> DataFrame:
@@ -118,7 +126,7 @@ def extract(rows: DataFrame, source: str, /, **fields: Field) -> DataFrame:
 def select_fields_sql(relation: str, source: str, fields: dict[str, Field]) -> str:
     """The SQL statement that adds ``fields`` to a catalog table, as ``with_fields`` does."""
     parse, values = _render(source, fields)
-    parsed = f"SELECT *, {_DOCUMENT} FROM (SELECT *, {parse} FROM {relation})"
+    parsed = f"SELECT *, {_DOCUMENT} AS _document FROM (SELECT *, {parse} FROM {relation})"
     return f"SELECT * EXCEPT (_parsed, _document), {', '.join(values)} FROM ({parsed})"
 
 
@@ -148,13 +156,27 @@ def elements(variant: Column | str) -> Column:
     return F.try_variant_get(variant, "$", "array<variant>")
 
 
+def whole_value(source: str) -> Column:
+    """JSON text as a variant, with strings of any length; null unless it is exactly one value.
+
+    An object beyond Spark's limit for one variant, 128 MiB, fails the job rather than go missing.
+    """
+
+    def only_item(parsed: Column) -> Column:
+        items = parsed[_MARKER]
+        is_single = (F.array_size(items) == 2) & (text_at(F.get(items, 1), "_end") == _MARKER)
+        return F.when(parsed["broken"].isNull() & is_single, F.get(items, 0))
+
+    skimmed = _parse_sql(source, "struct<_end string>")
+    is_valid = F.expr(f"exists(array({skimmed}), _parsed -> {_DOCUMENT} IS NOT NULL)")
+    too_large = F.raise_error(F.concat(F.lit("too large to examine: "), F.left(source, F.lit(200))))
+    value = bound(F.expr(_parse_sql(source, "variant")), only_item)
+    return F.coalesce(value, F.when(is_valid, too_large).cast("variant"))
+
+
 def whole_object(source: str) -> Column:
     """JSON text as a map of its top-level members; null unless it is exactly one object."""
-    checked = F.transform(
-        F.array(elements(_before_end_marker(source))),
-        lambda pair: F.when(F.get(pair, 1).try_cast("string") == "_end", members(F.get(pair, 0))),
-    )
-    return checked[0]
+    return members(whole_value(source))
 
 
 def kind(variant: Column | str) -> Column:
@@ -184,30 +206,25 @@ def fingerprint(source: str) -> Column:
         plain = F.call_function("format_number", token.try_cast("double"), plain_digits)
         return F.when(token.rlike(r"^-?\d+\.(0\z|\d+E)"), plain).otherwise(token)
 
-    printed = F.to_json(_before_end_marker(source))
-    tokens = F.transform(F.regexp_extract_all(printed, F.lit(_JSON_TOKEN), 0), respell)
-    has_doubles = printed.rlike(r"(\.0|E-?\d+)[],}]")
-    respelled = F.when(has_doubles, F.array_join(tokens, ""))
-    return F.unhex(F.sha2(F.coalesce(respelled, printed, source), 256))
+    def canonical(printed: Column) -> Column:
+        tokens = F.transform(F.regexp_extract_all(printed, F.lit(_JSON_TOKEN), 0), respell)
+        has_doubles = printed.rlike(r"(\.0|E-?\d+)([],}]|$)")
+        return F.when(has_doubles, F.array_join(tokens, "")).otherwise(printed)
 
+    return F.unhex(F.sha2(F.coalesce(bound(F.to_json(whole_value(source)), canonical), source), 256))
 
-def _before_end_marker(source: str) -> Column:
-    """The variant ``[<source>, "_end"]``, which shows what follows the value; see ``_render``."""
-    return F.try_parse_json(F.concat(F.lit("["), source, F.lit(',"_end"]')))
 
+def _parse_sql(source: str, item_type: str) -> str:
+    embedded = f"""concat('{{"{_MARKER}":[', `{source}`, ',{{"_end":"{_MARKER}"}}]}}')"""
+    return f"from_json({embedded}, '{_MARKER} array<{item_type}>, broken string', {_STRICT_JSON})"
 
-def _render(source: str, fields: dict[str, Field]) -> tuple[str, list[str]]:
-    """The SQL that parses ``source``, and the SQL that reads each field from the result.
 
-    Spark's parsers stop after the first value and ignore what follows it. The text is therefore
-    embedded in a list before an end marker, which only a complete, single value lets through.
-    """
+def _render(source: str, fields: dict[str, Field]) -> tuple[str, list[str]]:
+    """The SQL that parses ``source``, and the SQL that reads each field from the result."""
     wanted = [field for field in fields.values() if field.path]
     nested = {f.member for f in wanted if f.path != f.member or f.sql_type != "string"}
     types = {f.member: "variant" if f.member in nested else "string" for f in wanted}
     layout = "".join(f"`{member}` {sql_type}, " for member, sql_type in types.items())
-    embedded = f"""concat('{{"items":[', `{source}`, ',{{"_end":""}}]}}')"""
-    schema = f"items array<struct<{layout}_end string>>, broken string"
 
     def read(field: Field) -> str:
         if not field.path:
@@ -218,4 +235,4 @@ def _render(source: str, fields: dict[str, Field]) -> tuple[str, list[str]]:
         return f"try_variant_get(_document.`{field.member}`, '${rest}', '{field.sql_type}')"
 
     values = [f"{field.template.format(read(field))} AS `{name}`" for name, field in fields.items()]
-    return f"from_json({embedded}, '{schema}', {_STRICT_JSON}) AS _parsed", values
+    return f"{_parse_sql(source, f'struct<{layout}_end string>')} AS _parsed", values

@@ -13,7 +13,7 @@ from chartlake.operators.groups import with_group_aggregates
 from chartlake.operators.joins import KeySet
 from chartlake.resources import ResourceType
 from chartlake.sources.export import lines_of
-from chartlake.sources.scratch import materialize
+from chartlake.sources.scratch import Scratch, materialize
 
 
 def file_inventory(lines: DataFrame) -> DataFrame:
@@ -39,9 +39,10 @@ def repeated_ids(lines: DataFrame) -> DataFrame:
     Only those lines are fingerprinted; all others are read for their id alone.
     """
     parsed = extract(lines_of(lines), "line", resource_id=non_empty("id"))
-    ids = materialize(parsed.where("resource_id IS NOT NULL").select("line_id", *RESOURCE_KEY))
-    counted = with_group_aggregates(ids, RESOURCE_KEY, lines=F.count("*"))
-    copies = materialize(counted.where("lines > 1"))
+    with Scratch(lines.sparkSession) as scratch:
+        ids = scratch.keep(parsed.where("resource_id IS NOT NULL").select("line_id", *RESOURCE_KEY))
+        counted = with_group_aggregates(ids, RESOURCE_KEY, lines=F.count("*"))
+        copies = materialize(counted.where("lines > 1"))
     return (
         KeySet(copies, ["line_id"])
         .prefilter(lines)

@@ -24,6 +24,9 @@ NOT_ONE_OBJECT = [
     '{"a": "x"},{"a": "x"}',
     '{"a": "x"}]',
     '{"a": "x"}]}',
+    '{"a": "y"}],"items":[{"a": "x"}',
+    '{"a": "x"},{"_end":""}]} junk',
+    '{"a": "x"},"_end"] junk',
     "{'a': 'x'}",
     '{a: "x"}',
     '{"a": "x", "b": NaN}',
