@@ -3,22 +3,25 @@
 Records fall into blocks whose members are all alike in one stated way:
 
 * the same name and birth date, wherever they live or however their city is spelled;
-* the same city, and the same name and birth date as far as an incomplete record gives them;
-* the same city, and the same name and birth date but for a slip at one and the same place (a
-  wrong, missing or extra character, or two swapped neighbours).
+* a shared city, and the same name and birth date as far as an incomplete record gives them;
+* the same name and birth date but for a slip at one and the same place (a wrong, missing or extra
+  character, or two swapped neighbours): once per shared city, and once wherever they live.
 
 Every member is paired with its block's anchor, not with all other members. Likeness within a block
 is transitive, so these pairs connect exactly the records that all pairs would, and their number
-stays linear however common a name is. Every name of a record counts, maiden names included, and
-a name of several words also counts by its first.
+stays linear however common a name is. Every name and every address of a record counts. A name of
+several words also enters the blocks of its first, but pairs are always scored on whole names.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartlake.functions.arrays import running
 from chartlake.functions.documents import date, extract, items, text, text_at
 from chartlake.functions.times import written_day
-from chartlake.operators.frames import on_all_cores
+from chartlake.operators.frames import computed_once, on_all_cores
 from chartlake.operators.groups import with_group_aggregates
 from chartlake.operators.joins import join_lookup
 from chartlake.sources.scratch import materialize
@@ -41,15 +44,17 @@ _UNACCENTED = "aaaaaacceeeeeiiiinnoooooorsuuuuyyz"
 # Up to the end of the first word of four or more letters, so that "van der" is no name by itself.
 _FIRST_WORD = r"(?s)^(.*?\p{L}{4,}|.*)"
 
-# Looking for slips takes time in the square of a text's length. Longer texts are no names that
-# someone typed, and are compared whole, by their digests.
-_MAX_TYPED_LETTERS = 1_000
+# Within this edit distance two texts are compared in linear time.
+_FEW_EDITS = 2
 
 
 def similar_pairs(patients: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
     """Pairs of like records, with a ``score`` from 0 to 1, its parts, and if it ``is_match``."""
     records = materialize(_demographics(patients))
-    spellings = records.select("patient_id", "birth", "city", F.inline("names"))
+    anywhere = F.array(F.lit(None).cast("string"))
+    spellings = records.select("patient_id", "birth", "cities", F.inline("forms")).withColumn(
+        "city", F.explode(F.concat("cities", anywhere))
+    )
     anchored = _alike_in_fields(spellings).unionByName(_alike_but_for_a_slip(spellings))
     pairs = materialize(
         anchored.where("patient_id != anchor")
@@ -59,7 +64,7 @@ def similar_pairs(patients: DataFrame, threshold: float = MATCH_THRESHOLD) -> Da
     )
 
     one, other = pairs.columns
-    packed = records.select("patient_id", F.struct("names", "birth", "city", "gender"))
+    packed = records.select("patient_id", F.struct("names", "birth", "cities", "gender"))
     half = join_lookup(pairs, packed.toDF(one, "a"), [one], spread_by=other)
     both = join_lookup(half, packed.toDF(other, "b"), [other], spread_by=one)
     score = F.round(sum(F.col(part) * weight for part, weight in WEIGHTS.items()), 4)
@@ -72,15 +77,17 @@ def _letters(value: Column) -> Column:
     """Text in lower case without accents, spaces or punctuation; null if nothing remains."""
     plain = F.translate(F.lower(value), _ACCENTED, _UNACCENTED)
     kept = F.regexp_replace(plain, r"[^\p{L}\p{N}]", "")
-    return F.when(F.length(value) > _MAX_TYPED_LETTERS, F.md5(kept)).when(kept != "", kept)
+    return F.when(kept != "", kept)
+
 
+def _name(name: Column, cut: Callable[[Column], Column] = lambda part: part) -> Column:
+    parts = {"family": text_at(name, "family"), "given": text_at(name, "given[0]")}
+    return F.struct(*[_letters(cut(value)).alias(part) for part, value in parts.items()])
 
-def _forms_of_name(name: Column) -> Column:
-    """A name in full, and without the second half of a double name or an added nickname."""
-    full = {"family": text_at(name, "family"), "given": text_at(name, "given[0]")}
-    short = {part: F.regexp_extract(value, _FIRST_WORD, 0) for part, value in full.items()}
-    forms = [[_letters(form[part]).alias(part) for part in form] for form in (full, short)]
-    return F.array(*[F.struct(*parts) for parts in forms])
+
+def _short_name(name: Column) -> Column:
+    """A name without the second half of a double name or an added nickname."""
+    return _name(name, lambda part: F.regexp_extract(part, _FIRST_WORD, 0))
 
 
 def _demographics(patients: DataFrame) -> DataFrame:
@@ -90,14 +97,17 @@ def _demographics(patients: DataFrame) -> DataFrame:
         names=items("name"),
         born=text("birthDate"),
         birth_date=date("birthDate"),
-        city=text("address[0].city"),
+        addresses=items("address"),
         gender=text("gender"),
     )
+    names = F.array_distinct(F.transform("names", lambda name: _name(name)))
+    cities = F.transform("addresses", lambda address: _letters(text_at(address, "city")))
     return parsed.select(
         "patient_id",
-        F.array_distinct(F.flatten(F.transform("names", _forms_of_name))).alias("names"),
+        names.alias("names"),
+        F.array_union(names, F.transform("names", _short_name)).alias("forms"),
         F.when(F.col("birth_date").isNotNull(), written_day("born")).alias("birth"),
-        _letters(F.col("city")).alias("city"),
+        F.coalesce(F.array_distinct(F.array_compact(cities)), F.array()).alias("cities"),
         F.nullif(_letters(F.col("gender")), F.lit("unknown")).alias("gender"),
     )
 
@@ -136,22 +146,27 @@ def _alike_but_for_a_slip(spellings: DataFrame) -> DataFrame:
     complete = spellings.where(F.length("birth") == _DAY).dropna(subset=["family", "given"])
     distinct = complete.groupBy(whole, "city").agg(F.min("patient_id").alias("patient_id"))
 
-    def blocks_at(place: Column) -> Column:
-        """The text around the gap before a place, around its character, and around a swap."""
-        start = ["city", F.substr("whole", F.lit(1), place - 1)]
-        neighbours = F.array(*[F.substr("whole", place + step, F.lit(1)) for step in (0, 1)])
+    def ends(characters: Column) -> Column:
+        """The hashes of the first 0, 1, 2, ... characters, in time near linear in their number."""
+        placed = F.transform(characters, lambda character, place: F.xxhash64(character, place))
+        return F.array_prepend(running(placed, lambda a, b: a.bitwiseXOR(b)), F.lit(0).cast("bigint"))
+
+    def blocks_at(character: Column, place: Column) -> Column:
+        """The text around the gap before a character, around the character, and around a swap."""
+        start, left = ["city", F.col("heads")[place]], F.size("characters") - place
+        neighbours = F.sort_array(F.array(character, F.get("characters", place + 1)))
         return F.array(
-            F.xxhash64(*start, F.substr("whole", place)),
-            F.xxhash64(*start, F.substr("whole", place + 1)),
-            F.xxhash64(*start, F.substr("whole", place + 2), F.sort_array(neighbours)),
+            F.xxhash64(*start, F.get("tails", left)),
+            F.xxhash64(*start, F.get("tails", left - 1)),
+            F.xxhash64(*start, F.get("tails", left - 2), neighbours),
         )
 
-    places = F.explode(F.sequence(F.lit(1), F.length("whole")))
-    members = (
-        on_all_cores(materialize(distinct))
-        .withColumn("place", places)
-        .select("patient_id", F.explode(blocks_at(F.col("place"))).alias("block"))
+    split = on_all_cores(materialize(distinct)).withColumn("characters", F.split("whole", ""))
+    hashed = split.withColumns(
+        {"heads": ends(F.col("characters")), "tails": ends(F.reverse("characters"))}
     )
+    blocks = F.explode(F.flatten(F.transform("characters", blocks_at))).alias("block")
+    members = computed_once(hashed, "characters", "heads", "tails").select("patient_id", blocks)
     anchor = F.min("patient_id").over(Window.partitionBy("block"))
     return members.select("patient_id", anchor.alias("anchor"))
 
@@ -162,16 +177,22 @@ def _or_unknown(similarity: Column) -> Column:
 
 def _likeness(a: Column, b: Column) -> Column:
     """One minus the edit distance over the greater length."""
-    return _or_unknown(1 - F.levenshtein(a, b) / F.greatest(F.length(a), F.length(b)))
+    few_edits = F.levenshtein(a, b, _FEW_EDITS)
+    distance = F.when(few_edits >= 0, few_edits).otherwise(F.levenshtein(a, b))
+    return _or_unknown(1 - distance / F.greatest(F.length(a), F.length(b)))
 
 
-def _similarities(a: Column, b: Column) -> dict[str, Column]:
-    def best_match_for(name: Column) -> Column:
-        def likeness(other: Column) -> Column:
-            family, given = (_likeness(name[part], other[part]) for part in ("family", "given"))
-            return 0.6 * family + 0.4 * given
+def _best(ours: Column, theirs: Column, likeness: Callable[[Column, Column], Column]) -> Column:
+    """The greatest likeness between an element of one list and one of the other."""
+    return F.array_max(
+        F.flatten(F.transform(ours, lambda a: F.transform(theirs, lambda b: likeness(a, b))))
+    )
 
-        return F.array_max(F.transform(b["names"], likeness))
+
+def _similarities(a: Column, b: Column) -> dict[str, Column]:
+    def name_likeness(name: Column, other: Column) -> Column:
+        family, given = (_likeness(name[part], other[part]) for part in ("family", "given"))
+        return 0.6 * family + 0.4 * given
 
     born, other_born = a["birth"], b["birth"]
     birth = (
@@ -182,8 +203,8 @@ def _similarities(a: Column, b: Column) -> dict[str, Column]:
         .otherwise(0.0)
     )
     return {
-        "name_similarity": F.array_max(F.transform(a["names"], best_match_for)),
+        "name_similarity": _best(a["names"], b["names"], name_likeness),
         "birth_similarity": birth,
-        "city_similarity": _likeness(a["city"], b["city"]),
+        "city_similarity": _or_unknown(_best(a["cities"], b["cities"], _likeness)),
         "gender_similarity": _or_unknown(a["gender"] == b["gender"]),
     }

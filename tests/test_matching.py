@@ -67,6 +67,28 @@ def test_a_shared_particle_is_no_shared_name(spark):
     assert matches(spark, person("a", "van der Quill"), person("b", "van der Marlowe")) == []
 
 
+def test_a_slip_in_the_name_is_found_whatever_happened_to_the_address(spark):
+    long_name, second_home = "abcdefghij" * 101, [{"city": "Yarrow"}, {"city": "Dunwich"}]
+    people = [
+        person("a", "Hargrove", city="Dunwich"),
+        person("misspelled", "Hargrave", city="Dunwick"),
+        person("moved", "Hargrov", city="Portsmill"),
+        person("two homes", "Hragrove", address=second_home),
+        person("long 1", long_name),
+        person("long 2", long_name[:700] + "z" + long_name[701:]),
+    ]
+    assert matches(spark, *people) == [
+        *[("a", other) for other in ("misspelled", "moved", "two homes")],
+        ("long 1", "long 2"),
+    ]
+
+
+def test_names_that_share_only_their_first_words_are_scored_whole(spark):
+    marias = [person("a", "Garcia Lopez", "Maria Jose"), person("b", "Garcia Ruiz", "Maria Luisa", city="Vik")]
+    (pair,) = matching.similar_pairs(raw_table(spark, PATIENT, *marias)).collect()
+    assert pair.name_similarity < 0.7 and not pair.is_match
+
+
 def test_a_placeholder_name_gives_one_pair_per_record(spark, set_conf):
     set_conf(HOT_KEY_ROWS, 50)
     found = matches(spark, *[person(f"{number:03d}", "Doe", "Jane") for number in range(400)])
