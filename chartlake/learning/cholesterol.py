@@ -21,7 +21,7 @@ PLAUSIBLE_RANGE = (40, 700)
 
 _FEATURES = ["usual", "last_change", "mean_change", "readings", "years_since", "age", "female"]
 _REGULARISATION = 1.0
-_MIN_TRAINING_PATIENTS = 5 * len(_FEATURES)
+_PRIOR_WEIGHT = 300.0
 
 
 def cholesterol_examples(patients: DataFrame, observations: DataFrame) -> DataFrame:
@@ -65,15 +65,15 @@ def cholesterol_examples(patients: DataFrame, observations: DataFrame) -> DataFr
 def predict_cholesterol(examples: DataFrame) -> DataFrame:
     """Learn from the training patients, and give each held-out one a ``predicted`` value.
 
-    The model learns how far the next reading lies from the patient's usual (median) one. With
-    too few training patients for that, the usual reading is the prediction.
+    The model learns how far the next reading lies from the patient's usual (median) one. Its
+    penalty weighs more the fewer training patients there are; without any, nothing is learned.
     """
     rows = assemble(materialize(examples), _FEATURES)
     training = rows.where(~is_held_out()).withColumn("label", F.col("actual") - F.col("usual"))
     held_out, predicted = rows.where(is_held_out()), F.col("usual")
 
-    patients, spread = training.agg(F.count("*"), F.stddev_pop("label")).first()
-    if patients >= _MIN_TRAINING_PATIENTS and spread > 0:
-        model = LinearRegression(regParam=_REGULARISATION, solver="normal").fit(training)
+    if patients := training.count():
+        penalty = _REGULARISATION + _PRIOR_WEIGHT / patients
+        model = LinearRegression(regParam=penalty, solver="normal").fit(training)
         held_out, predicted = model.transform(held_out), predicted + F.col("prediction")
     return held_out.select("patient_id", "observation_id", "actual", predicted.alias("predicted"))

@@ -87,6 +87,19 @@ def test_cholesterol_is_predicted_from_earlier_days_only(spark):
     assert rows_of(cholesterol.predict_cholesterol(examples), "actual", "predicted") == [(300, 150)]
 
 
+def test_ten_training_patients_are_enough_to_learn_a_rise_in_cholesterol(spark):
+    ids = [f"{number}f" for number in range(10)] + ["p0"]
+    rows = [
+        observation(f"{id}{at}", id, at=at, **quantity(150 + number + rise))
+        for number, id in enumerate(ids)
+        for at, rise in (("2024-01-01", 0), ("2024-05-01", 30 + number % 2))
+    ]
+    examples = cholesterol.cholesterol_examples(
+        staged(spark, PATIENT, *map(patient, ids)), raw_table(spark, OBSERVATION, *rows)
+    )
+    assert cholesterol.predict_cholesterol(examples).first().predicted == pytest.approx(190.5, abs=1)
+
+
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_segments_are_tight_and_numbered_by_rising_care(spark, sample_data, size):
     found = queries.segment_patients(spark, str(sample_data / size)).toPandas()
