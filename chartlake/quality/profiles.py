@@ -2,12 +2,13 @@
 
 Resources are taken apart level by level. Each level explodes the objects into their members,
 joins them to the fixed rule table, and keeps the violations and the nested objects. No level
-shuffles. Invariants that compare values and codes that need a terminology service are not checked.
+shuffles. Contained resources are examined like exported ones. Codes that need a terminology service
+are not checked, and of the invariants that compare values only the order of periods and ranges is.
 
 The ``rule`` of a violation is one of ``malformed``, ``unknown_resource_type``,
 ``missing_element``, ``excluded_element``, ``unknown_element``, ``several_choices``,
 ``expected_list``, ``unexpected_list``, ``null_value``, ``empty_value``, ``wrong_kind``,
-``bad_format``, ``code_not_allowed`` and ``bad_reference``.
+``bad_format``, ``code_not_allowed``, ``bad_reference`` and ``ends_before_start``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +30,9 @@ _PRESENCE = (
 # Nearly all resources are at most this deep. Deeper ones take further passes.
 _LEVELS_PER_PASS = 4
 
+# In place of a rule, this marks a contained resource whose JSON text waits for the next pass.
+_CONTAINED = "contained"
+
 _LOCAL_OR_SEARCH = r"^(#|urn:(uuid|oid):)|^[A-Z][A-Za-z]+\?"
 _TYPE_AND_ID = r"(?:^|/)([A-Z][A-Za-z]+)/[A-Za-z0-9.-]{1,64}(?:/_history/[A-Za-z0-9.-]{1,64})?\z"
 
@@ -36,15 +40,23 @@ _TYPE_AND_ID = r"(?:^|/)([A-Z][A-Za-z]+)/[A-Za-z0-9.-]{1,64}(?:/_history/[A-Za-z
 def violations(lines: DataFrame) -> DataFrame:
     """One row per broken rule: the line, the ``path`` in it, the ``rule`` and the ``value``."""
     rules = F.broadcast(_member_rules(lines.sparkSession))
-    nodes, found = _roots(on_all_cores(lines)), []
+    typed = on_all_cores(lines).withColumn("resource_type", file_type())
+    exported = typed.where((F.col("resource_type") != "") & ~is_blank())
+    nodes = _resource_nodes(exported, "line", F.col("resource_type")).withColumns(
+        {"resource_id": F.col("members")["id"].try_cast("string"), "path": F.col("resource_type")}
+    )
+    found = []
     while True:
         for _ in range(_LEVELS_PER_PASS):
             nodes = _descend(nodes, rules)
         stored = materialize(nodes)
-        found.append(stored.where("rule IS NOT NULL").select(*_ORIGIN, "path", "rule", "value"))
-        nodes = stored.where("rule IS NULL")
-        if nodes.isEmpty():
+        is_settled = F.coalesce(F.col("rule") != _CONTAINED, F.lit(False))
+        found.append(stored.where(is_settled).select(*_ORIGIN, "path", "rule", "value"))
+        if stored.where(~is_settled).isEmpty():
             return union_all(found)
+        contained = stored.where(F.col("rule") == _CONTAINED).select(*_ORIGIN, "path", "value")
+        own_type = F.col("members")["resourceType"].try_cast("string")
+        nodes = union_all([stored.where("rule IS NULL"), _resource_nodes(contained, "value", own_type)])
 
 
 def violation_summary(found: DataFrame) -> DataFrame:
@@ -75,24 +87,26 @@ def _member_rules(spark: SparkSession) -> DataFrame:
     return literal_frame(spark, rows, schema)
 
 
-def _roots(lines: DataFrame) -> DataFrame:
-    """The first nodes. A node is an object yet to be examined or, with a ``rule``, a violation."""
-    presence = _presence_rules()
-    rows = [(name, presence[name]) for name in structures.RESOURCES]
-    known = literal_frame(lines.sparkSession, rows, f"resource_type string, presence {_PRESENCE}")
-    typed = lines.withColumn("resource_type", file_type()).where("resource_type != ''")
-    parsed = typed.where(~is_blank()).withColumn("members", documents.whole_object("line"))
+def _resource_nodes(rows: DataFrame, source: str, type_name: Column) -> DataFrame:
+    """Resources as nodes. A node is an object yet to be examined or, with a ``rule``, a violation."""
+    presence, shared = _presence_rules(), structures.ANY_RESOURCE
+    ruled_as = {t: t if t in structures.RESOURCES else shared for t in structures.STANDARD_TYPES}
+    known = literal_frame(
+        rows.sparkSession,
+        [(name, structure, presence[structure]) for name, structure in ruled_as.items()],
+        f"type_name string, structure string, presence {_PRESENCE}",
+    )
+    shared_names = [member.name for member in structures.members() if member.structure == shared]
+    only_shared = F.map_filter("members", lambda name, _: name.isin(*shared_names))
     rule = F.when(F.col("members").isNull(), "malformed").when(
-        F.col("presence").isNull(), "unknown_resource_type"
+        F.col("structure").isNull(), "unknown_resource_type"
     )
     return (
-        computed_once(parsed, "members")
-        .join(F.broadcast(known), "resource_type", "left")
+        computed_once(rows.withColumn("members", documents.whole_object(source)), "members")
+        .join(F.broadcast(known), type_name == F.col("type_name"), "left")
         .withColumns(
             {
-                "resource_id": F.col("members")["id"].try_cast("string"),
-                "path": F.col("resource_type"),
-                "structure": F.col("resource_type"),
+                "members": F.when(F.col("structure") == shared, only_shared).otherwise(F.col("members")),
                 "targets": F.lit(None).cast("array<string>"),
                 "rule": rule,
                 "value": F.lit(None).cast("string"),
@@ -115,9 +129,9 @@ def _descend(nodes: DataFrame, rules: DataFrame) -> DataFrame:
         "*", F.posexplode(values.otherwise(F.array("member"))).alias("place", "item")
     ).withColumns({"members": documents.members("item"), "kind": documents.kind("item")})
 
-    is_scalar = ~F.col("kind").isin("object", "array")
+    has_text = ~F.col("kind").isin("object", "array") | (F.col("type") == structures.ANY_RESOURCE)
     index = F.when(values.isNotNull(), F.concat(F.lit("["), "place", F.lit("]")))
-    judged = items.withColumn("text", F.when(is_scalar, F.col("item").try_cast("string"))).select(
+    judged = items.withColumn("text", F.when(has_text, F.col("item").try_cast("string"))).select(
         *_ORIGIN,
         F.concat_ws("", "path", index).alias("path"),
         F.col("type").alias("structure"),
@@ -180,6 +194,32 @@ def _value_problem() -> Column:
         .when(F.col("kind") != F.col("json_kind"), "wrong_kind")
         .when((text == "") | (F.size("members") == 0), "empty_value")
         .when(~well_formed | impossible_day, "bad_format")
-        .when(~F.array_contains("codes", text), "code_not_allowed")
+        .when(~F.array_contains("codes", text) | _lacks_allowed_coding(), "code_not_allowed")
         .when(misdirected, "bad_reference")
+        .when(_ends_before_start(), "ends_before_start")
+        .when(type_name == structures.ANY_RESOURCE, _CONTAINED)
+    )
+
+
+def _lacks_allowed_coding() -> Column:
+    codings = documents.elements(F.col("members")["coding"])
+    allowed = F.exists(codings, lambda own: F.array_contains("codes", documents.text_at(own, "code")))
+    is_bound = (F.col("type") == "CodeableConcept") & F.col("codes").isNotNull()
+    return is_bound & ~F.coalesce(allowed, F.lit(False))
+
+
+def _ends_before_start() -> Column:
+    """Whether a Period, as far as both its times go, or a Range in one unit runs backwards."""
+
+    def at(path: str) -> Column:
+        return documents.text_at("item", path)
+
+    start, end = at("start"), at("end")
+    precision = F.least(F.length(start), F.length(end))
+    by_instant = start.try_cast("timestamp") > end.try_cast("timestamp")
+    by_date = F.left(start, precision) > F.left(end, precision)
+    period = F.when(start.contains("T") & end.contains("T"), by_instant).otherwise(by_date)
+    values = at("low.value").try_cast("double") > at("high.value").try_cast("double")
+    return F.when(F.col("type") == "Period", by_instant.isNotNull() & period).when(
+        F.col("type") == "Range", at("low.unit").eqNullSafe(at("high.unit")) & values
     )

@@ -2,7 +2,7 @@
 
 Each structure maps its elements to their types. A trailing ``*`` marks a list, ``!`` a required
 element and ``+`` a required list. A name ending in ``[x]`` is a choice among the types separated
-by ``|``. A type not defined here (``Timing``, ``Resource``) is only checked to be an object.
+by ``|``. Resources of the standard's other types are checked in the elements that all share.
 """
 
 from collections import defaultdict
@@ -20,8 +20,38 @@ _DOMAIN_RESOURCE = _BACKBONE | {
     "language": "code",
     "text": "Narrative",
     "contained": "Resource*",
-    "identifier": "Identifier*",
 }
+ANY_RESOURCE = "Resource"
+
+# The names of all resource types of FHIR R4.
+STANDARD_TYPES = """
+    Account ActivityDefinition AdverseEvent AllergyIntolerance Appointment AppointmentResponse
+    AuditEvent Basic Binary BiologicallyDerivedProduct BodyStructure Bundle CapabilityStatement
+    CarePlan CareTeam CatalogEntry ChargeItem ChargeItemDefinition Claim ClaimResponse
+    ClinicalImpression CodeSystem Communication CommunicationRequest CompartmentDefinition
+    Composition ConceptMap Condition Consent Contract Coverage CoverageEligibilityRequest
+    CoverageEligibilityResponse DetectedIssue Device DeviceDefinition DeviceMetric DeviceRequest
+    DeviceUseStatement DiagnosticReport DocumentManifest DocumentReference EffectEvidenceSynthesis
+    Encounter Endpoint EnrollmentRequest EnrollmentResponse EpisodeOfCare EventDefinition Evidence
+    EvidenceVariable ExampleScenario ExplanationOfBenefit FamilyMemberHistory Flag Goal
+    GraphDefinition Group GuidanceResponse HealthcareService ImagingStudy Immunization
+    ImmunizationEvaluation ImmunizationRecommendation ImplementationGuide InsurancePlan Invoice
+    Library Linkage List Location Measure MeasureReport Media Medication MedicationAdministration
+    MedicationDispense MedicationKnowledge MedicationRequest MedicationStatement MedicinalProduct
+    MedicinalProductAuthorization MedicinalProductContraindication MedicinalProductIndication
+    MedicinalProductIngredient MedicinalProductInteraction MedicinalProductManufactured
+    MedicinalProductPackaged MedicinalProductPharmaceutical MedicinalProductUndesirableEffect
+    MessageDefinition MessageHeader MolecularSequence NamingSystem NutritionOrder Observation
+    ObservationDefinition OperationDefinition OperationOutcome Organization OrganizationAffiliation
+    Parameters Patient PaymentNotice PaymentReconciliation Person PlanDefinition Practitioner
+    PractitionerRole Procedure Provenance Questionnaire QuestionnaireResponse RelatedPerson
+    RequestGroup ResearchDefinition ResearchElementDefinition ResearchStudy ResearchSubject
+    RiskAssessment RiskEvidenceSynthesis Schedule SearchParameter ServiceRequest Slot Specimen
+    SpecimenDefinition StructureDefinition StructureMap Subscription Substance SubstanceNucleicAcid
+    SubstancePolymer SubstanceProtein SubstanceReferenceInformation SubstanceSourceMaterial
+    SubstanceSpecification SupplyDelivery SupplyRequest Task TerminologyCapabilities TestReport
+    TestScript ValueSet VerificationResult VisionPrescription
+""".split()
 
 _OBSERVED_VALUE = {
     "code": "CodeableConcept!",
@@ -252,6 +282,19 @@ _BACKBONE_ELEMENTS = {
         "openingTime": "time",
         "closingTime": "time",
     },
+    "Timing": {"event": "dateTime*", "repeat": "Timing.repeat", "code": "CodeableConcept"},
+    "Dosage": {
+        "sequence": "integer",
+        "text": "string",
+        "additionalInstruction": "CodeableConcept*",
+        "patientInstruction": "string",
+        "timing": "Timing",
+        "asNeeded[x]": "boolean|CodeableConcept",
+        **dict.fromkeys(["site", "route", "method"], "CodeableConcept"),
+        "doseAndRate": "Dosage.doseAndRate*",
+        "maxDosePerPeriod": "Ratio",
+        **dict.fromkeys(["maxDosePerAdministration", "maxDosePerLifetime"], "Quantity"),
+    },
 }
 
 _QUANTITY = {
@@ -262,6 +305,8 @@ _QUANTITY = {
     "code": "code",
 }
 
+_FILTER = {"path": "string", "searchParam": "string"}
+
 _DATA_TYPES = {
     "Element": {},
     "Extension": {
@@ -347,9 +392,85 @@ _DATA_TYPES = {
         "title": "string",
         "creation": "dateTime",
     },
+    "Timing.repeat": {
+        "bounds[x]": "Duration|Range|Period",
+        **dict.fromkeys(["count", "countMax", "frequency", "frequencyMax"], "positiveInt"),
+        **dict.fromkeys(["duration", "durationMax", "period", "periodMax"], "decimal"),
+        **dict.fromkeys(["durationUnit", "periodUnit"], "code"),
+        **dict.fromkeys(["dayOfWeek", "when"], "code*"),
+        "timeOfDay": "time*",
+        "offset": "unsignedInt",
+    },
+    "Dosage.doseAndRate": {
+        "type": "CodeableConcept",
+        "dose[x]": "Range|Quantity",
+        "rate[x]": "Ratio|Range|Quantity",
+    },
+    "SampledData": {
+        "origin": "Quantity!",
+        "period": "decimal!",
+        **dict.fromkeys(["factor", "lowerLimit", "upperLimit"], "decimal"),
+        "dimensions": "positiveInt!",
+        "data": "string",
+    },
+    "Money": {"value": "decimal", "currency": "code"},
+    "Signature": {
+        "type": "Coding+",
+        "when": "instant!",
+        "who": "Reference!",
+        "onBehalfOf": "Reference",
+        **dict.fromkeys(["targetFormat", "sigFormat"], "code"),
+        "data": "base64Binary",
+    },
+    "ContactDetail": {"name": "string", "telecom": "ContactPoint*"},
+    "Contributor": {"type": "code!", "name": "string!", "contact": "ContactDetail*"},
+    "DataRequirement": {
+        "type": "code!",
+        "profile": "canonical*",
+        "subject[x]": "CodeableConcept|Reference",
+        "mustSupport": "string*",
+        "codeFilter": "DataRequirement.codeFilter*",
+        "dateFilter": "DataRequirement.dateFilter*",
+        "limit": "positiveInt",
+        "sort": "DataRequirement.sort*",
+    },
+    "DataRequirement.codeFilter": _FILTER | {"valueSet": "canonical", "code": "Coding*"},
+    "DataRequirement.dateFilter": _FILTER | {"value[x]": "dateTime|Period|Duration"},
+    "DataRequirement.sort": {"path": "string!", "direction": "code!"},
+    "Expression": {
+        "description": "string",
+        "name": "id",
+        "language": "code!",
+        "expression": "string",
+        "reference": "uri",
+    },
+    "ParameterDefinition": {
+        "name": "code",
+        "use": "code!",
+        "min": "integer",
+        **dict.fromkeys(["max", "documentation"], "string"),
+        "type": "code!",
+        "profile": "canonical",
+    },
+    "RelatedArtifact": {
+        "type": "code!",
+        **dict.fromkeys(["label", "display"], "string"),
+        "citation": "markdown",
+        "url": "url",
+        "document": "Attachment",
+        "resource": "canonical",
+    },
+    "TriggerDefinition": {
+        "type": "code!",
+        "name": "string",
+        "timing[x]": "Timing|Reference|date|dateTime",
+        "data": "DataRequirement*",
+        "condition": "Expression",
+    },
+    "UsageContext": {"code": "Coding!", "value[x]": "CodeableConcept|Quantity|Range|Reference!"},
 }
 
-# The codes of the elements with a required binding.
+# The codes of the elements with a required binding. A CodeableConcept needs one in some coding.
 _ALLOWED_CODES = {
     "Patient.gender": "male female other unknown",
     "Patient.contact.gender": "male female other unknown",
@@ -359,6 +480,8 @@ _ALLOWED_CODES = {
     "entered-in-error unknown",
     "DiagnosticReport.status": "registered partial preliminary final amended corrected appended "
     "cancelled entered-in-error unknown",
+    "AllergyIntolerance.clinicalStatus": "active inactive resolved",
+    "AllergyIntolerance.verificationStatus": "unconfirmed confirmed refuted entered-in-error",
     "AllergyIntolerance.type": "allergy intolerance",
     "AllergyIntolerance.category": "food medication environment biologic",
     "AllergyIntolerance.criticality": "low high unable-to-assess",
@@ -377,24 +500,76 @@ _ALLOWED_CODES = {
     "Address.type": "postal physical both",
     "ContactPoint.system": "phone fax email pager url sms other",
     "ContactPoint.use": "home work temp old mobile",
-    "Quantity.comparator": "< <= >= >",
+    **{f"{name}.comparator": "< <= >= >" for name, own in _DATA_TYPES.items() if own is _QUANTITY},
+    "Timing.repeat.durationUnit": "s min h d wk mo a",
+    "Timing.repeat.periodUnit": "s min h d wk mo a",
+    "Timing.repeat.dayOfWeek": "mon tue wed thu fri sat sun",
+    "Timing.repeat.when": "MORN MORN.early MORN.late NOON AFT AFT.early AFT.late EVE EVE.early "
+    "EVE.late NIGHT PHS HS WAKE C CM CD CV AC ACM ACD ACV PC PCM PCD PCV",
+    "Contributor.type": "author editor reviewer endorser",
+    "DataRequirement.sort.direction": "ascending descending",
+    "ParameterDefinition.use": "in out",
+    "RelatedArtifact.type": "documentation justification citation predecessor successor "
+    "derived-from depends-on composed-of",
+    "TriggerDefinition.type": "named-event periodic data-changed data-added data-modified "
+    "data-removed data-accessed data-access-ended",
     **{f"{name}.resourceType": name for name in RESOURCES},
 }
 
-# The resource types that the references which the models follow may point to.
+# The resource types that each reference may point to. Those not listed may point to any.
+_PRACTITIONERS = "Practitioner PractitionerRole"
+_REQUESTS = "CarePlan ImmunizationRecommendation MedicationRequest NutritionOrder ServiceRequest"
 _TARGETS = {
+    "Patient.generalPractitioner": f"Organization {_PRACTITIONERS}",
+    "Patient.managingOrganization": "Organization",
+    "Patient.contact.organization": "Organization",
     "Patient.link.other": "Patient RelatedPerson",
     "Immunization.patient": "Patient",
     "Immunization.encounter": "Encounter",
     "Immunization.location": "Location",
+    "Immunization.manufacturer": "Organization",
+    "Immunization.performer.actor": f"Organization {_PRACTITIONERS}",
+    "Immunization.reasonReference": "Condition Observation DiagnosticReport",
+    "Immunization.reaction.detail": "Observation",
+    "Immunization.protocolApplied.authority": "Organization",
+    "Observation.basedOn": f"DeviceRequest {_REQUESTS}",
+    "Observation.partOf": "MedicationAdministration MedicationDispense MedicationStatement "
+    "Procedure Immunization ImagingStudy",
     "Observation.subject": "Patient Group Device Location",
     "Observation.encounter": "Encounter",
+    "Observation.performer": f"Organization CareTeam Patient RelatedPerson {_PRACTITIONERS}",
+    "Observation.specimen": "Specimen",
+    "Observation.device": "Device DeviceMetric",
+    "Observation.hasMember": "Observation QuestionnaireResponse MolecularSequence",
+    "Observation.derivedFrom": "DocumentReference ImagingStudy Media QuestionnaireResponse "
+    "Observation MolecularSequence",
+    "DiagnosticReport.basedOn": _REQUESTS,
     "DiagnosticReport.subject": "Patient Group Device Location",
     "DiagnosticReport.encounter": "Encounter",
+    "DiagnosticReport.performer": f"Organization CareTeam {_PRACTITIONERS}",
+    "DiagnosticReport.resultsInterpreter": f"Organization CareTeam {_PRACTITIONERS}",
+    "DiagnosticReport.specimen": "Specimen",
     "DiagnosticReport.result": "Observation",
+    "DiagnosticReport.imagingStudy": "ImagingStudy",
+    "DiagnosticReport.media.link": "Media",
     "AllergyIntolerance.patient": "Patient",
+    "AllergyIntolerance.encounter": "Encounter",
+    "AllergyIntolerance.recorder": f"Patient RelatedPerson {_PRACTITIONERS}",
+    "AllergyIntolerance.asserter": f"Patient RelatedPerson {_PRACTITIONERS}",
+    "Device.definition": "DeviceDefinition",
     "Device.patient": "Patient",
+    "Device.owner": "Organization",
+    "Device.location": "Location",
+    "Device.parent": "Device",
+    "Location.managingOrganization": "Organization",
     "Location.partOf": "Location",
+    "Location.endpoint": "Endpoint",
+    "Identifier.assigner": "Organization",
+    "Annotation.author[x]": "Practitioner Patient RelatedPerson Organization",
+    "Signature.who": f"RelatedPerson Patient Device Organization {_PRACTITIONERS}",
+    "Signature.onBehalfOf": f"RelatedPerson Patient Device Organization {_PRACTITIONERS}",
+    "DataRequirement.subject[x]": "Group",
+    "TriggerDefinition.timing[x]": "Schedule",
 }
 
 # The invariants that ask only which elements are present. A structure needs, or may not have, one
@@ -409,6 +584,16 @@ _INVARIANTS = [
     ("ContactPoint", "needs", "system", "value"),
     ("Quantity", "needs", "system", "code"),
     ("Attachment", "needs", "contentType", "data"),
+    ("Ratio", "needs", "denominator", "numerator"),
+    ("Ratio", "needs", "numerator", "denominator"),
+    ("Expression", "needs", "expression|reference", None),
+    ("Timing.repeat", "needs", "durationUnit", "duration"),
+    ("Timing.repeat", "needs", "periodUnit", "period"),
+    ("Timing.repeat", "needs", "duration", "durationMax"),
+    ("Timing.repeat", "needs", "period", "periodMax"),
+    ("Timing.repeat", "needs", "count", "countMax"),
+    ("Timing.repeat", "needs", "when", "offset"),
+    ("Timing.repeat", "excludes", "when", "timeOfDay"),
 ]
 
 _CLOCK = r"([01]\d|2[0-3]):[0-5]\d:([0-5]\d|60)(\.\d+)?"
@@ -498,7 +683,8 @@ def _member_types() -> dict[tuple[str, str], str]:
 def members() -> Iterator[Member]:
     """Every member of every structure, with the ``_name`` twins that extend primitive values."""
     families = [
-        (RESOURCES, _DOMAIN_RESOURCE),
+        ({ANY_RESOURCE: {}}, _DOMAIN_RESOURCE),
+        (RESOURCES, _DOMAIN_RESOURCE | {"identifier": "Identifier*"}),
         (_BACKBONE_ELEMENTS, _BACKBONE),
         (_DATA_TYPES, _ELEMENT),
     ]

@@ -15,7 +15,19 @@ VALID = {
     "subject": {"reference": "Patient/p/_history/2"},
     "effectiveDateTime": "2024-05",
     "valueQuantity": {"value": 180.5, "unit": "mg/dL"},
+    "identifier": [{"period": {"start": "2024-05-02T10:00:00Z", "end": "2024-05"}}],
 }
+ENCOUNTER = {"resourceType": "Encounter", "id": "e", "status": "finished", "class": {"code": "AMB"}}
+ALLERGY = {
+    "resourceType": "AllergyIntolerance",
+    "patient": {"reference": "Patient/p"},
+    "clinicalStatus": {"coding": [{"code": "banana"}]},
+}
+BACKWARDS = {"start": "2024-05-02T10:00:00-04:00", "end": "2024-05-02T11:00:00Z"}
+
+
+def extended(**value: dict) -> dict:
+    return {"extension": [{"url": "urn:example:part", **value}]}
 
 
 def nested_extension(depth: int, innermost: dict) -> dict:
@@ -45,6 +57,13 @@ FAULTS = [
     ({"subject": {"reference": "Encounter/e"}}, "subject.reference", "bad_reference"),
     ({"component": [{"valueString": "a"}]}, "component[0].code", "missing_element"),
     ({"code": {"coding": [{"code": "a"}, {"code": " b"}]}}, "code.coding[1].code", "bad_format"),
+    ({"contained": [{"colour": "red"}]}, "contained[0]", "unknown_resource_type"),
+    ({"contained": [VALID | {"status": "done"}]}, "contained[0].status", "code_not_allowed"),
+    ({"contained": [ENCOUNTER | {"id": "no spaces"}]}, "contained[0].id", "bad_format"),
+    ({"contained": [ALLERGY]}, "contained[0].clinicalStatus", "code_not_allowed"),
+    (extended(valueTiming={"colour": "red"}), "extension[0].valueTiming.colour", "unknown_element"),
+    (extended(valuePeriod=BACKWARDS), "extension[0].valuePeriod", "ends_before_start"),
+    ({"specimen": {"reference": "Patient/p"}}, "specimen.reference", "bad_reference"),
     (
         {"extension": [nested_extension(5, {"valueBoolean": True})]},
         "extension[0]." * 6 + "url",
@@ -58,6 +77,7 @@ def test_each_fault_is_reported_once_at_its_place(spark):
         spark,
         Observation=[*[VALID | change for change, _, _ in FAULTS], "{cut", VALID, ""],
         Spaceship=[{"id": "s"}],
+        Encounter=[ENCOUNTER],
         Location=[{"resourceType": "Location", "position": {"longitude": 1, "latitude": 2.5}}],
     )
     expected = [(n, f"Observation.{path}", rule) for n, (_, path, rule) in enumerate(FAULTS, 1)]
