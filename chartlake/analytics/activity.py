@@ -8,7 +8,7 @@ from chartlake.functions.references import named_patient, referenced_id
 from chartlake.functions.times import utc_day, utc_month
 from chartlake.operators.frames import computed_once
 from chartlake.operators.graphs import ancestors, known_parents
-from chartlake.operators.joins import broadcast_if_small
+from chartlake.operators.joins import join_small_lookup
 from chartlake.operators.numbering import number_rows
 from chartlake.sources.scratch import materialize
 
@@ -83,11 +83,13 @@ def doses_by_location(locations: DataFrame, immunizations: DataFrame) -> DataFra
     roots = links.where("parent IS NULL").select(F.col("node").alias("ancestor"))
     placed = above.join(roots, "ancestor").toDF("root_id", "node", "depth")
 
-    totals = (
+    own_doses = (
         extract(immunizations, "resource", site=text("location.reference"))
         .groupBy(referenced_id("site").alias("node"), named_patient())
         .count()
-        .join(broadcast_if_small(above), "node")
+    )
+    totals = (
+        join_small_lookup(own_doses, above, ["node"], spread_by="patient_id")
         .groupBy(F.col("ancestor").alias("node"))
         .agg(
             F.sum(F.when(F.col("hops") == 0, F.col("count"))).alias("own_doses"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from chartlake.functions.clinical import INFLUENZA, VaccineGroup
 from chartlake.functions.references import event_patient
 from chartlake.operators.frames import computed_once, literal_frame, run_jobs, union_all
-from chartlake.operators.joins import KeySet, broadcast_if_small, join_lookup
+from chartlake.operators.joins import KeySet, join_lookup, join_small_lookup
 from chartlake.resources import PATIENT, ResourceType
 from chartlake.sources.export import lines_of, write_chunks
 from chartlake.sources.scratch import Scratch
@@ -23,8 +23,11 @@ def value_set_members(observations: DataFrame, value_sets: DataFrame) -> DataFra
 
     Observations are summarised per patient and code before overlapping lists multiply them.
     """
+    listed = value_sets.select("set_name", "code").distinct()
     per_code = (
-        observations.where(F.col("code").isNotNull() & (event_patient() != ""))
+        KeySet(value_sets, ["code"])
+        .prefilter(observations)
+        .where(F.col("code").isNotNull() & (event_patient() != ""))
         .groupBy(event_patient(), "code")
         .agg(
             F.count("*").alias("observations"),
@@ -33,7 +36,7 @@ def value_set_members(observations: DataFrame, value_sets: DataFrame) -> DataFra
         )
     )
     return (
-        per_code.join(broadcast_if_small(value_sets.select("set_name", "code").distinct()), "code")
+        join_small_lookup(per_code, listed, ["code"], spread_by="patient_id")
         .groupBy("set_name", "patient_id")
         .agg(
             F.sum("observations").alias("observations"),

@@ -68,10 +68,9 @@ def ancestors(links: DataFrame) -> DataFrame:
         pairs, reach = scratch.keep(links.selectExpr("node", steps).dropna()), 1
         while not (frontier := pairs.where(F.col("hops") == reach)).isEmpty():
             onward = pairs.where("hops > 0").withColumnRenamed("node", "via")
-            further = (
-                frontier.select("node", F.col("ancestor").alias("via"))
-                .join(onward, "via")
-                .select("node", "ancestor", (F.col("hops") + reach).alias("hops"))
+            reached = frontier.select("node", F.col("ancestor").alias("via"))
+            further = join_lookup(reached, onward, ["via"], spread_by="node").select(
+                "node", "ancestor", (F.col("hops") + reach).alias("hops")
             )
             nearest = pairs.unionByName(further).groupBy("node", "ancestor")
             pairs, reach = scratch.keep(nearest.agg(F.min("hops").alias("hops"))), reach * 2

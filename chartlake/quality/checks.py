@@ -12,7 +12,7 @@ from chartlake.functions.references import event_patient
 from chartlake.functions.times import to_instant, utc_day, utc_month
 from chartlake.operators.frames import computed_once, union_all
 from chartlake.operators.groups import with_group_aggregates
-from chartlake.operators.joins import broadcast_if_small, join_lookup
+from chartlake.operators.joins import KeySet, broadcast_if_small, join_lookup, join_small_lookup
 from chartlake.operators.numbering import number_rows
 from chartlake.resources import EVENT_TYPES, ResourceType
 from chartlake.sources.scratch import materialize
@@ -47,7 +47,8 @@ def recording_delays(raw: Mapping[ResourceType, DataFrame]) -> DataFrame:
     """Per event table and UTC month: how soon events were last recorded, in calendar days.
 
     This tells how far back an incremental load must look, and when a month's figures settle.
-    Events without both a readable time and a readable ``meta.lastUpdated`` are left out.
+    Events without both a readable time and a readable ``meta.lastUpdated`` are left out, and those
+    recorded before their own day, which is a wrong date, are counted apart.
     """
 
     def delays(resource: ResourceType) -> DataFrame:
@@ -64,7 +65,8 @@ def recording_delays(raw: Mapping[ResourceType, DataFrame]) -> DataFrame:
         .groupBy("table_name", "event_month")
         .agg(
             F.count("*").alias("events"),
-            *[F.count_if(F.col("delay") <= days).alias(name) for name, days in _DELAYS.items()],
+            F.count_if(F.col("delay") < 0).alias("recorded_before_event"),
+            *[F.count_if(F.col("delay").between(0, n)).alias(name) for name, n in _DELAYS.items()],
             F.max("delay").alias("longest_delay_days"),
         )
     )
@@ -109,13 +111,19 @@ def with_range_problem(measurements: DataFrame, ranges: DataFrame) -> DataFrame:
         .when(F.col("value") < F.col("low"), "too_low")
         .when(F.col("value") > F.col("high"), "too_high")
     )
-    judged = measurements.where("value IS NOT NULL").join(broadcast_if_small(limits), "code")
+    valued = measurements.where("value IS NOT NULL")
+    if valued.isStreaming:
+        # A stream cannot be sampled for hot codes; the size of its micro-batches bounds them.
+        judged = valued.join(broadcast_if_small(limits), "code")
+    else:
+        judged = join_small_lookup(valued, limits, ["code"], spread_by=valued.columns[0])
     return judged.select(*measurements.columns, problem.alias("problem")).dropna(subset="problem")
 
 
 def implausible_measurements(observations: DataFrame, ranges: DataFrame) -> DataFrame:
     """Observations whose numeric value is out of range or in the wrong unit."""
-    measurements = extract(observations, "resource", **QUANTITY_FIELDS).select(
+    with_range = KeySet(ranges, ["code"]).prefilter(observations)
+    measurements = extract(with_range, "resource", **QUANTITY_FIELDS).select(
         "observation_id", event_patient(), "code", *QUANTITY_FIELDS
     )
     return with_range_problem(measurements, ranges)
