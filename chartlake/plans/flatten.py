@@ -1,65 +1,105 @@
 """A typed table for every resource type in an export, with columns discovered from the data.
 
-Nested objects are flattened into one column per leaf (``meta.versionId`` becomes
-``meta_version_id``), and lists stay typed lists. Text that the standard declares a date or a time
-gets that type, and is null where unreadable. A column stands for one path and one JSON kind, and
-keeps its name and type for good. A new attribute, or a known one in a new kind, adds a column,
-which is null in earlier rows. Every table also keeps the whole ``resource``.
+Nested objects are flattened into one field per leaf (``meta.versionId`` becomes
+``meta_version_id``). Lists stay typed lists, and the objects in them are flattened alike. Outside
+lists, text that the standard declares a date or a time gets that type, and is null if unreadable.
+
+At every depth a field stands for one path and one kind of value, and keeps its name and type for
+good. A new attribute, or a known one in a new kind, adds a field, which is null in earlier rows.
+Whole numbers too large for a double are a kind of their own. A table has typed fields for a limited
+number of attributes; the values of all others are in the map ``other_values``, as JSON text by
+path. Every table also keeps the whole ``resource``.
 """
 
 import itertools
 import re
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from chartlake.errors import DataError
 from chartlake.functions import documents
 from chartlake.functions.times import to_instant, to_written_date
 from chartlake.operators.frames import empty_frame, literal_frame, on_all_cores, union_all
-from chartlake.operators.ranking import first_per_key
+from chartlake.operators.ranking import first_per_key, top_per_key
 from chartlake.quality.structures import declared_type
+from chartlake.sources.buckets import sql_text
 from chartlake.sources.export import file_type
 from chartlake.sources.scratch import Scratch
 from chartlake.sources.warehouse import Warehouse
 
-MAX_ATTRIBUTES = 10_000
+_OTHER_VALUES = "other_values"
+_FIXED_COLUMNS = ("resource_id", "resource", _OTHER_VALUES)
 
-_FIXED_COLUMNS = ("resource_id", "resource")
-_KINDS = {
-    T.StringType: "string",
-    T.DoubleType: "number",
-    T.BooleanType: "boolean",
-    T.ArrayType: "array",
+# What lies more steps below the resource than this is kept as one value of the kind ``json``.
+_TYPED_DEPTH = 8
+
+_SQL_TYPES = {
+    "string": "string",
+    "boolean": "boolean",
+    "number": "double",
+    "integer": "decimal(38,0)",
+    "json": "string",
 }
-_MIXED = "mixed"
-_TIME_TYPES = {"date": T.DateType(), "dateTime": T.TimestampType(), "instant": T.TimestampType()}
-_TIME_READERS = {T.DateType(): to_written_date, T.TimestampType(): to_instant}
+_KIND = """CASE
+    WHEN {shape} = 'STRING' THEN 'string'
+    WHEN {shape} = 'BOOLEAN' THEN 'boolean'
+    WHEN {shape} RLIKE '^(OBJECT|ARRAY)' THEN 'json'
+    WHEN {shape} RLIKE '^BIGINT|,0' AND abs(try_cast({value} AS double)) >= pow(2, 53) THEN 'integer'
+    WHEN {shape} != 'VOID' THEN 'number' END"""
+_TIME_READERS = {"date": to_written_date, "dateTime": to_instant, "instant": to_instant}
+_ATTRIBUTE_SCHEMA = "table string, path array<string>, kind string"
+
+
+class Attribute(NamedTuple):
+    """The values of one kind at one path, whose steps are member names, or None into a list."""
+
+    path: tuple[str | None, ...]
+    kind: str
+
+
+class _Slot(NamedTuple):
+    """A field: what is found at ``steps``, inside so many nested ``lists``, if of this ``kind``."""
+
+    steps: tuple[str, ...]
+    lists: int
+    kind: str
 
 
-def flatten_export(lines: DataFrame, warehouse: Warehouse) -> list[str]:
+def flatten_export(lines: DataFrame, warehouse: Warehouse, max_typed: int = 500) -> list[str]:
     """Merge an export's resources by id into the tables ``flat_<type>``, and return their names.
 
     Lines that aren't JSON objects with an id are passed over. Of a repeated id the first counts.
+    The commonest new attributes get typed fields, until their table has ``max_typed``.
     """
     typed = lines.withColumn("resource_type", file_type()).where("resource_type != ''")
     parsed = documents.extract(typed, "line", resource_id=documents.non_empty("id"))
-    table = F.concat(F.lit("flat_"), _snake_case_column("resource_type")).alias("table")
+    words = F.regexp_replace("resource_type", r"(?<=[a-z])(?=[A-Z])", "_")
     identified = parsed.where("resource_id IS NOT NULL").select(
-        table, "resource_type", "resource_id", "line_id", F.col("line").alias("resource")
+        F.concat(F.lit("flat_"), F.lower(words)).alias("table"),
+        *("resource_type", "resource_id", "line_id"),
+        F.col("line").alias("resource"),
     )
     with Scratch(warehouse.spark) as scratch:
         resources = scratch.keep(first_per_key(identified, ["table", "resource_id"], ["line_id"]))
-        writes = []
-        for name, attributes in itertools.groupby(_discover(resources), lambda row: row.table):
-            known = warehouse.state(name).columns if warehouse.exists(name) else []
-            columns = _evolve([column for column in known if column.metadata], attributes)
-            rows = _project(resources.where(F.col("table") == name), columns)
+        types = dict(sorted(resources.groupBy("table").agg(F.min("resource_type")).collect()))
+        attributes = {name: _stored_attributes(warehouse, name) for name in types}
+        for row in _commonest_new(resources, attributes, max_typed + 1):
+            attributes[row.table].append(Attribute(tuple(row.path), row.kind))
+
+        writes, marks = [], {}
+        for name, found in attributes.items():
+            kept = marks[_mark(name)] = found[: max(max_typed, len(_stored_attributes(warehouse, name)))]
+            own = resources.where(F.col("table") == name)
+            rows = _project(own, types[name], kept)
+            had_others = warehouse.exists(name) and _OTHER_VALUES in warehouse.read(name).columns
+            if had_others or len(found) > len(kept):
+                rows = rows.join(_other_values(own, {name: kept}), "resource_id", "left")
             writes.append((name, rows, ["resource_id"]))
-        warehouse.commit(*warehouse.stage_all(*writes), operation="flatten")
-    return [name for name, _, _ in writes]
+        warehouse.commit(*warehouse.stage_all(*writes), operation="flatten", marks=marks)
+    return list(types)
 
 
 def describe_tables(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
@@ -67,17 +107,13 @@ def describe_tables(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
     listed = []
     filled = [empty_frame(warehouse.spark, "table_name string, counts map<string,bigint>")]
     for name in names:
-        schema = warehouse.state(name).columns
-        listed += [
-            (name, column.name, ".".join(column.metadata["path"]), column.dataType.simpleString())
-            for column in schema
-            if column.metadata
-        ]
-        counts = ", ".join(f"'{column}', count(`{column}`)" for column in schema.names[:-1])
+        table = warehouse.read(name).drop("resource")
+        fields = _fields(_stored_attributes(warehouse, name))
+        paths = {column: ".".join(slot.steps) for column, (slot, _) in fields.items()}
+        listed += [(name, column, paths.get(column, "*"), own) for column, own in table.dtypes[1:]]
+        counts = ", ".join(f"'{column}', count(`{column}`)" for column in table.columns)
         filled.append(
-            warehouse.read(name).agg(
-                F.lit(name).alias("table_name"), F.expr(f"map({counts})").alias("counts")
-            )
+            table.agg(F.lit(name).alias("table_name"), F.expr(f"map({counts})").alias("counts"))
         )
     layout = "table_name string, column_name string, json_path string, data_type string"
     columns = literal_frame(warehouse.spark, listed, layout)
@@ -88,129 +124,115 @@ def describe_tables(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
     )
 
 
-def _discover(resources: DataFrame) -> list[Row]:
-    """The merged shape of each member path and kind, per table, commonest kind first.
+def _mark(table: str) -> str:
+    return f"attributes/{table}"
 
-    Members of top-level objects are told apart by kind too. Deeper down, mixed kinds become text.
-    """
-    inner = F.explode_outer(documents.members("value")).alias("inner_key", "inner_value")
-    shapes = (
-        on_all_cores(resources)
-        .select("table", "resource_type", F.explode(_top_members()))
-        .where("key != 'id'")
-        .select("*", inner)
-        .withColumn("value", F.coalesce("inner_value", "value"))
-        .groupBy("table", "key", "inner_key", documents.kind("value").alias("kind"))
-        .agg(
-            F.min("resource_type").alias("resource_type"),
-            F.count("*").alias("uses"),
-            F.schema_of_variant_agg("value").alias("shape"),
+
+def _stored_attributes(warehouse: Warehouse, table: str) -> list[Attribute]:
+    """A table's typed attributes in the order in which they came, which fixes the fields' names."""
+    return [Attribute(tuple(path), kind) for path, kind in warehouse.marks.get(_mark(table), [])]
+
+
+def _untyped_leaves(resources: DataFrame, typed: dict[str, list[Attribute]]) -> DataFrame:
+    """Every non-null ``value`` outside the attributes, with ``path``, ``kind`` and exact ``place``."""
+
+    def child(step: Column, place: Column, value: Column) -> Column:
+        return F.struct(
+            F.concat("path", F.array(step.cast("string"))).alias("path"),
+            F.concat("place", F.lit("["), place, F.lit("]")).alias("place"),
+            value.alias("value"),
+            F.lit(False).alias("is_leaf"),
         )
+
+    def of_member(entry: Column) -> Column:
+        return child(entry["key"], F.to_json(entry["key"].cast("variant")), entry["value"])
+
+    members = F.transform(F.map_entries(documents.members("value")), of_member)
+    elements = F.transform(documents.elements("value"), lambda own, i: child(F.lit(None), i, own))
+    itself = F.array(F.struct("path", "place", "value", F.lit(True).alias("is_leaf")))
+    children = F.coalesce(F.when(~F.col("is_leaf"), F.coalesce(members, elements)), itself)
+    nodes = on_all_cores(resources).withColumns(
+        {
+            "path": F.array().cast("array<string>"),
+            "place": F.lit("$"),
+            "value": documents.whole_value("resource"),
+            "is_leaf": F.lit(False),
+        }
     )
-    ordered = shapes.orderBy("table", "key", "inner_key", F.desc("uses"), "kind")
-    found = ordered.take(MAX_ATTRIBUTES + 1)
-    if len(found) > MAX_ATTRIBUTES:
-        raise DataError(f"over {MAX_ATTRIBUTES} attributes: are ids used as member names?")
-    return found
-
-
-def _evolve(known: Sequence[T.StructField], attributes: Iterator[Row]) -> list[T.StructField]:
-    """The known columns, widened where lists gained fields, followed by the new ones."""
-    columns = {(tuple(c.metadata["path"]), c.metadata["kind"]): c for c in known}
-    for attribute in attributes:
-        shape = re.sub(r"(`[^`]*`)|\bOBJECT<", lambda found: found[1] or "STRUCT<", attribute.shape)
-        start = tuple(name for name in (attribute.key, attribute.inner_key) if name is not None)
-        for path, kind, data_type in _leaves(start, T.DataType.fromDDL(shape)):
-            if old := columns.get((path, kind)):
-                name, data_type = old.name, _widen(old.dataType, data_type)
-            else:
-                name = _free_name(path, kind, {column.name for column in columns.values()})
-                if kind == "string":
-                    declared = declared_type(attribute.resource_type, path)
-                    data_type = _TIME_TYPES.get(declared, data_type)
-            metadata = {"path": list(path), "kind": kind}
-            columns[path, kind] = T.StructField(name, data_type, metadata=metadata)
-    return list(columns.values())
-
-
-def _leaves(
-    path: tuple[str, ...], shape: T.DataType
-) -> Iterator[tuple[tuple[str, ...], str, T.DataType]]:
-    if isinstance(shape, T.StructType):
-        for member in shape:
-            yield from _leaves((*path, member.name), member.dataType)
-    elif (stored := _storable(shape)) is not None:
-        yield path, _MIXED if isinstance(shape, T.VariantType) else _KINDS[type(stored)], stored
-
-
-def _storable(shape: T.DataType) -> T.DataType | None:
-    """The column type for a shape: numbers are doubles, mixed values text, and nothing is None."""
-    match shape:
-        case T.NullType():
-            return None
-        case T.NumericType():
-            return T.DoubleType()
-        case T.VariantType():
-            return T.StringType()
-        case T.ArrayType():
-            element = _storable(shape.elementType)
-            return None if element is None else T.ArrayType(element)
-        case T.StructType():
-            typed = ((member.name, _storable(member.dataType)) for member in shape)
-            kept = {name.lower(): T.StructField(name, t) for name, t in typed if t is not None}
-            return T.StructType(list(kept.values())) if kept else None
-    return shape
-
-
-def _widen(old: T.DataType, new: T.DataType) -> T.DataType:
-    """Add new struct fields at any depth. Stored types never change, so old files stay readable."""
-    if isinstance(old, T.ArrayType) and isinstance(new, T.ArrayType):
-        return T.ArrayType(_widen(old.elementType, new.elementType))
-    if not (isinstance(old, T.StructType) and isinstance(new, T.StructType)):
-        return old
-    arriving = {member.name.lower(): member for member in new}
-    kept = [
-        T.StructField(m.name, _widen(m.dataType, arriving.pop(m.name.lower(), m).dataType))
-        for m in old
-    ]
-    return T.StructType(kept + list(arriving.values()))
-
-
-def _free_name(path: Sequence[str], kind: str, taken: set[str]) -> str:
-    words = re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", "_".join(path))
+    for _ in range(_TYPED_DEPTH):
+        nodes = nodes.select("table", "resource_id", F.inline(children))
+    rows = [(table, *attribute) for table, own in typed.items() for attribute in own]
+    known = F.broadcast(literal_frame(resources.sparkSession, rows, _ATTRIBUTE_SCHEMA))
+    leaves = nodes.withColumn("kind", F.expr(_kind_sql("value")))
+    return leaves.where("kind IS NOT NULL AND path != array('id')").join(known, known.columns, "anti")
+
+
+def _commonest_new(resources: DataFrame, typed: dict[str, list[Attribute]], count: int) -> list:
+    uses = _untyped_leaves(resources, typed).groupBy("table", "path", "kind").count()
+    ranked = top_per_key(uses, ["table"], [F.desc("count"), "path", "kind"], count, "rank")
+    return sorted(ranked.collect(), key=lambda row: row.rank)
+
+
+def _other_values(resources: DataFrame, typed: dict[str, list[Attribute]]) -> DataFrame:
+    entries = F.sort_array(F.collect_list(F.struct("place", F.to_json("value"))))
+    by_resource = _untyped_leaves(resources, typed).groupBy("resource_id")
+    return by_resource.agg(F.map_from_entries(entries).alias(_OTHER_VALUES))
+
+
+def _fields(attributes: Iterable[Attribute]) -> dict[str, tuple[_Slot, list[Attribute]]]:
+    """An object's fields by name, each with the attributes of the objects that it lists."""
+    inner = defaultdict(list)
+    for path, kind in attributes:
+        steps = tuple(itertools.takewhile(lambda step: step is not None, path))
+        rest = tuple(itertools.dropwhile(lambda step: step is None, path[len(steps) :]))
+        slot = _Slot(steps, len(path) - len(steps) - len(rest), "object" if rest else kind)
+        inner[slot].append(Attribute(rest, kind))
+    fields = {}
+    for slot, own in inner.items():
+        fields[_free_name(slot, {*fields, *_FIXED_COLUMNS})] = slot, own
+    return fields
+
+
+def _free_name(slot: _Slot, taken: set[str]) -> str:
+    words = re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", "_".join(slot.steps))
     plain = re.sub(r"[^a-z0-9]+", "_", words.lower()).strip("_") or "unnamed"
-    numbered = (f"{plain}_{kind}_{number}" for number in itertools.count(2))
-    choices = itertools.chain([plain, f"{plain}_{kind}"], numbered)
-    return next(name for name in choices if name not in taken and name not in _FIXED_COLUMNS)
-
+    with_kind = f"{plain}_{slot.kind}{'_list' * slot.lists}"
+    numbered = (f"{with_kind}_{number}" for number in itertools.count(2))
+    return next(name for name in itertools.chain([plain, with_kind], numbered) if name not in taken)
 
-def _snake_case_column(name: str) -> Column:
-    return F.lower(F.regexp_replace(name, r"(?<=[a-z])(?=[A-Z])", "_"))
 
+def _kind_sql(value: str) -> str:
+    return _KIND.format(value=value, shape=f"schema_of_variant({value})")
 
-def _top_members() -> Column:
-    return documents.members(F.try_parse_json("resource"))
 
+def _field_sql(value: str, slot: _Slot, inner: list[Attribute]) -> str:
+    """The SQL that reads a field from the variant ``value``."""
+    for step in slot.steps:
+        if re.fullmatch(r"\w+", step, re.ASCII):
+            value = f"try_variant_get({value}, '$.{step}')"
+        else:
+            value = f"try_variant_get({value}, '$', 'map<string,variant>')[{sql_text(step)}]"
+    if slot.lists:
+        element = _field_sql("item", _Slot((), slot.lists - 1, slot.kind), inner)
+        return f"transform(try_variant_get({value}, '$', 'array<variant>'), item -> {element})"
+    if slot.kind == "object":
+        fields = (f"'{name}', {_field_sql(value, *field)}" for name, field in _fields(inner).items())
+        return f"named_struct({', '.join(fields)})"
+    typed = f"try_cast(leaf AS {_SQL_TYPES[slot.kind]})"
+    return f"transform(array({value}), leaf -> if({_kind_sql('leaf')} = '{slot.kind}', {typed}, NULL))[0]"
 
-def _project(resources: DataFrame, columns: Sequence[T.StructField]) -> DataFrame:
-    """The resources in the given columns, which remember their paths and kinds as metadata."""
 
-    def read(column: T.StructField) -> Column:
-        first, *rest = column.metadata["path"]
-        value = F.col("_members")[first]
-        for step in rest:
-            value = documents.members(value)[step]
-        typed = value.try_cast("string" if column.dataType in _TIME_READERS else column.dataType)
-        if column.metadata["kind"] not in (_MIXED, "array"):
-            typed = F.when(documents.kind(value) == column.metadata["kind"], typed)
-        return typed.alias(column.name)
+def _project(resources: DataFrame, resource_type: str, attributes: list[Attribute]) -> DataFrame:
+    fields = _fields(attributes)
 
-    def finish(column: T.StructField) -> Column:
-        convert = _TIME_READERS.get(column.dataType, F.col)
-        return convert(column.name).alias(column.name, metadata=column.metadata)
+    def finished(name: str, slot: _Slot) -> Column:
+        is_text = slot.kind == "string" and not slot.lists
+        declared = declared_type(resource_type, slot.steps) if is_text else None
+        return _TIME_READERS.get(declared, F.col)(name).alias(name)
 
+    read = [f"{_field_sql('_root', *field)} AS `{name}`" for name, field in fields.items()]
     return (
-        resources.withColumn("_members", _top_members())
-        .select("resource_id", *map(read, columns), "resource")
-        .select("resource_id", *map(finish, columns), "resource")
+        resources.withColumn("_root", documents.whole_value("resource"))
+        .selectExpr("resource_id", *read, "resource")
+        .select("resource_id", *(finished(name, slot) for name, (slot, _) in fields.items()), "resource")
     )

@@ -24,20 +24,49 @@ def test_columns_are_typed_and_added_as_they_appear(spark, warehouse):
     table = warehouse.read("flat_care_site").drop("resource")
     assert table.dtypes == [
         ("resource_id", "string"),
+        ("position_latitude", "double"),
         ("active", "boolean"),
         ("alias", "array<struct<text:string,use:string>>"),
-        ("position_latitude", "double"),
         ("active_string", "string"),
         ("bed_count", "double"),
         ("resource_string", "string"),
     ]
     assert rows_of(table) == [
-        ("a", True, (("North", None),), 38.0, None, None, None),
-        ("b", None, (("South", "old"),), None, "yes", None, None),
+        ("a", 38.0, True, (("North", None),), None, None, None),
+        ("b", None, None, (("South", "old"),), "yes", None, None),
         ("c", None, None, None, None, 12.0, "taken name"),
     ]
 
 
+def test_no_value_inside_a_list_is_lost_or_changed(spark, warehouse):
+    large = 2**53 + 1
+    first = {"id": "a", "part": [{"v": 1.5, "n": "x", "N": "y"}, {"v": 2}, {"v": large}], "tag": ["t"]}
+    second = {"id": "b", "part": [{"v": "<60"}, {"v": 3}], "tag": [7, "u", [True]]}
+    for resource in (first, second):
+        flatten.flatten_export(export_lines(spark, Basic=[resource]), warehouse)
+    table = warehouse.read("flat_basic")
+    assert rows_of(table.selectExpr("inline(part)"), "v", "v_string", "v_integer", "n", "n_string") == [
+        (None, None, large, None, None),
+        (None, "<60", None, None, None),
+        (1.5, None, None, "y", "x"),
+        (2.0, None, None, None, None),
+        (3.0, None, None, None, None),
+    ]
+    assert rows_of(table.where("resource_id = 'b'"), "tag", "tag_number_list", "tag_boolean_list_list") == [
+        ((None, "u", None), (7.0, None, None), (None, None, (True,)))
+    ]
+
+
+def test_a_flood_of_member_names_stops_no_table_and_loses_no_value(spark, warehouse):
+    flood = {"id": "x", **{f"m{number:05d}": number for number in range(10_001)}}
+    lines = export_lines(spark, Basic=[flood], Patient=[patient("a")])
+    assert flatten.flatten_export(lines, warehouse, max_typed=3) == ["flat_basic", "flat_patient"]
+    row = warehouse.read("flat_basic").first()
+    assert row[1:4] == (0, 1, 2)
+    assert row.other_values == {f'$["m{number:05d}"]': str(number) for number in range(3, 10_001)}
+    assert rows_of(warehouse.read("flat_patient").drop("resource")) == [("a", "Patient")]
+
+
 def test_a_few_quoted_numbers_leave_the_others_numbers(spark, warehouse):
     readings = [{"id": id, **quantity(value)} for id, value in zip("abc", [72, 80.5, "<60"])]
     flatten.flatten_export(export_lines(spark, Observation=readings), warehouse)
