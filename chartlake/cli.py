@@ -1,7 +1,7 @@
 """Load, check, model and analyse FHIR health records with Apache Spark.
 
-Paths may be on any file system that Spark can reach. The exit status is 1 if a strict load is
-rejected or a test fails.
+Paths may be on any file system that Spark can reach. The exit status is 1 if a load is refused or
+a test fails.
 """
 
 import argparse
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chartlake.analytics import cohorts
 from chartlake.errors import DataError
 from chartlake.ingest import feed, load
-from chartlake.plans import answers, direct, lineage, marts, models
+from chartlake.plans import answers, direct, full_answers, lineage, marts, models
 from chartlake.plans.staging import Staging
 from chartlake.quality import checks, keys
 from chartlake.registry import all_queries, takes_target
@@ -23,7 +23,7 @@ from chartlake.resources import CLINICAL_TYPES, LOCATION
 from chartlake.session import get_session
 from chartlake.sources.data_folder import SCHEMAS, DataFolder, stream_table
 from chartlake.sources.export import archive_lines, read_export
-from chartlake.sources.scratch import materialize
+from chartlake.sources.scratch import Scratch, materialize
 from chartlake.sources.warehouse import Warehouse
 from chartlake.streaming import landing, live_marts, monitors
 
@@ -45,6 +45,8 @@ _ARGUMENTS = {
     "job": {"choices": [*_FEED_STREAMS, "range_alerts", "export_files"]},
     "source": {"help": "folder in which Parquet messages, or NDJSON files, arrive"},
     "--strict": {"action": "store_true", "help": "fail on bad input instead of passing over it"},
+    "--allow-missing": {"action": "store_true", "help": "empty the tables of types without files"},
+    "--report": {"help": "write the report to this new folder of text files instead of printing"},
     "--locations": {"action": "store_true", "help": "also load the care sites"},
     "--load-id": {"help": "a load restarted under its id skips the tables it has finished"},
     "--prefix": {"default": models.DEFAULT_PREFIX, "help": "start of the models' database names"},
@@ -61,7 +63,9 @@ _ARGUMENTS = {
 def load_tables(spark: SparkSession, args: Namespace) -> None:
     """Replace the four raw tables with an export, and account for every line."""
     types = (*CLINICAL_TYPES, LOCATION) if args.locations else CLINICAL_TYPES
-    loaded = load.load_export(spark, args.export, args.warehouse, types, args.strict, args.load_id)
+    loaded = load.load_export(
+        spark, args.export, args.warehouse, types, args.strict, args.load_id, args.allow_missing
+    )
     load.load_summary(loaded, types).show(truncate=False)
 
 
@@ -85,6 +89,14 @@ def apply_messages(spark: SparkSession, args: Namespace) -> None:
     feed.apply_feed(messages, Warehouse(spark, args.warehouse))
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the raw tables in buckets by id, so that merges and joins on it move no resources."""
+    warehouse = Warehouse(spark, args.warehouse)
+    with models.models_following(warehouse):
+        for resource in CLINICAL_TYPES:
+            warehouse.compact(resource.table, [resource.key])
+
+
 def run_stream(spark: SparkSession, args: Namespace) -> None:
     """Keep tables current from arriving files, resuming where the last run left off."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -131,13 +143,14 @@ def check_export(spark: SparkSession, args: Namespace) -> None:
 
 def run_all(spark: SparkSession, args: Namespace) -> None:
     """Load an export, build and test the models, and answer the five questions."""
-    _deliver_answers(answers.run_export(spark, args.export, args.warehouse, args.prefix), args)
+    built = answers.run_export(spark, args.export, args.warehouse, args.prefix, args.allow_missing)
+    _deliver_answers(full_answers.from_marts(built.read), args)
 
 
 def answer(spark: SparkSession, args: Namespace) -> None:
     """Answer the five questions straight from an export."""
-    result = answers.answer_directly(spark, args.export)
-    _deliver_answers(result.answers, args)
+    result = answers.scan_export(spark, args.export)
+    _deliver_answers(full_answers.from_resources(result.resources), args)
     print(f"Malformed lines passed over: {result.malformed_lines}")
 
 
@@ -172,6 +185,8 @@ def status(spark: SparkSession, args: Namespace) -> None:
     print("tables:", *warehouse.table_names())
     for name, folder in cohorts.cohort_exports(warehouse).items():
         print("extract:", name, folder)
+    for name, folder in warehouse.marks.get(full_answers.REPORTS, {}).items():
+        print("report:", name, folder)
     for commit in warehouse.history(args.rows):
         print("commit:", commit["number"], commit["time"], commit["operation"], *commit["written"])
     for folder in warehouse.unused_folders() + cohorts.replaced_exports(warehouse):
@@ -179,12 +194,13 @@ def status(spark: SparkSession, args: Namespace) -> None:
 
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
-    "run": (run_all, "export warehouse --prefix --rows --output"),
-    "answer": (answer, "export --rows --output"),
-    "load": (load_tables, "export warehouse --strict --locations --load-id"),
+    "run": (run_all, "export warehouse --prefix --allow-missing --report --output"),
+    "answer": (answer, "export --report --output"),
+    "load": (load_tables, "export warehouse --strict --allow-missing --locations --load-id"),
     "upsert": (upsert_tables, "export warehouse --load-id"),
     "archive": (archive, "export warehouse"),
     "apply": (apply_messages, "messages warehouse"),
+    "compact": (compact, "warehouse"),
     "stream": (run_stream, "job source warehouse --every"),
     "build": (build, "warehouse --prefix --strict --plain-names --store-staging"),
     "lineage": (trace, "warehouse --prefix --rows --output"),
@@ -238,11 +254,16 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
         result.show(args.rows, truncate=False)
 
 
-def _deliver_answers(result: DataFrame, args: Namespace) -> None:
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        print(*answers.in_words(result, args.rows), sep="\n")
+def _deliver_answers(cells: DataFrame, args: Namespace) -> None:
+    with Scratch(cells.sparkSession) as scratch:
+        stored = scratch.keep(cells)
+        if args.output:
+            stored.drop("place").write.parquet(args.output)
+        if args.report:
+            full_answers.report_lines(stored).write.text(args.report)
+        elif not args.output:
+            for (line,) in full_answers.report_lines(stored).toLocalIterator():
+                print(line)
 
 
 def _report_tests(results: DataFrame) -> None:

@@ -20,3 +20,11 @@ class LoadRejected(DataError):
         super().__init__(f"{table} was not replaced: {fatal_lines} line(s) were rejected")
         self.table = table
         self.fatal_lines = fatal_lines
+
+
+class MissingFiles(MissingInput):
+    """An export has no file of a type. ``table`` and the tables after it keep their old rows."""
+
+    def __init__(self, table: str, type_name: str):
+        super().__init__(f"{table} was not replaced: the export has no {type_name} file")
+        self.table = table

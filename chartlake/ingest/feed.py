@@ -19,11 +19,13 @@ from chartlake.functions.documents import Field, extract, stored_version
 from chartlake.ingest.load import keyed_rows
 from chartlake.ingest.screening import RESOURCE_KEY, lacks_reference, with_raw_columns
 from chartlake.operators.frames import empty_frame, union_all
-from chartlake.operators.joins import KeySet
+from chartlake.operators.joins import KeySet, broadcast_if_small
 from chartlake.operators.ranking import first_per_key
+from chartlake.plans.models import models_following
 from chartlake.resources import CLINICAL_TYPES, ResourceType
 from chartlake.sources.scratch import Scratch
-from chartlake.sources.warehouse import DELETED, Staged, Warehouse
+from chartlake.sources.tables import DELETED
+from chartlake.sources.warehouse import Staged, Warehouse
 
 OPERATION = "feed"
 LEDGER = "feed_ledger"
@@ -92,7 +94,7 @@ def apply_feed(
     messages: DataFrame, warehouse: Warehouse, types: Sequence[ResourceType] = CLINICAL_TYPES
 ) -> None:
     """Merge messages into the raw tables of ``types``, and quarantine each unusable one once."""
-    with Scratch(warehouse.spark) as scratch:
+    with models_following(warehouse), Scratch(warehouse.spark) as scratch:
         _, writes = stage_feed(messages, warehouse, scratch, types)
         warehouse.commit(*writes, operation=OPERATION)
 
@@ -123,8 +125,13 @@ def stage_feed(
 
 def fed_resources(warehouse: Warehouse) -> DataFrame:
     """Every stored resource that came from the feed, with the message that brought it."""
-    stored = union_all(keyed_rows(warehouse, resource) for resource in CLINICAL_TYPES)
-    joined = stored.join(warehouse.read(LEDGER).select(*RESOURCE_KEY, *PRECEDENCE), RESOURCE_KEY)
+    ledger = broadcast_if_small(warehouse.read(LEDGER).select(*RESOURCE_KEY, *PRECEDENCE))
+
+    def with_messages(resource: ResourceType) -> DataFrame:
+        own = messages_of(ledger, [resource]).withColumn(resource.key, F.col("resource_id"))
+        return warehouse.read(resource.table, lambda rows: rows.join(own, resource.key))
+
+    joined = union_all(map(with_messages, CLINICAL_TYPES))
     return joined.select(*RESOURCE_KEY, *PRECEDENCE, "patient_reference", "resource")
 
 

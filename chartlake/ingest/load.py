@@ -9,18 +9,20 @@ new, and can simply be run again.
 import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.errors import LoadRejected
+from chartlake.errors import LoadRejected, MissingFiles
 from chartlake.functions.documents import extract, stored_version
 from chartlake.functions.numbers import or_zero
 from chartlake.ingest.screening import OUTCOMES, REJECTED, rejected_lines, screen_lines
 from chartlake.operators.frames import literal_frame, run_jobs, union_all
 from chartlake.operators.joins import KeySet
+from chartlake.plans.models import models_following
 from chartlake.resources import CLINICAL_TYPES, ResourceType
-from chartlake.sources.export import read_export
+from chartlake.sources.export import read_export, types_with_files
 from chartlake.sources.scratch import Scratch
 from chartlake.sources.warehouse import Staged, Warehouse
 
@@ -51,13 +53,30 @@ def load_export(
     types: Sequence[ResourceType] = CLINICAL_TYPES,
     strict: bool = False,
     load_id: str | None = None,
+    allow_missing: bool = False,
 ) -> Warehouse:
-    """Replace the raw tables of the warehouse at ``target`` with the NDJSON folder ``export``."""
+    """Replace the raw tables of the warehouse at ``target`` with the NDJSON folder ``export``.
+
+    An empty file empties its table. At the first type without any file the load stops and raises
+    ``MissingFiles``, unless ``allow_missing`` says that such a table is to be emptied too.
+    """
+    present = types if allow_missing else types_with_files(spark, export, types)
+    loadable = list(takewhile(lambda resource: resource in present, types))
     warehouse = Warehouse(spark, target)
-    load_lines(read_export(spark, export, types), warehouse, types, strict, load_id)
+    load_lines(read_export(spark, export, loadable), warehouse, loadable, strict, load_id)
+    if len(loadable) < len(types):
+        missing = types[len(loadable)]
+        raise MissingFiles(missing.table, missing.name)
     return warehouse
 
 
+def content_id(lines: DataFrame) -> str:
+    """A load id that is the same for archived exports exactly if they hold the same lines."""
+    hashes = F.xxhash64("line_id", "file_name", "line")
+    count, digest = lines.agg(F.count("*"), F.hex(or_zero(F.bit_xor(hashes)))).first()
+    return f"export-{count}-{digest.lower()}"
+
+
 def load_lines(
     lines: DataFrame,
     warehouse: Warehouse,
@@ -76,7 +95,7 @@ def load_lines(
     pending = _tables_to_load(warehouse, types, load_id)
     if not pending:
         return
-    with Scratch(warehouse.spark) as scratch:
+    with models_following(warehouse), Scratch(warehouse.spark) as scratch:
         screened = screen_lines(lines, scratch, pending)
         fatal = _rejected_per_type(screened) if strict else {}
         refused = next((resource for resource in pending if resource.name in fatal), None)
@@ -109,7 +128,7 @@ def upsert_lines(
     pending = _tables_to_load(warehouse, types, load_id)
     if not pending:
         return load_id
-    with Scratch(warehouse.spark) as scratch:
+    with models_following(warehouse), Scratch(warehouse.spark) as scratch:
         screened = screen_lines(lines, scratch, pending, version=stored_version())
         exported_ids = KeySet(screened, ["resource_id"])
 

@@ -6,8 +6,8 @@ from contextlib import suppress
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.errors import LoadRejected
-from chartlake.ingest.load import load_lines
+from chartlake.errors import LoadRejected, MissingFiles
+from chartlake.ingest.load import load_export, load_lines
 from chartlake.operators.frames import literal_frame, union_all
 from chartlake.resources import CLINICAL_TYPES, OBSERVATION, ResourceType
 from chartlake.sources.warehouse import Staged, Warehouse
@@ -53,6 +53,21 @@ def attempt_strict_load(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     return literal_frame(warehouse.spark, rows, layout).join(sizes, "table_name")
 
 
+def attempt_folder_load(export: str, warehouse: Warehouse) -> DataFrame:
+    """Load a folder, and report each table as ``replaced``, ``missing`` or ``not_run``."""
+    load_id = uuid.uuid4().hex
+    statuses = {resource.table: "not_run" for resource in CLINICAL_TYPES}
+    try:
+        load_export(warehouse.spark, export, warehouse.root, load_id=load_id)
+    except MissingFiles as refusal:
+        statuses[refusal.table] = "missing"
+    warehouse.refresh()
+    statuses |= {table: "replaced" for table in statuses if warehouse.marks.get(table) == load_id}
+    listed = literal_frame(warehouse.spark, list(statuses.items()), "table_name string, status string")
+    sizes = visible_tables(warehouse).selectExpr("table_name", "row_count AS rows_after")
+    return listed.join(sizes, "table_name")
+
+
 def rehearse_restart(
     lines: DataFrame, warehouse: Warehouse, stop_at: ResourceType = OBSERVATION
 ) -> DataFrame:

@@ -4,7 +4,7 @@ Answers come as rows of ``question``, ``item``, ``label`` and ``amount``.
 """
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from chartlake.ingest.load import load_export, load_lines
 from chartlake.operators.frames import union_all
-from chartlake.operators.ranking import top_per_key
 from chartlake.plans import direct, marts
-from chartlake.plans.models import DEFAULT_PREFIX, MARTS, build_models
+from chartlake.plans.models import DEFAULT_PREFIX, MARTS, Models, build_models
 from chartlake.plans.staging import Staging
 from chartlake.quality.keys import check_staging_keys, require_passed
 from chartlake.resources import CLINICAL_TYPES
@@ -24,34 +23,29 @@ from chartlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# Each question, and how a row of its answer is put into words.
-QUESTIONS = {
-    1: ("How many patients had the influenza vaccine?", "{amount:.0f}"),
-    2: ("Which are the five commonest vaccines?", "{item}. {label}: {amount:.0f}"),
-    3: ("How many vital signs does a patient have on average?", "{amount}"),
-    4: ("Which is each patient's latest report with a cholesterol result?", "{item}: {label}"),
-    5: ("What is recorded for the first patient?", "{label} {item}: {amount:.0f}"),
-}
-
 
 @dataclass(frozen=True)
-class DirectAnswers:
-    answers: DataFrame
+class ScannedExport:
+    resources: DataFrame
     malformed_lines: int
 
 
 def run_export(
-    spark: SparkSession, export: str, target: str | None, prefix: str = DEFAULT_PREFIX
-) -> DataFrame:
-    """Load an export into the warehouse at ``target``, build and test the models, and answer.
-
-    Raises ``CheckFailed`` rather than answer from models that fail a test. Every step replaces
-    its output as a whole, so a run that was stopped can be started again.
+    spark: SparkSession,
+    export: str,
+    target: str | None,
+    prefix: str = DEFAULT_PREFIX,
+    allow_missing: bool = False,
+) -> Models:
+    """Load an export into the warehouse at ``target``, and build and test the models.
+
+    Raises ``CheckFailed`` rather than return models that fail a test. Every step replaces its
+    output as a whole, so a run that was stopped can be started again.
     """
-    warehouse = load_export(spark, export, target)
+    warehouse = load_export(spark, export, target, allow_missing=allow_missing)
     models = build_models(warehouse, warehouse, prefix)
     require_passed(check_staging_keys(models.staging_model))
-    return answers_from_marts(models.read)
+    return models
 
 
 def answers_from_marts(read_mart: Callable[[str], DataFrame]) -> DataFrame:
@@ -75,13 +69,13 @@ def answers_from_marts(read_mart: Callable[[str], DataFrame]) -> DataFrame:
     )
 
 
-def answer_directly(spark: SparkSession, export: str) -> DirectAnswers:
-    """Answer from the export's files alone, by the rules of ``direct``, in one pass over them."""
+def scan_export(spark: SparkSession, export: str) -> ScannedExport:
+    """Read all that the rules of ``direct`` need, in one pass over the export's files."""
     resources = materialize(direct.exported_resources(read_export(spark, export, CLINICAL_TYPES)))
     malformed = resources.where("malformed").count()
     if malformed:
         log.warning("passed over %d malformed line(s) in %s", malformed, export)
-    return DirectAnswers(answers_from_resources(resources), malformed)
+    return ScannedExport(resources, malformed)
 
 
 def answers_from_resources(resources: DataFrame) -> DataFrame:
@@ -95,7 +89,7 @@ def answers_from_resources(resources: DataFrame) -> DataFrame:
         _answer(vital_signs, 3, F.lit("average"), amount="average_text"),
         _answer(reports, 4, F.col("patient_id"), label="report_id"),
         _patient_answers(
-            direct.first_patient_summary(resources),
+            direct.patient_summaries(direct.of_first_patient(resources)),
             immunizations="immunizations",
             vital_signs="vital_signs",
             influenza="had_influenza",
@@ -110,6 +104,8 @@ def rule_differences(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     staging = Staging(warehouse)
     loaded = answers_from_marts(lambda name: MARTS[name].of(staging.model))
     quick = answers_from_resources(materialize(direct.exported_resources(lines)))
+    # The marts do not say whether the first patient had the vaccine, so they cannot disagree.
+    quick = quick.where("question != 5 OR item != 'influenza'")
     answer = F.struct("label", "amount")
     both = loaded.select("question", "item", answer.alias("marts")).join(
         quick.select("question", "item", answer.alias("direct")), ["question", "item"], "full"
@@ -124,19 +120,6 @@ def rule_differences(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     )
 
 
-def in_words(answers: DataFrame, max_rows: int = 20) -> Iterator[str]:
-    """The lines of a printed summary, with the first ``max_rows`` rows of each answer."""
-    stored = materialize(answers)
-    sizes = dict(stored.groupBy("question").count().collect())
-    shown = sorted(top_per_key(stored, ["question"], ["item"], max_rows, "place").collect())
-    for number, (question, wording) in QUESTIONS.items():
-        lines = [wording.format(**row.asDict()) for row in shown if row.question == number]
-        if more := sizes.get(number, 0) - len(lines):
-            lines.append(f"and {more} more")
-        yield question
-        yield from (f"  {line}" for line in lines or ["None"])
-
-
 def _answer(
     rows: DataFrame,
     question: int,

@@ -1,4 +1,4 @@
-"""Shared dimensions and fact tables."""
+"""Shared dimensions and fact tables. Those built with scratch space must be stored before it ends."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from chartlake.functions.documents import (
     extract,
     field_of,
     items,
+    number,
     stored_version,
     text,
     text_at,
@@ -32,13 +33,23 @@ from chartlake.operators.numbering import number_rows
 from chartlake.operators.ranking import first_per_key
 from chartlake.plans.staging import stage
 from chartlake.resources import CODE_PATH, IMMUNIZATION, PATIENT
-from chartlake.sources.scratch import materialize
+from chartlake.sources.scratch import Scratch
 
 _TRACKED = {
     "gender": text("gender"),
     "family_name": text("name[0].family"),
     "city": text("address[0].city"),
 }
+_FACILITY = {
+    "location_name": text("name"),
+    "status": text("status"),
+    "city": text("address.city"),
+    "state": text("address.state"),
+    "organization": text("managingOrganization.display"),
+    "longitude": number("position.longitude"),
+    "latitude": number("position.latitude"),
+    "parent_id": text("partOf.reference"),
+}
 
 
 def code_dimension(
@@ -78,6 +89,17 @@ def code_dimension(
     )
 
 
+def facility_dimension(locations: DataFrame, immunizations: DataFrame) -> DataFrame:
+    """One row per care site that is stored or that a dose names; only stored ones have details."""
+    stored = with_fields(locations, "resource", **_FACILITY).withColumns(
+        {"is_stored": F.lit(True), "parent_id": referenced_id("parent_id")}
+    )
+    doses = extract(immunizations, "resource", site=LOT_AND_SITE["site"])
+    named = doses.select(site_id()).dropna().distinct()
+    sites = stored.join(named, "location_id", "full").fillna({"is_stored": False})
+    return sites.select("location_id", "is_stored", *_FACILITY)
+
+
 def measurement_facts(observations: DataFrame) -> DataFrame:
     """One row per numeric value: an observation's own (index 0) and its components' (from 1)."""
     parsed = extract(
@@ -131,14 +153,14 @@ def encounter_facts(observations: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def immunization_facts(
-    immunizations: DataFrame, patients: DataFrame, locations: DataFrame
+    immunizations: DataFrame, patients: DataFrame, locations: DataFrame, scratch: Scratch
 ) -> DataFrame:
     """One row per dose: its vaccine and lot, the patient's completed years, and the care site.
 
     Doses of unknown patients or sites stay, with nulls for what those would have told.
     """
     parsed = with_fields(stage(immunizations, IMMUNIZATION), "resource", **LOT_AND_SITE)
-    doses = materialize(parsed.drop("resource").select("*", event_patient(), site_id()))
+    doses = scratch.keep(parsed.drop("resource").select("*", event_patient(), site_id()))
     births = extract(patients, "resource", birth_date=date("birthDate")).drop("resource")
     sites = extract(
         locations,
@@ -162,14 +184,14 @@ def immunization_facts(
     )
 
 
-def patient_history(patients: DataFrame, messages: DataFrame) -> DataFrame:
+def patient_history(patients: DataFrame, messages: DataFrame, scratch: Scratch) -> DataFrame:
     """One row per stretch of a patient's versions with the same gender, family name and city.
 
     The versions are the stored record and the feed's newer messages. A period ends at the next
     change or delete; ``to_version`` is null for the current one.
     """
     state = [*_TRACKED, "deleted"]
-    versions = _patient_versions(patients, messages)
+    versions = _patient_versions(patients, messages, scratch)
     oldest_first = number_rows(versions, ["patient_id"], ["version"], lagged=state)
     turning_points = oldest_first.where(~F.struct(*state).eqNullSafe(F.col("previous")))
     newest_first = number_rows(
@@ -187,7 +209,7 @@ def patient_history(patients: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def _patient_versions(patients: DataFrame, messages: DataFrame) -> DataFrame:
+def _patient_versions(patients: DataFrame, messages: DataFrame, scratch: Scratch) -> DataFrame:
     columns = ["patient_id", "version", *_TRACKED, "deleted"]
     stored = extract(patients, "resource", version=stored_version(), **_TRACKED)
     sent = feed.usable_messages(messages, [PATIENT], **_TRACKED).select(
@@ -198,7 +220,7 @@ def _patient_versions(patients: DataFrame, messages: DataFrame) -> DataFrame:
         "message_id",
     )
     newer = join_lookup(
-        materialize(first_per_key(sent, ["patient_id", "version"], [F.desc("message_id")])),
+        scratch.keep(first_per_key(sent, ["patient_id", "version"], [F.desc("message_id")])),
         stored.selectExpr("patient_id", "version AS stored_version"),
         ["patient_id"],
         "left",

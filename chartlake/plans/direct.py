@@ -160,10 +160,10 @@ def patient_facts(resources: DataFrame, patient_id: str | None = None) -> DataFr
     )
 
 
-def first_patient_summary(resources: DataFrame) -> DataFrame:
-    """``patient_summaries`` for the smallest exported patient id; no row without patients."""
+def of_first_patient(resources: DataFrame) -> DataFrame:
+    """The resources of the smallest exported patient id; none without patients."""
     first = _objects(resources, PATIENT).agg(F.min("patient_id")).scalar()
-    return patient_summaries(resources.where(F.col("patient_id") == first))
+    return resources.where(F.col("patient_id") == first)
 
 
 def _is(resource: ResourceType) -> Column:

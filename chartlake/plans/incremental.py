@@ -16,9 +16,11 @@ from chartlake.ingest.load import keyed_rows
 from chartlake.ingest.screening import RESOURCE_KEY
 from chartlake.operators.frames import union_all
 from chartlake.operators.joins import KeySet
+from chartlake.plans.models import models_following
 from chartlake.resources import IMMUNIZATION, OBSERVATION, PATIENT
 from chartlake.sources.scratch import Scratch
-from chartlake.sources.warehouse import DELETED, Warehouse
+from chartlake.sources.tables import DELETED
+from chartlake.sources.warehouse import Warehouse
 
 COUNTS = "patient_counts"
 CHANGES = "patient_count_changes"
@@ -45,7 +47,7 @@ def refresh_counts(messages: DataFrame, warehouse: Warehouse) -> DataFrame:
     if not warehouse.is_current(COUNTS, *[resource.table for resource in COUNTED_TYPES]):
         rebuild_counts(warehouse)
     relevant = feed.messages_of(messages, COUNTED_TYPES)
-    with Scratch(warehouse.spark) as scratch:
+    with models_following(warehouse), Scratch(warehouse.spark) as scratch:
         effective, writes = feed.stage_feed(relevant, warehouse, scratch, COUNTED_TYPES)
         moved = scratch.keep(_old_and_new(scratch.keep(_deltas(effective)), warehouse))
         is_empty = F.greatest(*_MEASURES) == 0

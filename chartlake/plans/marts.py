@@ -19,11 +19,13 @@ from chartlake.functions.clinical import (
 from chartlake.functions.numbers import quotient_in_hundredths
 from chartlake.functions.references import event_patient
 from chartlake.operators.frames import computed_once
+from chartlake.operators.joins import broadcast_if_small
 from chartlake.operators.ranking import top
 from chartlake.plans.events import with_event_counts
 from chartlake.plans.reports import latest_report_with_result
+from chartlake.sources.scratch import materialize
 
-_RECORD_FORMAT = {
+RECORD_FORMAT = {
     "ignoreNullFields": "false",
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -67,12 +69,14 @@ def recent_cholesterol_report(
 ) -> DataFrame:
     """Each patient's latest report that falls on a UTC day with a cholesterol result.
 
-    The reports are chosen on narrow rows. Their resources, which can hold large attachments, are
-    fetched afterwards by id.
+    The reports are chosen on narrow rows, and their ids are stored. Only those ids travel to the
+    resources, which can hold large attachments: by broadcast if they fit, else to the buckets of a
+    compacted table.
     """
-    latest = latest_report_with_result(reports, observations, codes)
-    whole = latest.join(reports.select("diagnostic_report_id", "resource"), "diagnostic_report_id")
-    return whole.select("patient_id", "diagnostic_report_id", "effective_at", "code", "resource")
+    key = "diagnostic_report_id"
+    chosen = materialize(latest_report_with_result(reports, observations, codes).select(key))
+    whole = reports.join(broadcast_if_small(chosen), key, "left_semi")
+    return whole.select(event_patient(), key, "effective_at", "code", "resource")
 
 
 def patient_profile(
@@ -86,6 +90,12 @@ def patient_profile(
     )
 
 
+def top_vaccines(immunizations: DataFrame) -> DataFrame:
+    """``top_vaccine_rows`` without the rest of the mart, from one count per name."""
+    counts = immunizations.groupBy(vaccine_name()).agg(F.count("*").alias("administrations"))
+    return rank_vaccines(counts).withColumn("administrations", F.col("administrations").cast("int"))
+
+
 def top_vaccine_rows(stats: DataFrame) -> DataFrame:
     """The list in ``immunization_stats`` as ranked rows."""
     return stats.select(F.posexplode("top_5_vaccines").alias("place", "entry")).select(
@@ -103,7 +113,7 @@ def profile_record(
 ) -> DataFrame:
     """One patient's counts and their whole profile as a JSON ``record``.
 
-    The default is the patient with the smallest id. Other patients' rows are dropped at the scan.
+    The default is the patient with the smallest id. Other patients' rows are not shuffled.
     """
     chosen = patients.agg(F.min("patient_id")).scalar() if patient_id is None else patient_id
     profile = patient_profile(
@@ -115,7 +125,7 @@ def profile_record(
         "patient_id",
         "immunization_count",
         "vital_sign_observation_count",
-        F.to_json(F.struct("*"), _RECORD_FORMAT).alias("record"),
+        F.to_json(F.struct("*"), RECORD_FORMAT).alias("record"),
     )
 
 

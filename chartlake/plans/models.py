@@ -1,21 +1,22 @@
-"""The twelve named models, published in Spark's catalog.
+"""The twelve named models, published in Spark's catalog as described views.
 
-Each layer has a database of its own: ``<prefix>_raw`` points at the source's files,
-``<prefix>_staging`` holds views, and ``<prefix>_marts`` holds written tables. So a build copies
-no resources, and reading a mart costs next to nothing. A rebuild switches each name over to its
-new definition or files in one step.
+Each layer has a database of its own: ``<prefix>_raw``, ``<prefix>_staging`` and ``<prefix>_marts``.
+The raw models read the source's current files in place, so a build copies no resources. A build
+writes the marts' rows, and reading them costs next to nothing while their inputs stay the same.
+Once a load or merge changes an input, the mart is computed from the staging models instead, until
+the next build. So the models are never out of date.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from chartlake.errors import MissingInput
-from chartlake.operators.frames import literal_frame, union_all
-from chartlake.plans import marts, staging
+from chartlake.operators.frames import literal_frame, run_jobs, union_all
+from chartlake.plans import mart_views, marts, staging
 from chartlake.resources import (
     CLINICAL_TYPES,
     EVENT_TYPES,
@@ -25,18 +26,22 @@ from chartlake.resources import (
     REPORT,
     ResourceType,
 )
-from chartlake.sources.warehouse import Warehouse
+from chartlake.sources.buckets import sql_text
+from chartlake.sources.catalog import FileTables
+from chartlake.sources.data_folder import DataFolder
+from chartlake.sources.warehouse import Staged, Warehouse
 
 DEFAULT_PREFIX = "chartlake"
 
-_BUILT_FROM = "models/built_from"
+_LAST_BUILD = "models/last_build"
 
 
 @dataclass(frozen=True)
 class Mart:
-    """A mart's builder, and the types whose staging models it takes, in argument order."""
+    """A mart's builder and view, and the types whose staging models it takes, in argument order."""
 
     build: Callable[..., DataFrame]
+    view: str
     inputs: tuple[ResourceType, ...]
 
     def of(self, staging_model: Callable[[ResourceType], DataFrame]) -> DataFrame:
@@ -44,12 +49,18 @@ class Mart:
 
 
 MARTS = {
-    "mart_immunization_stats": Mart(marts.immunization_stats, (IMMUNIZATION,)),
-    "mart_vital_signs_per_patient": Mart(marts.vital_signs_per_patient, (OBSERVATION,)),
+    "mart_immunization_stats": Mart(
+        marts.immunization_stats, mart_views.IMMUNIZATION_STATS, (IMMUNIZATION,)
+    ),
+    "mart_vital_signs_per_patient": Mart(
+        marts.vital_signs_per_patient, mart_views.VITAL_SIGNS_PER_PATIENT, (OBSERVATION,)
+    ),
     "mart_recent_cholesterol_report_per_patient": Mart(
-        marts.recent_cholesterol_report, (REPORT, OBSERVATION)
+        marts.recent_cholesterol_report, mart_views.RECENT_CHOLESTEROL_REPORT, (REPORT, OBSERVATION)
+    ),
+    "mart_patient_profile": Mart(
+        marts.patient_profile, mart_views.PATIENT_PROFILE, (PATIENT, IMMUNIZATION, OBSERVATION)
     ),
-    "mart_patient_profile": Mart(marts.patient_profile, (PATIENT, IMMUNIZATION, OBSERVATION)),
 }
 
 LAYER_OF = {
@@ -58,6 +69,23 @@ LAYER_OF = {
     **dict.fromkeys(MARTS, "marts"),
 }
 
+DESCRIPTIONS = {
+    "raw_patient": "Patient resources as loaded, one JSON document per id.",
+    "raw_immunization": "Immunization resources as loaded, with whose dose each is.",
+    "raw_observation": "Observation resources as loaded, with their subject, category and code.",
+    "raw_diagnostic_report": "DiagnosticReport resources as loaded, with their subject and code.",
+    "stg_patient": "Patients with their gender, birth date, time of death and name.",
+    "stg_immunization": "Vaccine doses with their status, time and vaccine coding.",
+    "stg_observation": "Measurements and answers with their status and time.",
+    "stg_diagnostic_report": "Lab panels, notes and scans with their status and time.",
+    "mart_immunization_stats": "Patients vaccinated against influenza, and the top five vaccines.",
+    "mart_vital_signs_per_patient": "The mean number of vital signs of the patients who have any.",
+    "mart_recent_cholesterol_report_per_patient": (
+        "Each patient's latest report on a day with a cholesterol result."
+    ),
+    "mart_patient_profile": "Each patient's demographics, with counts of doses and vital signs.",
+}
+
 
 @dataclass(frozen=True)
 class Models:
@@ -82,7 +110,7 @@ class Models:
     def sql(self, statement: str) -> DataFrame:
         """Run Spark SQL, with the models also known to the session by their plain names."""
         for model in LAYER_OF:
-            self.read(model).createOrReplaceTempView(model)
+            self.spark.sql(f"CREATE OR REPLACE TEMP VIEW {model} AS TABLE {self.qualified(model)}")
         return self.spark.sql(statement)
 
     def row_counts(self) -> DataFrame:
@@ -92,6 +120,24 @@ class Models:
         listed = literal_frame(self.spark, list(LAYER_OF.items()), "model string, layer string")
         return listed.join(counts, "model", "left").fillna(0)
 
+    def dictionary(self) -> DataFrame:
+        """Every column with its key tests, its nulls, and its model's description in the catalog."""
+
+        def entries(model: str) -> DataFrame:
+            rows, layer = self.read(model), LAYER_OF[model]
+            columns = ", ".join(
+                f"named_struct('column_name', '{name}', 'layer', '{layer}', "
+                f"'column_position', {place}, 'key_tested', {layer == 'staging' and place == 1}, "
+                f"'row_count', count(*), 'null_count', count_if({name} IS NULL))"
+                for place, name in enumerate(rows.columns, 1)
+            )
+            description = self.spark.catalog.getTable(self.qualified(model)).description
+            return rows.agg(F.expr(f"array({columns})").alias("columns")).select(
+                F.lit(model).alias("model"), F.inline("columns"), F.lit(description).alias("description")
+            )
+
+        return union_all(map(entries, LAYER_OF))
+
 
 def build_models(
     source: staging.TableSource,
@@ -103,67 +149,97 @@ def build_models(
     """Build all models, layer by layer, on the raw tables of ``source``.
 
     The marts' rows are kept in ``warehouse``, which may be the source itself. They are committed
-    together, with a note of the files they were built from.
+    together, with a note of the state of the raw tables that they were built from.
 
     ``store_staging`` also writes out the staging models of the events. That doubles their storage,
     and spares later queries on the warehouse from parsing them again.
     """
-    models = Models(warehouse.spark, prefix)
-    files = {resource.table: source.location(resource.table) for resource in CLINICAL_TYPES}
+    models, raw = Models(warehouse.spark, prefix), DataFolder(warehouse.spark, source.root)
+    build = {
+        "source": raw.root,
+        "prefix": prefix,
+        "plain_names": plain_names,
+        "versions": {t.table: raw.files(t.table).last_change for t in CLINICAL_TYPES},
+        "stored": [],
+    }
     if store_staging:
-        typed = [(t.staging_model, staging.stage(source.read(t.table), t), ()) for t in EVENT_TYPES]
-        warehouse.commit(*warehouse.stage_all(*typed), operation="build")
-        files |= {name: warehouse.location(name) for name, _, _ in typed}
-    inputs = {"files": files, "plain_names": plain_names}
-    _publish_raw_and_staging(models, warehouse, **inputs)
-
-    built = [(name, mart.of(models.staging_model), ()) for name, mart in MARTS.items()]
-    warehouse.commit(*warehouse.stage_all(*built), operation="build", marks={_BUILT_FROM: inputs})
-    _publish_marts(models, warehouse)
+        typed = [(t.staging_model, staging.stage(raw.read(t.table), t), ()) for t in EVENT_TYPES]
+        build["stored"] = [name for name, _, _ in typed]
+        warehouse.commit(*warehouse.stage_all(*typed), operation="build", marks={_LAST_BUILD: build})
+    files = _publish(models, warehouse, raw, build, ["raw", "staging"])
+
+    def write_mart(name: str) -> Staged:
+        return warehouse.stage(name, MARTS[name].of(models.staging_model))
+
+    writes = list(run_jobs(warehouse.spark, write_mart, MARTS))
+    build = build | {"stored": [*build["stored"], *MARTS]}
+    warehouse.commit(*writes, operation="build", marks={_LAST_BUILD: build})
+    _publish(models, warehouse, raw, build, ["marts"], files).drop_unused()
     return models
 
 
 def open_models(warehouse: Warehouse, prefix: str = DEFAULT_PREFIX) -> Models:
-    """Publish the models as they were last built, for a session whose catalog doesn't have them."""
-    if _BUILT_FROM not in warehouse.marks:
+    """Publish the models over the raw tables as they are now, without building anything."""
+    if _LAST_BUILD not in warehouse.marks:
         raise MissingInput(f"no models have been built in {warehouse.root}")
-    models = Models(warehouse.spark, prefix)
-    _publish_raw_and_staging(models, warehouse, **warehouse.marks[_BUILT_FROM])
-    _publish_marts(models, warehouse)
+    models, build = Models(warehouse.spark, prefix), warehouse.marks[_LAST_BUILD]
+    raw = DataFolder(warehouse.spark, build["source"])
+    _publish(models, warehouse, raw, build, LAYER_OF.values()).drop_unused()
     return models
 
 
-def _publish_raw_and_staging(
-    models: Models, warehouse: Warehouse, files: dict[str, str], plain_names: bool
-) -> None:
-    for layer in dict.fromkeys(LAYER_OF.values()):
-        home = _quoted(f"{warehouse.root}/_catalog/{layer}")
-        models.spark.sql(f"CREATE DATABASE IF NOT EXISTS {models.prefix}_{layer} LOCATION {home}")
-    for resource in CLINICAL_TYPES:
-        raw, view = models.qualified(resource.table), models.qualified(resource.staging_model)
-        _point_table_at(models.spark, raw, resource.schema, files[resource.table])
-        if stored := files.get(resource.staging_model):
-            definition = f"SELECT * FROM parquet.`{stored.replace('`', '``')}`"
-        else:
-            definition = staging.view_sql(raw, resource, plain_names)
-        models.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {definition}")
-
-
-def _publish_marts(models: Models, warehouse: Warehouse) -> None:
-    for name in MARTS:
-        table, columns = models.qualified(name), warehouse.state(name).columns
-        _point_table_at(models.spark, table, columns, warehouse.location(name))
-
-
-def _point_table_at(spark: SparkSession, table: str, schema: StructType, location: str) -> None:
-    """Create an external table on Parquet files, or switch an existing one over to them."""
-    if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE {table} SET LOCATION {_quoted(location)}")
-        spark.catalog.refreshTable(table)
-    else:
-        columns = schema.toNullable().toDDL()
-        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION {_quoted(location)}")
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+@contextmanager
+def models_following(warehouse: Warehouse) -> Iterator[None]:
+    """For a block that commits to raw tables: afterwards, let the published models show them."""
+    try:
+        yield
+    finally:
+        catalog, prefix = warehouse.spark.catalog, warehouse.marks.get(_LAST_BUILD, {}).get("prefix")
+        is_published = prefix and catalog.databaseExists(f"{prefix}_files")
+        if is_published and _owner(warehouse.spark, prefix) == warehouse.root:
+            open_models(warehouse, prefix)
+
+
+def _owner(spark: SparkSession, prefix: str) -> str:
+    """The warehouse whose models were last published under a prefix."""
+    view = Models(spark, prefix).qualified(PATIENT.table)
+    return spark.sql(f"SHOW TBLPROPERTIES {view} ('warehouse')").first().value
+
+
+def _publish(
+    models: Models,
+    warehouse: Warehouse,
+    raw: DataFolder,
+    build: dict,
+    layers: Collection[str],
+    files: FileTables | None = None,
+) -> FileTables:
+    spark = models.spark
+    if files is None:
+        for database in ("files", *dict.fromkeys(LAYER_OF.values())):
+            home = sql_text(f"{warehouse.root}/_catalog/{database}")
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {models.prefix}_{database} LOCATION {home}")
+        files = FileTables(spark, f"{models.prefix}_files")
+
+    def stored_or(model: str, inputs: Collection[ResourceType], live: str) -> str:
+        unchanged = all(raw.files(t.table).last_change == build["versions"][t.table] for t in inputs)
+        if unchanged and model in build["stored"]:
+            return files.select(model, warehouse.files(model), DESCRIPTIONS[model])
+        return live
+
+    def definition(model: str) -> str:
+        if mart := MARTS.get(model):
+            names = {t.staging_model: models.qualified(t.staging_model) for t in mart.inputs}
+            return stored_or(model, mart.inputs, mart.view.format(**names))
+        if LAYER_OF[model] == "raw":
+            return files.select(model, raw.files(model), DESCRIPTIONS[model])
+        (resource,) = (t for t in CLINICAL_TYPES if t.staging_model == model)
+        typed = staging.view_sql(models.qualified(resource.table), resource, build["plain_names"])
+        return stored_or(model, [resource], typed)
+
+    for model in (model for model, layer in LAYER_OF.items() if layer in layers):
+        spark.sql(
+            f"CREATE OR REPLACE VIEW {models.qualified(model)} COMMENT {sql_text(DESCRIPTIONS[model])} "
+            f"TBLPROPERTIES ('warehouse' = {sql_text(warehouse.root)}) AS {definition(model)}"
+        )
+    return files

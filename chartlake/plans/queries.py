@@ -5,23 +5,29 @@ one in the cluster's shared folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chartlake.functions.clinical import CHOLESTEROL_CODES, VITAL_SIGNS
-from chartlake.ingest.load import upsert_lines
+from chartlake.ingest.feed import apply_feed
+from chartlake.ingest.load import content_id, load_lines, upsert_lines
+from chartlake.operators.frames import union_all
 from chartlake.plans import (
     answers,
     dimensions,
     direct,
     flatten,
+    full_answers,
     incremental,
     lineage,
     marts,
     models,
     other_resources,
+    star,
 )
 from chartlake.plans.staging import Staging
 from chartlake.resources import IMMUNIZATION, OBSERVATION, PATIENT, REPORT
 from chartlake.sources.data_folder import DataFolder
+from chartlake.sources.scratch import Scratch, materialize
 from chartlake.sources.warehouse import Warehouse
 
 # The shared record under which a ward files the readings of patients it has not identified.
@@ -82,7 +88,7 @@ def mart_patient_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_vaccines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The immunization mart's five commonest vaccines as ranked rows."""
-    return marts.top_vaccine_rows(mart_immunization_stats(spark, data_dir))
+    return marts.top_vaccines(Staging.of_folder(spark, data_dir).immunizations)
 
 
 def first_patient_record(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,18 +110,62 @@ def build_models(spark: SparkSession, data_dir: str, target: str | None = None)
     return built.row_counts()
 
 
+def model_data_dictionary(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Build the models, and list their descriptions, columns, key tests and completeness."""
+    built = models.build_models(DataFolder(spark, data_dir), Warehouse(spark, target), "described")
+    return built.dictionary()
+
+
+def models_follow_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build once on copies of the raw tables, and read the models after a merge and a reload."""
+    data = DataFolder(spark, data_dir)
+    warehouse = data.clone_into(Warehouse(spark))
+    built = models.build_models(warehouse, warehouse, prefix="following")
+
+    def reading(phase: str) -> DataFrame:
+        figures = union_all(
+            mart.select(F.lit(name).alias("model"), mart[0].cast("decimal(20,2)").alias("answer"))
+            for name in ("mart_immunization_stats", "mart_vital_signs_per_patient")
+            for mart in [built.read(name)]
+        )
+        counts = built.row_counts().join(figures, "model", "left")
+        return materialize(counts.select(F.lit(phase).alias("phase"), "model", "row_count", "answer"))
+
+    readings = [reading("built")]
+    apply_feed(data.read("resource_feed"), warehouse)
+    readings.append(reading("merged"))
+    load_lines(data.read("export_lines"), warehouse)
+    return union_all([*readings, reading("reloaded")])
+
+
 def run_export_to_answers(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Load the export's files, build and test the models, and answer the five questions."""
     with DataFolder(spark, data_dir).export_files() as export:
-        return answers.run_export(spark, export, target, prefix="export")
+        built = answers.run_export(spark, export, target, prefix="export", allow_missing=True)
+    return answers.answers_from_marts(built.read)
 
 
 def direct_export_to_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the five questions from the export's files, without a warehouse."""
     with DataFolder(spark, data_dir).export_files() as export:
-        return answers.answer_directly(spark, export).answers
+        return answers.answers_from_resources(answers.scan_export(spark, export).resources)
+
+
+def full_answer_reports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the complete report of the export by both sets of rules, and return every cell."""
+    lines, warehouse = _lines(spark, data_dir), Warehouse(spark, target)
+    load_lines(lines, warehouse)
+    staging = Staging(warehouse)
+    with Scratch(spark) as scratch:
+        return full_answers.write_reports(
+            warehouse,
+            marts=full_answers.from_marts(lambda name: models.MARTS[name].of(staging.model)),
+            direct=full_answers.from_resources(scratch.keep(direct.exported_resources(lines))),
+        )
 
 
 def compare_answer_rules(
@@ -166,8 +216,23 @@ def refresh_profiles_incrementally(
 def patient_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write and return the patient dimension, with a row per period of unchanged demographics."""
     data = DataFolder(spark, data_dir)
-    history = dimensions.patient_history(data.read("raw_patient"), data.read("resource_feed"))
-    return Warehouse(spark, target).replace("patient_history", history)
+    tables = map(data.read, ["raw_patient", "resource_feed"])
+    with Scratch(spark) as scratch:
+        history = dimensions.patient_history(*tables, scratch)
+        return Warehouse(spark, target).replace("patient_history", history)
+
+
+def build_star_schema(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write all dimensions and fact tables together, and count the facts with unknown links."""
+    warehouse = Warehouse(spark, target)
+    tables = star.build_star_schema(DataFolder(spark, data_dir), warehouse)
+    return star.check_links(warehouse, tables)
+
+
+def dim_facility(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write and return the dimension of the care sites that are stored or that a dose names."""
+    tables = map(DataFolder(spark, data_dir).read, ["raw_location", "raw_immunization"])
+    return Warehouse(spark, target).replace("dim_facility", dimensions.facility_dimension(*tables))
 
 
 def dim_code(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -196,8 +261,9 @@ def fact_immunization(spark: SparkSession, data_dir: str, target: str | None = N
     """Write and return the fact table of doses, with the patient's age and the care site."""
     data = DataFolder(spark, data_dir)
     tables = map(data.read, ["raw_immunization", "raw_patient", "raw_location"])
-    facts = dimensions.immunization_facts(*tables)
-    return Warehouse(spark, target).replace("fact_immunization", facts)
+    with Scratch(spark) as scratch:
+        facts = dimensions.immunization_facts(*tables, scratch)
+        return Warehouse(spark, target).replace("fact_immunization", facts)
 
 
 def flatten_all_resource_types(
@@ -216,7 +282,8 @@ def model_lineage_catalog(
     data = DataFolder(spark, data_dir)
     warehouse = data.clone_into(Warehouse(spark, target))
     lineage.audit_existing_rows(warehouse)
-    upsert_lines(data.read("export_lines"), warehouse, load_id=data.location("export_lines"))
+    lines = data.read("export_lines")
+    upsert_lines(lines, warehouse, load_id=content_id(lines))
     built = models.build_models(warehouse, warehouse, prefix="merged")
     return lineage.record_lineage(warehouse, built)
 

@@ -50,9 +50,9 @@ FIELDS: dict[ResourceType, dict[str, Field]] = {
 class TableSource(Protocol):
     """Where the raw tables are found by name: a ``DataFolder`` or a ``Warehouse``."""
 
-    def read(self, name: str) -> DataFrame: ...
+    root: str
 
-    def location(self, name: str) -> str: ...
+    def read(self, name: str) -> DataFrame: ...
 
     def is_current(self, name: str, *inputs: str) -> bool: ...
 

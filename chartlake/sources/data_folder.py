@@ -4,11 +4,13 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from chartlake.resources import CLINICAL_TYPES, LOCATION, ResourceType
 from chartlake.session import micro_batch_bytes
 from chartlake.sources.export import restore_export
-from chartlake.sources.scratch import Scratch, fresh_path
+from chartlake.sources.scratch import Scratch
+from chartlake.sources.tables import TableState
 from chartlake.sources.warehouse import Staged, Warehouse
 
 SCHEMAS = {
@@ -39,26 +41,21 @@ class DataFolder:
     def __init__(self, spark: SparkSession, path: str):
         self._loaded = Warehouse(spark, path)
         self.spark = spark
-        self.path = self._loaded.root
+        self.root = self._loaded.root
 
-    def read(self, name: str) -> DataFrame:
+    def files(self, name: str) -> TableState:
         if self._loaded.exists(name):
-            return self._loaded.read(name)
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name))
+            return self._loaded.files(name)
+        declared = SCHEMAS[name]
+        schema = StructType.fromDDL(declared) if isinstance(declared, str) else declared
+        return TableState(schema.jsonValue(), [f"{self.root}/{name}.parquet"])
+
+    def read(self, name: str) -> DataFrame:
+        return self.files(name).read(self.spark)
 
     def is_current(self, name: str, *inputs: str) -> bool:
         return self._loaded.is_current(name, *inputs)
 
-    def location(self, name: str) -> str:
-        """A plain Parquet file or folder with exactly the table's rows."""
-        if not self._loaded.exists(name):
-            return f"{self.path}/{name}.parquet"
-        if self._loaded.state(name).is_compact:
-            return self._loaded.location(name)
-        copy = fresh_path(self.spark, name)
-        self.read(name).write.parquet(copy)
-        return copy
-
     def raw_tables(self) -> dict[ResourceType, DataFrame]:
         return {resource: self.read(resource.table) for resource in CLINICAL_TYPES}
 
@@ -69,9 +66,9 @@ class DataFolder:
             yield restore_export(self.read("export_lines"), f"{scratch.path}/export")
 
     def stream(self, name: str) -> DataFrame:
-        """The table's files as a stream."""
+        """The files of a table that nothing was merged into, as a stream."""
         # Written as a glob, the path may name a single file as well as a folder of files.
-        parent, _, last = self.location(name).rpartition("/")
+        parent, _, last = self.files(name).base[0].rpartition("/")
         return stream_table(self.spark, name, f"{parent}/{{{last}}}")
 
     def clone_into(
@@ -79,10 +76,16 @@ class DataFolder:
     ) -> Warehouse:
         """Start the raw tables that a warehouse lacks as copies of this folder's.
 
-        No data moves: the copies read this folder's files until they are replaced or compacted.
-        All changes go to the warehouse.
+        The copies read this folder's base files until they are replaced or compacted; only rows
+        that were merged into those are written again. All changes go to the warehouse.
         """
-        if absent := [resource for resource in types if not warehouse.exists(resource.table)]:
-            copies = [Staged(t.table, t.schema, [self.location(t.table)]) for t in absent]
+        copies = []
+        for name in (resource.table for resource in types if not warehouse.exists(resource.table)):
+            table = self.files(name)
+            bucket_key = table.key if table.buckets else ()
+            copies.append(Staged(name, table.columns, table.base, bucket_key, table.buckets))
+            if table.changes:
+                copies.append(warehouse.stage(name, table.net_changes(self.spark), table.key))
+        if copies:
             warehouse.commit(*copies, operation="clone")
         return warehouse

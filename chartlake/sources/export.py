@@ -54,12 +54,8 @@ def read_export(
     Large files are split among tasks. Positions depend on how Spark splits them, so they can be
     compared only within one scan; write the lines to a table to use them in several.
     """
-    folder = Folder(spark, path)
-    if not folder.exists():
-        raise MissingInput(f"there is no export at {path}")
-    wanted = r"[^._].*"
-    if types is not None:
-        wanted = rf"({_IN_PARTS})?({'|'.join(t.name for t in types)})\.[0-9]+\.ndjson"
+    folder = _export_folder(spark, path)
+    wanted = r"[^._].*" if types is None else _entry_pattern(types)
     paths = [f"{folder.path}/{name}" for name in folder.names() if re.fullmatch(wanted, name)]
     if not paths:
         return with_positions(empty_frame(spark, _TEXT_SCHEMA))
@@ -68,6 +64,25 @@ def read_export(
     return with_positions(_with_origin(text))
 
 
+def types_with_files(
+    spark: SparkSession, path: str, types: Iterable[ResourceType]
+) -> list[ResourceType]:
+    """Those of the types of which an export folder has a chunk file, be it empty."""
+    names = _export_folder(spark, path).names()
+    return [t for t in types if any(re.fullmatch(_entry_pattern([t]), name) for name in names)]
+
+
+def _export_folder(spark: SparkSession, path: str) -> Folder:
+    folder = Folder(spark, path)
+    if not folder.exists():
+        raise MissingInput(f"there is no export at {path}")
+    return folder
+
+
+def _entry_pattern(types: Iterable[ResourceType]) -> str:
+    return rf"({_IN_PARTS})?({'|'.join(t.name for t in types)})\.[0-9]+\.ndjson"
+
+
 def stream_export(spark: SparkSession, path: str) -> DataFrame:
     """The text of NDJSON files as they arrive. ``with_positions`` turns a batch into lines."""
     reader = spark.readStream.option("maxBytesPerTrigger", micro_batch_bytes(spark))

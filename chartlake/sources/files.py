@@ -34,8 +34,8 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in entries)
 
     def size(self, name: str = "") -> int:
-        """The length of a file in bytes."""
-        return self._fs.getFileStatus(self._resolve(name)).getLen()
+        """The bytes in a file, or in all files below a folder."""
+        return self._fs.getContentSummary(self._resolve(name)).getLength()
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._resolve(name))

@@ -7,36 +7,34 @@ commit file names it::
     <root>/<table>/0000000007-<uuid>/part-*.parquet
     <root>/_commits/0000000007.json
 
-One commit may cover several tables. A merge writes only the changed rows, which readers lay over
-the table's base rows with a join. Nothing is ever deleted, so a running reader keeps its snapshot.
-A warehouse takes one writer at a time; a second one fails at its commit.
+One commit may cover several tables, and a merge writes only the changed rows. Nothing is ever
+deleted, so a running reader keeps its snapshot. A warehouse takes one writer at a time; a second
+one fails at its commit.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartlake.errors import MissingInput
-from chartlake.operators.frames import empty_frame, run_jobs
-from chartlake.operators.ranking import first_per_key
-from chartlake.session import configure
+from chartlake.operators.frames import run_jobs
+from chartlake.operators.joins import fits_broadcast
+from chartlake.session import MAX_BROADCAST_BYTES, configure, setting, shuffle_partitions
+from chartlake.sources.buckets import write_buckets
 from chartlake.sources.files import Folder
 from chartlake.sources.scratch import fresh_path
-
-DELETED = "_deleted"
-
-type KeyFilter = Callable[[DataFrame], DataFrame]
+from chartlake.sources.tables import DELETED, KeyFilter, TableState
 
 _COMPACT = "compact"
-_SIZE_CHECK_INTERVAL = 8
-_MAX_CHANGE_SETS = 1_000
-_MAX_CHANGED_SHARE = 0.2
+_MAX_CHANGE_SETS = 100
+
+# Change files this many times smaller than a broadcast are not worth measuring.
+_BEST_COMPRESSION = 20
 
 
 @dataclass(frozen=True)
@@ -44,38 +42,15 @@ class Staged:
     """Rows written for the next commit, which no reader sees yet.
 
     Without a ``key`` they replace the table. With one they are merged into it: each row replaces
-    the row with its key, or removes it if its optional ``_deleted`` column is true.
+    the row with its key, or removes it if its optional ``_deleted`` column is true. Rows in
+    ``buckets`` by their key replace the table too.
     """
 
     table: str
     schema: StructType
     folders: Sequence[str] = ()
     key: Sequence[str] = ()
-
-
-@dataclass(frozen=True)
-class TableState:
-    """What a commit records of a table.
-
-    ``last_change`` is the number of the last commit that wrote to it, and ``written_by`` names
-    every operation that ever did. Compaction changes no rows and counts for neither.
-    """
-
-    schema: dict
-    base: list[str] = field(default_factory=list)
-    changes: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
-    last_change: int = 0
-    written_by: list[str] = field(default_factory=list)
-
-    @property
-    def columns(self) -> StructType:
-        return StructType.fromJson(self.schema)
-
-    @property
-    def is_compact(self) -> bool:
-        """Whether the table is one plain Parquet folder, with no changes laid over it."""
-        return len(self.base) == 1 and not self.changes
+    buckets: int = 0
 
 
 class Warehouse:
@@ -123,19 +98,16 @@ class Warehouse:
             return False
         return all(self.state(i).last_change <= self.state(name).last_change for i in inputs)
 
+    def files(self, name: str) -> TableState:
+        """A table's state with the full paths of its folders."""
+        return self._located(self.state(name))
+
     def read(self, name: str, key_filter: KeyFilter | None = None) -> DataFrame:
-        """A table's rows. ``key_filter`` drops rows by key before the changes are joined in."""
-        return self._rows(self.state(name), key_filter)
+        return self.files(name).read(self.spark, key_filter)
 
-    def preview(self, write: Staged) -> DataFrame:
+    def preview(self, write: Staged, key_filter: KeyFilter | None = None) -> DataFrame:
         """What ``read`` will return for the table once ``write`` is committed."""
-        return self._rows(self._state_after(write))
-
-    def location(self, name: str) -> str:
-        """A plain Parquet folder with exactly the table's rows, written first if there is none."""
-        if not self.state(name).is_compact:
-            self._compact(name)
-        return self._absolute(self.state(name).base[0])
+        return self._located(_state_after(self._tables, write)).read(self.spark, key_filter)
 
     def history(self, last: int = 100) -> list[dict]:
         """The number, time, operation and written tables of the ``last`` commits, oldest first."""
@@ -154,7 +126,7 @@ class Warehouse:
 
     def write_files(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write rows to a new folder of a table, and return its path relative to the root."""
-        folder = f"{name}/{self._number + 1:010d}-{uuid.uuid4().hex}"
+        folder = self._new_folder(name)
         rows.write.partitionBy(*partition_by).parquet(self._absolute(folder))
         return folder
 
@@ -168,10 +140,10 @@ class Warehouse:
         return list(run_jobs(self.spark, lambda write: self.stage(*write), writes))
 
     def commit(self, *writes: Staged, operation: str = "write", marks: dict | None = None) -> None:
-        """Make ``writes``, one per table, visible at once. ``marks`` are JSON values kept too."""
+        """Make ``writes`` visible at once, in their order. ``marks`` are JSON values kept too."""
         number, tables = self._number + 1, dict(self._tables)
         for write in writes:
-            state = self._state_after(write)
+            state = _state_after(tables, write)
             if operation != _COMPACT:
                 written_by = sorted({*state.written_by, operation})
                 state = replace(state, last_change=number, written_by=written_by)
@@ -189,8 +161,14 @@ class Warehouse:
         self.folder.rename(draft, _commit_file(number))
         self._number, self._tables, self.marks = number, tables, commit["marks"]
         for write in writes:
-            if self._has_many_changes(self.state(write.table)):
-                self._compact(write.table)
+            if self._needs_compacting(self.files(write.table)):
+                self.compact(write.table, self.state(write.table).key)
+
+    def compact(self, name: str, key: Sequence[str]) -> None:
+        """Rewrite a table with its changes, bucketed by ``key``, so that joins on it move no rows."""
+        folder, buckets = self._new_folder(name), shuffle_partitions(self.spark)
+        write_buckets(self.read(name), self._absolute(folder), key, buckets)
+        self.commit(Staged(name, self.state(name).columns, [folder], key, buckets), operation=_COMPACT)
 
     def create_if_absent(self, schemas: dict[str, StructType | str]) -> None:
         """Create those of the tables, given by name and schema, that don't exist yet."""
@@ -207,42 +185,26 @@ class Warehouse:
         self.commit(self.stage(name, rows), operation="replace")
         return self.read(name)
 
-    def _state_after(self, write: Staged) -> TableState:
-        schema = write.schema.jsonValue()
-        old = self._tables.get(write.table, TableState(schema))
-        if not write.key:
-            return replace(old, schema=schema, base=list(write.folders), changes=[])
-        changes = [*old.changes, *write.folders]
-        return replace(old, schema=schema, changes=changes, key=list(write.key))
-
-    def _rows(self, table: TableState, key_filter: KeyFilter | None = None) -> DataFrame:
-        narrowed = key_filter or (lambda rows: rows)
-        base = narrowed(self._scan(table.columns, table.base))
-        if not table.changes:
-            return base
-        files = self._scan(table.columns.add(DELETED, "boolean"), table.changes)
-        latest = changes = narrowed(files.withColumn("_path", F.col("_metadata.file_path")))
-        if len(table.changes) > 1:
-            # Folder names start with a commit number, so later changes have greater paths.
-            latest = first_per_key(changes, table.key, [F.desc("_path")])
-        untouched = base.join(changes, table.key, "left_anti")
-        return latest.where(f"{DELETED} IS NOT TRUE").drop(DELETED, "_path").unionByName(untouched)
-
-    def _has_many_changes(self, table: TableState) -> bool:
-        """Whether rewriting the table now costs only a few times what writing its changes did."""
-        if not table.changes or len(table.changes) % _SIZE_CHECK_INTERVAL:
+    def _needs_compacting(self, table: TableState) -> bool:
+        """Whether the changes would make readers shuffle a plain base, or outweigh a bucketed one."""
+        if not 0 < len(table.changes) < _MAX_CHANGE_SETS:
+            return bool(table.changes)
+        changed = self._bytes_in(table.changes)
+        if changed * _BEST_COMPRESSION <= setting(self.spark, MAX_BROADCAST_BYTES):
             return False
-        changed = self._scan(table.columns, table.changes).count()
-        stored = self._scan(table.columns, table.base).count()
-        return changed > _MAX_CHANGED_SHARE * stored or len(table.changes) >= _MAX_CHANGE_SETS
+        if table.buckets or not table.base:
+            return len(table.changes) > 1 and 4 * changed > self._bytes_in(table.base)
+        return not fits_broadcast(table.changed_keys(self.spark))
+
+    def _bytes_in(self, folders: Sequence[str]) -> int:
+        return sum(Folder(self.spark, folder).size() for folder in folders)
 
-    def _compact(self, name: str) -> None:
-        self.commit(self.stage(name, self.read(name)), operation=_COMPACT)
+    def _new_folder(self, name: str) -> str:
+        return f"{name}/{self._number + 1:010d}-{uuid.uuid4().hex}"
 
-    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*map(self._absolute, folders))
+    def _located(self, table: TableState) -> TableState:
+        base, changes = (list(map(self._absolute, own)) for own in (table.base, table.changes))
+        return replace(table, base=base, changes=changes)
 
     def _absolute(self, folder: str) -> str:
         return folder if ":/" in folder or folder.startswith("/") else f"{self.root}/{folder}"
@@ -251,5 +213,13 @@ class Warehouse:
         return json.loads(self.folder.read_text(_commit_file(number)))
 
 
+def _state_after(tables: dict[str, TableState], write: Staged) -> TableState:
+    new = replace(tables.get(write.table, TableState({})), schema=write.schema.jsonValue())
+    if write.key and not write.buckets:
+        buckets = new.buckets if new.key == list(write.key) else 0
+        return replace(new, changes=[*new.changes, *write.folders], key=list(write.key), buckets=buckets)
+    return replace(new, base=list(write.folders), changes=[], key=list(write.key), buckets=write.buckets)
+
+
 def _commit_file(number: int) -> str:
     return f"_commits/{number:010d}.json"

@@ -23,7 +23,8 @@ from chartlake.operators.joins import KeySet
 from chartlake.plans.reports import latest_on_result_day, most_recent_first
 from chartlake.resources import IMMUNIZATION, OBSERVATION, REPORT
 from chartlake.sources.scratch import Scratch
-from chartlake.sources.warehouse import DELETED, Staged, Warehouse
+from chartlake.sources.tables import DELETED
+from chartlake.sources.warehouse import Staged, Warehouse
 from chartlake.streaming.runner import start_stream
 from chartlake.streaming.totals import Totals
 
@@ -32,7 +33,9 @@ RECENT_REPORTS = "live_recent_cholesterol_reports"
 
 _DOSES = "live_doses"
 _DOSES_PER_PATIENT = "live_doses_per_patient"
-_LIPID_EVENTS = "live_lipid_events"
+_LIPID_VERSIONS = "live_lipid_versions"
+_LIPID_EVENTS = "live_lipid_events_by_patient"
+_PATIENT_EVENT = ["patient_id", *RESOURCE_KEY]
 
 
 def start_vaccine_counts(
@@ -79,7 +82,8 @@ def start_recent_cholesterol_reports(
     """Keep each patient's latest report on a UTC day with a cholesterol result.
 
     The patients whom a micro-batch touches, before or after a change, are worked out afresh. So
-    deleting a result can bring an earlier report back.
+    deleting a result can bring an earlier report back. For that, reports and cholesterol results
+    are kept by patient, apart from the versions of all resources, and only theirs are read.
     """
     usable = feed.usable_messages(messages, [OBSERVATION, REPORT], **EFFECTIVE_AT)
     is_report = F.col("resource_type") == REPORT.name
@@ -87,19 +91,22 @@ def start_recent_cholesterol_reports(
     event = F.when(matters, F.struct(event_patient(), "effective_at", "code")).alias("event")
     events = usable.select(*RESOURCE_KEY, *feed.PRECEDENCE, event)
     layout = "patient_id string, diagnostic_report_id string, effective_at timestamp, code string"
-    warehouse.create_if_absent({_LIPID_EVENTS: events.schema, RECENT_REPORTS: layout})
+    warehouse.create_if_absent({_LIPID_VERSIONS: events.schema, RECENT_REPORTS: layout})
 
     def stage(batch: DataFrame, scratch: Scratch) -> list[Staged]:
-        revised = _revisions(batch, warehouse, _LIPID_EVENTS, scratch)
-        state = warehouse.stage(_LIPID_EVENTS, revised.drop("previous"), RESOURCE_KEY)
-        named = F.explode(F.array("event.patient_id", "previous.event.patient_id"))
-        touched = revised.select(named.alias("patient_id")).dropna().distinct()
-
-        current = warehouse.preview(state).select(
-            "resource_type", F.col("resource_id").alias("diagnostic_report_id"), "event.*"
+        revised = _revisions(batch, warehouse, _LIPID_VERSIONS, scratch)
+        left_behind = "if(event.patient_id <=> previous.event.patient_id, NULL, previous.event)"
+        both = f"stack(2, event, false, {left_behind}, true) AS (event, {DELETED})"
+        moves = revised.selectExpr(*RESOURCE_KEY, both).where("event IS NOT NULL")
+        versions, by_patient = warehouse.stage_all(
+            (_LIPID_VERSIONS, revised.drop("previous"), RESOURCE_KEY),
+            (_LIPID_EVENTS, moves.select("event.*", *RESOURCE_KEY, DELETED), _PATIENT_EVENT),
+        )
+        touched = moves.select("event.patient_id").distinct()
+        theirs = warehouse.preview(by_patient, KeySet(touched, ["patient_id"]).prefilter)
+        dated = theirs.withColumns(
+            {"day": utc_day("effective_at"), "diagnostic_report_id": F.col("resource_id")}
         )
-        theirs = KeySet(touched, ["patient_id"]).prefilter(current)
-        dated = theirs.withColumn("day", utc_day("effective_at"))
         latest = latest_on_result_day(
             dated.where(is_report), dated.where(~is_report), most_recent_first()
         )
@@ -107,7 +114,7 @@ def start_recent_cholesterol_reports(
             *warehouse.state(RECENT_REPORTS).columns.names,
             F.col("diagnostic_report_id").isNull().alias(DELETED),
         )
-        return [state, warehouse.stage(RECENT_REPORTS, changes, ["patient_id"])]
+        return [versions, by_patient, warehouse.stage(RECENT_REPORTS, changes, ["patient_id"])]
 
     return start_stream(events, warehouse, "recent_cholesterol_reports", stage, every)
 

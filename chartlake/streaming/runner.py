@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from chartlake.plans.models import models_following
 from chartlake.sources.scratch import Scratch
 from chartlake.sources.warehouse import Staged, Warehouse
 
@@ -42,7 +43,7 @@ def start_stream(
             # Stateful operators save their state only when their output is consumed.
             batch.write.format("noop").mode("append").save()
             return
-        with Scratch(warehouse.spark) as scratch:
+        with models_following(warehouse), Scratch(warehouse.spark) as scratch:
             warehouse.commit(*stage_batch(batch, scratch), operation=name, marks={mark: number})
 
     return (

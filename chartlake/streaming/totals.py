@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.operators.joins import KeySet
-from chartlake.sources.warehouse import DELETED, Warehouse
+from chartlake.sources.tables import DELETED
+from chartlake.sources.warehouse import Warehouse
 
 
 class Totals:

@@ -1,5 +1,6 @@
 """Reading and comparing results."""
 
+import re
 from collections import Counter
 from contextlib import redirect_stdout
 from datetime import UTC, datetime
@@ -32,6 +33,11 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_columns(frame: DataFrame) -> list[str]:
+    """For each shuffle in the plan, the columns that it moves."""
+    return re.findall(r"^\(\d+\) Exchange\nInput (.*)", plan_of(frame), re.MULTILINE)
+
+
 def run_statement(statement: str, data_dir: str) -> pa.Table:
     """Run a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as database:

@@ -44,19 +44,19 @@ def command(spark, capsys):
 
 
 def test_the_full_run_answers_and_leaves_models_to_query(spark, command, export, warehouse):
-    assert command("run", export, warehouse.root, "--rows", 1).splitlines() == [
-        "How many patients had the influenza vaccine?",
-        "  1",
-        "Which are the five commonest vaccines?",
-        "  1. Flu: 1",
-        "How many vital signs does a patient have on average?",
-        "  1.00",
-        "Which is each patient's latest report with a cholesterol result?",
-        "  a: r1",
-        "  and 1 more",
-        "What is recorded for the first patient?",
-        "  a immunizations: 1",
-        "  and 1 more",
+    assert command("run", export, warehouse.root).splitlines() == [
+        "1. Which patients, and how many, had the influenza vaccine?",
+        "  patients_with_influenza_vaccine: 1",
+        "2. Which are the five commonest vaccines?",
+        "  1 - vaccine_name: Flu; administrations: 1",
+        "3. How many vital signs does a patient have on average?",
+        "  avg_vital_signs_per_patient: 1.00",
+        "4. Which is each patient's latest report with a cholesterol result?",
+        "  a - diagnostic_report_id: r1; effective_at: 2024-05-01T12:00:00.000000Z; code: panel",
+        "  b - diagnostic_report_id: r2; effective_at: 2024-05-01T12:00:00.000000Z; code: panel",
+        "5. What is recorded for the first patient?",
+        '  a - gender: none; birth_date: none; deceased_at: none; family_name: "Ash"; '
+        "given_name: none; immunization_count: 1; vital_sign_observation_count: 1",
     ]
     profiles = "chartlake_marts.mart_patient_profile"
     assert rows_of(spark.table(profiles), "family_name") == [(None,), ('"Ash"',)]
@@ -80,7 +80,8 @@ def test_answers_and_facts_straight_from_the_files(spark, command, tmp_path):
     files = {"Patient.000.ndjson": [patient("a"), "{cut", ""]}
     export = write_export(tmp_path / "export", files)
     printed = command("answer", export)
-    assert "with a cholesterol result?\n  None\n" in printed
+    assert "with a cholesterol result?\n  Nothing was found.\n" in printed
+    assert "fact_2: This patient has 0 vital sign observation(s)" in printed
     assert "Malformed lines passed over: 1" in printed
     command("facts", export, "--patient", "a", "--output", tmp_path / "facts")
     assert "did not receive" in spark.read.parquet(str(tmp_path / "facts")).first().fact_1
@@ -93,6 +94,8 @@ def test_bad_input_gives_a_failing_exit_status(command, warehouse, tmp_path):
     assert "not_null on stg_patient.patient_id: 1; unique on stg_patient.patient_id: 1" in failed
     assert "not replaced" in command("load", export, warehouse.root, "--strict", status=1)
     assert "no export" in command("load", tmp_path / "mistyped", warehouse.root, status=1)
+    for name in ("load", "run"):
+        assert "no Patient file" in command(name, tmp_path, warehouse.root, status=1)
 
     command("upsert", export, warehouse.root)
     assert "partial or unreadable" in command("build", warehouse.root, "--strict", status=1)
@@ -106,7 +109,9 @@ def test_queries_on_loaded_care_sites_and_an_archived_export(spark, command, war
 
     dose = immunization("i1", "a", location={"reference": "Location/clinic"})
     files = {"Immunization.000.ndjson": [dose], "Location.000.ndjson": [{"id": "clinic"}]}
-    command("load", write_export(tmp_path / "old", files), warehouse.root, "--locations")
+    older = write_export(tmp_path / "old", files)
+    command("load", older, warehouse.root, "--locations", "--allow-missing")
+    command("compact", warehouse.root)
     assert query("location_immunization_rollup") == [("clinic", "clinic", 0, 1, 1, 1)]
 
     newer = write_export(tmp_path / "new", {"Patient.000.ndjson": [patient("a")]})

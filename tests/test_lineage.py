@@ -3,8 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from chartlake.ingest.load import content_id
 from chartlake.plans import lineage, models, queries
 from chartlake.plans.staging import Staging
+from chartlake.sources.data_folder import DataFolder
+from chartlake.sources.warehouse import Warehouse
 from tests.support.records import export_rows, patient, write_data_folder
 from tests.support.results import rows_of
 
@@ -21,12 +24,22 @@ def test_every_column_is_traced_to_its_loads_and_files(spark, tmp_path):
     assert rows_of(traced.drop("model", "layer", "column_name")) == [
         (2, "raw_patient", "resource", "$.birthDate", ("clone", "upsert"), load_id, *from_file)
         for load_id, from_file in {
-            f"file:{data_dir}/export_lines.parquet": ("Patient.000.ndjson", 3, 1, 1),
+            content_id(DataFolder(spark, data_dir).read("export_lines")): ("Patient.000.ndjson", 3, 1, 1),
             "stored-tables": ("raw_patient.parquet", 1, 1, 0),
         }.items()
     ]
 
 
+def test_a_changed_export_at_the_same_path_is_taken_in_without_rewriting_a_table(spark, tmp_path):
+    target = str(tmp_path / "lake")
+    for ids in ("ab", "abcd"):
+        lines = export_rows({"Patient.000.ndjson": map(patient, ids)})
+        data_dir = write_data_folder(tmp_path / "data", patient("a"), export_lines=lines)
+        catalog = queries.model_lineage_catalog(spark, data_dir, target)
+        assert catalog.where("model = 'raw_patient'").first().model_rows == len(ids)
+    assert Warehouse(spark, target).files("raw_patient").base == [f"file:{data_dir}/raw_patient.parquet"]
+
+
 @pytest.mark.parametrize(
     ("mart", "column"),
     [(mart, column) for mart, columns in lineage.MART_INPUTS.items() for column in columns],

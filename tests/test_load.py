@@ -2,7 +2,7 @@
 
 import pytest
 
-from chartlake.errors import LoadRejected
+from chartlake.errors import LoadRejected, MissingFiles
 from chartlake.ingest import load
 from chartlake.resources import CLINICAL_TYPES, OBSERVATION, PATIENT, REPORT
 from chartlake.sources.data_folder import DataFolder
@@ -51,7 +51,8 @@ def test_every_line_is_accounted_for(spark, stocked, tmp_path):
         "Observation.3.ndjson.tmp": [observation("unfinished", "p")],
         "Patient.000.ndjson": [observation("misfiled", "p")],
     }
-    loaded = load.load_export(spark, write_export(tmp_path / "export", files), stocked.root)
+    export = write_export(tmp_path / "export", files)
+    loaded = load.load_export(spark, export, stocked.root, allow_missing=True)
 
     assert rows_of(load.load_summary(loaded)) == [
         ("raw_diagnostic_report", 0, 0, 0, 0, 0, 0, 0),
@@ -72,6 +73,18 @@ def test_every_line_is_accounted_for(spark, stocked, tmp_path):
     assert (ids_in(loaded, PATIENT), ids_in(loaded, REPORT)) == (["misfiled"], [])
 
 
+def test_a_type_without_files_stops_the_load_but_an_empty_file_does_not(spark, stocked, tmp_path):
+    files = {
+        "Patient.000.ndjson": [patient("new")],
+        "Immunization.000.ndjson": [],
+        "Observation.000.ndjson.tmp": [observation("new", "p")],
+        "DiagnosticReport.000.ndjson": [report("new", "p")],
+    }
+    with pytest.raises(MissingFiles, match="no Observation file"):
+        load.load_export(spark, write_export(tmp_path / "export", files), stocked.root)
+    assert [ids_in(stocked, t) for t in CLINICAL_TYPES] == [["new"], [], ["old"], ["old"]]
+
+
 @pytest.mark.parametrize("bad_line", ["{cut", {"id": "lone"}, immunization("new", "q")])
 def test_a_strict_load_stops_at_the_first_table_with_a_bad_line(spark, stocked, bad_line):
     files = one_of_each("new")

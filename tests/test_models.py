@@ -2,11 +2,24 @@
 
 import pytest
 
-from chartlake.plans import models
+from chartlake.ingest.feed import apply_feed
+from chartlake.ingest.load import load_lines, upsert_lines
+from chartlake.plans import models, queries
 from chartlake.plans.staging import Staging
-from chartlake.resources import OBSERVATION
+from chartlake.resources import CLINICAL_TYPES, OBSERVATION
 from chartlake.sources.data_folder import DataFolder
-from tests.support.records import patient, raw_table, staged, vital_sign, write_data_folder
+from chartlake.sources.warehouse import Warehouse
+from tests.support.records import (
+    delete,
+    export_lines,
+    export_rows,
+    immunization,
+    patient,
+    staged,
+    upsert,
+    vital_sign,
+    write_data_folder,
+)
 from tests.support.results import plan_of, rows_of
 
 
@@ -16,12 +29,11 @@ def loaded(spark, warehouse, tmp_path):
     return DataFolder(spark, data_dir).clone_into(warehouse)
 
 
-def add_vital_sign(warehouse) -> None:
-    added = raw_table(warehouse.spark, OBSERVATION, vital_sign("second", "a"))
-    warehouse.commit(warehouse.stage(OBSERVATION.table, added, [OBSERVATION.key]))
+def add_vital_sign(warehouse, id: str = "second") -> None:
+    upsert_lines(export_lines(warehouse.spark, Observation=[vital_sign(id, "a")]), warehouse, [OBSERVATION])
 
 
-def test_models_stay_as_built_until_a_rebuild_replaces_them(spark, loaded):
+def test_models_follow_merges_and_loads_and_no_build_rewrites_a_raw_table(spark, loaded):
     def signs_per_layer() -> list[tuple]:
         counts = """
             SELECT (SELECT count(*) FROM clinic_raw.raw_observation),
@@ -32,11 +44,56 @@ def test_models_stay_as_built_until_a_rebuild_replaces_them(spark, loaded):
         return rows_of(spark.sql(counts).toDF("raw", "staging", "marts"))
 
     models.build_models(loaded, loaded, "clinic")
-    add_vital_sign(loaded)
     assert signs_per_layer() == [(1, 1, 1)]
-    models.build_models(loaded, loaded, "clinic")
+    add_vital_sign(loaded)
     assert signs_per_layer() == [(2, 2, 2)]
 
+    before = loaded.files(OBSERVATION.table)
+    built = models.build_models(loaded, loaded, "clinic")
+    assert signs_per_layer() == [(2, 2, 2)] and loaded.files(OBSERVATION.table) == before
+    assert "Join" not in plan_of(built.read("mart_patient_profile"))
+
+    load_lines(export_lines(spark), loaded, [OBSERVATION])
+    assert signs_per_layer() == [(0, 0, 0)]
+    later = models.open_models(Warehouse(spark.newSession(), loaded.root), "later")
+    assert rows_of(later.read("mart_vital_signs_per_patient")) == [(None,)]
+
+
+def test_marts_after_a_merge_equal_a_fresh_build(spark, warehouse, awkward_data):
+    data = DataFolder(spark, awkward_data)
+    built = models.build_models(data.clone_into(warehouse), warehouse, "merging")
+    apply_feed(data.read("resource_feed"), warehouse)
+    for name, mart in models.MARTS.items():
+        live, fresh = built.read(name), mart.of(Staging(warehouse).model)
+        assert "LeftAnti" in plan_of(live)
+        assert (live.dtypes, rows_of(live)) == (fresh.dtypes, rows_of(fresh))
+
+
+def test_the_readings_after_a_merge_and_a_reload(spark, tmp_path):
+    messages = [upsert(1, vital_sign("second", "a")), delete(2, "Immunization", "dose", 1)]
+    lines = export_rows({"Patient.000.ndjson": [patient("b"), patient("c")]})
+    stored = patient("a"), vital_sign("first", "a"), immunization("dose", "a")
+    data_dir = write_data_folder(tmp_path, *stored, resource_feed=messages, export_lines=lines)
+    found = {row[:2]: row[2:] for row in rows_of(queries.models_follow_raw_tables(spark, data_dir))}
+    shown = ("stg_patient", "mart_immunization_stats", "mart_vital_signs_per_patient")
+    assert len(found) == 36
+    assert [[found[phase, model] for model in shown] for phase in ("built", "merged", "reloaded")] == [
+        [(1, None), (1, 1), (1, 1)],
+        [(1, None), (1, 0), (1, 2)],
+        [(2, None), (1, 0), (1, None)],
+    ]
+
+
+def test_the_dictionary_describes_every_column(spark, tmp_path):
+    data_dir = write_data_folder(tmp_path, patient("a", gender=""), patient("b"))
+    entries = queries.model_data_dictionary(spark, data_dir).collect()
+    assert len(entries) == 58 and len({row.description for row in entries}) == 12
+    assert sorted(row.column_name for row in entries if row.key_tested) == sorted(t.key for t in CLINICAL_TYPES)
+    by_name = {row[:2]: row[2:7] for row in entries}
+    assert by_name["stg_patient", "gender"] == ("staging", 2, False, 2, 1)
+    assert by_name["raw_observation", "code"] == ("raw", 4, False, 0, 0)
+    assert by_name["mart_immunization_stats", "top_5_vaccines"] == ("marts", 2, False, 1, 1)
+
 
 def test_stored_staging_spares_the_parser_until_the_raw_table_changes(spark, loaded):
     built = models.build_models(loaded, loaded, "stored", store_staging=True)

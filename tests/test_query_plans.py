@@ -4,8 +4,13 @@ import re
 
 import pytest
 
+from chartlake.plans import marts, reports
+from chartlake.plans.staging import Staging
 from chartlake.registry import all_queries
-from tests.support.results import plan_of
+from chartlake.resources import REPORT
+from chartlake.session import MAX_BROADCAST_BYTES
+from chartlake.sources.data_folder import DataFolder
+from tests.support.results import plan_of, shuffled_columns
 
 
 @pytest.fixture
@@ -22,7 +27,8 @@ def plan(spark, set_conf, sample_data):
         ("patient_resource_lookup", 0, 0, "EqualTo(patient_id,"),
         ("mart_vital_signs_per_patient", 0, 2, "EqualTo(category,vital-signs)"),
         ("mart_patient_profile", 1, 2, "EqualTo(category,vital-signs)"),
-        ("mart_recent_cholesterol_report_per_patient", 2, 5, "In(code, [2089-1,2093-3,2571-8])"),
+        ("mart_recent_cholesterol_report_per_patient", 1, 0, ""),
+        ("top_vaccines", 1, 1, ""),
         ("latest_vital_signs", 1, 1, "EqualTo(category,vital-signs)"),
         ("direct_top_vaccines", 1, 1, "StringStartsWith(file_name,Immunization.)"),
     ],
@@ -38,3 +44,18 @@ def test_work_in_the_plan(plan, name, parses, shuffles, pushed_filter):
 def test_counting_vital_signs_does_not_read_the_documents(plan):
     read = re.findall("ReadSchema: (.*)", plan("mart_vital_signs_per_patient"))
     assert read == ["struct<patient_reference:string,category:string>"]
+
+
+def test_no_report_is_shuffled_even_if_the_chosen_ids_cannot_be_broadcast(
+    spark, set_conf, sample_data, warehouse
+):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    set_conf(MAX_BROADCAST_BYTES, 0)
+    DataFolder(spark, str(sample_data / "sf0.001")).clone_into(warehouse)
+    warehouse.compact(REPORT.table, [REPORT.key])
+    staged = Staging(warehouse).reports, Staging(warehouse).observations
+    choice, mart = reports.latest_report_with_result(*staged), marts.recent_cholesterol_report(*staged)
+    assert "In(code, [2089-1,2093-3,2571-8])" in plan_of(choice)
+    assert plan_of(choice).count("from_json(") == 2
+    moved = shuffled_columns(choice) + shuffled_columns(mart)
+    assert len(moved) == 4 and not any("resource" in columns for columns in moved)

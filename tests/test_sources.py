@@ -11,14 +11,15 @@ from chartlake.errors import MissingInput
 from chartlake.operators.frames import literal_frame
 from chartlake.operators.joins import KeySet
 from chartlake.resources import PATIENT
-from chartlake.session import MAX_LINES_PER_FILE
+from chartlake.session import MAX_BROADCAST_BYTES, MAX_LINES_PER_FILE
 from chartlake.sources.data_folder import SCHEMAS, DataFolder
 from chartlake.sources.export import archive_lines, read_export, restore_export, write_chunks
 from chartlake.sources.scratch import Scratch, materialize, shared_folder
-from chartlake.sources.warehouse import DELETED, Warehouse
+from chartlake.sources.tables import DELETED
+from chartlake.sources.warehouse import Warehouse
 from tests.support.awkward import STRAY_FILES
 from tests.support.records import export_rows, patient, raw_table, write_export, write_table
-from tests.support.results import plan_of, rows_of
+from tests.support.results import plan_of, rows_of, shuffled_columns
 
 
 @pytest.fixture
@@ -66,17 +67,32 @@ def test_a_second_writer_cannot_overwrite_a_commit(spark, warehouse, pairs):
     assert rows_of(Warehouse(spark, warehouse.root).read("table")) == [("a", 1)]
 
 
-@pytest.mark.parametrize(("stored", "rewrites"), [(2, 1), (500, 0)])
-def test_many_merges_equal_updating_a_dictionary(spark, warehouse, pairs, stored, rewrites):
+@pytest.mark.parametrize("stored", [2, 500])
+@pytest.mark.parametrize("broadcast_bytes", [0, 16_000_000])
+def test_many_merges_equal_updating_a_dictionary(
+    spark, warehouse, pairs, set_conf, stored, broadcast_bytes
+):
+    set_conf(MAX_BROADCAST_BYTES, broadcast_bytes)
     expected = {f"k{number}": 0 for number in range(stored)}
     warehouse.replace("table", pairs(**expected))
     for step in range(1, 11):
         changes = {f"k{step % 4}": step, f"k{(step + 1) % 4}": None, f"new{step}": step}
         warehouse.commit(warehouse.stage("table", pairs(**changes).coalesce(1), ["key"]))
         expected = {key: value for key, value in (expected | changes).items() if value is not None}
-    assert [commit["operation"] for commit in warehouse.history()].count("compact") == rewrites
+    rewrites = [commit["operation"] for commit in warehouse.history()].count("compact")
+    assert rewrites == 0 if broadcast_bytes else 1 <= rewrites <= 5
     assert dict(rows_of(Warehouse(spark, warehouse.root).read("table"))) == expected
-    assert dict(rows_of(spark.read.parquet(warehouse.location("table")))) == expected
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 16_000_000])
+def test_reading_a_merged_table_shuffles_no_base_rows(warehouse, pairs, set_conf, broadcast_bytes):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    set_conf(MAX_BROADCAST_BYTES, broadcast_bytes)
+    warehouse.replace("table", pairs(a=1, b=2, c=3))
+    for changes in (pairs(a=4), pairs(c=None))[: 1 if broadcast_bytes else 2]:
+        warehouse.commit(warehouse.stage("table", changes, ["key"]))
+    assert warehouse.state("table").changes
+    assert not any("value" in columns for columns in shuffled_columns(warehouse.read("table")))
 
 
 def test_looking_up_few_keys_of_a_merged_table_shuffles_only_those(warehouse, set_conf, pairs):
