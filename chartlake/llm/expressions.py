@@ -1,37 +1,11 @@
-"""Column expressions over texts and arrays whose cost stays near linear on very long values."""
+"""Column expressions that several operators share."""
 
 import string
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def bound(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, computing the value once even where the body uses it inside a loop."""
-    return F.transform(F.array(value), lambda once: body(once))[0]
-
-
-def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """The running sums, maxima or the like of an array.
-
-    Appending to an accumulator would copy it at each element. Instead each sweep combines every
-    element with one twice as far back as in the sweep before.
-    """
-
-    def sweep(partial: Column, level: Column) -> Column:
-        reach = F.pow(2, level).cast("int")
-        return F.transform(
-            partial, lambda x, i: F.when(i >= reach, combine(partial[i - reach], x)).otherwise(x)
-        )
-
-    def sweeps(array: Column) -> Column:
-        levels = F.sequence(F.lit(0), F.log2(F.size(array) + 1).cast("int"))
-        return F.aggregate(levels, array, sweep)
-
-    return bound(values, sweeps)
-
-
 def lower_ascii(text: Column) -> Column:
     """Lower-case A to Z and nothing else."""
     # ``translate`` is many times slower than ``lower``, which does the same for ASCII text.

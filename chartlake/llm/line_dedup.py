@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.errors import MissingInput
-from chartlake.llm.expressions import bound, lower_ascii
+from chartlake.functions.arrays import bound
+from chartlake.llm.expressions import lower_ascii
 from chartlake.llm.rows import keyed, row_key
 from chartlake.operators.frames import union_all
 from chartlake.operators.joins import broadcast_if_small

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chartlake.llm.expressions import bound, running
+from chartlake.functions.arrays import bound, running
 
 KINDS = ("email", "ip", "card", "phone", "national_id", "iban", "birth_date")
 

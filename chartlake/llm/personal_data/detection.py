@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.llm.expressions import bound, running
+from chartlake.functions.arrays import bound, running
 from chartlake.llm.personal_data.boosting import BoostedTrees, fit_boosted_trees
 from chartlake.llm.personal_data.candidates import KINDS, LOOSE, STRICT, features, propose
 from chartlake.llm.training import Calibration, calibrate, log_odds

@@ -12,7 +12,8 @@ from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.llm.expressions import bound, logistic, lower_ascii
+from chartlake.functions.arrays import bound
+from chartlake.llm.expressions import logistic, lower_ascii
 from chartlake.llm.training import log_odds
 from chartlake.sources.scratch import Scratch
 
