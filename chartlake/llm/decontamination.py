@@ -56,9 +56,10 @@ def find_contamination(
 
     Words are runs of digits, letters and non-ASCII characters, with A to Z lower-cased. A word is
     hit if it lies in an occurrence of ``window`` consecutive words of an item, or of a whole item
-    that is shorter. Returns ``doc_id``, ``row_key``, ``n_words``, ``n_hit``, the hit ``spans`` (word
-    positions from 0, end exclusive), the sorted ``item_ids`` that occur, and ``contaminated``: some
-    words, and at least ``percent`` of them, are hit. ``gram`` affects only the cost.
+    that is shorter. Returns ``doc_id``, ``row_key``, ``n_words``, ``n_hit``, the hit ``spans``
+    (word positions from 0, end exclusive), the sorted ``item_ids`` that occur, and
+    ``contaminated``: some words, and at least ``percent`` of them, are hit. ``gram`` affects only
+    the cost.
 
     Every document row gives one row, also if it is repeated or has no id; other columns are
     ignored. Null and empty texts have no words. A repeated item id is listed once, and an item

@@ -42,7 +42,7 @@ def embedding_groups(
     window: int = 256,
     seed: int = 0,
 ) -> DataFrame:
-    """Link vectors (``vec_id, label, embedding``) of one label at a cosine of ``threshold`` or more.
+    """Link rows (``vec_id, label, embedding``) of one label at a cosine of ``threshold`` or more.
 
     Returns ``vec_id``, ``n_links`` (the other rows linked directly), ``component_id`` (the smallest
     id that links reach) and ``kept`` (it is the row's own). Cosines are verified in double
@@ -100,7 +100,7 @@ def plan_passes(vectors: int, threshold: float, recall: float, window: int) -> t
 def _windows(
     vectors: DataFrame, passes: int, prefix_bits: int, window: int, seed: int, scratch: Scratch
 ) -> DataFrame:
-    """Per ``node``, its ``windows``: for each pass its position, and the first and last in reach."""
+    """Per ``node`` and pass, in ``windows``: its position, and the first and last in reach."""
 
     def sort_keys(embeddings: pa.Array) -> pa.Array:
         keys = np.zeros((len(embeddings), passes), np.int64)

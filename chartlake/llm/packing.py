@@ -109,7 +109,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Per ``sequence_id``: its ``length``, its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
+    """Per ``sequence_id``: ``length``, ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     grouped = packed.groupBy("sequence_id").agg(F.sum("length"), pieces)
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))

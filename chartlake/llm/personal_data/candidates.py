@@ -5,7 +5,7 @@ of times, since Java's matcher otherwise recurses once per repeat.
 """
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -78,7 +78,8 @@ def _passes_luhn(value: Column) -> Column:
 def _passes_mod_97(value: Column) -> Column:
     def extended(remainder: Column, symbol: Column) -> Column:
         code = F.ascii(symbol)
-        by_letter, by_digit = remainder * 100 + code - ord("A") + 10, remainder * 10 + code - ord("0")
+        by_letter = remainder * 100 + code - ord("A") + 10
+        by_digit = remainder * 10 + code - ord("0")
         return F.when(code >= ord("A"), by_letter).otherwise(by_digit) % 97
 
     rotated = F.regexp_replace(F.replace(value, F.lit(" ")), "^(.{4})(.*)", "$2$1")
@@ -145,7 +146,7 @@ LOOSE = (
 )
 
 
-def propose(text: Column, generators: Iterable[Generator]) -> Column:
+def propose(text: Column, generators: Sequence[Generator]) -> Column:
     """The spans of all generators: ``kind, start, end, value``, and the text ``before, after``.
 
     Positions count code points from 0, and ``end`` is exclusive.
@@ -209,4 +210,6 @@ def _matches(text: Column, generator: Generator) -> Column:
         return F.when(F.size(values) > 0, bound(gaps, lambda once: locate(values, once)))
 
     spans = bound(F.regexp_extract_all(text, F.lit(generator.pattern), 0), locate_any)
-    return F.filter(spans, lambda span: generator.check(span["value"])) if generator.check else spans
+    if generator.check:
+        return F.filter(spans, lambda span: generator.check(span["value"]))
+    return spans

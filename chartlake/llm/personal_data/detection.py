@@ -52,7 +52,7 @@ def train_span_model(
     """
     span = F.col("span")
     place = F.struct("span.kind", "span.start", "span.end")
-    is_right = F.exists("spans", lambda own: F.struct(own["kind"], own["start"], own["end"]) == place)
+    is_right = F.exists("spans", lambda s: F.struct(s["kind"], s["start"], s["end"]) == place)
     candidates = (
         annotated.select("text", "spans", F.explode(propose(F.col("text"), LOOSE)).alias("span"))
         .select(
@@ -71,7 +71,8 @@ def train_span_model(
 
     _, held_out, kinds, rows, labels = map(np.array, zip(*sample))
     fitted = fit_boosted_trees(rows[~held_out], labels[~held_out], trees, depth)
-    margins, kinds, labels = fitted.margins(rows[held_out])[:, None], kinds[held_out], labels[held_out]
+    margins = fitted.margins(rows[held_out])[:, None]
+    kinds, labels = kinds[held_out], labels[held_out]
     calibration = calibrate(margins, labels)
     scores = calibration(margins)
     thresholds = {k: _threshold(scores[kinds == k], labels[kinds == k], precision) for k in KINDS}
@@ -101,11 +102,12 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     packed = docs.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
     proposed = packed.select("row", propose(text, STRICT).alias("strict"), described.alias("loose"))
     found = computed_once(proposed.select("row", spans.alias("spans")), "spans")
-    return found.select(F.col("row").withField("spans", F.col("spans")).alias("row")).select("row.*")
+    row = F.col("row").withField("spans", F.col("spans"))
+    return found.select(row.alias("row")).select("row.*")
 
 
 def redacted(text: Column, spans: Column) -> Column:
-    """The text with each of its ``spans`` replaced by its kind, like ``[EMAIL]``. Null stays null."""
+    """The text with each of its ``spans`` replaced by its kind, like ``[EMAIL]``."""
 
     def rebuilt(code_points: Column, reached: Column) -> Column:
         def stretch(index: Column, end: Column) -> Column:
@@ -153,11 +155,14 @@ def _without_nested(spans: Column) -> Column:
         return bound(running(ordered["end"], F.greatest), sticks_out)
 
     kinds = F.array(*map(F.lit, KINDS))
-    widest_first = _sorted_by(spans, lambda s: [s["start"], -s["end"], ~s["is_strict"], -s["score"]])
-    kept = bound(widest_first, outermost)
+    kept = bound(_sorted_by(spans, _widest_first), outermost)
     return _sorted_by(kept, lambda span: [span["start"], F.array_position(kinds, span["kind"])])
 
 
+def _widest_first(span: Column) -> list[Column]:
+    return [span["start"], -span["end"], ~span["is_strict"], -span["score"]]
+
+
 def _sorted_by(values: Column, key: Callable[[Column], list[Column]]) -> Column:
     keyed = F.transform(values, lambda value: F.struct(*key(value), value.alias("value")))
     return F.sort_array(keyed)["value"]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from chartlake.llm.personal_data.candidates import CUES, IMPERSONAL_CUES, UNITS
 from chartlake.operators.frames import literal_frame
 
-# In a form, # is a digit, N a digit from 2 to 9, X a hex digit, and <name> a part that ``_fill`` draws.
+# In a form, # is a digit, N a digit from 2 to 9, X a hex digit, and <name> a part of that name.
 # L is the digit that completes a Luhn checksum, and KK the check digits of an IBAN.
 _PERSONAL_BY_SHAPE = {
     "email": (
@@ -57,10 +57,10 @@ _IMPERSONAL = (
     *("AB##CDEF########", "SK############", "look at www.<site>.<tld>", "<word> at <word>.<word>"),
     *("<word> at #.##", "<word> @ ##.##", "<word>@#.#.#"),
 )
-_ORDINARY_WORDS = (
-    *("the", "of", "and", "was", "is", "for", "with", "on", "we", "our", "my", "here", "new", "saw"),
-    *("today", "garden", "river", "found", "later", "der", "und", "ist", "le", "est", "el", "con"),
-)
+_ORDINARY_WORDS = """
+    the of and was is for with on we our my here new saw today garden river found later
+    der und ist le est el con
+""".split()
 _NAMES = ("ana", "li", "sam.lee", "j_doe", "kim84", "m.rossi", "alex", "noor.k2")
 
 

@@ -10,8 +10,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.llm import decontamination, embedding_dedup, line_dedup, packing, quality, simhash
-from chartlake.llm import token_files, toxicity, url_filter
+from chartlake.llm import (
+    decontamination,
+    embedding_dedup,
+    line_dedup,
+    packing,
+    quality,
+    simhash,
+    token_files,
+    toxicity,
+    url_filter,
+)
 from chartlake.llm.personal_data.candidates import STRICT
 from chartlake.llm.personal_data.detection import find_personal_data, train_span_model
 from chartlake.llm.personal_data.examples import made_up_annotations
@@ -31,7 +40,7 @@ FILE_TOKENIZER, PACKING_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page: by ``URL_RULES``, else by a model of the pages that they decide."""
+    """Allow or block every page: by ``URL_RULES``, else by a model of the pages they decide."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     model = url_filter.train_url_model(url_filter.label_by_rules(pages, URL_RULES))
     return url_filter.judge_urls(pages, model, URL_RULES).drop("url")

@@ -25,7 +25,9 @@ _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 # A tokenizer that reads across the cuts, or marks the start of a text, shows it on this one.
-_PROBE = "It's one of the  12 345 cafés,\n and so,\nin.the\t end.\n\nA.\nB . . ( c ) 世界 мир \u0301x "
+_PROBE = (
+    "It's one of the  12 345 cafés,\n and so,\nin.the\t end.\n\nA.\nB . . ( c ) 世界 мир \u0301x "
+)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -68,7 +70,7 @@ class Encoder:
         self._may_cut = self._may_cut and self._cuts_are_harmless()
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of UTF-8 texts, each followed by ``end_id``, and the bounds of each text's ids."""
+        """The ids of UTF-8 texts, each followed by ``end_id``, and where the texts' ids meet."""
         data, text_bounds = _flattened(texts)
         is_cut = self._word_ends(data) if self._may_cut else np.zeros(len(data) + 1, bool)
         # What follows the last byte of a text belongs to another, and allows no cut.

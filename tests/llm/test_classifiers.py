@@ -31,7 +31,7 @@ def test_accuracy_on_held_out_documents(spark, sample_data, query, task, least_r
     for row in rows:
         assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % task.folds == task.fold)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= task.threshold)
-    assert held_out.isdisjoint(row.doc_id for row in task.training_labels(spark, data_dir).collect())
+    assert held_out.isdisjoint(dict(task.training_labels(spark, data_dir).collect()))
     for label, least in enumerate(least_recalls):
         own = [row for row in rows if row.held_out and truth.get(row.doc_id) == label]
         assert np.mean([row.predicted == label for row in own]) >= least
@@ -41,7 +41,8 @@ def test_toxicity_that_shows_only_in_pairs_of_words(spark):
     # Made-up words: each is as common in toxic texts as in others, so no sum of weights can work.
     chance = random.Random(1)
     pairs = [(chance.randrange(2), chance.randrange(2)) for _ in range(1_500)]
-    texts = [f"{('glorp', 'snarf')[a]} {prose(chance, 15, 300)} {('zibs', 'quons')[b]}" for a, b in pairs]
+    insults, groups = ("glorp", "snarf"), ("zibs", "quons")
+    texts = [f"{insults[a]} {prose(chance, 15, 300)} {groups[b]}" for a, b in pairs]
     labels = [(number, int(a == b)) for number, (a, b) in enumerate(pairs)]
     docs = documents(spark, enumerate(texts))
     model = train_toxicity_model(docs, frame(spark, labels[:1_200], LABELS))
@@ -54,7 +55,8 @@ def test_odd_rows_are_scored_by_their_text_alone(spark, train, score):
     chance = random.Random(2)
     rows = [(n, prose(chance, 60, 50) if n % 2 else "$$$ zzz ### " * (n + 5)) for n in range(40)]
     labels = [(n, n % 2) for n in range(40)] + [(None, 1), (41, None), (42, 1), (43, 0), (99, 7)]
-    odd = [(None, rows[1][1]), (1, rows[1][1]), (41, prose(chance, 200_000, 50)), (42, None), (43, "")]
+    odd = [(None, rows[1][1]), (1, rows[1][1]), (41, prose(chance, 200_000, 50))]
+    odd += [(42, None), (43, "")]
     docs = documents(spark, rows + odd, "score", "label", "terms")
     scored = score(docs, model := train(docs, frame(spark, labels, LABELS)))
     assert scored.columns == docs.columns
@@ -82,7 +84,8 @@ def test_filtering_by_quality_drops_empty_texts_and_keeps_columns(spark):
 
 
 def test_the_training_sample_is_bounded_and_unambiguous(spark):
-    docs = documents(spark, [(n, f"text {n:05}") for n in range(100)] + [(1, "z"), (100, "text 00002")])
+    rows = [(n, f"text {n:05}") for n in range(100)] + [(1, "z"), (100, "text 00002")]
+    docs = documents(spark, rows)
     labels = frame(spark, [(n, 1) for n in range(200)] + [(0, 0), (1, 1)], LABELS)
     with Scratch(spark) as scratch:
         everything = bag(labelled_sample(docs, labels, 1_000, 10_000, scratch), "text", "label")

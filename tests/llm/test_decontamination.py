@@ -34,7 +34,8 @@ def by_every_window(docs, items, window=13):
 
 
 def found_in(spark, docs, items, **options):
-    result = find_contamination(documents(spark, docs, "n_hit"), frame(spark, items, ITEMS), **options)
+    tables = documents(spark, docs, "n_hit"), frame(spark, items, ITEMS)
+    result = find_contamination(*tables, **options)
     for row in result.collect():
         hit = frozenset(at for span in row.spans for at in range(span.start, span.end))
         assert len(hit) == row.n_hit
@@ -81,7 +82,8 @@ def test_dropping_keeps_clean_rows_whole(spark):
     items = frame(spark, [(1, "test item")], ITEMS)
     kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns
-    assert bag(kept, "doc_id", "text", "row_key") == {(1, "clean", "row_key"): 1, (None, None, "row_key"): 1}
+    expected = {(1, "clean", "row_key"): 1, (None, None, "row_key"): 1}
+    assert bag(kept, "doc_id", "text", "row_key") == expected
     assert drop_contaminated(docs, items.limit(0)).count() == 4
     assert drop_contaminated(docs.limit(0), items).count() == 0
 

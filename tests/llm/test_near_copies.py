@@ -29,7 +29,8 @@ def simhash_of(text):
 def by_all_fingerprint_pairs(docs):
     prints = [simhash_of(text) for _, text in docs]
     pairs = combinations(range(len(docs)), 2)
-    groups = groups_of(len(docs), ((a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() < 3))
+    links = ((a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= 2)
+    groups = groups_of(len(docs), links)
     return [
         (doc_id, own, smallest_id(docs[member][0] for member in group))
         for (doc_id, _), own, group in zip(docs, prints, groups)
@@ -52,7 +53,8 @@ def test_components_of_long_paths_spread_over_many_tasks(spark, as_if_large):
     links = [(a, b) for at, (a, b) in enumerate(zip(order, order[1:-1])) if at % 40 != 39]
     nodes = frame(spark, [(node, 100 - node) for node in order], "node bigint, value bigint")
     with Scratch(spark) as scratch:
-        found = with_component_minimum(nodes, frame(spark, links, "a long, b long"), "value", scratch, 32)
+        edges = frame(spark, links, "a long, b long")
+        found = with_component_minimum(nodes, edges, "value", scratch, links_per_task=32)
         paths = [order[:40], order[40:80], order[80:119], order[119:]]
         assert bag(found, "node", "minimum") == {(n, 100 - max(p)): 1 for p in paths for n in p}
 
@@ -62,10 +64,11 @@ def test_multi_index_hashing_finds_exactly_the_close_pairs(spark, distance, segm
     chance = random.Random(distance)
     centres = [0, 2**64 - 1, chance.getrandbits(64)]
     bits = [1 << bit for bit in (0, 1, 20, 21, 31, 32, 42, 43, 62, 63)]
-    unsigned = {c ^ sum(chance.sample(bits, chance.randrange(5))) for c in centres for _ in range(50)}
-    signed = frame(spark, [((own + 2**63) % 2**64 - 2**63,) for own in unsigned], "fingerprint long")
+    unsigned = {centre ^ sum(chance.sample(bits, chance.randrange(5))) for centre in centres * 50}
+    signed = frame(spark, [((n + 2**63) % 2**64 - 2**63,) for n in unsigned], "fingerprint long")
     pairs = close_fingerprints(signed, distance, segments).collect()
-    expected = {(a, b) for a, b in combinations(sorted(unsigned), 2) if (a ^ b).bit_count() <= distance}
+    all_pairs = combinations(sorted(unsigned), 2)
+    expected = {(a, b) for a, b in all_pairs if (a ^ b).bit_count() <= distance}
     assert {tuple(sorted((a % 2**64, b % 2**64))) for a, b in pairs} == expected
 
 
@@ -74,8 +77,9 @@ def test_odd_rows_and_chains_of_near_copies(spark, as_if_large):
     words, long_text = prose(chance, 1_500).split(), prose(chance, 40_000)
     docs = [(100 - step, " ".join(words[step : step + 1_400])) for step in range(60)]
     docs += [(number, "The  SAME\ttext") for number in range(200, 240)] + [(200, "the same text")]
-    docs += [(1, None), (2, ""), (3, " \n"), (None, "one"), (None, "ONE"), (None, "a b"), (4, "a b")]
-    docs += [(5, "É"), (5, "é"), (6, "twice"), (6, "twice"), (8, long_text), (7, f"{long_text} more")]
+    docs += [(1, None), (2, ""), (3, " \n"), (None, "one"), (None, "ONE"), (None, "a b")]
+    docs += [(4, "a b"), (5, "É"), (5, "é"), (6, "twice"), (6, "twice")]
+    docs += [(8, long_text), (7, f"{long_text} more")]
     expected = by_all_fingerprint_pairs(docs)
     groups = simhash_groups(documents(spark, docs)).collect()
     found = Counter((row.doc_id, row.fingerprint % 2**64, row.component_id) for row in groups)
@@ -132,8 +136,9 @@ def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]]
     twice = [(None, [1.0, 0.0]), *((0, vector) for vector in unusable)] * 2
     cases += [(number, *row, 0, number) for number, row in enumerate(twice, 10)]
-    vectors = frame(spark, [case[:3] for case in cases], VECTORS).selectExpr("*", "1 node", "2 copies")
-    expected = [(own, links, group, own is not None and own == group) for own, *_, links, group in cases]
+    rows = frame(spark, [case[:3] for case in cases], VECTORS)
+    vectors = rows.selectExpr("*", "1 AS node", "2 AS copies")
+    expected = [(n, links, group, n is not None and n == group) for n, *_, links, group in cases]
     assert bag(embedding_groups(vectors), "*") == Counter(expected)
 
 

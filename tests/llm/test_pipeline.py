@@ -38,7 +38,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, sample_data):
         docs = materialize(stage(spark, docs, str(data_dir)))
         assert docs.columns == columns
         survivors.append(sorted(doc_id or 0 for (doc_id,) in docs.select("doc_id").collect()))
-    assert survivors == [[0, 1, 2, 2, 3, 4, 5], [0, 1, 2, 2, 3, 4, 5], [0, 1, 2, 3, 5], [0, 1, 2, 3]]
+    readable = [0, 1, 2, 2, 3, 4, 5]
+    assert survivors == [readable, readable, [0, 1, 2, 3, 5], [0, 1, 2, 3]]
     assert docs.where("doc_id = 2").select("text", "n_chars").first() == (second, len(second))
     assert {row.doc_id for row in pack(spark, docs, str(data_dir)).collect()} == {None, 1, 2, 3}
 

@@ -58,7 +58,8 @@ def checksum(ids):
 def test_encoding_by_words_equals_encoding_whole_texts(name, texts):
     batch = pa.array([b"left out", *(text.encode() for text in texts)])[1:]
     ids, bounds = encoder(name).encode(batch, 0)
-    assert [own.tolist() for own in np.split(ids, bounds[1:])[:-1]] == [ids_of(t, name) for t in texts]
+    found = [own.tolist() for own in np.split(ids, bounds[1:])[:-1]]
+    assert found == [ids_of(text, name) for text in texts]
 
 
 def test_a_tokenizer_that_marks_the_start_gets_whole_texts():
@@ -112,7 +113,8 @@ def test_the_file_index_describes_every_document(spark, sample_data):
 
 def test_two_pieces_replace_the_shortest_if_they_fit_better():
     # Longest first alone gives (5, 4), (4, 3, 2) and (2).
-    assert plan_layouts({5: 1, 4: 2, 3: 1, 2: 2}, 10) == [Layout((5, 3, 2), 1), Layout((4, 4, 2), 1)]
+    layouts = plan_layouts({5: 1, 4: 2, 3: 1, 2: 2}, 10)
+    assert layouts == [Layout((5, 3, 2), 1), Layout((4, 4, 2), 1)]
     assert plan_layouts({7: 1, 5: 2}, 10) == [Layout((7,), 1), Layout((5, 5), 1)]
 
 

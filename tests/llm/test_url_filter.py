@@ -21,7 +21,7 @@ def allow_all(spark):
 def test_the_longest_fitting_rule_decides(spark, allow_all):
     cases = [
         ("http://Example.COM/en/a?x=/y", "example.com", "/en/a", "example.com/en/", "block"),
-        ("http://a.www.example.com/en/#b", "a.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        ("x://a.www.example.com/en/#", "a.www.example.com", "/en/", "www.example.com/en/", "allow"),
         ("http://notexample.com/en/", "notexample.com", "/en/", "com/", "allow"),
         ("http://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
         ("x://net/es/\nb://c", "net", "/es/\nb://c", "net/es/", "block"),
