@@ -211,7 +211,8 @@ def fingerprint(source: str) -> Column:
         has_doubles = printed.rlike(r"(\.0|E-?\d+)([],}]|$)")
         return F.when(has_doubles, F.array_join(tokens, "")).otherwise(printed)
 
-    return F.unhex(F.sha2(F.coalesce(bound(F.to_json(whole_value(source)), canonical), source), 256))
+    value = bound(F.to_json(whole_value(source)), canonical)
+    return F.unhex(F.sha2(F.coalesce(value, source), 256))
 
 
 def _parse_sql(source: str, item_type: str) -> str:

@@ -149,7 +149,8 @@ def _alike_but_for_a_slip(spellings: DataFrame) -> DataFrame:
     def ends(characters: Column) -> Column:
         """The hashes of the first 0, 1, 2, ... characters, in time near linear in their number."""
         placed = F.transform(characters, lambda character, place: F.xxhash64(character, place))
-        return F.array_prepend(running(placed, lambda a, b: a.bitwiseXOR(b)), F.lit(0).cast("bigint"))
+        combined = running(placed, lambda a, b: a.bitwiseXOR(b))
+        return F.array_prepend(combined, F.lit(0).cast("bigint"))
 
     def blocks_at(character: Column, place: Column) -> Column:
         """The text around the gap before a character, around the character, and around a swap."""

@@ -63,7 +63,8 @@ def attempt_folder_load(export: str, warehouse: Warehouse) -> DataFrame:
         statuses[refusal.table] = "missing"
     warehouse.refresh()
     statuses |= {table: "replaced" for table in statuses if warehouse.marks.get(table) == load_id}
-    listed = literal_frame(warehouse.spark, list(statuses.items()), "table_name string, status string")
+    layout = "table_name string, status string"
+    listed = literal_frame(warehouse.spark, list(statuses.items()), layout)
     sizes = visible_tables(warehouse).selectExpr("table_name", "row_count AS rows_after")
     return listed.join(sizes, "table_name")
 

@@ -1,4 +1,4 @@
-"""Shared dimensions and fact tables. Those built with scratch space must be stored before it ends."""
+"""Shared dimensions and fact tables. Those given scratch space must be stored before it ends."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -47,7 +47,8 @@ _KIND = """CASE
     WHEN {shape} = 'STRING' THEN 'string'
     WHEN {shape} = 'BOOLEAN' THEN 'boolean'
     WHEN {shape} RLIKE '^(OBJECT|ARRAY)' THEN 'json'
-    WHEN {shape} RLIKE '^BIGINT|,0' AND abs(try_cast({value} AS double)) >= pow(2, 53) THEN 'integer'
+    WHEN {shape} RLIKE '^BIGINT|,0' AND abs(try_cast({value} AS double)) >= pow(2, 53)
+        THEN 'integer'
     WHEN {shape} != 'VOID' THEN 'number' END"""
 _TIME_READERS = {"date": to_written_date, "dateTime": to_instant, "instant": to_instant}
 _ATTRIBUTE_SCHEMA = "table string, path array<string>, kind string"
@@ -91,7 +92,8 @@ def flatten_export(lines: DataFrame, warehouse: Warehouse, max_typed: int = 500)
 
         writes, marks = [], {}
         for name, found in attributes.items():
-            kept = marks[_mark(name)] = found[: max(max_typed, len(_stored_attributes(warehouse, name)))]
+            limit = max(max_typed, len(_stored_attributes(warehouse, name)))
+            kept = marks[_mark(name)] = found[:limit]
             own = resources.where(F.col("table") == name)
             rows = _project(own, types[name], kept)
             had_others = warehouse.exists(name) and _OTHER_VALUES in warehouse.read(name).columns
@@ -134,7 +136,7 @@ def _stored_attributes(warehouse: Warehouse, table: str) -> list[Attribute]:
 
 
 def _untyped_leaves(resources: DataFrame, typed: dict[str, list[Attribute]]) -> DataFrame:
-    """Every non-null ``value`` outside the attributes, with ``path``, ``kind`` and exact ``place``."""
+    """Every non-null ``value`` outside the attributes, with ``path``, ``kind`` and ``place``."""
 
     def child(step: Column, place: Column, value: Column) -> Column:
         return F.struct(
@@ -164,7 +166,8 @@ def _untyped_leaves(resources: DataFrame, typed: dict[str, list[Attribute]]) ->
     rows = [(table, *attribute) for table, own in typed.items() for attribute in own]
     known = F.broadcast(literal_frame(resources.sparkSession, rows, _ATTRIBUTE_SCHEMA))
     leaves = nodes.withColumn("kind", F.expr(_kind_sql("value")))
-    return leaves.where("kind IS NOT NULL AND path != array('id')").join(known, known.columns, "anti")
+    values = leaves.where("kind IS NOT NULL AND path != array('id')")
+    return values.join(known, known.columns, "left_anti")
 
 
 def _commonest_new(resources: DataFrame, typed: dict[str, list[Attribute]], count: int) -> list:
@@ -216,10 +219,11 @@ def _field_sql(value: str, slot: _Slot, inner: list[Attribute]) -> str:
         element = _field_sql("item", _Slot((), slot.lists - 1, slot.kind), inner)
         return f"transform(try_variant_get({value}, '$', 'array<variant>'), item -> {element})"
     if slot.kind == "object":
-        fields = (f"'{name}', {_field_sql(value, *field)}" for name, field in _fields(inner).items())
+        fields = (f"'{name}', {_field_sql(value, *own)}" for name, own in _fields(inner).items())
         return f"named_struct({', '.join(fields)})"
     typed = f"try_cast(leaf AS {_SQL_TYPES[slot.kind]})"
-    return f"transform(array({value}), leaf -> if({_kind_sql('leaf')} = '{slot.kind}', {typed}, NULL))[0]"
+    if_of_kind = f"if({_kind_sql('leaf')} = '{slot.kind}', {typed}, NULL)"
+    return f"transform(array({value}), leaf -> {if_of_kind})[0]"
 
 
 def _project(resources: DataFrame, resource_type: str, attributes: list[Attribute]) -> DataFrame:
@@ -234,5 +238,5 @@ def _project(resources: DataFrame, resource_type: str, attributes: list[Attribut
     return (
         resources.withColumn("_root", documents.whole_value("resource"))
         .selectExpr("resource_id", *read, "resource")
-        .select("resource_id", *(finished(name, slot) for name, (slot, _) in fields.items()), "resource")
+        .select("resource_id", *(finished(name, fields[name][0]) for name in fields), "resource")
     )

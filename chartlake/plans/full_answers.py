@@ -69,7 +69,7 @@ def write_reports(warehouse: Warehouse, **cells_by_path: DataFrame) -> DataFrame
     The files of a report, read in the order of their names, are in the folder that the warehouse's
     mark ``answer_reports`` names for its path.
     """
-    named = (cells.select(F.lit(path).alias("answer_path"), "*") for path, cells in cells_by_path.items())
+    named = (own.selectExpr(f"'{path}' AS answer_path", "*") for path, own in cells_by_path.items())
     write = warehouse.stage("answer_cells", union_all(named))
     stored = warehouse.preview(write)
     folders = {path: f"{warehouse.root}/{write.folders[0]}/_{path}" for path in cells_by_path}
@@ -86,16 +86,17 @@ def _cells(*answers: tuple[DataFrame, str | None]) -> DataFrame:
         if rows.schema[column].dataType != TimestampType():
             return F.col(column).cast("string")
         written = F.to_json(F.array(column), marts.RECORD_FORMAT)
-        return F.get_json_object(written, "$[0]")
+        return F.when(F.isnotnull(column), F.get_json_object(written, "$[0]"))
 
     def cells(question: int, rows: DataFrame, key: str | None) -> DataFrame:
         fields = [
-            F.struct(F.lit(name).alias("field"), F.when(F.isnotnull(name), as_text(rows, name)).alias("value"))
+            F.struct(F.lit(name).alias("field"), as_text(rows, name).alias("value"))
             for name in rows.columns
             if name != key
         ]
         item = F.col(key).cast("string") if key else F.lit("")
-        listed = rows.select(item.alias("item"), F.posexplode(F.array(*fields)).alias("place", "cell"))
+        each = F.posexplode(F.array(*fields)).alias("place", "cell")
+        listed = rows.select(item.alias("item"), each)
         return listed.select(F.lit(question).alias("question"), "item", "cell.*", "place")
 
     return union_all(cells(question, *answer) for question, answer in enumerate(answers, 1))

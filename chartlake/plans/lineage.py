@@ -79,10 +79,10 @@ def column_origins() -> Iterator[tuple[str, str, str, str, str]]:
 
 def audit_existing_rows(warehouse: Warehouse, load_id: str = "stored-tables") -> None:
     """Start the audits of raw tables that came without one, from the files that now hold them."""
-    writes, file_name = [], F.substring_index(F.input_file_name(), "/", -1)
+    writes, origin = [], F.substring_index(F.input_file_name(), "/", -1)
     for resource in CLINICAL_TYPES:
         if not warehouse.exists(audit_table(resource)):
-            rows = warehouse.read(resource.table, lambda own: own.withColumn("file_name", file_name))
+            rows = warehouse.read(resource.table, lambda own: own.withColumn("file_name", origin))
             origins = rows.withColumn("outcome", F.lit("accepted"))
             writes.append((audit_table(resource), audit_rows(origins, resource, load_id), ()))
     if writes:

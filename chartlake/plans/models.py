@@ -121,7 +121,7 @@ class Models:
         return listed.join(counts, "model", "left").fillna(0)
 
     def dictionary(self) -> DataFrame:
-        """Every column with its key tests, its nulls, and its model's description in the catalog."""
+        """Every column with its key tests, its nulls, and the catalog's text on its model."""
 
         def entries(model: str) -> DataFrame:
             rows, layer = self.read(model), LAYER_OF[model]
@@ -133,7 +133,9 @@ class Models:
             )
             description = self.spark.catalog.getTable(self.qualified(model)).description
             return rows.agg(F.expr(f"array({columns})").alias("columns")).select(
-                F.lit(model).alias("model"), F.inline("columns"), F.lit(description).alias("description")
+                F.lit(model).alias("model"),
+                F.inline("columns"),
+                F.lit(description).alias("description"),
             )
 
         return union_all(map(entries, LAYER_OF))
@@ -165,7 +167,8 @@ def build_models(
     if store_staging:
         typed = [(t.staging_model, staging.stage(raw.read(t.table), t), ()) for t in EVENT_TYPES]
         build["stored"] = [name for name, _, _ in typed]
-        warehouse.commit(*warehouse.stage_all(*typed), operation="build", marks={_LAST_BUILD: build})
+        copies = warehouse.stage_all(*typed)
+        warehouse.commit(*copies, operation="build", marks={_LAST_BUILD: build})
     files = _publish(models, warehouse, raw, build, ["raw", "staging"])
 
     def write_mart(name: str) -> Staged:
@@ -194,8 +197,8 @@ def models_following(warehouse: Warehouse) -> Iterator[None]:
     try:
         yield
     finally:
-        catalog, prefix = warehouse.spark.catalog, warehouse.marks.get(_LAST_BUILD, {}).get("prefix")
-        is_published = prefix and catalog.databaseExists(f"{prefix}_files")
+        prefix = warehouse.marks.get(_LAST_BUILD, {}).get("prefix")
+        is_published = prefix and warehouse.spark.catalog.databaseExists(f"{prefix}_files")
         if is_published and _owner(warehouse.spark, prefix) == warehouse.root:
             open_models(warehouse, prefix)
 
@@ -222,7 +225,8 @@ def _publish(
         files = FileTables(spark, f"{models.prefix}_files")
 
     def stored_or(model: str, inputs: Collection[ResourceType], live: str) -> str:
-        unchanged = all(raw.files(t.table).last_change == build["versions"][t.table] for t in inputs)
+        versions = {t.table: raw.files(t.table).last_change for t in inputs}
+        unchanged = versions.items() <= build["versions"].items()
         if unchanged and model in build["stored"]:
             return files.select(model, warehouse.files(model), DESCRIPTIONS[model])
         return live
@@ -239,7 +243,8 @@ def _publish(
 
     for model in (model for model, layer in LAYER_OF.items() if layer in layers):
         spark.sql(
-            f"CREATE OR REPLACE VIEW {models.qualified(model)} COMMENT {sql_text(DESCRIPTIONS[model])} "
+            f"CREATE OR REPLACE VIEW {models.qualified(model)} "
+            f"COMMENT {sql_text(DESCRIPTIONS[model])} "
             f"TBLPROPERTIES ('warehouse' = {sql_text(warehouse.root)}) AS {definition(model)}"
         )
     return files

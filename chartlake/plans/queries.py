@@ -131,7 +131,7 @@ def models_follow_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
             for mart in [built.read(name)]
         )
         counts = built.row_counts().join(figures, "model", "left")
-        return materialize(counts.select(F.lit(phase).alias("phase"), "model", "row_count", "answer"))
+        return materialize(counts.select(F.lit(phase).alias("phase"), "*").drop("layer"))
 
     readings = [reading("built")]
     apply_feed(data.read("resource_feed"), warehouse)

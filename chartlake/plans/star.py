@@ -64,7 +64,7 @@ def check_links(warehouse: Warehouse, tables: list[str]) -> DataFrame:
     is_known = F.max(F.isnull("table_name")).over(Window.partitionBy("link", "value"))
     unknown = uses.withColumn("is_known", is_known).where("NOT is_known")
 
-    sizes = [warehouse.read(name).selectExpr(f"'{name}' AS table_name", "1L AS rows") for name in tables]
+    sizes = [warehouse.read(t).selectExpr(f"'{t}' AS table_name", "1L AS rows") for t in tables]
     listed = literal_frame(warehouse.spark, [(name,) for name in tables], "table_name string")
     counts = [
         F.when(

@@ -56,7 +56,8 @@ def violations(lines: DataFrame) -> DataFrame:
             return union_all(found)
         contained = stored.where(F.col("rule") == _CONTAINED).select(*_ORIGIN, "path", "value")
         own_type = F.col("members")["resourceType"].try_cast("string")
-        nodes = union_all([stored.where("rule IS NULL"), _resource_nodes(contained, "value", own_type)])
+        unpacked = _resource_nodes(contained, "value", own_type)
+        nodes = union_all([stored.where("rule IS NULL"), unpacked])
 
 
 def violation_summary(found: DataFrame) -> DataFrame:
@@ -88,7 +89,7 @@ def _member_rules(spark: SparkSession) -> DataFrame:
 
 
 def _resource_nodes(rows: DataFrame, source: str, type_name: Column) -> DataFrame:
-    """Resources as nodes. A node is an object yet to be examined or, with a ``rule``, a violation."""
+    """Resources as nodes: objects yet to be examined or, with a ``rule``, violations."""
     presence, shared = _presence_rules(), structures.ANY_RESOURCE
     ruled_as = {t: t if t in structures.RESOURCES else shared for t in structures.STANDARD_TYPES}
     known = literal_frame(
@@ -106,7 +107,7 @@ def _resource_nodes(rows: DataFrame, source: str, type_name: Column) -> DataFram
         .join(F.broadcast(known), type_name == F.col("type_name"), "left")
         .withColumns(
             {
-                "members": F.when(F.col("structure") == shared, only_shared).otherwise(F.col("members")),
+                "members": F.coalesce(F.when(F.col("structure") == shared, only_shared), "members"),
                 "targets": F.lit(None).cast("array<string>"),
                 "rule": rule,
                 "value": F.lit(None).cast("string"),
@@ -203,7 +204,7 @@ def _value_problem() -> Column:
 
 def _lacks_allowed_coding() -> Column:
     codings = documents.elements(F.col("members")["coding"])
-    allowed = F.exists(codings, lambda own: F.array_contains("codes", documents.text_at(own, "code")))
+    allowed = F.exists(codings, lambda c: F.array_contains("codes", documents.text_at(c, "code")))
     is_bound = (F.col("type") == "CodeableConcept") & F.col("codes").isNotNull()
     return is_bound & ~F.coalesce(allowed, F.lit(False))
 

@@ -16,11 +16,11 @@ class FileTables:
 
     def __init__(self, spark: SparkSession, database: str):
         self._spark, self._database = spark, database
-        self._unused = {row.tableName for row in spark.sql(f"SHOW TABLES IN {database}").collect()}
-        self._unused = {name for name in self._unused if name.startswith("files_")}
+        entries = spark.sql(f"SHOW TABLES IN {database} LIKE 'files_*'").collect()
+        self._unused = {entry.tableName for entry in entries if not entry.isTemporary}
 
     def select(self, name: str, table: TableState, description: str) -> str:
-        """Enter a table's files, and return the statement that gives what ``TableState.read`` does."""
+        """Enter a table's files, and return the SQL that reads them like ``TableState.read``."""
         layout, key = table.columns.toNullable().toDDL(), ", ".join(table.key)
         comment = f"COMMENT {sql_text(description)}"
         base = f"(SELECT inline(cast(NULL AS array<struct<{layout}>>)) LIMIT 0)"
@@ -56,7 +56,8 @@ class FileTables:
             self._spark.sql(f"DROP TABLE {self._database}.{self._unused.pop()}")
 
     def _enter(self, name: str, definition: str, partitions: str = "") -> str:
-        entry = f"files_{name}_{hashlib.sha256((definition + partitions).encode()).hexdigest()[:12]}"
+        digest = hashlib.sha256((definition + partitions).encode()).hexdigest()
+        entry = f"files_{name}_{digest[:12]}"
         self._unused.discard(entry)
         qualified = f"{self._database}.{entry}"
         self._spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} {definition}")

@@ -42,7 +42,7 @@ class TableState:
         return StructType.fromJson(self.schema)
 
     def read(self, spark: SparkSession, key_filter: KeyFilter | None = None) -> DataFrame:
-        """The rows. ``key_filter`` drops or joins rows by key, in the base and the changes apart."""
+        """The rows. ``key_filter`` drops or joins rows by key, in base and changes apart."""
         narrowed = key_filter or (lambda rows: rows)
         base = narrowed(self.base_rows(spark))
         if not self.changes:
@@ -61,7 +61,7 @@ class TableState:
     def changed_keys(self, spark: SparkSession) -> DataFrame:
         return _scan(spark, self.columns, self.changes).select(self.key)
 
-    def net_changes(self, spark: SparkSession, narrowed: KeyFilter = lambda rows: rows) -> DataFrame:
+    def net_changes(self, spark: SparkSession, narrowed: KeyFilter = lambda own: own) -> DataFrame:
         """The last change of each key."""
         files = _scan(spark, self.columns.add(DELETED, "boolean"), self.changes)
         changes = narrowed(files.withColumn("_path", F.col("_metadata.file_path")))

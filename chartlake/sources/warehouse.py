@@ -165,10 +165,11 @@ class Warehouse:
                 self.compact(write.table, self.state(write.table).key)
 
     def compact(self, name: str, key: Sequence[str]) -> None:
-        """Rewrite a table with its changes, bucketed by ``key``, so that joins on it move no rows."""
+        """Rewrite a table with its changes in buckets, so that joins on ``key`` move no rows."""
         folder, buckets = self._new_folder(name), shuffle_partitions(self.spark)
         write_buckets(self.read(name), self._absolute(folder), key, buckets)
-        self.commit(Staged(name, self.state(name).columns, [folder], key, buckets), operation=_COMPACT)
+        rewritten = Staged(name, self.state(name).columns, [folder], key, buckets)
+        self.commit(rewritten, operation=_COMPACT)
 
     def create_if_absent(self, schemas: dict[str, StructType | str]) -> None:
         """Create those of the tables, given by name and schema, that don't exist yet."""
@@ -186,7 +187,7 @@ class Warehouse:
         return self.read(name)
 
     def _needs_compacting(self, table: TableState) -> bool:
-        """Whether the changes would make readers shuffle a plain base, or outweigh a bucketed one."""
+        """Whether the changes would have readers shuffle a plain base, or rival a bucketed one."""
         if not 0 < len(table.changes) < _MAX_CHANGE_SETS:
             return bool(table.changes)
         changed = self._bytes_in(table.changes)
@@ -217,8 +218,10 @@ def _state_after(tables: dict[str, TableState], write: Staged) -> TableState:
     new = replace(tables.get(write.table, TableState({})), schema=write.schema.jsonValue())
     if write.key and not write.buckets:
         buckets = new.buckets if new.key == list(write.key) else 0
-        return replace(new, changes=[*new.changes, *write.folders], key=list(write.key), buckets=buckets)
-    return replace(new, base=list(write.folders), changes=[], key=list(write.key), buckets=write.buckets)
+        new = replace(new, changes=[*new.changes, *write.folders], buckets=buckets)
+    else:
+        new = replace(new, base=list(write.folders), changes=[], buckets=write.buckets)
+    return replace(new, key=list(write.key))
 
 
 def _commit_file(number: int) -> str:

@@ -18,13 +18,14 @@ from chartlake.sources.scratch import Scratch, materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a compression classifier of the folder's labels rejects, and empty or null texts."""
-    labelled, labels = read_table(spark, sf_dir, "documents"), QUALITY.training_labels(spark, sf_dir)
+    """Drop empty texts, and those that a compression classifier of the folder's labels rejects."""
+    labelled = read_table(spark, sf_dir, "documents")
+    labels = QUALITY.training_labels(spark, sf_dir)
     return drop_low_quality(docs, train_quality_model(labelled, labels), QUALITY.threshold)
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that an earlier document holds. Every row stays, with ``n_chars`` updated."""
+    """Remove the lines that an earlier document holds. Every row stays; ``n_chars`` is updated."""
     kept = drop_repeated_lines(docs)
     if "n_chars" not in docs.columns:
         return kept

@@ -40,19 +40,22 @@ def test_columns_are_typed_and_added_as_they_appear(spark, warehouse):
 
 def test_no_value_inside_a_list_is_lost_or_changed(spark, warehouse):
     large = 2**53 + 1
-    first = {"id": "a", "part": [{"v": 1.5, "n": "x", "N": "y"}, {"v": 2}, {"v": large}], "tag": ["t"]}
+    parts = [{"v": 1.5, "n": "x", "N": "y"}, {"v": 2}, {"v": large}]
+    first = {"id": "a", "part": parts, "tag": ["t"]}
     second = {"id": "b", "part": [{"v": "<60"}, {"v": 3}], "tag": [7, "u", [True]]}
     for resource in (first, second):
         flatten.flatten_export(export_lines(spark, Basic=[resource]), warehouse)
     table = warehouse.read("flat_basic")
-    assert rows_of(table.selectExpr("inline(part)"), "v", "v_string", "v_integer", "n", "n_string") == [
+    listed = table.selectExpr("inline(part)")
+    assert rows_of(listed, "v", "v_string", "v_integer", "n", "n_string") == [
         (None, None, large, None, None),
         (None, "<60", None, None, None),
         (1.5, None, None, "y", "x"),
         (2.0, None, None, None, None),
         (3.0, None, None, None, None),
     ]
-    assert rows_of(table.where("resource_id = 'b'"), "tag", "tag_number_list", "tag_boolean_list_list") == [
+    later = table.where("resource_id = 'b'")
+    assert rows_of(later, "tag", "tag_number_list", "tag_boolean_list_list") == [
         ((None, "u", None), (7.0, None, None), (None, None, (True,)))
     ]
 

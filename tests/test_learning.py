@@ -97,7 +97,8 @@ def test_ten_training_patients_are_enough_to_learn_a_rise_in_cholesterol(spark):
     examples = cholesterol.cholesterol_examples(
         staged(spark, PATIENT, *map(patient, ids)), raw_table(spark, OBSERVATION, *rows)
     )
-    assert cholesterol.predict_cholesterol(examples).first().predicted == pytest.approx(190.5, abs=1)
+    (held_out,) = cholesterol.predict_cholesterol(examples).collect()
+    assert held_out.predicted == pytest.approx(190.5, abs=1)
 
 
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])

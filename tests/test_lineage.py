@@ -24,7 +24,7 @@ def test_every_column_is_traced_to_its_loads_and_files(spark, tmp_path):
     assert rows_of(traced.drop("model", "layer", "column_name")) == [
         (2, "raw_patient", "resource", "$.birthDate", ("clone", "upsert"), load_id, *from_file)
         for load_id, from_file in {
-            content_id(DataFolder(spark, data_dir).read("export_lines")): ("Patient.000.ndjson", 3, 1, 1),
+            export_id: ("Patient.000.ndjson", 3, 1, 1),
             "stored-tables": ("raw_patient.parquet", 1, 1, 0),
         }.items()
     ]
@@ -37,7 +37,8 @@ def test_a_changed_export_at_the_same_path_is_taken_in_without_rewriting_a_table
         data_dir = write_data_folder(tmp_path / "data", patient("a"), export_lines=lines)
         catalog = queries.model_lineage_catalog(spark, data_dir, target)
         assert catalog.where("model = 'raw_patient'").first().model_rows == len(ids)
-    assert Warehouse(spark, target).files("raw_patient").base == [f"file:{data_dir}/raw_patient.parquet"]
+    (base,) = Warehouse(spark, target).files("raw_patient").base
+    assert base == f"file:{data_dir}/raw_patient.parquet"
 
 
 @pytest.mark.parametrize(

@@ -84,7 +84,10 @@ def test_a_slip_in_the_name_is_found_whatever_happened_to_the_address(spark):
 
 
 def test_names_that_share_only_their_first_words_are_scored_whole(spark):
-    marias = [person("a", "Garcia Lopez", "Maria Jose"), person("b", "Garcia Ruiz", "Maria Luisa", city="Vik")]
+    marias = [
+        person("a", "Garcia Lopez", "Maria Jose"),
+        person("b", "Garcia Ruiz", "Maria Luisa", city="Vik"),
+    ]
     (pair,) = matching.similar_pairs(raw_table(spark, PATIENT, *marias)).collect()
     assert pair.name_similarity < 0.7 and not pair.is_match
 

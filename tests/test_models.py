@@ -30,7 +30,8 @@ def loaded(spark, warehouse, tmp_path):
 
 
 def add_vital_sign(warehouse, id: str = "second") -> None:
-    upsert_lines(export_lines(warehouse.spark, Observation=[vital_sign(id, "a")]), warehouse, [OBSERVATION])
+    lines = export_lines(warehouse.spark, Observation=[vital_sign(id, "a")])
+    upsert_lines(lines, warehouse, [OBSERVATION])
 
 
 def test_models_follow_merges_and_loads_and_no_build_rewrites_a_raw_table(spark, loaded):
@@ -77,7 +78,8 @@ def test_the_readings_after_a_merge_and_a_reload(spark, tmp_path):
     found = {row[:2]: row[2:] for row in rows_of(queries.models_follow_raw_tables(spark, data_dir))}
     shown = ("stg_patient", "mart_immunization_stats", "mart_vital_signs_per_patient")
     assert len(found) == 36
-    assert [[found[phase, model] for model in shown] for phase in ("built", "merged", "reloaded")] == [
+    phases = ("built", "merged", "reloaded")
+    assert [[found[phase, model] for model in shown] for phase in phases] == [
         [(1, None), (1, 1), (1, 1)],
         [(1, None), (1, 0), (1, 2)],
         [(2, None), (1, 0), (1, None)],
@@ -88,7 +90,8 @@ def test_the_dictionary_describes_every_column(spark, tmp_path):
     data_dir = write_data_folder(tmp_path, patient("a", gender=""), patient("b"))
     entries = queries.model_data_dictionary(spark, data_dir).collect()
     assert len(entries) == 58 and len({row.description for row in entries}) == 12
-    assert sorted(row.column_name for row in entries if row.key_tested) == sorted(t.key for t in CLINICAL_TYPES)
+    tested = {row[:2] for row in entries if row.key_tested}
+    assert tested == {(resource.staging_model, resource.key) for resource in CLINICAL_TYPES}
     by_name = {row[:2]: row[2:7] for row in entries}
     assert by_name["stg_patient", "gender"] == ("staging", 2, False, 2, 1)
     assert by_name["raw_observation", "code"] == ("raw", 4, False, 0, 0)

@@ -54,7 +54,8 @@ def test_no_report_is_shuffled_even_if_the_chosen_ids_cannot_be_broadcast(
     DataFolder(spark, str(sample_data / "sf0.001")).clone_into(warehouse)
     warehouse.compact(REPORT.table, [REPORT.key])
     staged = Staging(warehouse).reports, Staging(warehouse).observations
-    choice, mart = reports.latest_report_with_result(*staged), marts.recent_cholesterol_report(*staged)
+    choice = reports.latest_report_with_result(*staged)
+    mart = marts.recent_cholesterol_report(*staged)
     assert "In(code, [2089-1,2093-3,2571-8])" in plan_of(choice)
     assert plan_of(choice).count("from_json(") == 2
     moved = shuffled_columns(choice) + shuffled_columns(mart)

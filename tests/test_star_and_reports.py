@@ -28,7 +28,8 @@ CLEAN_EXPORT = {
 
 
 def test_the_star_schema_counts_unknown_links_and_keeps_their_facts(spark, tmp_path):
-    site = {"name": "Ward", "position": {"longitude": 1, "latitude": "2"}, "partOf": {"reference": "x"}}
+    position = {"longitude": 1, "latitude": "2"}
+    site = {"name": "Ward", "position": position, "partOf": {"reference": "x"}}
     component = {"code": concept("in no coding"), **quantity(1)}
     data_dir = write_data_folder(
         tmp_path / "data",
