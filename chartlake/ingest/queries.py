@@ -17,7 +17,7 @@ from chartlake.sources.warehouse import Warehouse
 def load_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the export's NDJSON files into four raw tables, and account for every line."""
     with DataFolder(spark, data_dir).export_files() as export:
-        return load.load_summary(load.load_export(spark, export, target))
+        return load.load_summary(load.load_export(spark, export, target, allow_missing=True))
 
 
 def load_patients(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -31,7 +31,9 @@ from chartlake.sources.scratch import fresh_path
 from chartlake.sources.tables import DELETED, KeyFilter, TableState
 
 _COMPACT = "compact"
-_MAX_CHANGE_SETS = 100
+_SIZE_CHECK_INTERVAL = 8
+_MAX_CHANGE_SETS = 1_000
+_MAX_CHANGED_SHARE = 0.2
 
 # Change files this many times smaller than a broadcast are not worth measuring.
 _BEST_COMPRESSION = 20
@@ -161,8 +163,9 @@ class Warehouse:
         self.folder.rename(draft, _commit_file(number))
         self._number, self._tables, self.marks = number, tables, commit["marks"]
         for write in writes:
-            if self._needs_compacting(self.files(write.table)):
-                self.compact(write.table, self.state(write.table).key)
+            table = self.files(write.table)
+            if self._outgrows_broadcast(table) or self._has_many_changes(table):
+                self.compact(write.table, table.key)
 
     def compact(self, name: str, key: Sequence[str]) -> None:
         """Rewrite a table with its changes in buckets, so that joins on ``key`` move no rows."""
@@ -186,19 +189,21 @@ class Warehouse:
         self.commit(self.stage(name, rows), operation="replace")
         return self.read(name)
 
-    def _needs_compacting(self, table: TableState) -> bool:
-        """Whether the changes would have readers shuffle a plain base, or rival a bucketed one."""
-        if not 0 < len(table.changes) < _MAX_CHANGE_SETS:
-            return bool(table.changes)
-        changed = self._bytes_in(table.changes)
-        if changed * _BEST_COMPRESSION <= setting(self.spark, MAX_BROADCAST_BYTES):
-            return False
+    def _outgrows_broadcast(self, table: TableState) -> bool:
+        """Whether readers would have to shuffle a plain base to lay the changes over it."""
         if table.buckets or not table.base:
-            return len(table.changes) > 1 and 4 * changed > self._bytes_in(table.base)
-        return not fits_broadcast(table.changed_keys(self.spark))
+            return False
+        stored_bytes = sum(Folder(self.spark, folder).size() for folder in table.changes)
+        may_be_large = stored_bytes * _BEST_COMPRESSION > setting(self.spark, MAX_BROADCAST_BYTES)
+        return may_be_large and not fits_broadcast(table.changed_keys(self.spark))
 
-    def _bytes_in(self, folders: Sequence[str]) -> int:
-        return sum(Folder(self.spark, folder).size() for folder in folders)
+    def _has_many_changes(self, table: TableState) -> bool:
+        """Whether rewriting the table now costs only a few times what writing its changes did."""
+        if not table.changes or len(table.changes) % _SIZE_CHECK_INTERVAL:
+            return False
+        changed, stored = table.changed_keys(self.spark), table.base_rows(self.spark)
+        is_large_share = changed.count() > _MAX_CHANGED_SHARE * stored.count()
+        return is_large_share or len(table.changes) >= _MAX_CHANGE_SETS
 
     def _new_folder(self, name: str) -> str:
         return f"{name}/{self._number + 1:010d}-{uuid.uuid4().hex}"

@@ -20,6 +20,7 @@ def test_every_column_is_traced_to_its_loads_and_files(spark, tmp_path):
     built = models.Models(spark, "merged")
     columns = [(name, column) for name in models.LAYER_OF for column in built.read(name).columns]
     assert rows_of(catalog.select("model", "column_name").distinct()) == sorted(columns)
+    export_id = content_id(DataFolder(spark, data_dir).read("export_lines"))
     traced = catalog.where("model = 'mart_patient_profile' AND column_name = 'birth_date'")
     assert rows_of(traced.drop("model", "layer", "column_name")) == [
         (2, "raw_patient", "resource", "$.birthDate", ("clone", "upsert"), load_id, *from_file)

@@ -67,10 +67,11 @@ def test_a_second_writer_cannot_overwrite_a_commit(spark, warehouse, pairs):
     assert rows_of(Warehouse(spark, warehouse.root).read("table")) == [("a", 1)]
 
 
-@pytest.mark.parametrize("stored", [2, 500])
-@pytest.mark.parametrize("broadcast_bytes", [0, 16_000_000])
+@pytest.mark.parametrize(
+    ("stored", "broadcast_bytes", "rewrites"), [(2, 10**7, 1), (500, 10**7, 0), (500, 0, 1)]
+)
 def test_many_merges_equal_updating_a_dictionary(
-    spark, warehouse, pairs, set_conf, stored, broadcast_bytes
+    spark, warehouse, pairs, set_conf, stored, broadcast_bytes, rewrites
 ):
     set_conf(MAX_BROADCAST_BYTES, broadcast_bytes)
     expected = {f"k{number}": 0 for number in range(stored)}
@@ -79,8 +80,7 @@ def test_many_merges_equal_updating_a_dictionary(
         changes = {f"k{step % 4}": step, f"k{(step + 1) % 4}": None, f"new{step}": step}
         warehouse.commit(warehouse.stage("table", pairs(**changes).coalesce(1), ["key"]))
         expected = {key: value for key, value in (expected | changes).items() if value is not None}
-    rewrites = [commit["operation"] for commit in warehouse.history()].count("compact")
-    assert rewrites == 0 if broadcast_bytes else 1 <= rewrites <= 5
+    assert [commit["operation"] for commit in warehouse.history()].count("compact") == rewrites
     assert dict(rows_of(Warehouse(spark, warehouse.root).read("table"))) == expected
 
 
