@@ -1,21 +1,24 @@
 """Near-duplicate embeddings by sorted projection passes.
 
-Each pass gives every vector a key, the concatenated signs of random projections, sorts the vectors
-by it, and compares each with a window of its neighbours (Charikar, 2002). The links of all passes
-are united.
+Every vector gets a sketch, the concatenated signs of random projections. Each pass sorts the
+sketches lexicographically from another bit on, and compares each with a window of its neighbours
+(Charikar, 2002). Only vectors that have a close sketch in their window are fetched, and their
+cosines verified. So a pass shuffles a few dozen bytes per vector, however long the vectors are.
 
 A fixed window would miss links where similar vectors crowd. So a window always extends over the
 vectors that share its key's prefix, which is chosen to hold about one window on average. The chance
 that a pair at the threshold shares that prefix is known, and sets the number of passes.
 
-The sorted order is cut into blocks, and a task compares two blocks at most, whatever the size of a
-crowd. Pairs never leave it: a link is counted in the first pass whose window holds it, and the task
-returns a count and one link per vector. Exact copies are compared once. Counting the links within a
-crowd of different vectors does take time in the square of its size, spread over many tasks.
+A task sorts one stretch of the order, a few windows long. A crowded stretch is cut into blocks, of
+which a task compares two at most. A link is counted in the first pass in which it shares a prefix,
+and that task returns only a count and one link per vector. The few links that never share one are
+returned as pairs and united across the passes. Exact copies are compared once. Counting the links
+within a crowd of different vectors does take time in the square of its size, over many tasks.
 """
 
 import math
-from functools import partial
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +29,21 @@ from pyspark.sql import functions as F
 from chartlake.functions.numbers import or_zero
 from chartlake.llm.components import smallest_reachable, with_component_minimum
 from chartlake.llm.workers import prepare_workers
-from chartlake.operators.groups import with_group_aggregates
-from chartlake.operators.joins import join_lookup
-from chartlake.operators.numbering import number_all
+from chartlake.operators.joins import KeySet, join_lookup, join_small_lookup
 from chartlake.sources.scratch import Scratch, materialize
 
 _KEY_BITS = 62
-_WINDOWS_PER_BLOCK = 4
+_MIN_SKETCH_BITS = 256
+_SKETCH_SCHEMA = "sketch binary, stretches array<bigint>"
+
+# A stretch shares all of the prefix but its last bits, and so holds up to four windows on average.
+_FREE_PREFIX_BITS = 2
+_WINDOWS_PER_BLOCK = 8
+
+# A meeting is a stretch, or two blocks of one. ``home`` is a vector's own block.
+_MEETING = ["pass", "stretch", "earlier_block", "later_block"]
+_SUSPECT_COLUMNS = [*_MEETING, "home", "node", "position", "last_in_reach"]
+_LINK_SCHEMA = "node bigint, links bigint, relative bigint, is_pair boolean"
 
 
 def embedding_groups(
@@ -47,7 +58,7 @@ def embedding_groups(
     Returns ``vec_id``, ``n_links`` (the other rows linked directly), ``component_id`` (the smallest
     id that links reach) and ``kept`` (it is the row's own). Cosines are verified in double
     precision. A pair right at the threshold is found with the probability ``recall``, closer ones
-    with a higher one.
+    with a higher one. ``vectors`` is read three times, so it should be a stored table.
 
     Every row is a vector and gives one row, so repeated rows link with each other; other columns
     are ignored. Vectors that are null, empty or zero, hold a null or non-finite number, or have no
@@ -56,29 +67,26 @@ def embedding_groups(
     if not (0 < threshold <= 1 and 0 < recall < 1 and window > 0):
         raise ValueError("threshold and recall must lie between 0 and 1, and window above 0")
     prepare_workers(vectors.sparkSession)
-    rows = vectors.select("vec_id", "label", "embedding")
-    is_finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
-    usable = rows.where(F.isnotnull("label") & is_finite & F.exists("embedding", lambda x: x != 0))
+    rows = _with_digest(vectors.select("vec_id", "label", "embedding"))
+    usable = rows.where("digest IS NOT NULL")
     with Scratch(vectors.sparkSession) as scratch:
-        distinct = scratch.keep(
-            usable.groupBy("label", "embedding")
-            .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-            .withColumns({"width": F.size("embedding"), "node": F.monotonically_increasing_id()})
-        )
-        (largest,) = distinct.groupBy("label", "width").count().agg(F.max("count")).first()
-        prefix_bits, passes = plan_passes(largest or 1, threshold, recall, window)
-        windows = _windows(distinct, passes, prefix_bits, window, seed, scratch)
-        found = scratch.keep(
-            _compare_blocks(distinct.join(windows, "node"), _WINDOWS_PER_BLOCK * window, threshold)
-        )
+        members = scratch.keep(rows.drop("embedding"))
+        sizes = members.groupBy("label", "width").agg(F.count_distinct("digest").alias("size"))
+        (largest,) = sizes.agg(F.max("size")).first()
+        search = _Search.planned(largest or 1, threshold, recall, window, seed)
 
-        nodes, links = distinct.select("node", "first_id"), found.select("node", "relative")
+        nodes = scratch.keep(_distinct_sketches(usable, search))
+        suspects = scratch.keep(_screen(_meetings(nodes, search, scratch), search))
+        found = scratch.keep(_verify(_with_vectors(suspects, nodes, usable, scratch), search))
+
+        links = found.where("NOT is_pair").union(found.where("is_pair").distinct())
+        counted = nodes.select("node", "digest", "first_id", "copies")
         outcomes = (
-            distinct.join(with_component_minimum(nodes, links, "first_id", scratch), "node")
-            .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-            .select("label", "embedding", "copies", "links", "minimum")
+            with_component_minimum(counted, found.select("node", "relative"), "first_id", scratch)
+            .join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+            .select("digest", "copies", "links", "minimum")
         )
-        joined = join_lookup(rows, outcomes, ["label", "embedding"], "left", spread_by="vec_id")
+        joined = join_lookup(members, outcomes, ["digest"], "left", spread_by="vec_id")
         component_id = F.coalesce("minimum", "vec_id").cast("bigint")
         return materialize(
             joined.select(
@@ -93,95 +101,201 @@ def embedding_groups(
 def plan_passes(vectors: int, threshold: float, recall: float, window: int) -> tuple[int, int]:
     """The bits of the key's prefix and the number of passes, for a label with so many vectors."""
     prefix_bits = max(0, math.ceil(math.log2(vectors / window)))
-    missed = 1 - (1 - math.acos(threshold) / math.pi) ** prefix_bits
+    missed = 1 - (1 - _flip_chance(threshold)) ** prefix_bits
     return prefix_bits, math.ceil(math.log(1 - recall, missed)) if missed else 1
 
 
-def _windows(
-    vectors: DataFrame, passes: int, prefix_bits: int, window: int, seed: int, scratch: Scratch
-) -> DataFrame:
-    """Per ``node`` and pass, in ``windows``: its position, and the first and last in reach."""
+def sketch_tolerance(bits: int, threshold: float, risk: float) -> int:
+    """How many bits may differ, if a pair at ``threshold`` may fail with the chance ``risk``."""
+    flip = _flip_chance(threshold)
+    exactly = np.polynomial.polynomial.polypow([1 - flip, flip], bits)
+    return int(np.count_nonzero(np.cumsum(exactly[::-1]) > risk)) - 1
+
+
+def _flip_chance(cosine: float) -> float:
+    """The chance that a random projection gives two vectors at this cosine different signs."""
+    return math.acos(cosine) / math.pi
+
+
+@dataclass(frozen=True)
+class _Search:
+    """The settings of one search. The prefixes of its passes are separate bits of the sketch."""
+
+    threshold: float
+    window: int
+    seed: int
+    passes: int
+    prefix_bits: int
+    sketch_bits: int
+    tolerance: int
+
+    @classmethod
+    def planned(
+        cls, vectors: int, threshold: float, recall: float, window: int, seed: int
+    ) -> "_Search":
+        prefix_bits, passes = plan_passes(vectors, threshold, recall, window)
+        sketch_bits = max(_MIN_SKETCH_BITS, 64 * math.ceil(passes * prefix_bits / 64))
+        missed = (1 - (1 - _flip_chance(threshold)) ** prefix_bits) ** passes
+        # Comparing sketches may cost a hundredth of the misses that the passes leave to spare.
+        tolerance = sketch_tolerance(sketch_bits, threshold, (1 - recall - missed) / 100)
+        return cls(threshold, window, seed, passes, prefix_bits, sketch_bits, tolerance)
+
+    def keys(self, signs: np.ndarray, number: int, bits: int) -> np.ndarray:
+        """For each row of signs, the first ``bits`` of its sort key in the pass of this number."""
+        places = np.arange(bits)
+        own = signs.take(number * self.prefix_bits + places, axis=1, mode="wrap")
+        return own @ (1 << places[::-1])
+
+
+def _with_digest(rows: DataFrame) -> DataFrame:
+    """Add ``width``, and 128 bits of hash that exact copies share; null for unusable vectors."""
+    is_finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
+    is_usable = F.isnotnull("label") & is_finite & F.exists("embedding", lambda x: x != 0)
+    halves = (F.xxhash64(F.lit(half), "label", "embedding").alias(half) for half in ("high", "low"))
+    digest = F.when(is_usable, F.struct(*halves))
+    return rows.withColumns({"width": F.size("embedding"), "digest": digest})
+
 
-    def sort_keys(embeddings: pa.Array) -> pa.Array:
-        keys = np.zeros((len(embeddings), passes), np.int64)
+def _distinct_sketches(vectors: DataFrame, search: _Search) -> DataFrame:
+    """One ``node`` per distinct vector, with its ``sketch`` and its stretch in every pass."""
+    stretch_bits = max(0, search.prefix_bits - _FREE_PREFIX_BITS)
+
+    def sketches(embeddings: pa.Array) -> pa.Array:
+        signs = np.zeros((len(embeddings), search.sketch_bits), bool)
         widths = pc.list_value_length(embeddings).to_numpy()
         for width in np.unique(widths):
-            alike = _scaled(embeddings.filter(widths == width))
-            for number in range(passes):
-                planes = np.random.default_rng([seed, number]).normal(size=(width, _KEY_BITS))
-                keys[widths == width, number] = (alike @ planes > 0) @ (1 << np.arange(_KEY_BITS))
-        return pa.ListArray.from_arrays(np.arange(len(keys) + 1) * passes, keys.ravel())
-
-    keys = F.posexplode(F.arrow_udf(sort_keys, "array<bigint>")("embedding")).alias("pass", "key")
-    entries = scratch.keep(vectors.select("node", "label", "width", keys))
-    ordered = number_all(entries, ["pass", "label", "width", "key", "node"])
-    runs = with_group_aggregates(
-        ordered.withColumn("prefix", F.shiftright("key", _KEY_BITS - prefix_bits)),
-        ["pass", "label", "width", "prefix"],
-        run_first=F.min("position"),
-        run_last=F.max("position"),
-    )
-    reach = F.struct(
-        "position",
-        F.greatest(F.least(F.col("position") - window, "run_first"), F.lit(0)).alias("first"),
-        F.greatest(F.col("position") + window, "run_last").alias("last"),
+            planes = np.random.default_rng(search.seed).normal(size=(width, search.sketch_bits))
+            signs[widths == width] = _scaled(embeddings.filter(widths == width)) @ planes > 0
+        leads = np.column_stack([search.keys(signs, n, stretch_bits) for n in range(search.passes)])
+        bounds = np.arange(len(leads) + 1) * search.passes
+        stretches = pa.ListArray.from_arrays(bounds, leads.ravel())
+        packed = pa.array(map(bytes, np.packbits(signs, axis=1)), pa.binary())
+        return pa.StructArray.from_arrays([packed, stretches], ["sketch", "stretches"])
+
+    sketched = vectors.withColumn("own", F.arrow_udf(sketches, _SKETCH_SCHEMA)("embedding"))
+    distinct = sketched.groupBy("digest", F.xxhash64("label", "width").alias("space")).agg(
+        F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), F.min("own").alias("own")
     )
-    return runs.groupBy("node").agg(F.sort_array(F.collect_list(reach)).alias("windows"))
+    return distinct.select("*", "own.*", F.monotonically_increasing_id().alias("node")).drop("own")
 
 
-def _compare_blocks(vectors: DataFrame, block: int, threshold: float) -> DataFrame:
-    """Send each vector to every block that its windows touch, and compare it there."""
-    touched = f"explode(sequence(own.first div {block}, own.last div {block})) AS touched"
-    meetings = (
-        vectors.selectExpr("*", "posexplode(windows) AS (pass, own)")
-        .selectExpr("*", f"own.position div {block} AS home", touched)
+def _meetings(nodes: DataFrame, search: _Search, scratch: Scratch) -> DataFrame:
+    """Each sketch once per pass, and in a crowded stretch once per block of that."""
+    block, key = _WINDOWS_PER_BLOCK * search.window, ["pass", "stretch"]
+    entries = nodes.selectExpr("*", "posexplode(stretches) AS (pass, lead)").selectExpr(
+        "bigint(pass) AS pass", "xxhash64(space, lead) AS stretch", "node", "sketch"
+    )
+    sizes = entries.groupBy(key).agg(F.ceil(F.count("*") / block).alias("blocks"))
+    crowded = scratch.keep(sizes.where("blocks > 1"))
+    return (
+        join_small_lookup(entries, crowded, key, "left", spread_by="node")
+        .fillna({"blocks": 1})
+        .withColumn("home", F.pmod(F.xxhash64("node"), "blocks"))
+        .withColumn("visited", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .selectExpr(
-            *("pass", "label", "width", "node", "copies", "embedding"),
-            "least(home, touched) AS earlier_block",
-            "greatest(home, touched) AS later_block",
-            "home <= touched AS is_earlier",
-            "home >= touched AS is_later",
-            "slice(windows.position, 1, pass + 1) AS positions",
-            "slice(windows.last, 1, pass + 1) AS lasts",
+            *(*key, "home", "node", "sketch"),
+            "least(home, visited) AS earlier_block",
+            "greatest(home, visited) AS later_block",
         )
     )
 
-    def compare(rows: pa.Table) -> pa.Table:
-        return _new_links(rows, threshold)
 
-    pairs_of_blocks = meetings.groupBy("pass", "label", "width", "earlier_block", "later_block")
-    return pairs_of_blocks.applyInArrow(compare, "node bigint, links bigint, relative bigint")
+def _screen(meetings: DataFrame, search: _Search) -> DataFrame:
+    """Sort each meeting, and keep the nodes whose sketch is close to that of a neighbour."""
+
+    def screen(rows: pa.Table) -> pa.Table:
+        signs = np.unpackbits(_sketch_bytes(rows), axis=1)
+        keys = search.keys(signs, rows["pass"][0].as_py(), _KEY_BITS)
+        order = np.lexsort([rows["node"].to_numpy(), keys])
+        positions, prefixes = np.arange(len(rows)), keys[order] >> (_KEY_BITS - search.prefix_bits)
+        run_lasts = np.searchsorted(prefixes, prefixes, side="right") - 1
+        lasts = np.maximum(positions + search.window, run_lasts)
+        rows = rows.take(order).append_column("position", [positions])
+        rows = rows.append_column("last_in_reach", [lasts])
+        words = np.ascontiguousarray(_sketch_bytes(rows).view(np.uint64).T)
+
+        def are_close(some: slice, others: slice) -> np.ndarray:
+            differing = (np.bitwise_count(word[some, None] ^ word[others]) for word in words)
+            return sum(differing, np.uint32(0)) <= search.tolerance
+
+        is_suspect = np.zeros(len(rows), bool)
+        for counted, stray in _open_pairs(rows, search, are_close):
+            is_suspect[counted] = is_suspect[stray] = True
+        return rows.select(_SUSPECT_COLUMNS).filter(is_suspect)
+
+    schema = ", ".join(f"{name} bigint" for name in _SUSPECT_COLUMNS)
+    return meetings.groupBy(_MEETING).applyInArrow(screen, schema)
+
 
+def _with_vectors(
+    suspects: DataFrame, nodes: DataFrame, vectors: DataFrame, scratch: Scratch
+) -> DataFrame:
+    suspected = nodes.join(suspects.select("node").distinct(), "node", "left_semi")
+    wanted = scratch.keep(suspected.select("node", "digest", "copies", "sketch"))
+    fetched = KeySet(wanted, ["digest"]).prefilter(vectors).drop("vec_id")
+    return suspects.join(wanted.join(fetched.dropDuplicates(["digest"]), "digest"), "node")
+
+
+def _verify(suspects: DataFrame, search: _Search) -> DataFrame:
+    """Per meeting and node: the rows newly linked to it, and one relative. Stray pairs follow."""
+
+    def verify(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("position")
+        nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
+        vectors = _scaled(rows["embedding"])
+        norms = np.linalg.norm(vectors, axis=1)
+
+        def are_close(some: slice, others: slice) -> np.ndarray:
+            products = vectors[some] @ vectors[others].T
+            return products / np.outer(norms[some], norms[others]) >= search.threshold
 
-def _new_links(rows: pa.Table, threshold: float) -> pa.Table:
-    """Per vector of two blocks: the rows that no earlier pass linked it to, and one relative."""
-    vectors = _scaled(rows["embedding"])
-    norms = np.linalg.norm(vectors, axis=1)
-    positions, lasts = _matrix(rows["positions"]).T, _matrix(rows["lasts"]).T
-    earlier, later = (np.flatnonzero(rows[side].to_numpy()) for side in ("is_earlier", "is_later"))
-    cosines = vectors[earlier] @ vectors[later].T / np.outer(norms[earlier], norms[later])
-    a, b = np.nonzero(cosines >= threshold)
-    a, b = earlier[a], later[b]
+        def report(own: np.ndarray, links: np.ndarray, to: np.ndarray, is_pair: bool) -> pa.Table:
+            columns = [nodes[own], links, nodes[to], np.full(len(own), is_pair)]
+            return pa.table(columns, ["node", "links", "relative", "is_pair"])
 
-    in_window = (positions[-1, a] < positions[-1, b]) & (positions[-1, b] <= lasts[-1, a])
-    a, b = a[in_window], b[in_window]
-    for position, last in zip(positions[:-1], lasts[:-1]):
-        is_new = (position[b] > last[a]) | (position[a] > last[b])
-        a, b = a[is_new], b[is_new]
+        links, roots, pairs = np.zeros(len(rows), np.int64), np.arange(len(rows)), []
+        for counted, stray in _open_pairs(rows, search, are_close):
+            np.add.at(links, counted.ravel(), copies[counted[::-1].ravel()])
+            roots = smallest_reachable(len(rows), *roots[counted])[roots]
+            partners = stray[::-1].ravel()
+            pairs.append(report(stray.ravel(), copies[partners], partners, True))
+        linked = np.flatnonzero(links)
+        return pa.concat_tables([report(linked, links[linked], roots[linked], False), *pairs])
 
-    nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
-    tally = partial(np.bincount, minlength=len(nodes))
-    links = (tally(a, copies[b]) + tally(b, copies[a])).astype(np.int64)
-    relatives = nodes[smallest_reachable(len(nodes), a, b)]
-    return pa.table({"node": nodes, "links": links, "relative": relatives}).filter(links > 0)
+    return suspects.groupBy(*_MEETING, "label", "width").applyInArrow(verify, _LINK_SCHEMA)
+
+
+def _open_pairs(
+    rows: pa.Table, search: _Search, are_close: Callable[[slice, slice], np.ndarray]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The close pairs within the windows of a sorted meeting that no other meeting counts.
+
+    Window by window, as two rows of row numbers: the pairs that share a prefix for the first time
+    in this pass, and the stray ones that share none in any.
+    """
+    number, _, earlier_block, later_block = (rows[name][0].as_py() for name in _MEETING)
+    homes, signs = rows["home"].to_numpy(), np.unpackbits(_sketch_bytes(rows), axis=1)
+    prefixes = [search.keys(signs, other, search.prefix_bits) for other in range(search.passes)]
+    ends = np.searchsorted(rows["position"].to_numpy(), rows["last_in_reach"].to_numpy(), "right")
+    for start in range(0, len(rows), search.window):
+        some = slice(start, start + search.window)
+        a, b = pairs = start + np.array(np.nonzero(are_close(some, slice(start, ends[some].max()))))
+        meets_here = (homes[a] != homes[b]) | (earlier_block == later_block)
+        pairs = pairs[:, (a < b) & (b < ends[a]) & meets_here]
+        for other, prefix in enumerate(prefixes):
+            shares_prefix = prefix[pairs[0]] == prefix[pairs[1]]
+            if other == number:
+                counted = pairs[:, shares_prefix]
+            pairs = pairs[:, ~shares_prefix]
+        yield counted, pairs
 
 
-def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+def _sketch_bytes(rows: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(rows["sketch"].to_numpy()), np.uint8).reshape(len(rows), -1)
 
 
 def _scaled(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Doubles, scaled by powers of two: no cosine changes, and no square overflows or vanishes."""
-    vectors = _matrix(embeddings).astype(np.float64)
+    vectors = pc.list_flatten(embeddings).to_numpy().reshape(len(embeddings), -1).astype(np.float64)
     _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
     return np.ldexp(vectors, -exponents)

@@ -10,7 +10,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from chartlake.llm.components import with_component_minimum
-from chartlake.llm.embedding_dedup import embedding_groups, plan_passes
+from chartlake.llm.embedding_dedup import embedding_groups, plan_passes, sketch_tolerance
 from chartlake.llm.queries import near_copy_groups, similar_embedding_groups
 from chartlake.llm.simhash import close_fingerprints, drop_near_copies, simhash_groups
 from chartlake.sources.scratch import Scratch
@@ -121,6 +121,28 @@ def test_recall_just_above_the_threshold_and_nothing_just_below(spark):
     assert np.mean([row.n_links for row in found if row.vec_id // 2 % 2]) >= 0.95
 
 
+def test_windows_add_links_beyond_the_prefixes_and_count_each_once(spark):
+    chance = np.random.default_rng(5)
+    rows = []
+    for pair in range(1_000):
+        first, across = np.linalg.qr(chance.normal(size=(48, 2)))[0].T
+        second = (0.931 * first + math.sqrt(1 - 0.931**2) * across).tolist()
+        rows += [(3 * pair + n, 0, own) for n, own in enumerate([first.tolist(), second, second])]
+    # Two passes with prefixes of two bits miss 5 % of these pairs; such wide windows find most.
+    assert plan_passes(2_000, 0.93, 0.94, 999) == (2, 2)
+    found = embedding_groups(frame(spark, rows, VECTORS), recall=0.94, window=999).collect()
+    assert max(row.n_links for row in found) == 2
+    assert np.mean([row.n_links == 2 for row in found]) >= 0.98
+    assert all(row.component_id == row.vec_id // 3 * 3 for row in found if row.n_links == 2)
+
+
+def test_the_sketch_tolerance_is_the_smallest_within_the_risk():
+    flip, tolerance = math.acos(0.93) / math.pi, sketch_tolerance(256, 0.93, 1e-5)
+    exactly = [math.comb(256, n) * flip**n * (1 - flip) ** (256 - n) for n in range(257)]
+    assert sum(exactly[tolerance + 1 :]) <= 1e-5 < sum(exactly[tolerance:])
+    assert sketch_tolerance(256, 1.0, 1e-5) == 0
+
+
 def test_odd_vectors(spark):
     cases = [
         (1, 0, [1.0, 0.0], 5, 1),
