@@ -10,6 +10,7 @@ from chartlake.session import get_session
 from chartlake.sources.warehouse import Warehouse
 from tests.support.awkward import write_awkward_folder
 from tests.support.records import write_data_folder
+from tests.support.results import rows_of
 
 
 @pytest.fixture(scope="session")
@@ -57,6 +58,17 @@ def set_conf(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def result_of(spark, tmp_path_factory):
+    """A function that runs a query on just the given resources and tables, and sorts its rows."""
+
+    def run_query(query, *resources: dict, **tables) -> list[tuple]:
+        data_dir = write_data_folder(tmp_path_factory.mktemp("data"), *resources, **tables)
+        return rows_of(query(spark, data_dir))
+
+    return run_query
+
+
 @pytest.fixture(scope="session")
 def awkward_data(spark, tmp_path_factory) -> str:
     return write_awkward_folder(tmp_path_factory.mktemp("awkward") / "with space")

@@ -70,6 +70,10 @@ def report(id: str, owner: str, at=NOON, **members) -> dict:
     }
 
 
+def refers_to(target: str) -> dict:
+    return {"reference": target}
+
+
 def quantity(value, unit: str | None = "mg/dL") -> dict:
     return {"valueQuantity": {"value": value, "unit": unit}}
 
