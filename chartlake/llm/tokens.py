@@ -7,17 +7,19 @@ once, and each worker remembers a bounded number of words. The ids equal those o
 
 import os
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 1_000_000
-_REMEMBERED_WORD_BYTES = 32
+_REMEMBERED_BYTES = 96
+_SLOTS_PER_WORD = 4
 _WORDS_PER_CALL = 5_000
 
 # The bytes with which white space beyond ASCII starts in UTF-8.
@@ -50,18 +52,18 @@ def encoder_for(definition: str) -> "Encoder":
 
 def binary_array(data: np.ndarray, byte_offsets: np.ndarray) -> pa.Array:
     """The stretches of ``data`` between consecutive offsets, without copying them."""
-    buffers = [None, pa.py_buffer(byte_offsets.astype(np.int64)), pa.py_buffer(data)]
+    buffers = [None, pa.py_buffer(byte_offsets.astype(np.int64, copy=False)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(byte_offsets) - 1, buffers)
 
 
 class Encoder:
     """Encodes whole texts, without truncation, padding or added special tokens."""
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: Tokenizer, remembered_words: int = 1_000_000):
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
-        self._remembered: dict[bytes, bytes] = {}
+        self._memory = _WordMemory(remembered_words)
 
         specials = tokenizer.get_added_tokens_decoder().values()
         self._starts_word = np.arange(256) > ord(" ")
@@ -79,7 +81,7 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
 
         words = binary_array(data, cuts).dictionary_encode()
-        distinct = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        distinct = self._memory.ids_of(words.dictionary, self._encode_words)
         id_bytes, word_bounds = _flattened(distinct.take(words.indices))
         bounds = word_bounds[np.searchsorted(cuts, text_bounds)] // ID_TYPE.itemsize
         ids = np.insert(id_bytes.view(np.uint32), bounds[1:], end_id).astype(ID_TYPE, copy=False)
@@ -97,21 +99,13 @@ class Encoder:
         is_cut[before_stop + 1] |= _IS_LETTER[this[before_stop]]
         return is_cut
 
-    def _encode_words(self, words: list[bytes]) -> pa.Array:
-        encoded = list(map(self._remembered.get, words))
-        unknown = [index for index, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            indexes = unknown[first : first + _WORDS_PER_CALL]
-            texts = [words[index].decode(errors="replace") for index in indexes]
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        encoded = []
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            some = words[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False)
+            texts = [word.decode(errors="replace") for word in some]
             results = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for index, result in zip(indexes, results):
-                encoded[index] = array("I", result.ids).tobytes()
-                if len(words[index]) <= _REMEMBERED_WORD_BYTES:
-                    self._remembered[words[index]] = encoded[index]
-        if len(self._remembered) > _REMEMBERED_WORDS:
-            # Common words turn up early, so the latest arrivals make room.
-            while len(self._remembered) > _REMEMBERED_WORDS * 3 // 4:
-                self._remembered.popitem()
+            encoded += [array("I", result.ids).tobytes() for result in results]
         return pa.array(encoded, pa.large_binary())
 
     def _cuts_are_harmless(self) -> bool:
@@ -119,6 +113,47 @@ class Encoder:
         return ids[:-1].tolist() == self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
 
 
+class _WordMemory:
+    """The ids of up to ``capacity`` short words, in flat arrays that take far less than a dict.
+
+    A word's hash picks a slot, which holds the number of an entry. Entry 0 is the empty word.
+    """
+
+    def __init__(self, capacity: int):
+        self._capacity, self._count = capacity, 1
+        self._slots = np.zeros(_SLOTS_PER_WORD * capacity, np.int32)
+        # One row for the words and one for their ids. Only the part in use occupies memory.
+        self._bytes = np.empty((2, _REMEMBERED_BYTES * capacity), np.uint8)
+        self._offsets = np.zeros((2, capacity + 1), np.int64)
+
+    def ids_of(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of distinct words. Those that are not remembered come from ``encode``."""
+        hashes = np.fromiter(map(hash, words.to_numpy(zero_copy_only=False)), np.int64)
+        slots = hashes % len(self._slots)
+        stored = map(binary_array, self._bytes, self._offsets[:, : self._count + 1])
+        occupants, ids = (values.take(self._slots[slots]) for values in stored)
+        is_new = pc.not_equal(occupants, words).to_numpy(zero_copy_only=False)
+        new_words = words.filter(is_new)
+        new_ids = encode(new_words)
+        self._add(slots[is_new], new_words, new_ids)
+        return pc.replace_with_mask(ids, is_new, new_ids)
+
+    def _add(self, slots: np.ndarray, *columns: pa.Array) -> None:
+        if self._count == self._capacity:
+            # Common words turn up early, so the latest arrivals make room.
+            self._count -= self._capacity // 4
+            self._slots[self._slots >= self._count] = 0
+        is_short = np.maximum(*map(pc.binary_length, columns)) <= _REMEMBERED_BYTES
+        first = self._count
+        chosen = np.flatnonzero(is_short & (self._slots[slots] == 0))[: self._capacity - first]
+        self._count += len(chosen)
+        self._slots[slots[chosen]] = np.arange(first, self._count)
+        for data, offsets, values in zip(self._bytes, self._offsets, columns):
+            added, bounds = _flattened(values.take(chosen))
+            offsets[first : self._count + 1] = offsets[first] + bounds
+            data[offsets[first] : offsets[self._count]] = added
+
+
 def _flattened(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a binary array without nulls, and the offsets at which its values meet."""
     values = values.cast(pa.large_binary())

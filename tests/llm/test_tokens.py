@@ -62,6 +62,17 @@ def test_encoding_by_words_equals_encoding_whole_texts(name, texts):
     assert found == [ids_of(text, name) for text in texts]
 
 
+@pytest.mark.parametrize("remembered_words", [1, 8, 200])
+def test_a_full_memory_and_shared_slots_change_no_id(remembered_words):
+    chance = random.Random(remembered_words)
+    forgetful = Encoder(tokenizer(FILE_TOKENIZER), remembered_words)
+    words = ["".join(chance.choices("ab\0é世", k=chance.randrange(1, 60))) for _ in range(400)]
+    for _ in range(50):
+        text = " ".join(chance.choices(words, k=100))
+        ids, _ = forgetful.encode(pa.array([text.encode()]), 0)
+        assert ids.tolist() == ids_of(text, FILE_TOKENIZER)
+
+
 def test_a_tokenizer_that_marks_the_start_gets_whole_texts():
     marking = Tokenizer.from_file(tokenizer_path(FILE_TOKENIZER))
     marking.normalizer = normalizers.Prepend("_")
