@@ -138,12 +138,11 @@ def restore_export(lines: DataFrame, path: str) -> str:
     ordered = spread.sortWithinPartitions("file_name", "line_id").select("file_name", "line")
     ordered.write.partitionBy("file_name").text(str(path), compression="none", lineSep="\n")
 
-    folder, whole_files = Folder(lines.sparkSession, path), {}
-    for entry in folder.names():
-        name = entry.removeprefix(_IN_PARTS)
-        if _PLAIN_NAME.fullmatch(name) and len(parts := folder.names(entry)) == 1:
-            whole_files[f"{entry}/{parts[0]}"] = name
-    folder.rename_all(whole_files)
+    folder = Folder(lines.sparkSession, path)
+    names = {entry: entry.removeprefix(_IN_PARTS) for entry in folder.names()}
+    parts = folder.names_in_all([entry for entry in names if _PLAIN_NAME.fullmatch(names[entry])])
+    whole = {f"{entry}/{own[0]}": names[entry] for entry, own in parts.items() if len(own) == 1}
+    folder.rename_all(whole)
     return folder.path
 
 

@@ -3,19 +3,20 @@
 They go through Hadoop's file system API, so they work wherever Spark can read and write.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
-_CONCURRENT_RENAMES = 32
+_CONCURRENT_CALLS = 32
 
 
 class Folder:
     """A folder on any Hadoop-compatible file system. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._new_path = self._jvm.org.apache.hadoop.fs.Path
         given = self._new_path(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._fs.makeQualified(given).toString()
@@ -31,7 +32,15 @@ class Folder:
         if not self.exists(subfolder):
             return []
         entries = self._fs.listStatus(self._resolve(subfolder))
-        return sorted(entry.getPath().getName() for entry in entries)
+        # The paths come over as one text, since walking a Java array takes several calls per entry.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        listed = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listed.split("\0") if path)
+
+    def names_in_all(self, subfolders: Sequence[str]) -> dict[str, list[str]]:
+        """The ``names`` in each of many subfolders, listed side by side."""
+        with ThreadPoolExecutor(_CONCURRENT_CALLS) as pool:
+            return dict(zip(subfolders, pool.map(self.names, subfolders)))
 
     def size(self, name: str = "") -> int:
         """The bytes in a file, or in all files below a folder."""
@@ -64,5 +73,5 @@ class Folder:
 
     def rename_all(self, new_names: Mapping[str, str]) -> None:
         """Rename many entries side by side, since each takes a call to the file system."""
-        with ThreadPoolExecutor(_CONCURRENT_RENAMES) as pool:
+        with ThreadPoolExecutor(_CONCURRENT_CALLS) as pool:
             list(pool.map(self.rename, new_names, new_names.values()))

@@ -14,6 +14,7 @@ from chartlake.resources import PATIENT
 from chartlake.session import MAX_BROADCAST_BYTES, MAX_LINES_PER_FILE
 from chartlake.sources.data_folder import SCHEMAS, DataFolder
 from chartlake.sources.export import archive_lines, read_export, restore_export, write_chunks
+from chartlake.sources.files import Folder
 from chartlake.sources.scratch import Scratch, materialize, shared_folder
 from chartlake.sources.tables import DELETED
 from chartlake.sources.warehouse import Warehouse
@@ -177,3 +178,11 @@ def test_chunk_files_hold_one_resource_per_line(spark, set_conf, tmp_path):
 def test_a_missing_export_is_an_error_and_not_an_empty_one(spark, tmp_path):
     with pytest.raises(MissingInput):
         read_export(spark, str(tmp_path / "mistyped"))
+
+
+def test_listings_keep_odd_names_as_they_are(spark, tmp_path):
+    names = sorted(["plain", "with space", "50%25", "a,b", "line\nfeed", "é#?"])
+    write_export(tmp_path / "full", dict.fromkeys(names, []))
+    (tmp_path / "empty").mkdir()
+    listed = Folder(spark, str(tmp_path)).names_in_all(["full", "empty", "missing"])
+    assert listed == {"full": names, "empty": [], "missing": []}
