@@ -179,3 +179,23 @@ def test_deleting_a_result_brings_an_earlier_report_back(spark, warehouse, tmp_p
         live_marts.start_recent_cholesterol_reports(stream, warehouse).awaitTermination()
         found = warehouse.read(live_marts.RECENT_REPORTS)
         assert rows_of(found, "diagnostic_report_id") == expected
+
+
+def test_a_batch_recomputes_from_its_patients_lipid_events_alone(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    choose, examined = live_marts.latest_on_result_day, []
+
+    def watched(reports, results, order):
+        examined.append([id for (id,) in rows_of(reports.union(results), "resource_id")])
+        return choose(reports, results, order)
+
+    monkeypatch.setattr(live_marts, "latest_on_result_day", watched)
+    earlier = [report("r1", "p"), observation("o1", "p"), vital_sign("o2", "p")]
+    earlier += [report("r2", "other"), observation("o3", "other")]
+    batches = [[upsert(*entry) for entry in enumerate(earlier)], [upsert(9, report("r3", "p"))]]
+    for step, messages in enumerate(batches):
+        write_table(tmp_path / "inbox" / f"{step}.parquet", "resource_feed", messages)
+        stream = stream_table(spark, "resource_feed", str(tmp_path / "inbox"))
+        live_marts.start_recent_cholesterol_reports(stream, warehouse).awaitTermination()
+    assert examined == [["o1", "o3", "r1", "r2"], ["o1", "r1", "r3"]]
