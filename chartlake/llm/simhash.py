@@ -7,7 +7,8 @@ Multi-index hashing (Norouzi, Punjani and Fleet, 2012) finds every pair within a
 fingerprints are entered in one table per segment of their bits. Two that are close are closer still
 in some segment, so each fingerprint looks up a small Hamming ball around each of its segments and
 verifies the full distance of what it finds. Only distinct fingerprints take part, so any number of
-exact copies costs one entry, and crowded buckets are spread over several tasks.
+exact copies costs one entry. Buckets that near copies crowd are indexed again by the other bits, and
+what is crowded even then is spread over several tasks.
 """
 
 from functools import partial
@@ -22,15 +23,20 @@ from xxhash import xxh64_intdigest
 from chartlake.llm.components import with_component_minimum
 from chartlake.llm.rows import keyed, row_key, without_rows
 from chartlake.llm.workers import from_texts
+from chartlake.operators.hot_keys import find_hot_keys
 from chartlake.operators.joins import broadcast_if_small, join_lookup
 from chartlake.operators.ranking import first_per_key
 from chartlake.sources.scratch import Scratch, materialize
 
 _BITS = 64
+_SINGLE_BITS = [1 << bit for bit in range(_BITS)]
 _SEED = 42
 
 # The work in a bucket grows with the square of its entries, so it is split early.
-_CROWDED_BUCKET = 2_000
+_BUCKET_SIZE = 2_000
+
+# Each inner table of a crowded bucket is keyed by so many parts of the bits outside its segment.
+_SPARED_PARTS = 2
 
 
 def fingerprint(text: bytes, shingle_words: int = 3) -> int:
@@ -48,25 +54,42 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
 
 
 def close_fingerprints(
-    fingerprints: DataFrame, max_distance: int = 2, segments: int = 2
+    fingerprints: DataFrame,
+    max_distance: int = 2,
+    segments: int = 2,
+    bucket_size: int = _BUCKET_SIZE,
 ) -> DataFrame:
     """The pairs ``a, b`` of distinct stored ``fingerprint`` values within ``max_distance`` bits.
 
-    Every pair comes at least once. Fewer ``segments`` mean more lookups in emptier buckets.
+    Every pair comes at least once. The other settings affect only the cost: see ``table_matches``.
+    """
+    matches = table_matches(fingerprints, max_distance, segments, bucket_size)
+    verified = matches.where(f"(flips != 0 OR a < b) AND bit_count(a ^ b) <= {max_distance:d}")
+    return verified.select("a", "b")
+
+
+def table_matches(
+    fingerprints: DataFrame, max_distance: int, segments: int, bucket_size: int
+) -> DataFrame:
+    """The entries ``a`` that each fingerprint ``b`` fetches with these ``flips`` in a segment.
+
+    Fewer ``segments`` mean more lookups in emptier buckets. A bucket with over ``bucket_size``
+    entries is indexed again by the bits outside its segment, so that a lookup fetches only a small
+    part of it, which still holds all entries within ``max_distance``.
     """
     # With distance = radius * segments + spare, a pair is within the radius in one of the first
     # spare + 1 segments, or else within one bit less in one of the others.
     radius, spare = divmod(max_distance, segments)
-    entries, lookups = [], []
+    entries, lookups, inner_masks = [], [], []
     for number, (low, high) in enumerate(pairwise(np.linspace(0, _BITS, segments + 1, dtype=int))):
-        bits = [1 << bit for bit in range(low, high)]
+        bits = _SINGLE_BITS[low:high]
         entries.append((number, sum(bits), 0))
         for distance in range(radius + (number <= spare)):
             lookups += [(number, sum(bits), sum(flips)) for flips in combinations(bits, distance)]
+        inner_masks.append(_spared_masks(_SINGLE_BITS[:low] + _SINGLE_BITS[high:], max_distance))
 
     def buckets(variants: list[tuple[int, int, int]], name: str) -> DataFrame:
-        signed = np.array(variants, np.uint64).view(np.int64)
-        listed = ", ".join(f"({number}, {mask}L, {flips}L)" for number, mask, flips in signed)
+        listed = ", ".join(f"({number}, {_bigints(masks)})" for number, *masks in variants)
         varied = f"inline(array({listed})) AS (segment, mask, flips)"
         rows = fingerprints.selectExpr(f"fingerprint AS {name}", varied)
         return rows.withColumn("bucket", F.expr(f"({name} ^ flips) & mask"))
@@ -75,9 +98,21 @@ def close_fingerprints(
     table = buckets(entries, "a").select("a", "segment", "bucket")
     probes = buckets(lookups, "b").where("bucket <= (b & mask)")
     key = ["segment", "bucket"]
-    matches = join_lookup(table, probes, key, spread_by="a", hot_rows=_CROWDED_BUCKET)
-    verified = matches.where(f"(flips != 0 OR a < b) AND bit_count(a ^ b) <= {max_distance:d}")
-    return verified.select("a", "b")
+    crowded = find_hot_keys(table, key, bucket_size)
+    if not crowded:
+        return table.join(probes, key).select("a", "b", "flips")
+
+    by_segment = F.array(*(F.expr(f"array({_bigints(masks)})") for masks in inner_masks))
+    masks = F.when(crowded.matches, by_segment[F.col("segment")]).otherwise(F.expr("array(0L)"))
+
+    def subdivided(rows: DataFrame, name: str) -> DataFrame:
+        masked = rows.withColumn("inner_mask", F.explode(masks))
+        return masked.withColumn("inner_bucket", F.expr(f"{name} & inner_mask"))
+
+    table, probes = subdivided(table, "a"), subdivided(probes, "b")
+    key += ["inner_mask", "inner_bucket"]
+    matches = join_lookup(table, probes, key, spread_by="a", hot_rows=bucket_size)
+    return matches.select("a", "b", "flips")
 
 
 def simhash_groups(
@@ -126,5 +161,17 @@ def drop_near_copies(docs: DataFrame, **options: int) -> DataFrame:
     return unique.union(chosen.select("row.*"))
 
 
+def _spared_masks(bits: list[int], distance: int) -> list[int]:
+    """Subsets of ``bits``, of which any ``distance`` flips leave at least one untouched."""
+    count = distance + _SPARED_PARTS
+    parts = [sum(bits[first::count]) for first in range(count)]
+    return sorted(set(map(sum, combinations(parts, _SPARED_PARTS))))
+
+
+def _bigints(masks: list[int]) -> str:
+    """Patterns of 64 bits as a list of signed SQL literals."""
+    return ", ".join(f"{mask}L" for mask in np.array(masks, np.uint64).view(np.int64))
+
+
 def _fingerprints(texts: list[bytes], shingle_words: int) -> pa.Array:
     return pa.array([fingerprint(text, shingle_words) for text in texts], pa.int64())

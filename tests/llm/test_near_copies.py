@@ -12,7 +12,12 @@ from xxhash import xxh64_intdigest
 from chartlake.llm.components import with_component_minimum
 from chartlake.llm.embedding_dedup import embedding_groups, plan_passes, sketch_tolerance
 from chartlake.llm.queries import near_copy_groups, similar_embedding_groups
-from chartlake.llm.simhash import close_fingerprints, drop_near_copies, simhash_groups
+from chartlake.llm.simhash import (
+    close_fingerprints,
+    drop_near_copies,
+    simhash_groups,
+    table_matches,
+)
 from chartlake.sources.scratch import Scratch
 from tests.llm.support import bag, documents, frame, groups_of, prose, smallest_id, stored_rows
 
@@ -59,19 +64,34 @@ def test_components_of_long_paths_spread_over_many_tasks(spark, as_if_large):
         assert bag(found, "node", "minimum") == {(n, 100 - max(p)): 1 for p in paths for n in p}
 
 
+@pytest.mark.parametrize("bucket_size", [2, 2_000])
 @pytest.mark.parametrize(("distance", "segments"), [(0, 2), (1, 2), (2, 2), (3, 2), (4, 3), (2, 1)])
-def test_multi_index_hashing_finds_exactly_the_close_pairs(spark, distance, segments):
+def test_multi_index_hashing_finds_exactly_the_close_pairs(spark, distance, segments, bucket_size):
     chance = random.Random(distance)
     centres = [0, 2**64 - 1, chance.getrandbits(64)]
     bits = [1 << bit for bit in (0, 1, 20, 21, 31, 32, 42, 43, 62, 63)]
     unsigned = {centre ^ sum(chance.sample(bits, chance.randrange(5))) for centre in centres * 50}
     signed = frame(spark, [((n + 2**63) % 2**64 - 2**63,) for n in unsigned], "fingerprint long")
-    pairs = close_fingerprints(signed, distance, segments).collect()
+    pairs = close_fingerprints(signed, distance, segments, bucket_size).collect()
     all_pairs = combinations(sorted(unsigned), 2)
     expected = {(a, b) for a, b in all_pairs if (a ^ b).bit_count() <= distance}
     assert {tuple(sorted((a % 2**64, b % 2**64))) for a, b in pairs} == expected
 
 
+def test_a_crowded_bucket_loses_no_link_and_is_not_compared_pair_by_pair(spark):
+    chance = random.Random(3)
+    crowd = {chance.getrandbits(31) << 32 | 7 for _ in range(3_000)}
+    flips = [1 << bit for bit in range(63)]
+    crowd |= {own ^ chance.choice(flips) ^ chance.choice(flips) for own in sorted(crowd)[::3]}
+    values = np.array(sorted(crowd))
+    expected = values[np.argwhere(np.triu(np.bitwise_count(values[:, None] ^ values) <= 2, 1))]
+    stored = frame(spark, [(own,) for own in crowd], "fingerprint long")
+    pairs = {tuple(sorted(pair)) for pair in close_fingerprints(stored).collect()}
+    assert pairs == set(map(tuple, expected.tolist())) and len(pairs) > 900
+    indexed_again, left_whole = (table_matches(stored, 2, 2, size) for size in (2_000, 100_000))
+    assert 50 * indexed_again.count() < left_whole.count()
+
+
 def test_odd_rows_and_chains_of_near_copies(spark, as_if_large):
     chance = random.Random(2)
     words, long_text = prose(chance, 1_500).split(), prose(chance, 40_000)
