@@ -3,17 +3,28 @@
 A stage takes a session, the documents that the stage before kept, and the folder of the corpus
 tables. All but the last return rows with the columns they were given. Null ids and texts, repeated
 rows and empty tables are treated as each stage's operator states.
+
+``python corpus_pipeline.py FOLDER TARGET`` keeps every stage's table in ``TARGET``, adds the token
+sequences themselves, and prints what each stage kept. Started again, it continues where it stopped.
 """
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.llm.decontamination import drop_contaminated
 from chartlake.llm.line_dedup import drop_repeated_lines
+from chartlake.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from chartlake.llm.quality import drop_low_quality, train_quality_model
-from chartlake.llm.queries import packed_pieces
+from chartlake.llm.queries import PACKING_TOKENIZER, packed_pieces
 from chartlake.llm.simhash import drop_near_copies
+from chartlake.llm.stages import StageTables, funnel
 from chartlake.llm.tables import QUALITY, read_table
+from chartlake.llm.tokens import tokenizer_path
+from chartlake.session import get_session
 from chartlake.sources.scratch import Scratch, materialize
 
 
@@ -57,10 +68,44 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and reread."""
+    """Apply the stages to the folder's documents. Each result is written as Parquet and reread.
+
+    Only the last one outlives the call. To keep the texts and token ids, use ``build_corpus``.
+    """
     *filters, (_, last_stage) = STAGES
     docs = read_table(spark, sf_dir, "documents")
     with Scratch(spark) as scratch:
         for _, stage in filters:
             docs = scratch.keep(stage(spark, docs, sf_dir))
         return materialize(last_stage(spark, docs, sf_dir))
+
+
+def build_corpus(spark: SparkSession, sf_dir: str, target: str) -> StageTables:
+    """Keep the documents after each filtering stage in ``target``, and pack the last of them.
+
+    The table ``sequences`` holds the token ids, placed as ``run`` reports. Stages that an earlier
+    call has finished are not computed again.
+    """
+    inputs = [read_table(spark, sf_dir, name) for name in ("documents", "labels", "benchmark")]
+    tables, docs = StageTables(spark, target, inputs), inputs[0]
+    for name, stage in STAGES[:-1]:
+        docs = tables.table(name, partial(stage, spark, docs, sf_dir))
+    pieces = cut_pieces(docs, tokenizer_path(PACKING_TOKENIZER))
+    tables.table("sequences", lambda: assemble_sequences(pack_pieces(pieces)))
+    return tables
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("folder", help="holds the tables documents, labels and benchmark")
+    parser.add_argument("target", help="a new folder, or that of a stopped run")
+    given = parser.parse_args(arguments)
+    spark = get_session()
+    tables = build_corpus(spark, given.folder, given.target)
+    kept = [(name, tables.read(name)) for name, _ in STAGES[:-1]]
+    funnel([("input", read_table(spark, given.folder, "documents")), *kept]).show(truncate=False)
+    print(f"{tables.read('sequences').count()} sequences in {tables.path('sequences')}")
+
+
+if __name__ == "__main__":
+    main()
