@@ -1,7 +1,9 @@
 """The stages of the corpus pipeline, one after another."""
 
 import random
+import zlib
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -49,3 +51,29 @@ def test_empty_tables_pass_through_all_stages(spark, sample_data, tmp_path):
         table = read_table(spark, str(sample_data / "sf0.001"), name)
         table.limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_a_stopped_build_continues_and_holds_the_ids_that_run_reports(
+    spark, sample_data, tmp_path, monkeypatch, capsys
+):
+    def stop(*_):
+        raise InterruptedError
+
+    data_dir, target = str(sample_data / "sf0.001"), str(tmp_path / "my corpus")
+    pieces = corpus_pipeline.run(spark, data_dir).collect()
+    working = corpus_pipeline.STAGES
+    stopping = [(name, stop) for name, _ in working]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", working[:2] + stopping[2:])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.build_corpus(spark, data_dir, target)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stopping[:2] + working[2:])
+    tables = corpus_pipeline.build_corpus(spark, data_dir, target)
+
+    sequences = dict(tables.read("sequences").select("sequence_id", "ids").collect())
+    assert sum(map(len, sequences.values())) == 4 * sum(piece.length for piece in pieces) > 0
+    for piece in pieces:
+        ids = sequences[piece.sequence_id][4 * piece.offset : 4 * (piece.offset + piece.length)]
+        assert zlib.crc32(ids) == piece.ids_crc32
+
+    corpus_pipeline.main([data_dir, target])
+    assert f"{len(sequences)} sequences in {tables.path('sequences')}" in capsys.readouterr().out
