@@ -8,38 +8,54 @@ The terms of a text are the hashes of its distinct lower-cased words and word st
 rather than frequency, so one abusive sentence is not diluted by a long text around it.
 """
 
-import re
+import sys
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh32_intdigest
 
 from chartlake.llm.training import labelled_sample, log_odds, sigmoid
 from chartlake.llm.workers import from_texts
 from chartlake.sources.scratch import Scratch
 
-_WORD = re.compile(r"\w+")
-_STEM_LETTERS = 5
+_IS_ALPHANUMERIC = np.strings.isalnum(np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1"))
+
+# A word's terms are its first 3 to 8 letters, and all of it.
+_TERM_LETTERS = np.array([3, 4, 5, 6, 7, 8, sys.maxsize])
+_CODE_POINT_BITS = 21
 
 _BATCH_EXAMPLES = 256
 _LEARNING_RATE = 0.05
 _PENALTY = 1e-3
 _MOMENTUM, _VARIANCE_MEMORY = 0.9, 0.99
 
+# Insults come in company. Hiding this share of the terms at each step makes each count by itself.
+_DROPOUT = 0.15
+
 # A term's input is this small unless the labels clearly depend on it, which takes a G statistic
-# well above what chance gives the best of many thousand terms.
+# above what chance gives about one term in six hundred.
 _NEUTRAL_INPUT = 0.15
-_CHANCE_EVIDENCE = 15.0
+_CHANCE_EVIDENCE = 10.0
 
 
 def hashed_terms(text: bytes) -> np.ndarray:
-    """The sorted, distinct 32-bit hashes of a UTF-8 text's words and stems."""
-    terms = set(_WORD.findall(text.decode(errors="replace").lower()))
-    terms.update([word[:_STEM_LETTERS] for word in terms])
-    hashes = np.sort(np.fromiter(map(xxh32_intdigest, map(str.encode, terms)), np.int64))
+    """The sorted, distinct 32-bit hashes of a UTF-8 text's words and stems.
+
+    A term's hash is the sum of the hashes of its letters, each with its place in the word. So one
+    running sum over the text gives every stem by a subtraction.
+    """
+    codes = np.frombuffer(text.decode(errors="replace").lower().encode("utf-32-le"), "<u4")
+    in_word = _IS_ALPHANUMERIC.take(codes)
+    edges = np.flatnonzero(np.diff(in_word, prepend=False, append=False))
+    letters, lengths = codes[in_word], edges[1::2] - edges[::2]
+    starts = np.cumsum(lengths) - lengths
+    places = np.arange(len(letters), dtype=np.uint32) - starts.astype(np.uint32).repeat(lengths)
+    sums = np.zeros(len(letters) + 1, np.uint32)
+    np.cumsum(_scrambled(letters | places << _CODE_POINT_BITS), out=sums[1:])
+    ends = starts + np.minimum(lengths, _TERM_LETTERS[:, None])
+    hashes = np.sort(sums[ends] - sums[starts], axis=None).astype(np.int64)
     return hashes[np.diff(hashes, prepend=-1) > 0]
 
 
@@ -113,6 +129,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.withColumn("score", from_texts(docs.sparkSession, probabilities, "double"))
 
 
+def _scrambled(values: np.ndarray) -> np.ndarray:
+    """The final mix of MurmurHash3, on unsigned 32-bit integers."""
+    for shift, multiplier in ((16, 0x85EBCA6B), (13, 0xC2B2AE35)):
+        values = (values ^ values >> shift) * np.uint32(multiplier)
+    return values ^ values >> 16
+
+
 def _term_lists(texts: list[bytes]) -> pa.Array:
     return pa.array([hashed_terms(text) for text in texts], pa.list_(pa.int64()))
 
@@ -168,6 +191,7 @@ def _fit(
     for step in range(1, steps + 1):
         batch = random.integers(len(targets), size=_BATCH_EXAMPLES)
         x = np.unpackbits(presence[batch], axis=1, count=len(inputs)) * inputs
+        x *= random.random(x.shape, np.float32) >= _DROPOUT
         sums = x @ factors
         own_squares = inputs * np.square(factors).sum(axis=1)
         margins = bias + x @ (weights - own_squares / 2) + np.square(sums).sum(axis=1) / 2

@@ -1,15 +1,18 @@
 """The toxicity and quality classifiers on held-out labels, and on odd rows."""
 
 import random
+import re
 import zlib
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from chartlake.llm.quality import drop_low_quality, score_quality, train_quality_model
 from chartlake.llm.queries import quality_scores, toxicity_scores
 from chartlake.llm.tables import QUALITY, TOXICITY
-from chartlake.llm.toxicity import score_toxicity, train_toxicity_model
+from chartlake.llm.toxicity import hashed_terms, score_toxicity, train_toxicity_model
 from chartlake.llm.training import calibrate, labelled_sample, sigmoid
 from chartlake.sources.scratch import Scratch
 from tests.llm.support import bag, documents, frame, prose, stored_rows
@@ -37,6 +40,17 @@ def test_accuracy_on_held_out_documents(spark, sample_data, query, task, least_r
         assert np.mean([row.predicted == label for row in own]) >= least
 
 
+@given(st.lists(st.text("abAÉé界7 ,_\n", max_size=60) | st.text("ab"), min_size=2, max_size=2))
+def test_texts_share_a_hash_for_each_word_and_stem_that_they_share(texts):
+    def terms(text):
+        words = re.findall(r"[^\W_]+", text.lower())
+        return {word[:letters] for word in words for letters in (3, 4, 5, 6, 7, 8, None)}
+
+    ours, theirs = (hashed_terms(text.encode()).tolist() for text in texts)
+    assert ours == sorted(set(ours)) and len(ours) == len(terms(texts[0]))
+    assert len(set(ours) & set(theirs)) == len(terms(texts[0]) & terms(texts[1]))
+
+
 def test_toxicity_that_shows_only_in_pairs_of_words(spark):
     # Made-up words: each is as common in toxic texts as in others, so no sum of weights can work.
     chance = random.Random(1)
