@@ -7,8 +7,8 @@ Multi-index hashing (Norouzi, Punjani and Fleet, 2012) finds every pair within a
 fingerprints are entered in one table per segment of their bits. Two that are close are closer still
 in some segment, so each fingerprint looks up a small Hamming ball around each of its segments and
 verifies the full distance of what it finds. Only distinct fingerprints take part, so any number of
-exact copies costs one entry. Buckets that near copies crowd are indexed again by the other bits, and
-what is crowded even then is spread over several tasks.
+exact copies costs one entry. Buckets that near copies crowd are indexed again by the other bits,
+and what is crowded even then is spread over several tasks.
 """
 
 from functools import partial
