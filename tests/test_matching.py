@@ -1,6 +1,8 @@
 """Matching patient records by their demographics. All people here are made up."""
 
 import itertools
+import random
+from datetime import date, timedelta
 
 from chartlake.identity import matching, queries
 from chartlake.resources import PATIENT
@@ -98,6 +100,32 @@ def test_a_placeholder_name_gives_one_pair_per_record(spark, set_conf):
     assert found == [("000", f"{number:03d}") for number in range(1, 400)]
 
 
+def test_precision_and_recall_among_namesakes_with_random_slips_and_moves(spark):
+    chance = random.Random(0)
+    syllables = [consonant + vowel for consonant in "bdklmnrst" for vowel in "aeiou"]
+    families, givens, cities = (
+        ["".join(chance.choices(syllables, k=3)) for _ in range(count)] for count in (40, 30, 8)
+    )
+
+    def slip(word: str) -> str:
+        at = chance.randrange(len(word) - 1)
+        first, second = word[at : at + 2]
+        typed = chance.choice([second, second + first, f"x{second}", f"{first}x{second}"])
+        return word[:at] + typed + word[at + 2 :]
+
+    faults = (slip, slip, lambda born: f"{born[:-1]}5", lambda _: chance.choice(cities))
+    people = []
+    for number in range(500):
+        born = str(date(1940, 1, 1) + timedelta(chance.randrange(25_000)))
+        facts = (chance.choice(families), chance.choice(givens), born, chance.choice(cities))
+        retyped = [mar(own) if chance.random() < 0.15 else own for mar, own in zip(faults, facts)]
+        people += [person(f"{number} a", *facts), person(f"{number} b", *retyped)]
+    true = {(f"{number} a", f"{number} b") for number in range(500)}
+    found = linked_pairs(matches(spark, *people))
+    assert len(found & true) >= 0.9 * len(found)
+    assert len(found & true) >= 0.8 * len(true)
+
+
 def test_matches_agree_with_the_identifiers_and_links_that_they_never_see(spark, sample_data):
     data_dir = str(sample_data / "sf0.1")
     known = """
