@@ -5,17 +5,21 @@ Records fall into blocks whose members are all alike in one stated way:
 * the same name and birth date, wherever they live or however their city is spelled;
 * a shared city, and the same name and birth date as far as an incomplete record gives them;
 * the same name and birth date but for a slip at one and the same place (a wrong, missing or extra
-  character, or two swapped neighbours): once per shared city, and once wherever they live.
+  character, or two swapped neighbours), wherever they live.
 
-Every member is paired with its block's anchor, not with all other members. Likeness within a block
-is transitive, so these pairs connect exactly the records that all pairs would, and their number
-stays linear however common a name is. Every name and every address of a record counts. A name of
-several words also enters the blocks of its first, but pairs are always scored on whole names.
+A match is a pair that is alike in one of these ways and reaches the threshold. The score alone
+would not do, since it also accepts twins. Every name and every address of a record counts. A name
+of several words also enters the blocks of its first, but pairs are always scored on whole names.
+
+Records that are equal in every compared field are represented by the one with the smallest id. All
+like pairs of representatives are scored, so no record can hide a match between two others. A crowd
+of different records in one block costs its square in comparisons, which are spread over tasks.
 """
 
 from collections.abc import Callable
+from math import isqrt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions.arrays import running
@@ -24,7 +28,8 @@ from chartlake.functions.times import written_day
 from chartlake.operators.frames import computed_once, on_all_cores
 from chartlake.operators.groups import with_group_aggregates
 from chartlake.operators.joins import join_lookup
-from chartlake.sources.scratch import materialize
+from chartlake.session import HOT_KEY_ROWS, setting
+from chartlake.sources.scratch import Scratch, materialize
 
 MATCH_THRESHOLD = 0.8
 WEIGHTS = {
@@ -49,28 +54,65 @@ _FEW_EDITS = 2
 
 
 def similar_pairs(patients: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
-    """Pairs of like records, with a ``score`` from 0 to 1, its parts, and if it ``is_match``."""
-    records = materialize(_demographics(patients))
-    anywhere = F.array(F.lit(None).cast("string"))
-    spellings = records.select("patient_id", "birth", "cities", F.inline("forms")).withColumn(
-        "city", F.explode(F.concat("cities", anywhere))
-    )
-    anchored = _alike_in_fields(spellings).unionByName(_alike_but_for_a_slip(spellings))
-    pairs = materialize(
-        anchored.where("patient_id != anchor")
-        .select(F.least("patient_id", "anchor"), F.greatest("patient_id", "anchor"))
-        .toDF("patient_id", "other_patient_id")
-        .distinct()
-    )
+    """Pairs of like records, with a ``score`` from 0 to 1, its parts, and if it ``is_match``.
 
-    one, other = pairs.columns
-    packed = records.select("patient_id", F.struct("names", "birth", "cities", "gender"))
-    half = join_lookup(pairs, packed.toDF(one, "a"), [one], spread_by=other)
-    both = join_lookup(half, packed.toDF(other, "b"), [other], spread_by=one)
+    Listed are every record with its representative, every match between representatives, and each
+    representative's nearest miss among those with smaller ids.
+    """
+    with Scratch(patients.sparkSession) as scratch:
+        described = scratch.keep(_demographics(patients))
+        records = scratch.keep(
+            with_group_aggregates(described, ["digest"], representative=F.min("patient_id"))
+        )
+        members = scratch.keep(_block_members(records.where("patient_id = representative")))
+        pairs = _equal_pairs(records, members).unionByName(_like_pairs(members, scratch))
+        return materialize(_matches_and_nearest_misses(pairs, threshold))
+
+
+def _equal_pairs(records: DataFrame, members: DataFrame) -> DataFrame:
+    """Each record with its representative, unless they say too little to be in any block."""
+    copies = records.where("patient_id != representative")
+    in_blocks = members.selectExpr("record.patient_id AS representative")
+    known = join_lookup(copies, in_blocks, ["representative"], "left_semi", spread_by="patient_id")
+    original = _record().withField("patient_id", F.col("representative"))
+    return known.select(original.alias("a"), _record().alias("b"))
+
+
+def _like_pairs(members: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each seeking member with all others of its block, and of the blocks one slip away."""
+    seekers = members.where("seeks").selectExpr("block", "record AS b")
+    slips = _blocks_a_slip_apart(members, scratch)
+    visitors = join_lookup(seekers, slips, ["block"], spread_by="b")
+    sought = seekers.withColumn("is_visitor", F.lit(False)).unionByName(
+        visitors.selectExpr("other_block AS block", "b", "true AS is_visitor")
+    )
+    hot_rows = isqrt(setting(members.sparkSession, HOT_KEY_ROWS))
+    hosts = members.selectExpr("block", "seeks", "record AS a")
+    pairs = join_lookup(hosts, sought, ["block"], spread_by="a", hot_rows=hot_rows)
+    ours, theirs = F.col("a.patient_id"), F.col("b.patient_id")
+    is_mutual = F.col("seeks") & ~F.col("is_visitor")
+    return pairs.where(F.when(is_mutual, ours < theirs).otherwise(ours != theirs)).select("a", "b")
+
+
+def _matches_and_nearest_misses(pairs: DataFrame, threshold: float) -> DataFrame:
+    """Score the records ``a`` and ``b``. Farther misses are dropped before any shuffle."""
+    ids = "a.patient_id", "b.patient_id"
+    parts = computed_once(pairs.withColumns(_similarities(F.col("a"), F.col("b"))), *WEIGHTS)
     score = F.round(sum(F.col(part) * weight for part, weight in WEIGHTS.items()), 4)
-    return both.withColumns(_similarities(F.col("a"), F.col("b"))).select(
-        one, other, score.alias("score"), (score >= threshold).alias("is_match"), *WEIGHTS
+    scored = parts.select(
+        F.least(*ids).alias("patient_id"),
+        F.greatest(*ids).alias("other_patient_id"),
+        score.alias("score"),
+        (score >= threshold).alias("is_match"),
+        *WEIGHTS,
     )
+    rivals = scored.groupBy("other_patient_id", F.when(F.col("is_match"), F.col("patient_id")))
+    best = F.min_by(F.struct(*scored.columns), F.struct(-F.col("score"), "patient_id"))
+    return rivals.agg(best.alias("pair")).select("pair.*")
+
+
+def _record() -> Column:
+    return F.struct("patient_id", "names", "birth", "cities", "gender")
 
 
 def _letters(value: Column) -> Column:
@@ -102,7 +144,7 @@ def _demographics(patients: DataFrame) -> DataFrame:
     )
     names = F.array_distinct(F.transform("names", lambda name: _name(name)))
     cities = F.transform("addresses", lambda address: _letters(text_at(address, "city")))
-    return parsed.select(
+    fields = parsed.select(
         "patient_id",
         names.alias("names"),
         F.array_union(names, F.transform("names", _short_name)).alias("forms"),
@@ -110,13 +152,19 @@ def _demographics(patients: DataFrame) -> DataFrame:
         F.coalesce(F.array_distinct(F.array_compact(cities)), F.array()).alias("cities"),
         F.nullif(_letters(F.col("gender")), F.lit("unknown")).alias("gender"),
     )
+    lists = [F.sort_array(name).alias(name) for name in ("names", "forms", "cities")]
+    return fields.withColumn("digest", F.sha2(F.to_json(F.struct(*lists, "birth", "gender")), 256))
+
 
+def _block_members(records: DataFrame) -> DataFrame:
+    """Each ``record`` in each ``block``, and whether it ``seeks`` partners there.
 
-def _alike_in_fields(spellings: DataFrame) -> DataFrame:
-    """Each record with its blocks' anchors. Where a block omits a field, its anchor lacks it."""
+    Where a block omits a field, only those who lack it seek. The block of a complete name and birth
+    date comes with that text, as ``whole``.
+    """
     family, given, birth, city = map(F.col, ["family", "given", "birth", "city"])
     precision = F.length(birth)
-    anchor_and_fields = [
+    seeks_and_fields = [
         (F.lit(True), [family, given, F.when(precision == _DAY, birth)]),
         (family.isNull(), [given, birth, city]),
         (given.isNull(), [family, birth, city]),
@@ -124,27 +172,27 @@ def _alike_in_fields(spellings: DataFrame) -> DataFrame:
         (precision == _YEAR, [family, given, birth.substr(1, _YEAR), city]),
         (precision == _MONTH, [family, given, birth.substr(1, _MONTH), city]),
     ]
+    whole = F.concat_ws(" ", family, given, birth)
     blocks = [
         F.struct(
             F.when(F.concat(*fields).isNotNull(), F.xxhash64(F.lit(rule), *fields)).alias("block"),
-            can_anchor.alias("can_anchor"),
+            seeks.alias("seeks"),
+            F.when(F.lit(rule == 0), whole).alias("whole"),
         )
-        for rule, (can_anchor, fields) in enumerate(anchor_and_fields)
+        for rule, (seeks, fields) in enumerate(seeks_and_fields)
     ]
-    members = spellings.select("patient_id", F.inline(F.array(blocks))).where("block IS NOT NULL")
-    anchor = F.min(F.when(F.col("can_anchor"), F.col("patient_id")))
-    return with_group_aggregates(members, ["block"], anchor=anchor).select("patient_id", "anchor")
+    spellings = records.select("*", F.inline("forms")).withColumn("city", F.explode_outer("cities"))
+    members = spellings.select(_record().alias("record"), F.inline(F.array(blocks)))
+    return members.where("block IS NOT NULL").distinct()
 
 
-def _alike_but_for_a_slip(spellings: DataFrame) -> DataFrame:
-    """One record per distinct spelling, with the anchors of the spellings one slip away.
+def _blocks_a_slip_apart(members: DataFrame, scratch: Scratch) -> DataFrame:
+    """Every ``block`` and ``other_block`` whose texts differ by one slip, the smaller block first.
 
-    Records spelled the same are paired by their fields already. Without them, a block has at most
-    one member per character of the alphabet.
+    The texts that differ at one place number at most one per character of the alphabet.
     """
-    whole = F.concat_ws(" ", "family", "given", "birth").alias("whole")
-    complete = spellings.where(F.length("birth") == _DAY).dropna(subset=["family", "given"])
-    distinct = complete.groupBy(whole, "city").agg(F.min("patient_id").alias("patient_id"))
+    sizes = members.where("whole IS NOT NULL").groupBy("whole", "block").count()
+    distinct = sizes.select("whole", F.struct("count", "block").alias("spelling"))
 
     def ends(characters: Column) -> Column:
         """The hashes of the first 0, 1, 2, ... characters, in time near linear in their number."""
@@ -152,24 +200,32 @@ def _alike_but_for_a_slip(spellings: DataFrame) -> DataFrame:
         combined = running(placed, lambda a, b: a.bitwiseXOR(b))
         return F.array_prepend(combined, F.lit(0).cast("bigint"))
 
-    def blocks_at(character: Column, place: Column) -> Column:
+    def keys_at(character: Column, place: Column) -> Column:
         """The text around the gap before a character, around the character, and around a swap."""
-        start, left = ["city", F.col("heads")[place]], F.size("characters") - place
+        start, left = F.col("heads")[place], F.size("characters") - place
         neighbours = F.sort_array(F.array(character, F.get("characters", place + 1)))
         return F.array(
-            F.xxhash64(*start, F.get("tails", left)),
-            F.xxhash64(*start, F.get("tails", left - 1)),
-            F.xxhash64(*start, F.get("tails", left - 2), neighbours),
+            F.xxhash64(start, F.get("tails", left)),
+            F.xxhash64(start, F.get("tails", left - 1)),
+            F.xxhash64(start, F.get("tails", left - 2), neighbours),
         )
 
-    split = on_all_cores(materialize(distinct)).withColumn("characters", F.split("whole", ""))
+    split = on_all_cores(scratch.keep(distinct)).withColumn("characters", F.split("whole", ""))
     hashed = split.withColumns(
         {"heads": ends(F.col("characters")), "tails": ends(F.reverse("characters"))}
     )
-    blocks = F.explode(F.flatten(F.transform("characters", blocks_at))).alias("block")
-    members = computed_once(hashed, "characters", "heads", "tails").select("patient_id", blocks)
-    anchor = F.min("patient_id").over(Window.partitionBy("block"))
-    return members.select("patient_id", anchor.alias("anchor"))
+    keys = F.explode(F.flatten(F.transform("characters", keys_at))).alias("key")
+    keyed = computed_once(hashed, "characters", "heads", "tails").select("spelling", keys)
+    return (
+        keyed.groupBy("key")
+        .agg(F.collect_set("spelling").alias("alike"))
+        .where(F.size("alike") > 1)
+        .withColumn("one", F.explode("alike"))
+        .withColumn("other", F.explode("alike"))
+        .where("one < other")
+        .selectExpr("one.block", "other.block AS other_block")
+        .distinct()
+    )
 
 
 def _or_unknown(similarity: Column) -> Column:

@@ -94,6 +94,40 @@ def test_names_that_share_only_their_first_words_are_scored_whole(spark):
     assert pair.name_similarity < 0.7 and not pair.is_match
 
 
+def test_a_namesake_with_a_smaller_id_removes_no_match(spark):
+    people = [
+        person("b1", "Garcia", "Maria Jose"),
+        person("c1", "Garcia", "Maria"),
+        person("b2", "Hargrove"),
+        person("c2", "Hargrove", born="1980-04-13", city="Elmfort"),
+        person("b3", "Quill", born=None),
+        person("c3", "Quill"),
+    ]
+    namesakes = [
+        person("a1", "Garcia Ruiz", "Maria Luisa", city="Vik"),
+        person("a2", "Hargrove", born="1980-04-14", city="Vik"),
+        person("a3", "Quill Featherstone", born=None),
+    ]
+    expected = [("b1", "c1"), ("b2", "c2"), ("b3", "c3")]
+    assert matches(spark, *people) == matches(spark, *people, *namesakes) == expected
+
+
+def test_a_crowded_block_gives_every_match_and_one_miss_per_record(spark, set_conf):
+    set_conf(HOT_KEY_ROWS, 50)
+    letters = "abcdefghijklmnopqrst"
+    people = [
+        person(f"{letter}{size}", f"Garcia {letter * 9}", f"Maria {letter * size}", city=letter)
+        for letter in letters
+        for size in (7, 8, 9)
+    ]
+    pairs = matching.similar_pairs(raw_table(spark, PATIENT, *people))
+    assert rows_of(pairs.where("is_match"), "patient_id", "other_patient_id") == [
+        (letter + a, letter + b) for letter in letters for a, b in itertools.combinations("789", 2)
+    ]
+    missed = rows_of(pairs.where("NOT is_match"), "other_patient_id")
+    assert missed == [(record["id"],) for record in people[3:]]
+
+
 def test_a_placeholder_name_gives_one_pair_per_record(spark, set_conf):
     set_conf(HOT_KEY_ROWS, 50)
     found = matches(spark, *[person(f"{number:03d}", "Doe", "Jane") for number in range(400)])
