@@ -6,6 +6,9 @@ the name of a group is toxic where neither is alone. Those pairs are summed in l
 
 The terms of a text are the hashes of its distinct lower-cased words and word stems. Presence counts
 rather than frequency, so one abusive sentence is not diluted by a long text around it.
+
+Every term takes part. The most telling and the commonest have a row of the model to themselves, and
+all others share a table of fixed size by their hash (Weinberger et al., 2009).
 """
 
 import sys
@@ -26,6 +29,8 @@ _IS_ALPHANUMERIC = np.strings.isalnum(np.arange(sys.maxunicode + 1, dtype=np.uin
 _TERM_LETTERS = np.array([3, 4, 5, 6, 7, 8, sys.maxsize])
 _CODE_POINT_BITS = 21
 
+_SHARED_ROWS = 2**17
+
 _BATCH_EXAMPLES = 256
 _LEARNING_RATE = 0.05
 _PENALTY = 1e-3
@@ -61,7 +66,7 @@ def hashed_terms(text: bytes) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight and a row of ``factors`` for each of the sorted hashes in ``terms``."""
+    """A weight and ``factors`` for each of the sorted hashes in ``terms``, then the shared rows."""
 
     terms: np.ndarray
     weights: np.ndarray
@@ -69,8 +74,8 @@ class ToxicityModel:
     bias: float
 
     def probability(self, text: bytes) -> float:
-        present = _present(self.terms, hashed_terms(text))
-        factors = self.factors[present]
+        present = _rows(self.terms, hashed_terms(text))
+        factors = self.factors.take(present, axis=0)
         pairs = (np.square(factors.sum(axis=0)).sum() - np.square(factors).sum()) / 2
         return float(sigmoid(self.bias + self.weights[present].sum() + pairs))
 
@@ -87,8 +92,8 @@ def train_toxicity_model(
     """Learn from documents (``doc_id, text``) and their labels (``doc_id, label``; 1 is toxic).
 
     It uses a ``labelled_sample`` of at most ``max_examples`` whole texts and ``max_bytes``. Spark
-    counts their terms and picks at most ``max_terms``: those that say most about the label, and the
-    commonest, which may matter only in pairs. The fit gathers one bit per example and chosen term.
+    counts their terms and gives at most ``max_terms`` a row of their own: those that say most about
+    the label, and the commonest. The fit gathers four bytes for each term of each example.
 
     If the examples have only one label, every text gets it; without any, no text is toxic.
     """
@@ -99,20 +104,19 @@ def train_toxicity_model(
         examples = scratch.keep(sample.select(terms_of_text, "label"))
         total, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         if toxic in (0, total):
-            nothing = np.zeros(0)
-            return ToxicityModel(nothing, nothing, np.zeros((0, rank)), log_odds(toxic > 0))
+            weights, factors = np.zeros(_SHARED_ROWS), np.zeros((_SHARED_ROWS, rank), np.float32)
+            return ToxicityModel(np.zeros(0), weights, factors, log_odds(toxic > 0))
         terms, inputs = _choose_terms(examples, total, toxic, max_terms, scratch)
 
-        def presence_bits(lists: pa.Array) -> pa.Array:
-            bits = np.zeros((len(lists), len(terms)), bool)
-            for row, own in zip(bits, lists):
-                row[_present(terms, own.values.to_numpy())] = True
-            return pa.array([row.tobytes() for row in np.packbits(bits, axis=1)], pa.binary())
+        def packed_rows(lists: pa.Array) -> pa.Array:
+            packed = [_rows(terms, own.values.to_numpy()).tobytes() for own in lists]
+            return pa.array(packed, pa.binary())
 
-        bits = F.arrow_udf(presence_bits, "binary")("terms")
-        rows = sorted(examples.select(bits, "label").collect())
-    presence = np.array([np.frombuffer(bits, np.uint8) for bits, _ in rows])
-    targets = np.array([label for _, label in rows], np.float32)
+        rows_of_terms = F.arrow_udf(packed_rows, "binary")("terms")
+        gathered = sorted(examples.select(rows_of_terms, "label").collect())
+    presence = [np.frombuffer(rows, np.int32) for rows, _ in gathered]
+    targets = np.array([label for _, label in gathered], np.float32)
+    inputs = np.append(inputs, np.full(_SHARED_ROWS, _NEUTRAL_INPUT, np.float32))
     return ToxicityModel(terms, *_fit(presence, targets, inputs, rank, steps))
 
 
@@ -140,17 +144,19 @@ def _term_lists(texts: list[bytes]) -> pa.Array:
     return pa.array([hashed_terms(text) for text in texts], pa.list_(pa.int64()))
 
 
-def _present(terms: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """The positions of those sorted ``terms`` that are among ``hashes``."""
-    positions = np.searchsorted(terms, hashes)
-    inside = positions < len(terms)
-    return positions[inside][terms[positions[inside]] == hashes[inside]]
+def _rows(terms: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The model's row for each hash: its position among the sorted ``terms``, else a shared one."""
+    rows = len(terms) + hashes % _SHARED_ROWS
+    if len(terms):
+        positions = np.searchsorted(terms, hashes)
+        rows = np.where(terms.take(positions, mode="clip") == hashes, positions, rows)
+    return rows.astype(np.int32)
 
 
 def _choose_terms(
     examples: DataFrame, total: int, toxic: int, max_terms: int, scratch: Scratch
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted terms of the model, and the input value of each when it is present.
+    """The sorted terms that get a row of their own, and the input value of each when present.
 
     Scaling inputs by the log ratio of their rates in the two classes (Wang and Manning, 2012) lets
     rare, telling words be learned from few examples.
@@ -179,25 +185,46 @@ def _choose_terms(
     return np.fromiter(chosen, np.int64), np.fromiter(chosen.values(), np.float32)
 
 
+@dataclass(frozen=True)
+class _Batch:
+    """A sparse matrix of inputs: the examples' ``rows`` in one array, and how many each has."""
+
+    rows: np.ndarray
+    counts: np.ndarray
+    inputs: np.ndarray
+
+    def per_example(self, by_row: np.ndarray) -> np.ndarray:
+        sums, filled = np.zeros(len(self.counts), np.float32), self.counts > 0
+        starts = np.cumsum(self.counts) - self.counts
+        sums[filled] = np.add.reduceat((by_row * self.inputs).take(self.rows), starts[filled])
+        return sums
+
+    def per_row(self, by_example: np.ndarray) -> np.ndarray:
+        spread = by_example.astype(float).repeat(self.counts)
+        return np.bincount(self.rows, spread, len(self.inputs)).astype(np.float32) * self.inputs
+
+
 def _fit(
-    presence: np.ndarray, targets: np.ndarray, inputs: np.ndarray, rank: int, steps: int
+    presence: list[np.ndarray], targets: np.ndarray, inputs: np.ndarray, rank: int, steps: int
 ) -> tuple[np.ndarray, np.ndarray, float]:
     """Weights, factors and bias that minimise the logistic loss plus a ridge penalty, by Adam."""
     random = np.random.default_rng(0)
     weights = np.zeros(len(inputs), np.float32)
-    factors = random.normal(0, 0.01, (len(inputs), rank)).astype(np.float32)
+    factors = random.normal(0, 0.01, (rank, len(inputs))).astype(np.float32)
     bias = np.array([log_odds(targets.mean())], np.float32)
     states = [(own, np.zeros_like(own), np.zeros_like(own)) for own in (weights, factors, bias)]
     for step in range(1, steps + 1):
         batch = random.integers(len(targets), size=_BATCH_EXAMPLES)
-        x = np.unpackbits(presence[batch], axis=1, count=len(inputs)) * inputs
-        x *= random.random(x.shape, np.float32) >= _DROPOUT
-        sums = x @ factors
-        own_squares = inputs * np.square(factors).sum(axis=1)
-        margins = bias + x @ (weights - own_squares / 2) + np.square(sums).sum(axis=1) / 2
+        rows = np.concatenate([presence[example] for example in batch], dtype=np.intp)
+        kept = np.flatnonzero(random.random(len(rows), np.float32) >= _DROPOUT)
+        ends = np.searchsorted(kept, np.cumsum([len(presence[example]) for example in batch]))
+        x = _Batch(rows[kept], np.diff(ends, prepend=0), inputs)
+        sums = np.array([x.per_example(factor) for factor in factors])
+        own_squares = inputs * np.square(factors).sum(axis=0)
+        margins = bias + x.per_example(weights - own_squares / 2) + np.square(sums).sum(axis=0) / 2
         errors = (sigmoid(margins) - targets[batch]) / _BATCH_EXAMPLES
-        by_term = errors @ x
-        by_factor = x.T @ (errors[:, None] * sums) - (by_term * inputs)[:, None] * factors
+        by_term = x.per_row(errors)
+        by_factor = np.array([x.per_row(errors * own) for own in sums]) - by_term * inputs * factors
         gradients = by_term + _PENALTY * weights, by_factor + _PENALTY * factors, errors.sum()
         rate = _LEARNING_RATE * (1 - (step - 1) / steps)
         rate *= (1 - _VARIANCE_MEMORY**step) ** 0.5 / (1 - _MOMENTUM**step)
@@ -205,4 +232,4 @@ def _fit(
             mean += (1 - _MOMENTUM) * (gradient - mean)
             variance += (1 - _VARIANCE_MEMORY) * (np.square(gradient) - variance)
             values -= rate * mean / (np.sqrt(variance) + 1e-8)
-    return (weights * inputs).astype(float), (factors * inputs[:, None]).astype(float), bias.item()
+    return (weights * inputs).astype(float), (factors * inputs).T.copy(), bias.item()

@@ -2,6 +2,7 @@
 
 import random
 import re
+import string
 import zlib
 
 import numpy as np
@@ -64,6 +65,20 @@ def test_toxicity_that_shows_only_in_pairs_of_words(spark):
     assert np.mean([(scores[number] >= 0.5) == label for number, label in labels[1_200:]]) >= 0.97
 
 
+def test_a_rare_word_tells_in_a_pair_among_thousands_of_commoner_terms(spark):
+    # Made-up words: each group is named in 1 % of the texts, and each filler word in 2.5 %.
+    chance = random.Random(1)
+    words = ["".join(chance.choices(string.ascii_lowercase, k=9)) for _ in range(902)]
+    insults, groups, filler = words[:2], words[2:102], words[102:]
+    pairs = [(number // 100 % 2, number % 100) for number in range(9_000)]
+    texts = [" ".join([insults[a], groups[b], *chance.sample(filler, 20)]) for a, b in pairs]
+    labels = [(number, int(a == b % 2)) for number, (a, b) in enumerate(pairs)]
+    docs = documents(spark, enumerate(texts))
+    model = train_toxicity_model(docs, frame(spark, labels[:8_000], LABELS))
+    scores = dict(score_toxicity(docs, model).select("doc_id", "score").collect())
+    assert np.mean([(scores[number] >= 0.5) == label for number, label in labels[8_000:]]) >= 0.97
+
+
 @pytest.mark.parametrize(("train", "score"), CLASSIFIERS)
 def test_odd_rows_are_scored_by_their_text_alone(spark, train, score):
     chance = random.Random(2)
