@@ -39,6 +39,9 @@ _AT = r"(?: ?[\[({]at[\])}] ?| at | ?@ ?)"
 _DOT = r"(?: ?[\[({](?:dot|\.)[\])}] ?| dot |\.)"
 _NUMBER_START, _NUMBER_END = r"(?<![0-9A-Za-z])(?<![0-9][.,/-])", r"(?![0-9A-Za-z]|[.,/-][0-9])"
 
+# In UTF-32 a stretch of code points is found by its position, without a scan from the start.
+_CODE_POINT_BYTES, _BYTE_ORDER_MARK = 4, b"\x00\x00\xfe\xff"
+
 # Quick tests that spare most texts most patterns: no match is possible without its trigger.
 _TRIGGERS = {
     "at_sign": lambda text: text.contains("@"),
@@ -147,7 +150,7 @@ LOOSE = (
 
 
 def propose(text: Column, generators: Sequence[Generator]) -> Column:
-    """The spans of all generators: ``kind, start, end, value``, and the text ``before, after``.
+    """The spans of all generators: ``kind, start, end, value``.
 
     Positions count code points from 0, and ``end`` is exclusive.
     """
@@ -160,8 +163,34 @@ def propose(text: Column, generators: Sequence[Generator]) -> Column:
     return bound(F.struct(*(_TRIGGERS[name](text).alias(name) for name in triggers)), triggered)
 
 
+def with_context(text: Column, spans: Column) -> Column:
+    """Add to each span the text just ``before`` and ``after`` it, other spans included."""
+
+    def surrounded(found: Column, code_points: Column) -> Column:
+        def surround(span: Column) -> Column:
+            first = F.greatest(span["start"] - _CONTEXT_LETTERS, F.lit(0))
+            before = text_between(code_points, first, span["start"])
+            after = text_between(code_points, span["end"], span["end"] + _CONTEXT_LETTERS)
+            return span.withField("before", before).withField("after", after)
+
+        return F.transform(found, surround)
+
+    def encoded_if_any(found: Column) -> Column:
+        code_points = F.when(F.size(found) > 0, F.encode(text, "UTF-32"))
+        return bound(code_points, lambda once: surrounded(found, once))
+
+    return bound(spans, encoded_if_any)
+
+
+def text_between(code_points: Column, start: Column, end: Column) -> Column:
+    """The stretch from ``start`` up to ``end`` of a text that is given in UTF-32."""
+    size = F.greatest(end - start, F.lit(0)) * _CODE_POINT_BYTES
+    part = F.substr(code_points, start * _CODE_POINT_BYTES + 1, size)
+    return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), part), "UTF-32")
+
+
 def features(span: Column) -> Column:
-    """A proposed span's format and context as an array of small integers."""
+    """The format and surroundings of a span ``with_context``, as an array of small integers."""
     kind, value, before = span["kind"], span["value"], span["before"]
     numbers = F.regexp_extract_all(value, F.lit("[0-9]+"), 0)
     own_cue = F.coalesce(*(F.when(kind == k, before.rlike(_announces(CUES[k]))) for k in KINDS))
@@ -198,8 +227,6 @@ def _matches(text: Column, generator: Generator) -> Column:
                 (end - F.length(values[index])).alias("start"),
                 end.alias("end"),
                 values[index].alias("value"),
-                F.right(gaps[index], F.lit(_CONTEXT_LETTERS)).alias("before"),
-                F.left(gaps[index + 1], F.lit(_CONTEXT_LETTERS)).alias("after"),
             )
 
         steps = F.transform(values, lambda value, index: F.length(gaps[index]) + F.length(value))

@@ -14,16 +14,21 @@ from pyspark.sql import functions as F
 
 from chartlake.functions.arrays import bound, running
 from chartlake.llm.personal_data.boosting import BoostedTrees, fit_boosted_trees
-from chartlake.llm.personal_data.candidates import KINDS, LOOSE, STRICT, features, propose
+from chartlake.llm.personal_data.candidates import (
+    KINDS,
+    LOOSE,
+    STRICT,
+    features,
+    propose,
+    text_between,
+    with_context,
+)
 from chartlake.llm.training import Calibration, calibrate, log_odds
 from chartlake.operators.frames import computed_once
 
 _CALIBRATION_FOLDS = 3
 _NEVER = 2.0
 
-# In UTF-32 a stretch of code points is found by its position, without a scan from the start.
-_CODE_POINT_BYTES, _BYTE_ORDER_MARK = 4, b"\x00\x00\xfe\xff"
-
 
 @dataclass(frozen=True)
 class SpanModel:
@@ -50,11 +55,12 @@ def train_span_model(
     each kind's threshold: the lowest, from one half up, that gives the wanted ``precision``.
     Without candidates to learn from, the model accepts none.
     """
-    span = F.col("span")
+    text, span = F.col("text"), F.col("span")
+    proposed = with_context(text, propose(text, LOOSE))
     place = F.struct("span.kind", "span.start", "span.end")
     is_right = F.exists("spans", lambda s: F.struct(s["kind"], s["start"], s["end"]) == place)
     candidates = (
-        annotated.select("text", "spans", F.explode(propose(F.col("text"), LOOSE)).alias("span"))
+        annotated.select("text", "spans", F.explode(proposed).alias("span"))
         .select(
             F.xxhash64("text", place).alias("draw"),
             F.pmod(F.xxhash64("text"), _CALIBRATION_FOLDS) == 0,
@@ -90,7 +96,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     named ``spans`` is replaced.
     """
     text = F.col("text")
-    described = F.transform(propose(text, LOOSE), lambda span: span.withField("f", features(span)))
+    candidates = with_context(text, propose(text, LOOSE))
+    described = F.transform(candidates, lambda span: span.withField("f", features(span)))
     place = "span.kind, span.start, span.end"
     strict = f"transform(strict, span -> struct({place}, 1D AS score, true AS is_strict))"
     score = f"transform(array(span.f), f -> {model.probability_sql('f')})[0]"
@@ -111,10 +118,7 @@ def redacted(text: Column, spans: Column) -> Column:
 
     def rebuilt(code_points: Column, reached: Column) -> Column:
         def stretch(index: Column, end: Column) -> Column:
-            start = F.coalesce(F.get(reached, index - 1), F.lit(0))
-            size = F.greatest(end - start, F.lit(0)) * _CODE_POINT_BYTES
-            part = F.substr(code_points, start * _CODE_POINT_BYTES + 1, size)
-            return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), part), "UTF-32")
+            return text_between(code_points, F.coalesce(F.get(reached, index - 1), F.lit(0)), end)
 
         def up_to_mark(span: Column, index: Column) -> Column:
             mark = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))

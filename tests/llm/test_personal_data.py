@@ -87,6 +87,16 @@ def test_looser_forms_are_redacted_and_look_alikes_stay(spark, model):
     assert bag(result, "text") == Counter((text,) for text in [*redactions.values(), *harmless] * 2)
 
 
+def test_a_cue_reaches_past_an_earlier_number(spark, model):
+    redactions = {
+        "Phone: 4155550134, 4155550199": "Phone: [PHONE], [PHONE]",
+        "😀é " * 20 + "Fax 4155550134 or 4155550199.": "😀é " * 20 + "Fax [PHONE] or [PHONE].",
+        "Order: 4155550134, 4155550199": "Order: 4155550134, 4155550199",
+    }
+    result = redact_personal_data(documents(spark, enumerate(redactions)), model)
+    assert dict(result.select("doc_id", "text").collect()) == dict(enumerate(redactions.values()))
+
+
 def test_precision_and_recall_on_unseen_sentences(spark, model):
     unseen = made_up_annotations(spark, 2_000, seed=1).withColumnRenamed("spans", "truth")
     rows = list(enumerate(find_personal_data(unseen, model).collect()))
