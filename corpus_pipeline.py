@@ -19,7 +19,7 @@ from chartlake.llm.decontamination import drop_contaminated
 from chartlake.llm.line_dedup import drop_repeated_lines
 from chartlake.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from chartlake.llm.quality import drop_low_quality, train_quality_model
-from chartlake.llm.queries import PACKING_TOKENIZER, packed_pieces
+from chartlake.llm.queries import PACKING_TOKENIZER
 from chartlake.llm.simhash import drop_near_copies
 from chartlake.llm.stages import StageTables, funnel
 from chartlake.llm.tables import QUALITY, read_table
@@ -54,8 +54,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of at most 2,048 tokens."""
-    return packed_pieces(spark, sf_dir, docs)
+    """Every piece's token ``ids`` and checksum, and its place in a sequence of at most 2,048."""
+    pieces = cut_pieces(docs, tokenizer_path(PACKING_TOKENIZER))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [
@@ -70,7 +71,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet and reread.
 
-    Only the last one outlives the call. To keep the texts and token ids, use ``build_corpus``.
+    Only the last one outlives the call: the placed pieces with their token ids, which
+    ``assemble_sequences`` joins. To keep the cleaned texts too, use ``build_corpus``.
     """
     *filters, (_, last_stage) = STAGES
     docs = read_table(spark, sf_dir, "documents")

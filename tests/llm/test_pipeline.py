@@ -3,13 +3,18 @@
 import random
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from chartlake.llm.packing import assemble_sequences
+from chartlake.llm.queries import PACKING_TOKENIZER
 from chartlake.llm.tables import read_table
+from chartlake.llm.tokens import ID_TYPE, tokenizer_path
 from chartlake.sources.scratch import materialize
-from tests.llm.support import documents, stored_rows
+from tests.llm.support import documents, prose, stored_rows
 
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, sample_data):
@@ -46,6 +51,17 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, sample_data):
     assert {row.doc_id for row in pack(spark, docs, str(data_dir)).collect()} == {None, 1, 2, 3}
 
 
+def test_the_last_stage_keeps_every_token_id(spark):
+    texts = [prose(random.Random(words), words) for words in (5, 300, 3_000)]
+    _, pack = corpus_pipeline.STAGES[-1]
+    packed = pack(spark, documents(spark, enumerate(texts)), "")
+    tokenizer = Tokenizer.from_file(tokenizer_path(PACKING_TOKENIZER))
+    encoded = tokenizer.encode_batch(texts, add_special_tokens=False)
+    ids = b"".join(piece.ids for piece in packed.orderBy("doc_id", "piece").collect())
+    assert np.frombuffer(ids, ID_TYPE).tolist() == [id for own in encoded for id in [*own.ids, 0]]
+    assert sum(len(row.ids) for row in assemble_sequences(packed).collect()) == len(ids)
+
+
 def test_empty_tables_pass_through_all_stages(spark, sample_data, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         table = read_table(spark, str(sample_data / "sf0.001"), name)
