@@ -19,11 +19,12 @@ from chartlake.functions.documents import extract, stored_version
 from chartlake.functions.numbers import or_zero
 from chartlake.ingest.screening import OUTCOMES, REJECTED, rejected_lines, screen_lines
 from chartlake.operators.frames import literal_frame, run_jobs, union_all
-from chartlake.operators.joins import KeySet
+from chartlake.operators.joins import KeySet, LargeKeySet
 from chartlake.plans.models import models_following
 from chartlake.resources import CLINICAL_TYPES, ResourceType
 from chartlake.sources.export import read_export, types_with_files
 from chartlake.sources.scratch import Scratch
+from chartlake.sources.tables import ADDED
 from chartlake.sources.warehouse import Staged, Warehouse
 
 STORED = ("accepted", "inserted", "updated")
@@ -130,11 +131,11 @@ def upsert_lines(
         return load_id
     with models_following(warehouse), Scratch(warehouse.spark) as scratch:
         screened = screen_lines(lines, scratch, pending, version=stored_version())
-        exported_ids = KeySet(screened, ["resource_id"])
 
         def stage(resource: ResourceType) -> list[Staged]:
-            stored = keyed_rows(warehouse, resource, exported_ids)
-            judged = _compare_versions(_of_type(screened, resource), stored)
+            exported = _of_type(screened, resource)
+            stored = keyed_rows(warehouse, resource, LargeKeySet(exported, ["resource_id"]))
+            judged = _compare_versions(exported, stored)
             return _stage_lines(judged, resource, warehouse, load_id, merge=True)
 
         for writes in run_jobs(warehouse.spark, stage, pending):
@@ -238,6 +239,7 @@ def _stage_lines(
         F.when(stored, F.col("line")).alias("resource"),
         *[F.when(rejected, F.col(name)).alias(name) for name in ("line_id", "resource_id", "line")],
         "kept_line_id",
+        (F.col("outcome") == "inserted").alias(ADDED),
         F.when(stored, "table").when(rejected, "quarantine").otherwise("none").alias("destination"),
     )
     clustered = routed.sortWithinPartitions("destination", resource.sort_column)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions.documents import Field, extract, is_object, non_empty, text
-from chartlake.operators.joins import join_lookup
+from chartlake.operators.joins import join_small_lookup
 from chartlake.resources import CLINICAL_TYPES, EVENT_TYPES, ResourceType
 from chartlake.sources.export import lines_of
 from chartlake.sources.scratch import Scratch
@@ -84,8 +84,8 @@ def screen_lines(
     """``classify_lines`` with duplicates marked; ``kept_line_id`` names the line they repeat.
 
     The lines are parsed once, into scratch space. Repeated ids are found by aggregating the
-    narrow columns, so any number of copies of one id is harmless. While such ids are few Spark
-    broadcasts them, and the resources themselves are not shuffled at all.
+    narrow columns, so any number of copies of one id is harmless. While such ids are few they are
+    broadcast, and the resources themselves are not shuffled at all.
     """
     classified = scratch.keep(classify_lines(lines, types, **more))
     accepted = F.col("outcome") == "accepted"
@@ -97,7 +97,8 @@ def screen_lines(
         .drop("copies")
     )
     is_copy = accepted & (F.col("line_id") != F.col("kept_line_id"))
-    return join_lookup(classified, repeated, RESOURCE_KEY, "left", spread_by="line_id").withColumns(
+    joined = join_small_lookup(classified, repeated, RESOURCE_KEY, "left", spread_by="line_id")
+    return joined.withColumns(
         {
             "outcome": F.when(is_copy, "duplicate").otherwise(F.col("outcome")),
             "kept_line_id": F.when(is_copy, F.col("kept_line_id")),

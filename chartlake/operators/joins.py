@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions.numbers import or_zero
+from chartlake.operators.bloom import Bloom, bloom_words
 from chartlake.operators.hot_keys import find_hot_keys
 from chartlake.session import MAX_BROADCAST_BYTES, setting
 
@@ -57,6 +58,16 @@ def join_small_lookup(
     return join_lookup(rows, lookup, key, how, spread_by=spread_by)
 
 
+def without_keys(rows: DataFrame, keys: DataFrame, bloom: Bloom) -> DataFrame:
+    """An exact anti join that shuffles only the rows that pass a Bloom filter of the keys.
+
+    Both frames are read twice, so they should be stored ones.
+    """
+    words, passes = bloom.of(keys), F.expr(bloom.passes_sql)
+    cleared = rows.join(words, passes, "left_semi").join(keys, list(bloom.key), "left_anti")
+    return cleared.unionByName(rows.join(words, passes, "left_anti"))
+
+
 class KeySet:
     """The keys of a written frame, for cutting a far larger table down to them before a join.
 
@@ -67,7 +78,8 @@ class KeySet:
     def __init__(self, rows: DataFrame, key: Sequence[str]):
         self._key = key
         self._hashes = rows.select(F.xxhash64(*key).alias("_key_hash"))
-        self._fits = rows.count() * _HASH_BYTES <= setting(rows.sparkSession, MAX_BROADCAST_BYTES)
+        self._count = rows.count()
+        self._fits = self._count * _HASH_BYTES <= setting(rows.sparkSession, MAX_BROADCAST_BYTES)
 
     def prefilter(self, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
         """Drop most rows with other keys if that needs no shuffle. An exact join must follow.
@@ -78,3 +90,21 @@ class KeySet:
             return rows
         is_wanted = F.xxhash64(*(key or self._key)) == F.col("_key_hash")
         return rows.join(F.broadcast(self._hashes), is_wanted, "left_semi")
+
+
+class LargeKeySet(KeySet):
+    """A ``KeySet`` that goes on with a Bloom filter once its hashes outgrow a broadcast.
+
+    Building the filter shuffles a few bytes per key, which pays where rows are wide or get parsed.
+    """
+
+    def __init__(self, rows: DataFrame, key: Sequence[str]):
+        super().__init__(rows, key)
+        self._rows = rows
+        self._words = 0 if self._fits else bloom_words(rows.sparkSession, self._count)
+
+    def prefilter(self, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+        if not self._words:
+            return super().prefilter(rows, key)
+        passes = F.expr(Bloom(key or self._key, self._words).passes_sql)
+        return rows.join(Bloom(self._key, self._words).of(self._rows), passes, "left_semi")

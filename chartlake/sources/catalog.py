@@ -4,8 +4,9 @@ import hashlib
 
 from pyspark.sql import SparkSession
 
+from chartlake.operators.bloom import Bloom
 from chartlake.sources.buckets import sql_text
-from chartlake.sources.tables import DELETED, TableState
+from chartlake.sources.tables import ADDED, DELETED, TableState
 
 
 class FileTables:
@@ -34,18 +35,17 @@ class FileTables:
         home = sql_text(table.changes[0])
         changes = self._enter(
             name,
-            f"({layout}, {DELETED} boolean, change_set int) USING parquet {comment} "
-            f"PARTITIONED BY (change_set) LOCATION {home}",
+            f"({layout}, {ADDED} boolean, {DELETED} boolean, change_set int) USING parquet "
+            f"{comment} PARTITIONED BY (change_set) LOCATION {home}",
             " ".join(
                 f"PARTITION (change_set = {number}) LOCATION {sql_text(folder)}"
                 for number, folder in enumerate(table.changes)
             ),
         )
-        hint = "" if table.buckets else "/*+ BROADCAST(changed) */"
         recency = f"row_number() OVER (PARTITION BY {key} ORDER BY change_set DESC) AS recency"
         columns = ", ".join(table.columns.names)
         return f"""
-            SELECT {hint} {columns} FROM {base} LEFT ANTI JOIN {changes} AS changed USING ({key})
+            {_kept_sql(table, base, changes)}
             UNION ALL
             SELECT {columns} FROM (SELECT *, {recency} FROM {changes})
             WHERE recency = 1 AND {DELETED} IS NOT TRUE"""
@@ -64,3 +64,17 @@ class FileTables:
         if partitions:
             self._spark.sql(f"ALTER TABLE {qualified} ADD IF NOT EXISTS {partitions}")
         return qualified
+
+
+def _kept_sql(table: TableState, base: str, changes: str) -> str:
+    """The SQL for the rows of ``base`` that no change replaces or removes."""
+    key, columns = ", ".join(table.key), ", ".join(table.columns.names)
+    replaced = f"(SELECT {key} FROM {changes} WHERE {ADDED} IS NOT TRUE) AS replaced"
+    exact_join = f"LEFT ANTI JOIN {replaced} USING ({key})"
+    if not table.bloom_words:
+        hint = "" if table.buckets else "/*+ BROADCAST(replaced) */"
+        return f"SELECT {hint} {columns} FROM {base} {exact_join}"
+    bloom = Bloom(table.key, table.bloom_words)
+    select = f"SELECT /*+ BROADCAST(bloom) */ {columns} FROM {base}"
+    join = f"JOIN ({bloom.select_sql(replaced)}) AS bloom ON {bloom.passes_sql}"
+    return f"{select} LEFT SEMI {join} {exact_join} UNION ALL {select} LEFT ANTI {join}"

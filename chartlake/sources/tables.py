@@ -1,7 +1,7 @@
 """A table as Parquet folders: base rows, with later changes laid over them by key.
 
-Reading never shuffles the base. Either the changed keys fit a broadcast, or the base is bucketed by
-the key; a ``Warehouse`` keeps it so.
+Reading never shuffles the base as a whole. Either the replaced keys fit a broadcast, or a Bloom
+filter of them does, or the base is bucketed by the key; a ``Warehouse`` keeps it so.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chartlake.operators.bloom import Bloom
 from chartlake.operators.frames import empty_frame
+from chartlake.operators.joins import without_keys
 from chartlake.operators.ranking import first_per_key
 from chartlake.sources.buckets import read_buckets
 
+ADDED = "_added"
 DELETED = "_deleted"
 
 type KeyFilter = Callable[[DataFrame], DataFrame]
@@ -26,7 +29,8 @@ class TableState:
 
     ``buckets`` is 0 for a plain base. ``last_change`` is the number of the last commit that wrote
     to the table, and ``written_by`` names every operation that ever did. Compaction changes no
-    rows and counts for neither.
+    rows and counts for neither. ``bloom_words`` is the size of the filter that readers need for
+    the replaced keys, or 0 if they need none.
     """
 
     schema: dict
@@ -36,6 +40,7 @@ class TableState:
     buckets: int = 0
     last_change: int = 0
     written_by: list[str] = field(default_factory=list)
+    bloom_words: int = 0
 
     @property
     def columns(self) -> StructType:
@@ -47,10 +52,13 @@ class TableState:
         base = narrowed(self.base_rows(spark))
         if not self.changes:
             return base
-        keys = self.changed_keys(spark)
-        untouched = base.join(keys if self.buckets else F.broadcast(keys), self.key, "left_anti")
+        keys = self.replaced_keys(spark)
+        if self.bloom_words:
+            kept = without_keys(base, keys, Bloom(self.key, self.bloom_words))
+        else:
+            kept = base.join(keys if self.buckets else F.broadcast(keys), self.key, "left_anti")
         current = self.net_changes(spark, narrowed).where(f"{DELETED} IS NOT TRUE")
-        return current.drop(DELETED).unionByName(untouched)
+        return current.drop(DELETED).unionByName(kept)
 
     def base_rows(self, spark: SparkSession) -> DataFrame:
         if not self.buckets:
@@ -61,6 +69,11 @@ class TableState:
     def changed_keys(self, spark: SparkSession) -> DataFrame:
         return _scan(spark, self.columns, self.changes).select(self.key)
 
+    def replaced_keys(self, spark: SparkSession) -> DataFrame:
+        """The changed keys that the base may hold: those of all changes but plain additions."""
+        changes = _scan(spark, self.columns.add(ADDED, "boolean"), self.changes)
+        return changes.where(f"{ADDED} IS NOT TRUE").select(self.key)
+
     def net_changes(self, spark: SparkSession, narrowed: KeyFilter = lambda own: own) -> DataFrame:
         """The last change of each key."""
         files = _scan(spark, self.columns.add(DELETED, "boolean"), self.changes)

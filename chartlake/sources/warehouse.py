@@ -22,13 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from chartlake.errors import MissingInput
+from chartlake.operators.bloom import bloom_words
 from chartlake.operators.frames import run_jobs
 from chartlake.operators.joins import fits_broadcast
 from chartlake.session import MAX_BROADCAST_BYTES, configure, setting, shuffle_partitions
 from chartlake.sources.buckets import write_buckets
 from chartlake.sources.files import Folder
 from chartlake.sources.scratch import fresh_path
-from chartlake.sources.tables import DELETED, KeyFilter, TableState
+from chartlake.sources.tables import ADDED, DELETED, KeyFilter, TableState
 
 _COMPACT = "compact"
 _SIZE_CHECK_INTERVAL = 8
@@ -46,6 +47,9 @@ class Staged:
     Without a ``key`` they replace the table. With one they are merged into it: each row replaces
     the row with its key, or removes it if its optional ``_deleted`` column is true. Rows in
     ``buckets`` by their key replace the table too.
+
+    A writer that knows a merged row's key to be absent from the table may say so in an ``_added``
+    column. Readers then don't look for that key among the base rows.
     """
 
     table: str
@@ -134,8 +138,8 @@ class Warehouse:
 
     def stage(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> Staged:
         """Write rows for the next ``commit``. A ``key`` must be unique and never null."""
-        schema = StructType([column for column in rows.schema if column.name != DELETED])
-        return Staged(name, schema, [self.write_files(name, rows)], key)
+        columns = [column for column in rows.schema if column.name not in (ADDED, DELETED)]
+        return Staged(name, StructType(columns), [self.write_files(name, rows)], key)
 
     def stage_all(self, *writes: tuple[str, DataFrame, Sequence[str]]) -> list[Staged]:
         """Stage several tables side by side; each write is the arguments of ``stage``."""
@@ -150,6 +154,10 @@ class Warehouse:
                 written_by = sorted({*state.written_by, operation})
                 state = replace(state, last_change=number, written_by=written_by)
             tables[write.table] = state
+        written = {write.table: self._located(tables[write.table]) for write in writes}
+        outgrown = [name for name, table in written.items() if self._outgrows_broadcast(table)]
+        for name in outgrown:
+            tables[name] = replace(tables[name], bloom_words=self._bloom_words(written[name]))
         commit = {
             "number": number,
             "time": datetime.now(UTC).isoformat(),
@@ -162,10 +170,10 @@ class Warehouse:
         self.folder.write_text(draft, json.dumps(commit))
         self.folder.rename(draft, _commit_file(number))
         self._number, self._tables, self.marks = number, tables, commit["marks"]
-        for write in writes:
-            table = self.files(write.table)
-            if self._outgrows_broadcast(table) or self._has_many_changes(table):
-                self.compact(write.table, table.key)
+        for name, table in written.items():
+            needs_buckets = name in outgrown and not tables[name].bloom_words
+            if needs_buckets or self._has_many_changes(table):
+                self.compact(name, table.key)
 
     def compact(self, name: str, key: Sequence[str]) -> None:
         """Rewrite a table with its changes in buckets, so that joins on ``key`` move no rows."""
@@ -190,12 +198,18 @@ class Warehouse:
         return self.read(name)
 
     def _outgrows_broadcast(self, table: TableState) -> bool:
-        """Whether readers would have to shuffle a plain base to lay the changes over it."""
+        """Whether the keys to be left out of a plain base are too many to broadcast."""
         if table.buckets or not table.base:
             return False
         stored_bytes = sum(Folder(self.spark, folder).size() for folder in table.changes)
         may_be_large = stored_bytes * _BEST_COMPRESSION > setting(self.spark, MAX_BROADCAST_BYTES)
-        return may_be_large and not fits_broadcast(table.changed_keys(self.spark))
+        return may_be_large and not fits_broadcast(table.replaced_keys(self.spark))
+
+    def _bloom_words(self, table: TableState) -> int:
+        """The size of a filter of the replaced keys; 0 if much of the base would pass it."""
+        replaced, stored = table.replaced_keys(self.spark).count(), table.base_rows(self.spark)
+        is_large_share = replaced > _MAX_CHANGED_SHARE * stored.count()
+        return 0 if is_large_share else bloom_words(self.spark, replaced)
 
     def _has_many_changes(self, table: TableState) -> bool:
         """Whether rewriting the table now costs only a few times what writing its changes did."""
@@ -225,7 +239,8 @@ def _state_after(tables: dict[str, TableState], write: Staged) -> TableState:
         buckets = new.buckets if new.key == list(write.key) else 0
         new = replace(new, changes=[*new.changes, *write.folders], buckets=buckets)
     else:
-        new = replace(new, base=list(write.folders), changes=[], buckets=write.buckets)
+        base = list(write.folders)
+        new = replace(new, base=base, changes=[], buckets=write.buckets, bloom_words=0)
     return replace(new, key=list(write.key))
 
 
