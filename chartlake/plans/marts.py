@@ -19,7 +19,7 @@ from chartlake.functions.clinical import (
 from chartlake.functions.numbers import quotient_in_hundredths
 from chartlake.functions.references import event_patient
 from chartlake.operators.frames import computed_once
-from chartlake.operators.joins import broadcast_if_small
+from chartlake.operators.joins import LargeKeySet, fits_broadcast
 from chartlake.operators.ranking import top
 from chartlake.plans.events import with_event_counts
 from chartlake.plans.reports import latest_report_with_result
@@ -70,12 +70,16 @@ def recent_cholesterol_report(
     """Each patient's latest report that falls on a UTC day with a cholesterol result.
 
     The reports are chosen on narrow rows, and their ids are stored. Only those ids travel to the
-    resources, which can hold large attachments: by broadcast if they fit, else to the buckets of a
-    compacted table.
+    resources, which can hold large attachments: by broadcast if they fit. Else their hashes or a
+    Bloom filter keep most other reports out of the shuffle, and the buckets of a compacted table
+    keep all of them out.
     """
     key = "diagnostic_report_id"
     chosen = materialize(latest_report_with_result(reports, observations, codes).select(key))
-    whole = reports.join(broadcast_if_small(chosen), key, "left_semi")
+    if fits_broadcast(chosen):
+        whole = reports.join(F.broadcast(chosen), key, "left_semi")
+    else:
+        whole = LargeKeySet(chosen, [key]).prefilter(reports).join(chosen, key, "left_semi")
     return whole.select(event_patient(), key, "effective_at", "code", "resource")
 
 

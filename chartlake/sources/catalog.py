@@ -42,13 +42,15 @@ class FileTables:
                 for number, folder in enumerate(table.changes)
             ),
         )
-        recency = f"row_number() OVER (PARTITION BY {key} ORDER BY change_set DESC) AS recency"
+        latest = changes
+        if table.may_repeat_keys(self._spark):
+            recency = f"row_number() OVER (PARTITION BY {key} ORDER BY change_set DESC) AS recency"
+            latest = f"(SELECT * FROM (SELECT *, {recency} FROM {changes}) WHERE recency = 1)"
         columns = ", ".join(table.columns.names)
         return f"""
             {_kept_sql(table, base, changes)}
             UNION ALL
-            SELECT {columns} FROM (SELECT *, {recency} FROM {changes})
-            WHERE recency = 1 AND {DELETED} IS NOT TRUE"""
+            SELECT {columns} FROM {latest} WHERE {DELETED} IS NOT TRUE"""
 
     def drop_unused(self) -> None:
         """Remove the entries that no ``select`` has asked for. Their files stay."""

@@ -74,6 +74,13 @@ class TableState:
         changes = _scan(spark, self.columns.add(ADDED, "boolean"), self.changes)
         return changes.where(f"{ADDED} IS NOT TRUE").select(self.key)
 
+    def may_repeat_keys(self, spark: SparkSession) -> bool:
+        """False only if no key has two changes. Finding that out shuffles just the keys' hashes."""
+        if len(self.changes) > 1:
+            return True
+        copies = self.changed_keys(spark).groupBy(F.xxhash64(*self.key)).count()
+        return not copies.where("count > 1").isEmpty()
+
     def net_changes(self, spark: SparkSession, narrowed: KeyFilter = lambda own: own) -> DataFrame:
         """The last change of each key."""
         files = _scan(spark, self.columns.add(DELETED, "boolean"), self.changes)
