@@ -19,12 +19,12 @@ from chartlake.functions.documents import Field, extract, stored_version
 from chartlake.ingest.load import keyed_rows
 from chartlake.ingest.screening import RESOURCE_KEY, lacks_reference, with_raw_columns
 from chartlake.operators.frames import empty_frame, union_all
-from chartlake.operators.joins import KeySet, broadcast_if_small
+from chartlake.operators.joins import LargeKeySet, broadcast_if_small
 from chartlake.operators.ranking import first_per_key
 from chartlake.plans.models import models_following
 from chartlake.resources import CLINICAL_TYPES, ResourceType
 from chartlake.sources.scratch import Scratch
-from chartlake.sources.tables import DELETED
+from chartlake.sources.tables import ADDED, DELETED
 from chartlake.sources.warehouse import Staged, Warehouse
 
 OPERATION = "feed"
@@ -143,7 +143,7 @@ def _effective_messages(
     usable: DataFrame, warehouse: Warehouse, types: Sequence[ResourceType]
 ) -> DataFrame:
     """The winning messages that are newer than what the warehouse holds."""
-    touched = KeySet(usable, ["resource_id"])
+    touched = LargeKeySet(usable, ["resource_id"])
     applied = warehouse.read(LEDGER, touched.prefilter)
     judged = winning_messages(usable).join(_packed(applied, "previous"), RESOURCE_KEY, "left")
 
@@ -178,5 +178,6 @@ def _row_changes(effective: DataFrame, resource: ResourceType) -> DataFrame:
         F.col("resource_id").alias(resource.key),
         *resource.extracted,
         F.col("payload").alias("resource"),
+        F.col("previous").isNull().alias(ADDED),
         is_delete().alias(DELETED),
     )
